@@ -98,7 +98,7 @@ def call_report(responses: DataFrame) -> DataFrame:
         "request_date",
         "query_text",
         "http_status",
-        F.length("body").alias("body_length"),
+        F.length("body").cast("bigint").alias("body_length"),
         F.coalesce(F.col("http_status") >= 400, F.lit(True)).alias("failed"),
     )
 
