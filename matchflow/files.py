@@ -27,8 +27,12 @@ class Location:
         """Bytes in the file, or in everything below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def matches(self) -> list[str]:
+        """Read the path as a glob pattern and give its matches in order."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._path) or ()]
+
     def last_match(self) -> str | None:
-        """Read the path as a glob pattern and give the match that sorts last, if any."""
+        """The last of ``matches``, if any, without fetching the others."""
         matches = self._files.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

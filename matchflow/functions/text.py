@@ -39,6 +39,11 @@ def measure_name(stat_name: Column | str) -> Column:
     return F.replace(F.lower(stat_name), F.lit(" "), F.lit("_"))
 
 
+def feed_name(endpoint: Column | str) -> Column:
+    """The feed that an endpoint serves: ``get_odds`` gives ``odds``."""
+    return F.regexp_replace(endpoint, r"\Aget_", "")
+
+
 def without_access_key(text: Column | str) -> Column:
     """Mask the feed's access key wherever a message quotes a request URL."""
     return F.regexp_replace(text, r"(?U)APIkey=[^&\s]*", "APIkey=***")

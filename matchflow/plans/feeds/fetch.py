@@ -22,6 +22,8 @@ from matchflow.sources.api import FeedClient, recorded_answer
 from matchflow.sources.days import DayRange
 from matchflow.sources.tables import read_table
 
+DAILY_ENDPOINTS = [FIXTURES_ENDPOINT, ODDS_ENDPOINT]
+
 
 class ResponseLog(TableStore):
     """Every answer that the feed gave, good or bad, beside the query that asked for it."""
@@ -57,6 +59,11 @@ class ResponseLog(TableStore):
         self.commit({"responses": Append(rows.withColumn("error_text", without_access_key("error_text")))})
 
 
+def daily_calls(responses: DataFrame) -> DataFrame:
+    """The responses of the feeds that are asked by date: fixtures and odds."""
+    return responses.filter(F.col("endpoint").isin(DAILY_ENDPOINTS))
+
+
 def day_requests(spark: SparkSession, days: DayRange, tournament_key: str | None = None) -> DataFrame:
     """One fixtures and one odds request per day, for all tournaments or for one."""
     return tournament_requests(spark.range(1).select(F.lit(tournament_key).cast(TEXT).alias("tournament_id")), days)
@@ -65,7 +72,7 @@ def day_requests(spark: SparkSession, days: DayRange, tournament_key: str | None
 def tournament_requests(tournaments: DataFrame, days: DayRange) -> DataFrame:
     """One fixtures and one odds request per tournament and day."""
     return tournaments.select("tournament_id", days.each_day()).select(
-        F.explode(F.lit([FIXTURES_ENDPOINT, ODDS_ENDPOINT])).alias("endpoint"),
+        F.explode(F.lit(DAILY_ENDPOINTS)).alias("endpoint"),
         "request_date",
         F.col("tournament_id").alias("tournament_key"),
         F.lit(None).cast(TEXT).alias("player_key"),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
 from matchflow.functions.dates import snapshot_name
-from matchflow.functions.text import without_access_key
+from matchflow.functions.text import feed_name, without_access_key
 from matchflow.operators.dedup import last_per_key
 from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS, flat_cells, header, typed_record
 from matchflow.operators.joins import with_keys_in, without_keys_in
-from matchflow.operators.partitioning import spread
+from matchflow.operators.partitioning import cluster_by
 from matchflow.plans.feeds.unwrap import fixture_rows
 from matchflow.schemas import BIGINT, DATE, FIXTURES_ENDPOINT, PLAYERS_ENDPOINT, TEXT, TIMESTAMP, schema
 from matchflow.session import cached, run_folder
@@ -72,14 +72,14 @@ class LandingZone(TableStore):
             responses = responses.filter(for_player | (F.col("tournament_key") == tournament_key))
         if player_key:
             responses = responses.filter(~for_player | (F.col("player_key") == player_key))
-        self.land(without_keys_in(responses, seen, ["response_id"]))
+        self.land(cluster_by(without_keys_in(responses, seen, ["response_id"]), "endpoint", "request_date"))
 
     def land(self, responses: DataFrame, progress: Mapping[str, int] | None = None) -> None:
-        """Parse each response once and publish all three tables together."""
-        feed = F.regexp_replace("endpoint", r"\Aget_", "")
+        """Parse each response once, in the task that writes its records, and publish all three tables together."""
+        feed = feed_name("endpoint")
         has_records = F.size("records") > 0
         outcome = F.when(has_records, "landed").when(F.col("reason").isNull(), "empty").otherwise("rejected")
-        envelopes = _without_bodies(open_envelopes(spread(responses, "request_date"))).withColumns(
+        envelopes = _without_bodies(open_envelopes(responses)).withColumns(
             {
                 "feed": feed,
                 "outcome": outcome,
@@ -89,7 +89,6 @@ class LandingZone(TableStore):
         records = (
             explode_records(envelopes, *_CALL.names)
             .withColumn("fields", typed_record(flat_cells(F.col("fields"))))
-            .hint("rebalance", *RECORD_PARTITIONS)
             .sortWithinPartitions(*RECORD_PARTITIONS, "response_id", "src_row")
         )
         rejects = envelopes.filter("reason IS NOT NULL")

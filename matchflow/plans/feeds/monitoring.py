@@ -9,13 +9,15 @@ from matchflow.functions.json_values import kind_of, list_size, object_size
 from matchflow.operators.flatten import flat_cells, header
 from matchflow.operators.joins import lookup
 from matchflow.operators.partitioning import spread
-from matchflow.plans.feeds.fetch import day_requests
-from matchflow.schemas import FIXTURES_ENDPOINT, ODDS_ENDPOINT
+from matchflow.plans.feeds.fetch import daily_calls, day_requests
+from matchflow.schemas import REQUESTS
 from matchflow.session import materialize
 from matchflow.sources.days import DayRange
 from matchflow.sources.envelopes import explode_records, open_envelopes
 from matchflow.sources.tables import read_table
 
+_FEED_DAY = ["request_date", "endpoint"]
+
 
 def record_cells(responses: DataFrame) -> DataFrame:
     """One row per flattened field of every accepted record, with its kind and value."""
@@ -70,18 +72,8 @@ def column_history(responses: DataFrame) -> DataFrame:
 
 def collection_states(responses: DataFrame, days: DayRange) -> DataFrame:
     """Whether the fixtures and the odds of each day are missing, failed, partial, empty or complete."""
-    day = ["request_date", "endpoint"]
-    wanted = days.select(responses).filter(F.col("endpoint").isin(FIXTURES_ENDPOINT, ODDS_ENDPOINT))
-    by_request = (
-        _opened(wanted)
-        .groupBy(*day, "tournament_key")
-        .agg(
-            F.count("*").alias("calls"),
-            F.sum(F.size("records")).alias("records"),
-            F.bool_or(F.col("reason").isNull()).alias("answered"),
-        )
-    )
-    by_day = by_request.groupBy(*day).agg(
+    by_request = _by_request(days.select(daily_calls(responses)))
+    by_day = by_request.groupBy(*_FEED_DAY).agg(
         F.sum("calls").alias("calls"),
         F.sum("records").alias("records"),
         F.count_if(~F.col("answered")).alias("open_requests"),
@@ -94,8 +86,35 @@ def collection_states(responses: DataFrame, days: DayRange) -> DataFrame:
         .when(F.col("records") == 0, "empty")
         .otherwise("complete")
     )
-    expected = day_requests(responses.sparkSession, days).select(*day)
-    return expected.join(by_day, day, "left").fillna(0).withColumn("state", state).drop("answered")
+    expected = day_requests(responses.sparkSession, days).select(*_FEED_DAY)
+    return expected.join(by_day, _FEED_DAY, "left").fillna(0).withColumn("state", state).drop("answered")
+
+
+def open_requests(responses: DataFrame, days: DayRange) -> DataFrame:
+    """The fixtures and odds requests to issue again, with their ``failed_calls`` so far.
+
+    Those are the requests that never got an accepted answer, and the whole day where nothing was asked.
+    """
+    calls = days.select(daily_calls(responses))
+    never_asked = day_requests(responses.sparkSession, days).join(
+        calls.select(*_FEED_DAY).distinct(), _FEED_DAY, "left_anti"
+    )
+    unanswered = _by_request(calls).filter("NOT answered")
+    return never_asked.unionByName(unanswered, allowMissingColumns=True).select(
+        *REQUESTS.names, F.zeroifnull("calls").alias("failed_calls")
+    )
+
+
+def _by_request(calls: DataFrame) -> DataFrame:
+    return (
+        _opened(calls)
+        .groupBy(*_FEED_DAY, "tournament_key")
+        .agg(
+            F.count("*").alias("calls"),
+            F.sum(F.size("records")).alias("records"),
+            F.bool_or(F.col("reason").isNull()).alias("answered"),
+        )
+    )
 
 
 def _opened(responses: DataFrame) -> DataFrame:
@@ -121,3 +140,9 @@ def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection state of the last 100 days, so that only the gaps are fetched again."""
     responses = read_table(spark, data_dir, "api_responses")
     return collection_states(responses, DayRange.ending_with_newest(responses))
+
+
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact requests that would close the gaps of the last 100 days."""
+    responses = read_table(spark, data_dir, "api_responses")
+    return open_requests(responses, DayRange.ending_with_newest(responses))

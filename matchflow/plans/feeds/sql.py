@@ -119,9 +119,16 @@ SELECT endpoint, column_name, kind, count(*) AS records, count(DISTINCT response
 FROM ({_CELLS}) JOIN (SELECT endpoint, count(*) AS total FROM ({RECORDS}) GROUP BY ALL) USING (endpoint)
 GROUP BY ALL"""
 
-BACKFILL_GAPS = f"""
+_EXPECTED = """
 WITH days AS (SELECT (SELECT max(request_date) FROM api_responses) - back::INT AS request_date FROM range(100) t(back)),
-expected AS (SELECT request_date, unnest(['get_fixtures', 'get_odds']) AS endpoint FROM days),
+expected AS (SELECT request_date, unnest(['get_fixtures', 'get_odds']) AS endpoint FROM days)"""
+
+REFETCH_REQUESTS = f"""{_EXPECTED}
+SELECT endpoint, request_date, tournament_key, NULL::TEXT AS player_key, count(response_id) AS failed_calls
+FROM expected LEFT JOIN ({JUDGED}) USING (request_date, endpoint)
+GROUP BY endpoint, request_date, tournament_key HAVING count(reason) = count(response_id)"""
+
+BACKFILL_GAPS = f"""{_EXPECTED},
 totals AS (
     SELECT request_date, endpoint, count(response_id) AS calls, coalesce(sum(records), 0)::BIGINT AS records,
         count(DISTINCT [tournament_key]) FILTER (response_id IS NOT NULL) AS asked,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.dates import snapshot_name
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import lookup
+from matchflow.operators.partitioning import cluster_by
 from matchflow.plans.fixtures.rows import (
     SNAPSHOT,
     NoSnapshotError,
@@ -31,7 +32,7 @@ def compact_history(fixtures: DataFrame, root: str) -> DataFrame:
     if fixtures.isEmpty():
         raise NoSnapshotError("There is no fixtures snapshot to keep.")
     store = TableStore(fixtures.sparkSession, root, {"fixtures": FIXTURES}, {"fixtures": ["request_date"]})
-    store.commit({"fixtures": Replace(latest_snapshot_rows(fixtures).hint("rebalance", "request_date"))})
+    store.commit({"fixtures": Replace(cluster_by(latest_snapshot_rows(fixtures), "request_date"))})
 
     kept = store.read("fixtures").groupBy("request_date").agg(F.count("*").alias("kept_rows"))
     dates = fixtures.groupBy("request_date").agg(

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchflow.functions.text import repaired_key
 from matchflow.plans.fixtures.normalize import FixtureBatch, match_overview, write_normalized
+from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.schemas import FIXTURE_COLUMNS, NORMALIZED, TEXT, schema
 from matchflow.session import materialize, run_folder
 from matchflow.sinks.table_store import TableStore
-from matchflow.sources.csv_files import scan_csv
+from matchflow.sources.csv_files import files_called, scan_csv
 from matchflow.sources.tables import read_table
 
+FILE_PREFIX = "fixtures_"
+FILE_ORDER = ["modified_at", "file_name"]
+
 # Each migrated match remembers the file that its facts came from.
 MIGRATED = NORMALIZED | {"matches": schema(NORMALIZED["matches"], file_name=TEXT)}
 
@@ -19,14 +24,26 @@ MIGRATED = NORMALIZED | {"matches": schema(NORMALIZED["matches"], file_name=TEXT
 def legacy_rows(files: DataFrame) -> DataFrame:
     """The fixture rows of all ``fixtures_*.csv`` files, with their keys repaired."""
     keys = [name for name in FIXTURE_COLUMNS if name.endswith("_key")]
-    return scan_csv(files, "fixtures_", FIXTURE_COLUMNS).withColumns({key: repaired_key(key) for key in keys})
+    return scan_csv(files, FILE_PREFIX, FIXTURE_COLUMNS).withColumns({key: repaired_key(key) for key in keys})
+
+
+def newest_file(files: DataFrame) -> DataFrame:
+    """The fixtures file that was written last. Raises ``NoSnapshotError`` if there is none."""
+    name = files_called(files, FILE_PREFIX).agg(F.max_by("file_name", F.struct(*FILE_ORDER))).first()[0]
+    if name is None:
+        raise NoSnapshotError(f"There is no {FILE_PREFIX}*.csv file.")
+    return files.filter(F.col("file_name") == name)
+
+
+def legacy_batch(files: DataFrame) -> FixtureBatch:
+    """Every fixtures file as a snapshot, ordered by its time, then its name. The files are parsed once."""
+    return FixtureBatch(materialize(legacy_rows(files), "legacy-rows"), snapshot=FILE_ORDER)
 
 
 def migrate(files: DataFrame, root: str) -> TableStore:
-    """Write the five tables under ``root``. Every file is a snapshot, ordered by its time, then its name."""
-    rows = materialize(legacy_rows(files), "legacy-rows")
+    """Write the five tables of all fixtures files under ``root``."""
     store = TableStore(files.sparkSession, root, MIGRATED)
-    write_normalized(FixtureBatch(rows, snapshot=["modified_at", "file_name"]), store)
+    write_normalized(legacy_batch(files), store)
     return store
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.partitioning import spread
 from matchflow.operators.statistics import explode_statistics
-from matchflow.plans.fixtures.normalize import FixtureBatch, latest_batch
+from matchflow.plans.fixtures.normalize import FixtureBatch, read_latest_batch
 from matchflow.plans.fixtures.rows import latest_snapshot_rows
 from matchflow.schemas import MEASURE_CATALOGUE
 from matchflow.sources.tables import read_table
@@ -63,7 +63,7 @@ def coverage(fixtures: DataFrame) -> DataFrame:
 
 def player_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What were each player's serve statistics in each match, and did they win?"""
-    return serve_report(latest_batch(spark, data_dir))
+    return serve_report(read_latest_batch(spark, data_dir))
 
 
 def decode_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

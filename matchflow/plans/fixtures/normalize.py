@@ -198,37 +198,37 @@ def write_normalized(batch: FixtureBatch, store: TableStore) -> None:
     store.commit({name: Replace(rows) for name, rows in batch.tables().items()})
 
 
-def latest_batch(spark: SparkSession, data_dir: str) -> FixtureBatch:
+def read_latest_batch(spark: SparkSession, data_dir: str) -> FixtureBatch:
     return FixtureBatch.latest(read_table(spark, data_dir, "fixtures"))
 
 
 def normalize_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five tables from the latest snapshots and return their match overview."""
     store = TableStore(spark, run_folder(spark, "normalized"), NORMALIZED)
-    write_normalized(latest_batch(spark, data_dir), store)
+    write_normalized(read_latest_batch(spark, data_dir), store)
     return match_overview(store.read_all())
 
 
 def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique named players of both slots, each named from the earliest date that gives them."""
-    return latest_batch(spark, data_dir).players()
+    return read_latest_batch(spark, data_dir).players()
 
 
 def tournament_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tournament, as it was first seen."""
-    return latest_batch(spark, data_dir).tournaments()
+    return read_latest_batch(spark, data_dir).tournaments()
 
 
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match, as it was last seen."""
-    return latest_batch(spark, data_dir).matches().drop("request_date")
+    return read_latest_batch(spark, data_dir).matches().drop("request_date")
 
 
 def match_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per filled player slot, with a winner flag that is never null."""
-    return latest_batch(spark, data_dir).match_players()
+    return read_latest_batch(spark, data_dir).match_players()
 
 
 def match_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 catalogue measures of every player in every match."""
-    return latest_batch(spark, data_dir).match_player_stats()
+    return read_latest_batch(spark, data_dir).match_player_stats()

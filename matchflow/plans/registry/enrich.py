@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.text import comparable_name
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import flag_keys, lookup
-from matchflow.plans.fixtures.normalize import latest_batch
+from matchflow.plans.fixtures.normalize import read_latest_batch
 from matchflow.plans.registry.records import read_registry
 from matchflow.plans.warehouse.loads import warehouse_copy
 from matchflow.schemas import PLAYER_ATTRIBUTES
@@ -71,7 +71,7 @@ def load_and_enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the players that the snapshots bring, link everyone unlinked, and mark what this run did."""
     warehouse = warehouse_copy(spark, data_dir, ["players"])
     before = warehouse.read("players")
-    warehouse.load({"players": latest_batch(spark, data_dir).players()})
+    warehouse.load({"players": read_latest_batch(spark, data_dir).players()})
     enrich(warehouse, read_registry(spark, data_dir))
 
     players = flag_keys(warehouse.read("players"), before, "player_id", "is_new", present=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.rows import labels_that_apply
 from matchflow.operators.joins import flag_keys, without_keys_in
-from matchflow.plans.fixtures.normalize import FixtureBatch, latest_batch
+from matchflow.plans.fixtures.normalize import FixtureBatch, read_latest_batch
 from matchflow.plans.fixtures.rows import winner_key
 from matchflow.schemas import TEXT
 from matchflow.session import run_folder
@@ -137,7 +137,7 @@ def _problems(rows: DataFrame, **conditions: str) -> DataFrame:
 
 def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the audit table of each request date's load."""
-    counts = daily_counts(latest_batch(spark, data_dir), read_warehouse(spark, data_dir, "players", "tournaments"))
+    counts = daily_counts(read_latest_batch(spark, data_dir), read_warehouse(spark, data_dir, "players", "tournaments"))
     store = TableStore(spark, run_folder(spark, "audit"), {"load_audit": counts.schema})
     store.commit({"load_audit": Replace(counts)})
     return store.read("load_audit")
@@ -145,7 +145,7 @@ def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and stale matches of the warehouse, by request date and tournament."""
-    return reconcile(latest_batch(spark, data_dir), read_warehouse(spark, data_dir, "matches", "match_players"))
+    return reconcile(read_latest_batch(spark, data_dir), read_warehouse(spark, data_dir, "matches", "match_players"))
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

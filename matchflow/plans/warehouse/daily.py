@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.plans.feeds.fetch import daily_calls
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.feeds.unwrap import endpoint_records
 from matchflow.plans.fixtures.normalize import FixtureBatch, match_overview
 from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.plans.warehouse.loads import warehouse_copy
-from matchflow.schemas import FIXTURES_ENDPOINT, NORMALIZED, ODDS_ENDPOINT
+from matchflow.schemas import FIXTURES_ENDPOINT, NORMALIZED
 from matchflow.session import cached, materialize, run_folder
 from matchflow.sinks.csv_export import export_csv
 from matchflow.sinks.database import Database
@@ -29,7 +30,7 @@ def land_batch(responses: DataFrame, days: DayRange, zone: LandingZone) -> Fixtu
     A day's snapshot joins the last good answer to each of its requests. A rejected response only
     adds a row to the rejects, and a day without fixtures contributes nothing.
     """
-    zone.ingest(responses.filter(F.col("endpoint").isin(FIXTURES_ENDPOINT, ODDS_ENDPOINT)), days)
+    zone.ingest(daily_calls(responses), days)
     rows = materialize(zone.latest_fixtures(days), "fixture-rows")
     return FixtureBatch(rows, position=["response_id", "src_row"], newest_first=True)
 

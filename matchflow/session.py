@@ -25,18 +25,35 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles more classes than the default cache holds, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine, inputs are small and files are local: tasks need no large memory pages, listing a
+# folder needs no job, and every checksum file or generic rename would start a helper process.
+SINGLE_MACHINE_OPTIONS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     app_name: str = "matchflow", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for these jobs. Under ``spark-submit``, leave ``master`` unset."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(options or {}))
-    )
+    defaults = SESSION_OPTIONS | (SINGLE_MACHINE_OPTIONS if master and _is_local(master) else {})
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(options or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -66,7 +83,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def is_single_process(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local(spark.sparkContext.master)
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ new folder, and a small numbered manifest, created last, lists the folders that
     <root>/matches/load=<id>/part-....parquet
 
 Readers only follow manifests, so a job that fails leaves the previous version readable. Files are
-never changed or deleted; an append costs only its own rows.
+never changed or deleted; an append costs only its own rows. All reading and writing is Spark's.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from matchflow.files import Location
 from matchflow.operators.joins import with_keys_in, without_keys_in
 from matchflow.session import apply_defaults, empty_table, run_together
 
+MAX_FOLDERS_PER_TABLE = 64
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -56,7 +58,15 @@ class Adopt:
     paths: Sequence[str]
 
 
-Change = Replace | Append | ReplaceKeys | Adopt
+@dataclass(frozen=True)
+class Staged:
+    """The table gains ``rows``, which ``TableStore.stage`` has already written to ``folder``."""
+
+    rows: DataFrame
+    folder: str
+
+
+Change = Replace | Append | ReplaceKeys | Adopt | Staged
 
 
 @dataclass(frozen=True)
@@ -102,6 +112,11 @@ class TableStore:
         """An unused path for output that is not published yet."""
         return f"{self.root}/{name}/load=x{uuid.uuid4().hex}"
 
+    def stage(self, name: str, rows: DataFrame) -> Staged:
+        """Write an append ahead of its commit, so that other changes of that commit can read its rows."""
+        folder = self._write(name, rows)
+        return Staged(self._read(name, [folder]), folder)
+
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None) -> None:
         """Write all changes side by side, then publish them as the next version.
 
@@ -109,12 +124,18 @@ class TableStore:
         """
         written = run_together(self.spark, [partial(self._apply, *change) for change in changes.items()])
         version = self.version + 1
-        folders = self.folders | dict(zip(changes, written))
+        folders = self.folders | {name: self._merge_small(name, parts) for name, parts in zip(changes, written)}
         progress = self.progress | dict(progress or {})
         manifest = json.dumps({"version": version, "folders": folders, "progress": progress}, indent=1)
         Location(self.spark, f"{self.root}/_versions/{version:010d}.json").publish_text(manifest)
         self.version, self.folders, self.progress = version, folders, progress
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed jobs, which the store's owner may remove while no job runs."""
+        in_use = [f"{folder}/" for folders in self.folders.values() for folder in folders]
+        written = Location(self.spark, f"{self.root}/*/load=*").matches()
+        return [folder for folder in written if not any(path.startswith(f"{folder}/") for path in in_use)]
+
     def _apply(self, name: str, change: Change) -> list[str]:
         current = self.folders.get(name, [])
         match change:
@@ -124,6 +145,8 @@ class TableStore:
                 return [self._write(name, rows)]
             case Append(rows):
                 return [*current, self._write(name, rows)]
+            case Staged(_, folder):
+                return [*current, folder]
             case ReplaceKeys(rows, keys):
                 steps = [partial(self._without_keys, name, current, keys), partial(self._write, name, rows)]
                 remaining, added = run_together(self.spark, steps)
@@ -141,6 +164,15 @@ class TableStore:
         rewritten = run_together(self.spark, [partial(self._write, name, rows) for rows in survivors])
         return [folder for folder in folders if folder not in touched] + rewritten
 
+    def _merge_small(self, name: str, folders: list[str]) -> list[str]:
+        """Keep a table quick to open after many loads, without copying its large folders."""
+        if len(folders) <= MAX_FOLDERS_PER_TABLE:
+            return folders
+        by_size = sorted(folders, key=lambda folder: Location(self.spark, folder).size())
+        half = len(folders) // 2 + 1
+        rows = self._read(name, by_size[:half]).hint("rebalance", *self._partition_by.get(name, ()))
+        return [*by_size[half:], self._write(name, rows)]
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         rows.to(self.schemas[name]).write.save(

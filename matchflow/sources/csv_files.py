@@ -29,18 +29,22 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
         F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')").alias(
             "modified_at"
         ),
-        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A﻿", "").alias("content"),
+        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "").alias("content"),
     )
 
 
+def files_called(files: DataFrame, prefix: str) -> DataFrame:
+    """The files called ``<prefix>*.csv``."""
+    name = F.col("file_name")
+    return files.filter(name.startswith(prefix) & name.endswith(".csv"))
+
+
 def scan_csv(files: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
     """The records of the files called ``<prefix>*.csv``, with the wanted columns as text.
 
     ``src_row`` counts a file's records from 0. Empty fields and absent columns are null.
     """
-    name = F.col("file_name")
-    chosen = spread(files.filter(name.startswith(prefix) & name.endswith(".csv")), "file_name")
-    split = chosen.select(
+    split = spread(files_called(files, prefix), "file_name").select(
         "file_name", "modified_at", computed_once(lines=F.regexp_extract_all("content", F.lit(_RECORD)))
     )
     headed = split.select("*", computed_once(header=_fields(F.get("lines", 0))))

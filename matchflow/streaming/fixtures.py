@@ -38,8 +38,9 @@ from matchflow.streaming.replay import replay
 class WarehouseUpdater(StreamingJob):
     """Keeps the five tables current. A match's facts come from the newest snapshot that lists it.
 
-    A sixth table, ``source_rows``, holds the raw rows behind the current facts. It tells a late old
-    snapshot from a new one, and completes a snapshot whose rows arrive in different batches.
+    Every match remembers that snapshot, which tells a late old one from a new one. A sixth table,
+    ``source_rows``, logs the raw rows that were loaded, to complete a snapshot whose rows arrive in
+    different batches. A batch reads only the part of that log that was fetched in its own time span.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,11 +48,10 @@ class WarehouseUpdater(StreamingJob):
         super().__init__(TableStore(spark, root, NORMALIZED | {"matches": matches, "source_rows": FIXTURES}))
 
     def publish(self, batch: DataFrame, progress: Progress) -> None:
-        sources = materialize(self._changed_sources(batch.filter("event_key != ''")), "changed-matches")
-        tables = FixtureBatch(batch, SNAPSHOT).dimensions() | FixtureBatch(sources, SNAPSHOT).facts()
+        sources = self.store.stage("source_rows", self._changed_sources(batch.filter("event_key != ''")))
+        tables = FixtureBatch(batch, SNAPSHOT).dimensions() | FixtureBatch(sources.rows, SNAPSHOT).facts()
         changes = load_changes(self.store, tables, LoadMode.REPLACE_MATCHES)
-        changes["source_rows"] = ReplaceKeys(sources, sources.select("event_key").distinct())
-        self.store.commit(changes, progress)
+        self.store.commit(changes | {"source_rows": sources}, progress)
 
     def result(self) -> DataFrame:
         """Every match with the snapshot that its facts came from, and totals of those facts."""
@@ -76,7 +76,9 @@ class WarehouseUpdater(StreamingJob):
 
     def _changed_sources(self, arrived: DataFrame) -> DataFrame:
         """All rows so far of each match's newest snapshot, for the matches where the batch adds to it."""
-        stored = self.store.read("source_rows")
+        # As text, because a Python datetime would come back to Spark with the machine's time zone.
+        time_span = arrived.selectExpr("string(min(fetched_at))", "string(max(fetched_at))").first()
+        stored = self.store.read("source_rows").filter(F.col("fetched_at").between(*time_span))
         snapshot = F.struct(*SNAPSHOT)
         newest = (
             arrived.groupBy("event_key")

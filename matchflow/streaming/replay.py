@@ -9,6 +9,7 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchflow.files import Location
 from matchflow.session import run_folder, run_together, settings
@@ -19,11 +20,15 @@ Job = TypeVar("Job", bound=StreamingJob)
 
 BATCHES = 3
 MAX_FILES_BEFORE_RESTART = 64
-INPUT_BYTES_PER_PARTITION = 4 << 20
+MIN_BYTES_PER_FILE = 256 << 10
+MIN_BYTES_PER_STATE_PARTITION = 4 << 20
 
 
 class Recording:
-    """A table as a file stream of several batches. It is read in place unless it has too few files."""
+    """A table as a file stream of several batches.
+
+    It is read in place. Only a table with too few files is first divided into more, by fetch time.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, unused: Sequence[str] = ()):
         rows = read_table(spark, data_dir, table).drop(*unused)
@@ -31,7 +36,10 @@ class Recording:
         self.size = Location(spark, self._path).size()
         if len(rows.inputFiles()) < BATCHES:
             self._path = run_folder(spark, f"{table}-recording")
-            rows.repartition(BATCHES * _partitions(spark, self.size)).write.parquet(self._path)
+            files = BATCHES * _partitions(spark, self.size / BATCHES / MIN_BYTES_PER_FILE)
+            # The row number lets a snapshot that is too large for one file span several.
+            numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+            numbered.repartitionByRange(files, "fetched_at", "_row").drop("_row").write.parquet(self._path)
             rows = spark.read.schema(self._schema).parquet(self._path)
         self._names = sorted(unquote(file.rpartition("/")[2]) for file in rows.inputFiles())
         self._files_per_batch = math.ceil(len(self._names) / BATCHES)
@@ -60,7 +68,7 @@ def replay(
     """Stream whole tables through a new job, stopping after the first batch and resuming from its files."""
     recordings = run_together(spark, [partial(Recording, spark, data_dir, table, unused) for table in tables])
     root = run_folder(spark, "stream")
-    partitions = _partitions(spark, sum(recording.size for recording in recordings))
+    partitions = _partitions(spark, sum(recording.size for recording in recordings) / MIN_BYTES_PER_STATE_PARTITION)
     for view in (Recording.beginning, Recording.whole):
         job = open_job(spark, root)
         with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
@@ -69,7 +77,6 @@ def replay(
     return job
 
 
-def _partitions(spark: SparkSession, input_bytes: int) -> int:
-    """The session's shuffle partitions, or fewer for a small input: each has a state store to commit."""
-    wanted = math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
-    return max(1, min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+def _partitions(spark: SparkSession, useful: float) -> int:
+    """The session's shuffle partitions, or fewer for a small input: each is a file or a state store to commit."""
+    return max(1, min(math.ceil(useful), int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -16,8 +16,11 @@ def spark():
         "matchflow-tests",
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs gain more from a quick start than from optimised machine code.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
