@@ -41,10 +41,9 @@ def player_means(statistics: DataFrame) -> DataFrame:
 def styles(statistics: DataFrame) -> DataFrame:
     """Cluster players on their standardised means; the tightest of a few k-means starts counts."""
     players = materialize(player_means(statistics), "player-means")
-    moments = players.selectExpr(
-        "count(*) AS players", *(f"struct(avg({mean}), stddev_pop({mean})) AS {mean}" for mean in STYLE_MEASURES)
-    ).first()
-    if moments["players"] == 0:
+    moments = players.selectExpr(*(f"(avg({mean}), stddev_pop({mean})) AS {mean}" for mean in STYLE_MEASURES)).first()
+    # Spark's k-means needs at least two different points.
+    if not any(deviation for _, deviation in moments):
         return players.withColumn("style", F.lit(0))
 
     scaled = ((F.col(mean) - moments[mean][0]) / (moments[mean][1] or 1.0) for mean in STYLE_MEASURES)

@@ -1 +1,5 @@
 """Tests of the matchflow package. All names, keys and feed answers in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from matchflow.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +21,7 @@ def spark():
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
             ),
             "spark.ui.showConsoleProgress": "false",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             # A zone with daylight saving time exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -39,3 +39,13 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"), seed=1)

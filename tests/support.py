@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from matchflow.sources.tables import INPUT_SCHEMAS, table_path
 
 DAY = dt.date(2025, 10, 27)
 NOON = dt.datetime(2025, 10, 27, 12)
+FAILURE = "failure made up for the test"
 
 Rows = Iterable[Mapping | Sequence]
 
@@ -72,6 +74,19 @@ def response(response_id: int, result=None, **columns) -> dict:
     return {"response_id": response_id} | defaults | columns
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, but any task that computes one of its rows fails with ``FAILURE``."""
+    return rows.repartition(1).filter(F.when(F.rand() >= 0, F.raise_error(FAILURE)).isNull())
+
+
+def edit_distance(a: str, b: str) -> int:
+    if not a or not b:
+        return len(a) + len(b)
+    if a[0] == b[0]:
+        return edit_distance(a[1:], b[1:])
+    return 1 + min(edit_distance(a[1:], b), edit_distance(a, b[1:]), edit_distance(a[1:], b[1:]))
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows without their order, but with their repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -81,6 +96,25 @@ def contents(store) -> dict[str, Counter]:
     return {name: bag(store.read(name)) for name in getattr(store, "schemas", WAREHOUSE)}
 
 
+def python_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(table_path(data_dir, table), columns=list(columns)).to_pydict().values()))
+
+
+def decided_matches(data_dir: str) -> dict[str, tuple]:
+    """The winner, loser and start time of each stored match with two players and one winner."""
+    starts = dict(python_rows(data_dir, "stored_matches", "match_id", "start_time"))
+    players, winners = defaultdict(set), defaultdict(set)
+    for match, player, won in python_rows(data_dir, "stored_match_players", "match_id", "player_id", "is_winner"):
+        players[match].add(player)
+        if won:
+            winners[match].add(player)
+    return {
+        match: (*winners[match], *(both - winners[match]), starts.get(match))
+        for match, both in players.items()
+        if len(both) == 2 and len(winners[match]) == 1
+    }
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:

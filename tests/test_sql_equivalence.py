@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from matchflow.catalog import Run, ready_made_runs
-from tests.awkward_data import write_awkward_data
 from tests.support import assert_matches_sql
 
 CONCURRENT_JOBS = 4
@@ -23,9 +22,9 @@ RUNS = {name: run for name, run in ready_made_runs().items() if ".models." not i
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample, tmp_path_factory):
+def comparisons(request, spark, sample, awkward):
     """The selected comparisons, a few at a time: on small data a job is mostly planning, which takes one core."""
-    folders = {"sample": sample, "awkward": write_awkward_data(tmp_path_factory.mktemp("awkward"), seed=1)}
+    folders = {"sample": sample, "awkward": awkward}
 
     def compare(job: str, data: str) -> None:
         assert_matches_sql(RUNS[job](spark.newSession(), folders[data]), statement(RUNS[job]), folders[data])
