@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``rows.inputFiles()``, which fetches every name from the JVM singly, but only those that are used."""
+    return rows._jdf.inputFiles()
 
 
 class Location:

@@ -6,8 +6,9 @@ partition to the task that makes the final choice. Null is a key like any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,19 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, size: int, p
     return rows.withColumn(place, number).filter(F.col(place) <= size)
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, and would send all copies to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

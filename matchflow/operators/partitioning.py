@@ -1,8 +1,4 @@
-"""Dividing rows among tasks before they are parsed or written.
-
-Text compresses so well that one row group, which is always read by one task, can take seconds to
-parse. So an input of a few small files is dealt out to all cores. A large one has enough splits.
-"""
+"""Keeping all cores busy on inputs that are small on disk but costly to parse or write."""
 
 from __future__ import annotations
 
@@ -10,31 +6,21 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from matchflow.files import Location
+from matchflow.files import Location, input_files
 
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
 
-def spread(rows: DataFrame, *row_id: str) -> DataFrame:
-    """Give every core a share of a small input. A large input is not shuffled."""
-    return rows.repartition(_cores(rows), *row_id) if _is_small(rows) else rows
-
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, by ``columns``; leave any other input as it is.
 
-def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring together the rows that go to one output folder, so that it gets a few large files.
-
-    Adaptive execution splits a folder that is too much for one task.
+    Text compresses so well that one row group, which is always read by one task, can take
+    seconds to parse. Large inputs have enough splits of their own and are never shuffled here.
     """
-    return rows.repartition(_cores(rows), *columns) if _is_small(rows) else rows.hint("rebalance", *columns)
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(rows: DataFrame) -> bool:
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) < _cores(rows):
-        return False
-    size = sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
-    return size < _cores(rows) * SMALL_INPUT_BYTES_PER_CORE
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else input_files(rows)
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores, *columns) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows

@@ -13,10 +13,10 @@ from matchflow.functions.text import feed_name, without_access_key
 from matchflow.operators.dedup import last_per_key
 from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS, flat_cells, header, typed_record
 from matchflow.operators.joins import with_keys_in, without_keys_in
-from matchflow.operators.partitioning import cluster_by
+from matchflow.operators.partitioning import spread
 from matchflow.plans.feeds.unwrap import fixture_rows
 from matchflow.schemas import BIGINT, DATE, FIXTURES_ENDPOINT, PLAYERS_ENDPOINT, TEXT, TIMESTAMP, schema
-from matchflow.session import cached, run_folder
+from matchflow.session import cached, materialize, run_folder
 from matchflow.sinks.table_store import Append, Replace, TableStore
 from matchflow.sources.days import DayRange
 from matchflow.sources.envelopes import explode_records, open_envelopes, with_verdict
@@ -72,14 +72,22 @@ class LandingZone(TableStore):
             responses = responses.filter(for_player | (F.col("tournament_key") == tournament_key))
         if player_key:
             responses = responses.filter(~for_player | (F.col("player_key") == player_key))
-        self.land(cluster_by(without_keys_in(responses, seen, ["response_id"]), "endpoint", "request_date"))
+        if "calls" in self.folders:
+            # Only ids are compared. Written down, a few new ones can be broadcast, and then no body is shuffled.
+            unseen = without_keys_in(responses.select("response_id"), seen, ["response_id"])
+            responses = with_keys_in(responses, materialize(unseen, "unseen-responses"), ["response_id"])
+        self.land(responses)
 
     def land(self, responses: DataFrame, progress: Mapping[str, int] | None = None) -> None:
-        """Parse each response once, in the task that writes its records, and publish all three tables together."""
+        """Publish all three tables together.
+
+        Responses are recorded day after day, so the task that reads them can write their records
+        without a shuffle. The list of calls reads them again, which costs less than keeping them.
+        """
         feed = feed_name("endpoint")
         has_records = F.size("records") > 0
         outcome = F.when(has_records, "landed").when(F.col("reason").isNull(), "empty").otherwise("rejected")
-        envelopes = _without_bodies(open_envelopes(responses)).withColumns(
+        envelopes = open_envelopes(spread(responses, "endpoint", "request_date")).withColumns(
             {
                 "feed": feed,
                 "outcome": outcome,
@@ -91,11 +99,10 @@ class LandingZone(TableStore):
             .withColumn("fields", typed_record(flat_cells(F.col("fields"))))
             .sortWithinPartitions(*RECORD_PARTITIONS, "response_id", "src_row")
         )
-        rejects = envelopes.filter("reason IS NOT NULL")
-        with cached(envelopes):
-            self.commit(
-                {"calls": Append(envelopes), "records": Append(records), "rejects": Append(rejects)}, progress
-            )
+        calls = _without_bodies(envelopes.drop("records"))
+        rejects = calls.filter("reason IS NOT NULL")
+        with cached(calls):
+            self.commit({"calls": Append(calls), "records": Append(records), "rejects": Append(rejects)}, progress)
 
     def report(self) -> DataFrame:
         """Every call with its outcome and the number of records read back from its snapshot."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.dates import snapshot_name
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import lookup
-from matchflow.operators.partitioning import cluster_by
+from matchflow.operators.partitioning import spread
 from matchflow.plans.fixtures.rows import (
     SNAPSHOT,
     NoSnapshotError,
@@ -32,7 +32,7 @@ def compact_history(fixtures: DataFrame, root: str) -> DataFrame:
     if fixtures.isEmpty():
         raise NoSnapshotError("There is no fixtures snapshot to keep.")
     store = TableStore(fixtures.sparkSession, root, {"fixtures": FIXTURES}, {"fixtures": ["request_date"]})
-    store.commit({"fixtures": Replace(cluster_by(latest_snapshot_rows(fixtures), "request_date"))})
+    store.commit({"fixtures": Replace(spread(latest_snapshot_rows(fixtures), "request_date"))})
 
     kept = store.read("fixtures").groupBy("request_date").agg(F.count("*").alias("kept_rows"))
     dates = fixtures.groupBy("request_date").agg(
@@ -68,30 +68,32 @@ def changes(fixtures: DataFrame) -> DataFrame:
     A match has one sighting per fetch however often it is listed, so no window here is longer
     than the number of times that one date was fetched.
     """
-    fetches = Window.partitionBy("request_date").orderBy("fetched_at")
-    neighbours = (
-        fixtures.select(*SNAPSHOT)
-        .distinct()
-        .withColumn("previous_fetch", F.lag("fetched_at").over(fetches))
-        .withColumn("next_fetch", F.lead("fetched_at").over(fetches))
-    )
     match = Window.partitionBy("request_date", "match_id").orderBy("fetched_at")
-    sightings = lookup(_sightings(fixtures, SNAPSHOT, COMPARED_FIELDS), neighbours, SNAPSHOT).withColumns(
-        {
-            "added": ~F.lag("fetched_at").over(match).eqNullSafe(F.col("previous_fetch")),
-            "removed": ~F.lead("fetched_at").over(match).eqNullSafe(F.col("next_fetch")),
-            "before": F.lag("state").over(match),
-        }
-    )
     differing = ", ".join(f"if(state.{name} <=> before.{name}, NULL, '{name}')" for name in COMPARED_FIELDS)
-    compared = sightings.withColumn(
-        "differing", F.expr(f"if(added OR before IS NULL, NULL, nullif(concat_ws(',', {differing}), ''))")
+    sightings = (
+        _sightings(fixtures, SNAPSHOT, COMPARED_FIELDS)
+        .withColumn("before", F.lag("state").over(match))
+        .select(
+            *SNAPSHOT,
+            "match_id",
+            F.lag("fetched_at").over(match).alias("previous_sighting"),
+            F.lead("fetched_at").over(match).alias("next_sighting"),
+            F.expr(f"concat_ws(',', {differing}) AS differing"),
+        )
+    )
+    date = Window.partitionBy("request_date").orderBy("fetched_at")
+    fetches = (
+        fixtures.select(*SNAPSHOT)
+        .distinct()
+        .withColumns({"previous_fetch": F.lag("fetched_at").over(date), "next_fetch": F.lead("fetched_at").over(date)})
     )
-    events = compared.selectExpr(
+    # A sighting can tell of its own fetch, and of the next one if that lacks the match.
+    events = lookup(sightings, fetches, SNAPSHOT).selectExpr(
         "request_date",
-        """stack(2,
-            fetched_at, match_id, if(added, 'added', nvl2(differing, 'changed', NULL)), differing,
-            next_fetch, match_id, if(removed, 'removed', NULL), NULL
+        """stack(3,
+            fetched_at, match_id, if(previous_sighting <=> previous_fetch, NULL, 'added'), NULL,
+            fetched_at, match_id, if(previous_sighting = previous_fetch AND differing != '', 'changed', NULL), differing,
+            next_fetch, match_id, if(next_sighting <=> next_fetch, NULL, 'removed'), NULL
         ) AS (fetched_at, match_id, change, changed_columns)""",
     )
     return events.filter("change IS NOT NULL")

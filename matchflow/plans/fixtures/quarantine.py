@@ -15,7 +15,7 @@ from matchflow.operators.partitioning import spread
 from matchflow.operators.statistics import with_elements
 from matchflow.plans.fixtures.rows import SNAPSHOT
 from matchflow.schemas import FIRST_PLAYER, FIXTURES, SECOND_PLAYER, TEXT, schema
-from matchflow.session import run_folder
+from matchflow.session import materialize, run_folder
 from matchflow.sinks.table_store import Adopt, TableStore
 from matchflow.sources.tables import read_table
 
@@ -45,7 +45,8 @@ def with_reasons(fixtures: DataFrame) -> DataFrame:
         "bad_statistics": F.col("elements").isNull() & (F.trim("statistics") != ""),
         "repeated_match": F.col("src_row") > F.col("first_row"),
     }
-    rows = with_elements(lookup(spread(fixtures, "fetched_at", "src_row"), repeats, listing))
+    # Written down, the repeats have a known size. While they are few, the rows themselves need no shuffle.
+    rows = with_elements(lookup(spread(fixtures, "fetched_at", "src_row"), materialize(repeats, "repeats"), listing))
     return rows.select(*fixtures.columns, labels_that_apply(checks).alias("reasons"))
 
 

@@ -14,26 +14,29 @@ from matchflow.sources.tables import read_table
 
 
 def shared_names(players: DataFrame, registry: DataFrame) -> DataFrame:
-    """The abbreviated names of several registry players, and the stored players that they affect."""
-    names = (
-        registry.groupBy("name_key")
+    """The abbreviated names of several registry players, and the stored players that they affect.
+
+    Entries and players are counted together by name and registry id, so a common name needs no join.
+    """
+    entries = registry.select("name_key", "registry_id", "nationality", F.lit(True).alias("is_entry"))
+    bearers = players.select(comparable_name("full_name"), "registry_id", F.lit(None), F.lit(False))
+    by_id = (
+        entries.unionAll(bearers)
+        .groupBy("name_key", "registry_id")
         .agg(
-            F.count("name_key").alias("candidates"),
-            F.min("registry_id").alias("chosen_id"),
-            F.count_distinct("nationality").alias("countries"),
+            F.expr("max(if(is_entry, registry_id, NULL)) AS entry_id"),
+            F.expr("max(nationality) AS nationality"),
+            F.expr("count_if(NOT is_entry) AS players"),
         )
-        .filter("candidates > 1")
     )
-    bearers = players.select(comparable_name("full_name").alias("name_key"), "registry_id")
-    affected = (
-        lookup(bearers, names, ["name_key"], "inner")
-        .groupBy("name_key")
-        .agg(
-            F.expr("count_if(registry_id IS NULL) AS unlinked_players"),
-            F.expr("count_if(registry_id != chosen_id) AS linked_elsewhere"),
-        )
+    names = by_id.groupBy("name_key").agg(
+        F.expr("count(entry_id) AS candidates"),
+        F.expr("min(entry_id) AS chosen_id"),
+        F.expr("count(DISTINCT nationality) AS countries"),
+        F.expr("sum(nvl2(registry_id, 0, players)) AS unlinked_players"),
+        F.expr("sum(nvl2(registry_id, players, 0)) - min_by(players, entry_id) AS linked_elsewhere"),
     )
-    return names.join(affected, "name_key", "left").fillna(0)
+    return names.filter("candidates > 1 AND name_key IS NOT NULL")
 
 
 def link_conflicts(players: DataFrame, registry: DataFrame) -> DataFrame:

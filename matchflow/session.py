@@ -21,6 +21,8 @@ MAX_CONCURRENT_ACTIONS = 8
 SQL_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that share a key compress well, so their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A JSON object that repeats a field is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -28,7 +30,9 @@ SQL_DEFAULTS = {
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the call site of every column expression more than doubles the time to build a plan.
+    # Bodies and statistics cells reach hundreds of KB, which is too much for the default 4,096 rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Recording the call site of every column expression costs several round trips to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles more classes than the default cache holds, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -123,7 +123,9 @@ class FeedClient:
                     answers = pa.array(map(self._issue, chunk.to_pylist()), arrow_answer)
                     yield chunk.select(kept.names).append_column("answer", answers)
 
-        return prepared.repartition(self.callers).mapInArrow(caller, schema(kept, answer=answer))
+        # Calling day by day keeps the answers of a date together, so that landing them needs no shuffle.
+        queues = prepared.repartition(self.callers).sortWithinPartitions(F.desc("request_date"))
+        return queues.mapInArrow(caller, schema(kept, answer=answer))
 
     def _issue(self, request: Mapping[str, Any]) -> tuple:
         answer = self.transport(request, self.timeout)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.numbers import decimal_number
-from matchflow.operators.dedup import first_per_key, last_per_key
+from matchflow.operators.dedup import first_per_key, last_per_key, without_nearby_copies
 from matchflow.operators.joins import lookup, with_keys_in
 from matchflow.plans.analytics.odds import OFFER, usable_quotes
 from matchflow.plans.fixtures.rows import winner_key
@@ -43,7 +43,7 @@ class OddsBars(RunningAggregate):
 
     def transform(self, quotes: DataFrame) -> DataFrame:
         order = F.struct("updated_at", "price")
-        distinct = usable_quotes(quotes).drop("fetched_at").dropDuplicates()
+        distinct = without_nearby_copies(usable_quotes(quotes).drop("fetched_at")).dropDuplicates()
         bars = distinct.groupBy("match_id", "player_key", F.window("updated_at", "1 hour")).agg(
             F.count("*").alias("quotes"),
             F.min_by("price", order).alias("open_price"),

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.files import Location
+from matchflow.files import Location, input_files
 from matchflow.session import run_folder, run_together, settings
 from matchflow.sources.tables import read_table, table_path
 from matchflow.streaming.job import StreamingJob
@@ -20,8 +20,7 @@ Job = TypeVar("Job", bound=StreamingJob)
 
 BATCHES = 3
 MAX_FILES_BEFORE_RESTART = 64
-MIN_BYTES_PER_FILE = 256 << 10
-MIN_BYTES_PER_STATE_PARTITION = 4 << 20
+MIN_BYTES_PER_PARTITION = 256 << 10
 
 
 class Recording:
@@ -34,20 +33,20 @@ class Recording:
         rows = read_table(spark, data_dir, table).drop(*unused)
         self._spark, self._schema, self._path = spark, rows.schema, table_path(data_dir, table)
         self.size = Location(spark, self._path).size()
-        if len(rows.inputFiles()) < BATCHES:
+        if len(input_files(rows)) < BATCHES:
             self._path = run_folder(spark, f"{table}-recording")
-            files = BATCHES * _partitions(spark, self.size / BATCHES / MIN_BYTES_PER_FILE)
+            files = BATCHES * _partitions(spark, self.size // BATCHES)
             # The row number lets a snapshot that is too large for one file span several.
             numbered = rows.withColumn("_row", F.monotonically_increasing_id())
             numbered.repartitionByRange(files, "fetched_at", "_row").drop("_row").write.parquet(self._path)
             rows = spark.read.schema(self._schema).parquet(self._path)
-        self._names = sorted(unquote(file.rpartition("/")[2]) for file in rows.inputFiles())
-        self._files_per_batch = math.ceil(len(self._names) / BATCHES)
+        self._files = input_files(rows)
+        self._files_per_batch = math.ceil(len(self._files) / BATCHES)
 
     def beginning(self) -> DataFrame:
         """The stream as it looks before most of its files have arrived."""
-        arrived = self._names[: min(self._files_per_batch, MAX_FILES_BEFORE_RESTART)]
-        return self._stream("{" + ",".join(arrived) + "}")
+        arrived = self._files[: min(self._files_per_batch, MAX_FILES_BEFORE_RESTART)]
+        return self._stream("{" + ",".join(unquote(file.rpartition("/")[2]) for file in arrived) + "}")
 
     def whole(self) -> DataFrame:
         return self._stream("*")
@@ -68,7 +67,7 @@ def replay(
     """Stream whole tables through a new job, stopping after the first batch and resuming from its files."""
     recordings = run_together(spark, [partial(Recording, spark, data_dir, table, unused) for table in tables])
     root = run_folder(spark, "stream")
-    partitions = _partitions(spark, sum(recording.size for recording in recordings) / MIN_BYTES_PER_STATE_PARTITION)
+    partitions = _partitions(spark, sum(recording.size for recording in recordings))
     for view in (Recording.beginning, Recording.whole):
         job = open_job(spark, root)
         with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
@@ -77,6 +76,7 @@ def replay(
     return job
 
 
-def _partitions(spark: SparkSession, useful: float) -> int:
+def _partitions(spark: SparkSession, input_bytes: int) -> int:
     """The session's shuffle partitions, or fewer for a small input: each is a file or a state store to commit."""
-    return max(1, min(math.ceil(useful), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    wanted = math.ceil(input_bytes / MIN_BYTES_PER_PARTITION)
+    return max(1, min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
