@@ -16,9 +16,14 @@ from matchflow.plans.feeds.snapshots import snapshot_files, write_snapshot_files
 from matchflow.plans.warehouse.audit import integrity_problems
 from matchflow.session import build_session
 from matchflow.sinks.database import Database
+from matchflow.sinks.table_store import TableStore
 from matchflow.sinks.warehouse import LoadMode
 from matchflow.sources.api import FeedClient, HttpTransport
 from matchflow.sources.days import BACKFILL_DAYS, DayRange
+from matchflow.sources.tables import read_stream
+from matchflow.streaming.feeds import FeedHealth, FeedLanding
+from matchflow.streaming.fixtures import MatchState, WarehouseUpdater
+from matchflow.streaming.odds import OddsBars, QuoteSettlement
 from matchflow.workspace import Workspace
 
 # Connection settings come from the environment, so that they show in no process list or shell history.
@@ -38,6 +43,16 @@ REPORTS = {
     "elo": ratings.monthly_elo,
 }
 
+# Each stream with the tables that it reads.
+STREAMS = {
+    "landing": (FeedLanding, "api_responses"),
+    "feed-health": (FeedHealth, "api_responses"),
+    "warehouse": (WarehouseUpdater, "fixtures"),
+    "match-state": (MatchState, "fixtures"),
+    "odds-bars": (OddsBars, "odds_quotes"),
+    "settlement": (QuoteSettlement, "odds_quotes", "fixtures"),
+}
+
 OPTIONS = {
     "--root": {"required": True, "help": "the workspace folder"},
     "--database": {"action": "store_true", "help": f"keep the five tables in the database at ${JDBC_URL_VARIABLE}"},
@@ -50,11 +65,14 @@ OPTIONS = {
     "--timeout": {"type": float, "default": FeedClient.timeout, "help": "seconds per call (default: %(default)s)"},
     "--pause": {"type": float, "default": FeedClient.pause, "help": "seconds after a call (default: %(default)s)"},
     "--gaps-only": {"action": "store_true", "help": "only the requests that have no accepted answer yet"},
+    "--stored": {"action": "store_true", "help": "also every stored tournament and player"},
     "--load": {"action": "store_true", "help": "load the warehouse after the export"},
     "--load-mode": {"type": LoadMode, "choices": list(LoadMode), "default": LoadMode.REPLACE_MATCHES},
     "--folder": {"required": True, "help": "the folder of the CSV files"},
     "--newest-only": {"action": "store_true", "help": "only the file that was written last"},
     "--data-dir": {"required": True, "help": "a folder of input tables, each called <name>.parquet"},
+    "--inputs": {"required": True, "nargs": "+", "help": "the Parquet folder to watch; for settlement, quotes and fixtures"},
+    "--interval": {"help": "such as '1 minute'; without it the stream stops when its input is used up"},
     "--output": {"help": "a new Parquet folder for the result; without it the first rows are shown"},
 }
 
@@ -64,6 +82,8 @@ def fetch(args: argparse.Namespace) -> None:
     client = FeedClient(HttpTransport(args.feed_url), args.callers, args.timeout, args.pause)
     if args.gaps_only:
         _workspace(args).fetch_gaps(client, _days(args))
+    elif args.stored:
+        _workspace(args).fetch_stored(client, _days(args))
     else:
         _workspace(args).fetch(client, _days(args), args.tournament_key, args.player_key)
 
@@ -81,7 +101,7 @@ def snapshots(args: argparse.Namespace) -> None:
 
 def daily(args: argparse.Namespace) -> None:
     """Land and normalise one date, export it as CSV, and optionally load it."""
-    _workspace(args).daily(args.date, args.load, args.load_mode)
+    _print_folders(_workspace(args).daily(args.date, args.load, args.load_mode))
 
 
 def backfill(args: argparse.Namespace) -> None:
@@ -99,10 +119,22 @@ def enrich(args: argparse.Namespace) -> None:
     print(f"Linked {_workspace(args).enrich(args.folder)} players.")
 
 
+def link_history(args: argparse.Namespace) -> None:
+    """Link tournaments to the matches_*.csv files of a public match history."""
+    _deliver(_workspace(args).link_history(args.folder), args.output)
+
+
 def export(args: argparse.Namespace) -> None:
     """Export the whole warehouse as CSV."""
-    for name, folders in _workspace(args).export().items():
-        print(name, *folders)
+    _print_folders(_workspace(args).export())
+
+
+def stream(args: argparse.Namespace) -> None:
+    """Process the Parquet files that arrive in a folder, resuming where the last run stopped."""
+    spark = _session(args)
+    job, *tables = STREAMS[args.name]
+    streams = [read_stream(spark, folder, table) for folder, table in zip(args.inputs, tables, strict=True)]
+    job(spark, f"{args.root}/streams/{args.name}").start(*streams, interval=args.interval).awaitTermination()
 
 
 def report(args: argparse.Namespace) -> None:
@@ -134,14 +166,16 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     request_options = "--root --date --days --tournament-key --player-key"
-    command(fetch, f"{request_options} --gaps-only --feed-url --callers --timeout --pause")
+    command(fetch, f"{request_options} --gaps-only --stored --database --feed-url --callers --timeout --pause")
     command(ingest, request_options)
     command(snapshots, "--root --date --days --folder")
     command(daily, "--root --database --date --load --load-mode")
     command(backfill, "--root --database --date --days --load-mode").set_defaults(days=BACKFILL_DAYS)
     command(load_csv, "--root --database --folder --newest-only --load-mode")
     command(enrich, "--root --database --folder")
+    command(link_history, "--root --database --folder --output")
     command(export, "--root --database")
+    command(stream, "--root --inputs --interval").add_argument("name", choices=STREAMS)
     command(report, "--root --database --output").add_argument("name", choices=REPORTS)
     command(run, "--data-dir --output").add_argument("name", choices=ready_made_runs(), metavar="JOB")
     command(jobs)
@@ -178,3 +212,8 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.write.parquet(output)
     else:
         rows.show(truncate=40)
+
+
+def _print_folders(store: TableStore) -> None:
+    for name, folders in store.folders.items():
+        print(name, *folders)

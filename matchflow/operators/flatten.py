@@ -6,6 +6,8 @@ first pass, and a response with strange fields cannot change the shape of any ot
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,6 +73,12 @@ def typed_record(cells: Column) -> Column:
     return F.map_from_entries(F.transform(using(cells, in_order), _typed))
 
 
+@cache
+def flat_record(fields: str) -> Column:
+    """The record in a column, flattened, typed and ordered."""
+    return typed_record(flat_cells(F.col(fields)))
+
+
 def _typed(cell: Column) -> Column:
     name, value = cell["name"], cell["value"]
     typed = (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.operators.joins import never_broadcast
+
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct pairs of texts that start alike and are at most one edit apart, with their ``distance``.
@@ -14,8 +16,7 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     alphabet, and every pair that meets is a match.
     """
     (a,), (b,) = left.columns, right.columns
-    # Spark's size estimates overlook that a text has many patterns, so it must not choose to broadcast them.
-    pairs = _patterns(left, a).hint("merge").join(_patterns(right, b), "pattern").select(a, b).distinct()
+    pairs = never_broadcast(_patterns(left, a)).join(_patterns(right, b), "pattern").select(a, b).distinct()
     # Patterns are hashed, so the texts have the last word.
     confirmed = pairs.withColumn("distance", F.levenshtein(a, b, threshold=1))
     return confirmed.filter(f"distance >= 0 AND left({a}, 1) = left({b}, 1)")

@@ -20,6 +20,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return _join(rows, table.dropna(subset=list(keys)), keys, how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark exploded rows for a shuffled join. Spark estimates their size as if each row had given just one."""
+    return rows.hint("merge")
+
+
 def with_keys_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in the table. Null is a key like any other."""
     return _join(rows, table.select(*keys), keys, "left_semi")

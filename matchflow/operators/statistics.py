@@ -11,7 +11,7 @@ import ast
 import json
 import warnings
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 import pyarrow as pa
@@ -33,29 +33,17 @@ def with_elements(rows: DataFrame) -> DataFrame:
 
     It is null unless the cell is wholly a list, and holds null in place of non-objects.
     """
-    cell, parsed = F.col("statistics"), F.col("elements")
-    leftover = F.when(parsed.isNull() & cell.rlike(r"(?s)\A\s*+\[.*\]\s*+\z"), cell)
-    return rows.select("*", computed_once(elements=_parse_natively(cell))).withColumn(
-        "elements", F.coalesce(parsed, F.from_json(_rewrite_as_json(leftover), _ELEMENTS))
-    )
+    native, with_fallback = _decoding_steps()
+    return rows.select("*", native).withColumn("elements", with_fallback)
 
 
 def explode_statistics(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object in ``statistics``, with the ``keep`` columns of its fixture."""
-    elements = with_elements(rows.select(*keep, "statistics").filter(F.col("statistics") != "[]"))
-    element = F.col("element")
+    elements = with_elements(rows.select(*keep, "statistics").filter("statistics != '[]'"))
     return (
         elements.select(*keep, F.posexplode_outer("elements").alias("element_index", "element"))
-        .filter(element.isNotNull())
-        .select(
-            *keep,
-            "element_index",
-            element.player_key.alias("player_id"),
-            element.stat_period.alias("stat_period"),
-            measure_name(element.stat_name).alias("measure"),
-            element.stat_value.alias("raw_value"),
-            percent_number(element.stat_value).alias("value"),
-        )
+        .filter("element IS NOT NULL")
+        .select(*keep, "element_index", *_element_columns())
     )
 
 
@@ -94,6 +82,26 @@ def first_reported(pivoted: DataFrame, keys: Sequence[str], order: Sequence[str]
     return pivoted.groupBy(*keys).agg(*firsts)
 
 
+@cache
+def _decoding_steps() -> tuple[Column, Column]:
+    cell, parsed = F.col("statistics"), F.col("elements")
+    leftover = F.when(parsed.isNull() & cell.rlike(r"(?s)\A\s*+\[.*\]\s*+\z"), cell)
+    fallback = F.from_json(_rewrite_as_json(leftover), _ELEMENTS)
+    return computed_once(elements=_parse_natively(cell)), F.coalesce(parsed, fallback)
+
+
+@cache
+def _element_columns() -> tuple[Column, ...]:
+    element = F.col("element")
+    return (
+        element.player_key.alias("player_id"),
+        element.stat_period.alias("stat_period"),
+        measure_name(element.stat_name).alias("measure"),
+        element.stat_value.alias("raw_value"),
+        percent_number(element.stat_value).alias("value"),
+    )
+
+
 def _contains_any(text: Column, parts: Sequence[str]) -> Column:
     return reduce(or_, (text.contains(part) for part in parts))
 

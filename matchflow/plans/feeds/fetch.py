@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.text import without_access_key
 from matchflow.operators.dedup import last_per_key
-from matchflow.schemas import (
-    FIXTURES_ENDPOINT,
-    ODDS_ENDPOINT,
-    PLAYERS_ENDPOINT,
-    REQUESTS,
-    RESPONSES,
-    TEXT,
-    schema,
-)
-from matchflow.session import run_folder
+from matchflow.schemas import FIXTURES_ENDPOINT, ODDS_ENDPOINT, PLAYERS_ENDPOINT, REQUESTS, RESPONSES, TEXT, schema
+from matchflow.session import cached, run_folder
 from matchflow.sinks.table_store import Append, TableStore
 from matchflow.sources.api import FeedClient, recorded_answer
 from matchflow.sources.days import DayRange
 from matchflow.sources.tables import read_table
 
 DAILY_ENDPOINTS = [FIXTURES_ENDPOINT, ODDS_ENDPOINT]
+CALLS_PER_TASK = 10_000
 
 
 class ResponseLog(TableStore):
@@ -34,14 +29,18 @@ class ResponseLog(TableStore):
     def responses(self) -> DataFrame:
         return self.read("responses")
 
-    def fetch(self, requests: DataFrame, client: FeedClient) -> None:
+    def fetch(self, requests: DataFrame, client: FeedClient, calls_per_task: int = CALLS_PER_TASK) -> None:
         """Call the feed and record each answer under a new id.
 
-        The calls happen in the tasks that write, so a task that is lost repeats its calls but
-        only one attempt's answers are ever recorded.
+        The calls happen in the tasks that write, so a task that is lost repeats its calls but only
+        one attempt's answers are ever recorded. A long list goes out in waves, each published on
+        its own, which bounds both what a lost task repeats and what a failed job forgets.
         """
-        next_id = self.responses().agg(F.max("response_id") + 1).first()[0] or 0
-        self._record(client.call(requests).withColumn("response_id", F.monotonically_increasing_id() + next_id))
+        with cached(requests):
+            waves = math.ceil(requests.count() / (client.callers * calls_per_task))
+            for wave in range(waves):
+                answers = client.call(requests.filter(F.pmod(F.xxhash64(*REQUESTS.names), waves) == wave))
+                self._record(answers.withColumn("response_id", F.monotonically_increasing_id() + self._next_id()))
 
     def replay(self, recordings: DataFrame, callers: int) -> None:
         """Issue every recorded request again without network; its last recording is its answer."""
@@ -51,6 +50,9 @@ class ResponseLog(TableStore):
         )
         self._record(FeedClient(recorded_answer, callers, pause=0).call(requests))
 
+    def _next_id(self) -> int:
+        return (self.responses().agg(F.max("response_id") + 1).first()[0] or 0) if self.folders else 0
+
     def _record(self, answered: DataFrame) -> None:
         pairs = F.transform("parameters", lambda pair: F.concat_ws("=", pair["name"], pair["value"]))
         rows = answered.select(

@@ -11,7 +11,7 @@ from pyspark.sql.types import MapType, VariantType
 from matchflow.functions.dates import snapshot_name
 from matchflow.functions.text import feed_name, without_access_key
 from matchflow.operators.dedup import last_per_key
-from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS, flat_cells, header, typed_record
+from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS, flat_record, header
 from matchflow.operators.joins import with_keys_in, without_keys_in
 from matchflow.operators.partitioning import spread
 from matchflow.plans.feeds.unwrap import fixture_rows
@@ -96,7 +96,7 @@ class LandingZone(TableStore):
         )
         records = (
             explode_records(envelopes, *_CALL.names)
-            .withColumn("fields", typed_record(flat_cells(F.col("fields"))))
+            .withColumn("fields", flat_record("fields"))
             .sortWithinPartitions(*RECORD_PARTITIONS, "response_id", "src_row")
         )
         calls = _without_bodies(envelopes.drop("records"))

@@ -11,13 +11,7 @@ from matchflow.functions.dates import snapshot_name
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import lookup
 from matchflow.operators.partitioning import spread
-from matchflow.plans.fixtures.rows import (
-    SNAPSHOT,
-    NoSnapshotError,
-    empty_cells_as_null,
-    latest_fetches,
-    latest_snapshot_rows,
-)
+from matchflow.plans.fixtures.rows import SNAPSHOT, NoSnapshotError, empty_cells_as_null, is_latest_fetch
 from matchflow.schemas import FIXTURE_FIELDS, FIXTURES
 from matchflow.session import run_folder
 from matchflow.sinks.table_store import Replace, TableStore
@@ -31,8 +25,9 @@ def compact_history(fixtures: DataFrame, root: str) -> DataFrame:
     """Write each date's latest snapshot under ``root``, divided by date, and report what it supersedes."""
     if fixtures.isEmpty():
         raise NoSnapshotError("There is no fixtures snapshot to keep.")
+    is_latest = is_latest_fetch(fixtures)
     store = TableStore(fixtures.sparkSession, root, {"fixtures": FIXTURES}, {"fixtures": ["request_date"]})
-    store.commit({"fixtures": Replace(spread(latest_snapshot_rows(fixtures), "request_date"))})
+    store.commit({"fixtures": Replace(spread(fixtures.filter(is_latest), "request_date"))})
 
     kept = store.read("fixtures").groupBy("request_date").agg(F.count("*").alias("kept_rows"))
     dates = fixtures.groupBy("request_date").agg(
@@ -44,7 +39,7 @@ def compact_history(fixtures: DataFrame, root: str) -> DataFrame:
         fixtures.filter("event_key != ''")
         .groupBy("request_date", "event_key")
         .agg(F.max("fetched_at").alias("fetched_at"))
-        .join(latest_fetches(fixtures), SNAPSHOT, "left_anti")
+        .filter(~is_latest)
         .groupBy("request_date")
         .agg(F.count("*").alias("lost_matches"))
     )

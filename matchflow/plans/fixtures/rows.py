@@ -14,14 +14,20 @@ class NoSnapshotError(RuntimeError):
     """There are no fixtures to work on."""
 
 
-def latest_fetches(fixtures: DataFrame) -> DataFrame:
-    """Each request date's last fetch. Safe to broadcast: it has at most one row per calendar day."""
-    return F.broadcast(fixtures.groupBy("request_date").agg(F.max("fetched_at").alias("fetched_at")))
+def is_latest_fetch(fixtures: DataFrame) -> Column:
+    """Whether a row's ``fetched_at`` is the last one of its ``request_date``.
+
+    Those fetches, at most one per calendar day, are looked up at once. As a plain filter, any
+    number of tables can then share them without another scan or a join.
+    """
+    latest = fixtures.groupBy("request_date").agg(F.expr("string(max(fetched_at))")).collect()
+    pairs = ", ".join(f"(DATE'{date}', TIMESTAMP_NTZ'{time}')" for date, time in latest)
+    return F.expr(f"(request_date, fetched_at) IN ({pairs})" if pairs else "false")
 
 
 def latest_snapshot_rows(fixtures: DataFrame) -> DataFrame:
     """The rows of each request date's last fetch, picked without shuffling them."""
-    return fixtures.join(latest_fetches(fixtures), SNAPSHOT, "left_semi")
+    return fixtures.filter(is_latest_fetch(fixtures))
 
 
 def empty_cells_as_null(rows: DataFrame) -> DataFrame:

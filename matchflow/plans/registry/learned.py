@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.rows import record
 from matchflow.operators.dedup import last_per_key, reverse
-from matchflow.operators.joins import lookup, with_keys_in
+from matchflow.operators.joins import lookup, never_broadcast, with_keys_in
 from matchflow.plans.registry.fuzzy import unlinked_names, with_name_forms
 from matchflow.plans.registry.records import read_registry
 from matchflow.schemas import PLAYER_ATTRIBUTES
@@ -85,7 +85,7 @@ def likeliest_entries(players: DataFrame, registry: DataFrame, evidence: Mapping
         *(reduce(mul, (F.col(name)[part] for name in PLAYER_ATTRIBUTES)).alias(part) for part in ("odds", "gain")),
     )
     best = last_per_key(
-        lookup(probes, members, profile, "inner").drop(*profile),
+        lookup(never_broadcast(probes), members, profile, "inner").drop(*profile),
         ["player_id"],
         ["odds", reverse("registry_id")],
         F.max("members").alias("candidates"),

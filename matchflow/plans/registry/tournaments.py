@@ -9,13 +9,14 @@ from matchflow.functions.dates import compact_date
 from matchflow.functions.rows import computed_once
 from matchflow.functions.text import empty_as_null, folded_words
 from matchflow.operators.dedup import first_per_key, reverse
-from matchflow.operators.joins import lookup
+from matchflow.operators.joins import lookup, never_broadcast
 from matchflow.session import materialize
 from matchflow.sources.tables import read_table
 
 # Words for the tour or the kind of event, which one source writes and another leaves out.
 GENERIC_WORDS = ["atp", "wta", "itf", "challenger", "championships", "classic", "cup", "masters", "open", "trophy"]
 MAX_DAYS_APART = 7
+HISTORY_COLUMNS = ("tourney_id", "tourney_name", "tourney_date")
 
 
 def standard_names(pairs: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart:
     never paired with one another. Among equally near editions the least id counts.
     """
     editions = (
-        history.select("tourney_id", "tourney_name", "tourney_date")
+        history.select(*HISTORY_COLUMNS)
         .distinct()
         .select(
             F.col("tourney_id").alias("history_id"),
@@ -60,7 +61,7 @@ def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart:
             "tournament_id", "place", "date_add(first_seen_date, shift) AS history_date", "abs(shift) AS days_apart"
         )
     )
-    found = lookup(probes, by_slot, slot, "inner").drop("place")
+    found = lookup(never_broadcast(probes), by_slot, slot, "inner").drop("place")
     nearest = first_per_key(found, ["tournament_id"], ["days_apart", "history_id", "history_date"])
     return tournaments.select("tournament_id", "name").join(nearest, "tournament_id", "left")
 

@@ -42,8 +42,8 @@ def run_day(
     export_root: str,
     warehouse: Warehouse | Database | None = None,
     mode: LoadMode = LoadMode.REPLACE_MATCHES,
-) -> None:
-    """Process one date. Without a ``warehouse`` the run ends with the CSV export.
+) -> TableStore:
+    """Process one date and give its export. Without a ``warehouse`` the run ends with the CSV export.
 
     Raises ``NoSnapshotError`` if the date has no fixtures; it never falls back on another date.
     """
@@ -52,9 +52,10 @@ def run_day(
         raise NoSnapshotError(f"The feed gave no fixtures for {day}.")
     tables = {name: rows.select(*NORMALIZED[name].names) for name, rows in batch.tables().items()}
     with cached(*tables.values()):
-        export_csv(tables, export_root)
+        export = export_csv(tables, export_root)
         if warehouse:
             warehouse.load(tables, mode)
+    return export
 
 
 def last_day_with_fixtures(responses: DataFrame) -> dt.date:

@@ -36,7 +36,6 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles more classes than the default cache holds, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # On one machine, inputs are small and files are local: tasks need no large memory pages, listing a

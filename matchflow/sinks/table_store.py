@@ -27,6 +27,7 @@ from matchflow.operators.joins import with_keys_in, without_keys_in
 from matchflow.session import apply_defaults, empty_table, run_together
 
 MAX_FOLDERS_PER_TABLE = 64
+SMALL_FOLDER_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -148,9 +149,16 @@ class TableStore:
             case Staged(_, folder):
                 return [*current, folder]
             case ReplaceKeys(rows, keys):
-                steps = [partial(self._without_keys, name, current, keys), partial(self._write, name, rows)]
-                remaining, added = run_together(self.spark, steps)
-                return [*remaining, added]
+                return self._replace_keys(name, current, rows, keys)
+
+    def _replace_keys(self, name: str, folders: list[str], rows: DataFrame, keys: DataFrame) -> list[str]:
+        """Small folders cost less to rewrite along with the new rows than to search for the keys."""
+        small = [folder for folder in folders if self._size(folder) < SMALL_FOLDER_BYTES]
+        large = [folder for folder in folders if folder not in small]
+        merged = without_keys_in(self._read(name, small), keys, keys.columns).unionAll(rows.to(self.schemas[name]))
+        steps = [partial(self._without_keys, name, large, keys), partial(self._write, name, merged)]
+        remaining, added = run_together(self.spark, steps)
+        return [*remaining, added]
 
     def _without_keys(self, name: str, folders: Sequence[str], keys: DataFrame) -> list[str]:
         """Rewrite the folders that hold one of the keys. Of the others, only key columns are read."""
@@ -168,11 +176,14 @@ class TableStore:
         """Keep a table quick to open after many loads, without copying its large folders."""
         if len(folders) <= MAX_FOLDERS_PER_TABLE:
             return folders
-        by_size = sorted(folders, key=lambda folder: Location(self.spark, folder).size())
+        by_size = sorted(folders, key=self._size)
         half = len(folders) // 2 + 1
         rows = self._read(name, by_size[:half]).hint("rebalance", *self._partition_by.get(name, ()))
         return [*by_size[half:], self._write(name, rows)]
 
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, folder).size()
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         rows.to(self.schemas[name]).write.save(

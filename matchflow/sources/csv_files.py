@@ -23,7 +23,7 @@ _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files of a folder as rows of ``file_name``, ``modified_at`` in UTC and ``content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(path))
+    files = spark.read.format("binaryFile").load(f"{path}/*.csv")
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')").alias(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +14,8 @@ _END_MARK = "end of the body"
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:
-    """Add ``reason``, why a response is rejected or null if it is accepted, and its parsed ``document``.
-
-    Spark stops reading after the first JSON value. Wrapping the body in a list that ends with a
-    mark turns anything after that value into an error.
-    """
-    status, body, document = F.col("http_status"), F.col("body"), F.col("document")
-    wrapped = F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))
-    parsed = F.when((status < 400) & body.rlike(r"\A\s*\{"), F.try_parse_json(wrapped))
-    success = as_whole_number(F.try_variant_get(document, "$[0].success", "variant"))
-    reason = (
-        F.when(status.isNull(), "no_response")
-        .when(status >= 400, "http_error")
-        .when(~F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK), "bad_json")
-        .when(~success.eqNullSafe(1), "not_success")
-    )
-    return responses.select("*", computed_once(document=parsed)).withColumn("reason", reason)
+    """Add ``reason``, why a response is rejected or null if it is accepted, and its parsed ``document``."""
+    return responses.select("*", _document()).withColumn("reason", _reason())
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
@@ -36,9 +24,7 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     A record has its position ``src_row``, which also counts values that are not objects, its
     ``member_name`` if the result is an object, and its ``fields``. A rejected response has none.
     """
-    objects = F.filter(F.coalesce(_list_records(), _member_records()), lambda found: found["fields"].isNotNull())
-    records = F.coalesce(F.when(F.col("reason").isNull(), objects), F.array())
-    return with_verdict(responses).select("*", computed_once(records=records)).drop("document")
+    return with_verdict(responses).select("*", _records()).drop("document")
 
 
 def explode_records(envelopes: DataFrame, *keep: str) -> DataFrame:
@@ -46,6 +32,33 @@ def explode_records(envelopes: DataFrame, *keep: str) -> DataFrame:
     return envelopes.select(*keep, F.inline("records"))
 
 
+@cache
+def _document() -> Column:
+    """Spark stops reading after the first JSON value. A mark behind the body shows whether that was all of it."""
+    body = F.col("body")
+    wrapped = F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))
+    may_be_accepted = (F.col("http_status") < 400) & body.rlike(r"\A\s*\{")
+    return computed_once(document=F.when(may_be_accepted, F.try_parse_json(wrapped)))
+
+
+@cache
+def _reason() -> Column:
+    status, document = F.col("http_status"), F.col("document")
+    success = as_whole_number(F.try_variant_get(document, "$[0].success", "variant"))
+    return (
+        F.when(status.isNull(), "no_response")
+        .when(status >= 400, "http_error")
+        .when(~F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK), "bad_json")
+        .when(~success.eqNullSafe(1), "not_success")
+    )
+
+
+@cache
+def _records() -> Column:
+    objects = F.filter(F.coalesce(_list_records(), _member_records()), lambda found: found["fields"].isNotNull())
+    return computed_once(records=F.coalesce(F.when(F.col("reason").isNull(), objects), F.array()))
+
+
 def _list_records() -> Column:
     return F.transform(
         as_objects(F.col("document"), "$[0].result"),

@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_stream(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
+    # By default Spark passes over files that are a week older than the newest it has seen.
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(maxFileAge="36500d", **options).parquet(str(folder))
+
+
 def read_warehouse(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read the named stored tables, or all five, under their warehouse names."""
     return {name: read_table(spark, data_dir, STORED_NAMES[name]) for name in names or STORED_NAMES}

@@ -40,7 +40,7 @@ class WarehouseUpdater(StreamingJob):
 
     Every match remembers that snapshot, which tells a late old one from a new one. A sixth table,
     ``source_rows``, logs the raw rows that were loaded, to complete a snapshot whose rows arrive in
-    different batches. A batch reads only the part of that log that was fetched in its own time span.
+    different batches. A batch reads only the part of that log that lies within its own dates.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -76,9 +76,11 @@ class WarehouseUpdater(StreamingJob):
 
     def _changed_sources(self, arrived: DataFrame) -> DataFrame:
         """All rows so far of each match's newest snapshot, for the matches where the batch adds to it."""
+        stored = self.store.read("source_rows")
         # As text, because a Python datetime would come back to Spark with the machine's time zone.
-        time_span = arrived.selectExpr("string(min(fetched_at))", "string(max(fetched_at))").first()
-        stored = self.store.read("source_rows").filter(F.col("fetched_at").between(*time_span))
+        spans = arrived.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in SNAPSHOT)).first()
+        for name, span in zip(SNAPSHOT, spans):
+            stored = stored.filter(F.col(name).between(*span))
         snapshot = F.struct(*SNAPSHOT)
         newest = (
             arrived.groupBy("event_key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from matchflow.operators.joins import lookup, with_keys_in
 from matchflow.plans.analytics.odds import OFFER, usable_quotes
 from matchflow.plans.fixtures.rows import winner_key
 from matchflow.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, schema
-from matchflow.session import cached
+from matchflow.session import cached, run_together
 from matchflow.sinks.table_store import Append, TableStore
 from matchflow.streaming.job import Progress, RunningAggregate, StreamingJob
 from matchflow.streaming.replay import replay
@@ -60,7 +61,8 @@ class QuoteSettlement(StreamingJob):
     Spark's own stream-to-stream join would pair every quote of a match with every report of its
     result in one task, and could not take a settlement back when an earlier result arrives late.
     So both sides are kept as tables, and each batch joins only what is new: its quotes to the
-    standing results, and its first results to the earlier quotes. All writes are appends.
+    standing results, and its first results to the earlier quotes. All writes are appends, and a
+    small batch only scans the earlier rows, without shuffling them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -76,26 +78,31 @@ class QuoteSettlement(StreamingJob):
         )
 
     def publish(self, batch: DataFrame, progress: Progress) -> None:
-        new_quotes = batch.filter("winner_id IS NULL").select(*_QUOTES.names)
-        arrived = batch.filter("winner_id IS NOT NULL").select(*_RESULTS.names, F.lit(True).alias("is_new"))
-        known = self.store.read("results").withColumn("is_new", F.lit(False))
-        standing = first_per_key(arrived.unionAll(known), ["match_id"], [*_RESULT_ORDER, "is_new"])
-        new_results = standing.filter("is_new")
-        settled = _settle(new_quotes, standing).unionAll(_settle(self.store.read("quotes"), new_results))
-        changes = {
-            "quotes": Append(new_quotes),
-            "results": Append(new_results),
-            "settlements": Append(_last_quotes(settled)),
-        }
         with cached(batch):
-            self.store.commit(changes, progress)
+            arrived = {"quotes": batch.filter("winner_id IS NULL"), "results": self._new_first_results(batch)}
+            quotes, results = run_together(self.store.spark, [partial(self.store.stage, *new) for new in arrived.items()])
+        quoted = quotes.rows.select("match_id").distinct()
+        standing = _first_results(with_keys_in(self.store.read("results").unionAll(results.rows), quoted, ["match_id"]))
+        settled = _settle(quotes.rows, standing).unionAll(_settle(self.store.read("quotes"), results.rows))
+        self.store.commit({"quotes": quotes, "results": results, "settlements": Append(_last_quotes(settled))}, progress)
 
     def result(self) -> DataFrame:
         """Each bookmaker's last settled price per player; settlements by a superseded result are void."""
-        standing = first_per_key(self.store.read("results"), ["match_id"], _RESULT_ORDER)
+        standing = _first_results(self.store.read("results"))
         valid = with_keys_in(self.store.read("settlements"), standing, ["match_id", *_RESULT_ORDER])
         return _last_quotes(valid).select(*OFFER, "settled_at", "price", "won")
 
+    def _new_first_results(self, batch: DataFrame) -> DataFrame:
+        """The batch's results that come before every known result of their match."""
+        arrived = _first_results(batch.filter("winner_id IS NOT NULL").select(*_RESULTS.names))
+        known = with_keys_in(self.store.read("results"), arrived, ["match_id"])
+        both = arrived.withColumn("is_new", F.lit(True)).unionAll(known.withColumn("is_new", F.lit(False)))
+        return first_per_key(both, ["match_id"], [*_RESULT_ORDER, "is_new"]).filter("is_new")
+
+
+def _first_results(results: DataFrame) -> DataFrame:
+    return first_per_key(results, ["match_id"], _RESULT_ORDER)
+
 
 def _settle(quotes: DataFrame, results: DataFrame) -> DataFrame:
     settled_at = F.col("settled_at")

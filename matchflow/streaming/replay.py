@@ -31,7 +31,7 @@ class Recording:
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, unused: Sequence[str] = ()):
         rows = read_table(spark, data_dir, table).drop(*unused)
-        self._spark, self._schema, self._path = spark, rows.schema, table_path(data_dir, table)
+        self._spark, self._table, self._path = spark, table, table_path(data_dir, table)
         self.size = Location(spark, self._path).size()
         if len(input_files(rows)) < BATCHES:
             self._path = run_folder(spark, f"{table}-recording")
@@ -39,7 +39,7 @@ class Recording:
             # The row number lets a snapshot that is too large for one file span several.
             numbered = rows.withColumn("_row", F.monotonically_increasing_id())
             numbered.repartitionByRange(files, "fetched_at", "_row").drop("_row").write.parquet(self._path)
-            rows = spark.read.schema(self._schema).parquet(self._path)
+            rows = spark.read.schema(rows.schema).parquet(self._path)
         self._files = input_files(rows)
         self._files_per_batch = math.ceil(len(self._files) / BATCHES)
 
@@ -52,9 +52,8 @@ class Recording:
         return self._stream("*")
 
     def _stream(self, pattern: str) -> DataFrame:
-        # By default Spark passes over files that are a week older than the newest it has seen.
-        options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": self._files_per_batch, "maxFileAge": "36500d"}
-        return self._spark.readStream.schema(self._schema).options(**options).parquet(self._path)
+        options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": self._files_per_batch}
+        return read_stream(self._spark, self._path, self._table, **options)
 
 
 def replay(

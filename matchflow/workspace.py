@@ -8,26 +8,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.plans.feeds.fetch import ResponseLog, day_requests, player_requests
+from matchflow.plans.feeds.fetch import ResponseLog, day_requests, player_requests, warehouse_requests
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.feeds.monitoring import open_requests
 from matchflow.plans.fixtures.legacy import legacy_batch, newest_file
 from matchflow.plans.registry.enrich import enrich
 from matchflow.plans.registry.records import newest_downloads
+from matchflow.plans.registry.tournaments import HISTORY_COLUMNS, link_to_history
 from matchflow.plans.warehouse.backfill import run_backfill
 from matchflow.plans.warehouse.daily import run_day
 from matchflow.schemas import REQUESTS, WAREHOUSE
 from matchflow.sinks.csv_export import export_csv
 from matchflow.sinks.database import Database
+from matchflow.sinks.table_store import TableStore
 from matchflow.sinks.warehouse import LoadMode, Warehouse
 from matchflow.sources.api import FeedClient
-from matchflow.sources.csv_files import read_folder
+from matchflow.sources.csv_files import read_folder, scan_csv
 from matchflow.sources.days import DayRange
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """The folders ``responses``, ``landing``, ``export`` and ``warehouse`` under ``root``.
+    """The folders ``responses``, ``landing``, ``warehouse``, ``daily_export`` and ``export`` under ``root``.
 
     With a ``database``, the five tables live there instead of in the ``warehouse`` folder.
     """
@@ -60,6 +62,12 @@ class Workspace:
             requests = requests.unionByName(player_requests(player, days))
         self.response_log().fetch(requests, client)
 
+    def fetch_stored(self, client: FeedClient, days: DayRange) -> None:
+        """Ask for each day, both whole and by stored tournament, and for every stored player's profile."""
+        warehouse = self.warehouse()
+        requests = warehouse_requests(warehouse.read("tournaments"), warehouse.read("players"), days)
+        self.response_log().fetch(requests, client)
+
     def fetch_gaps(self, client: FeedClient, days: DayRange) -> None:
         """Ask only for what has no accepted answer yet."""
         log = self.response_log()
@@ -69,10 +77,10 @@ class Workspace:
         """Land the recorded responses that were not landed before."""
         self.landing().ingest(self.response_log().responses(), days, tournament_key, player_key)
 
-    def daily(self, day: dt.date, load: bool, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> None:
-        """Land, normalise and export one date's recorded responses, and load them if asked to."""
+    def daily(self, day: dt.date, load: bool, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> TableStore:
+        """Land, normalise and export one date's recorded responses, load them if asked to, and give the export."""
         target = self.warehouse() if load else None
-        run_day(self.response_log().responses(), day, self.landing(), f"{self.root}/export", target, mode)
+        return run_day(self.response_log().responses(), day, self.landing(), f"{self.root}/daily_export", target, mode)
 
     def backfill(self, days: DayRange, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> None:
         """Land and load the recorded responses of a range of days as one batch."""
@@ -87,6 +95,11 @@ class Workspace:
         """Link the unlinked players to a folder of ``registry_*.csv`` downloads; give the number linked."""
         return enrich(self.warehouse(), newest_downloads(read_folder(self.spark, folder)))
 
-    def export(self) -> dict[str, list[str]]:
-        """Export the whole warehouse as CSV, and name each table's folder."""
-        return export_csv(self.tables(), f"{self.root}/export").folders
+    def link_history(self, folder: str) -> DataFrame:
+        """Each stored tournament with its edition in a folder of ``matches_*.csv`` files of a public history."""
+        history = scan_csv(read_folder(self.spark, folder), "matches_", HISTORY_COLUMNS)
+        return link_to_history(self.warehouse().read("tournaments"), history)
+
+    def export(self) -> TableStore:
+        """Export the whole warehouse as CSV."""
+        return export_csv(self.tables(), f"{self.root}/export")

@@ -13,7 +13,8 @@ from tests.awkward_data import write_awkward_data
 def spark():
     session = build_session(
         "matchflow-tests",
-        "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs gain more from a quick start than from optimised machine code.

@@ -7,10 +7,12 @@ import pytest
 from matchflow import cli
 from matchflow.catalog import ready_made_runs
 from matchflow.plans.fixtures.rows import NoSnapshotError
+from matchflow.schemas import FIXTURES
 from matchflow.sinks.database import embedded_database
+from matchflow.streaming.fixtures import MatchState
 from matchflow.workspace import Workspace
 from tests.fake_feed import FEED_URL, FakeFeed
-from tests.support import bag, stat
+from tests.support import bag, fixture, frame, stat
 
 
 def match(event_key: int, winner: str) -> dict:
@@ -34,7 +36,7 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys):
     assert snapshot.read_text().splitlines()[1].startswith("A. Silva,100,First Player,7,8,")
 
     command("daily --date 2025-10-27")
-    assert list(tmp_path.glob("export/matches/*/*.csv")) and stored_matches() == set()
+    assert list(tmp_path.glob("daily_export/matches/*/*.csv")) and stored_matches() == set()
     command("daily --date 2025-10-27 --load")
     with pytest.raises(NoSnapshotError):
         command("daily --date 2025-10-26 --load --load-mode replace")
@@ -64,6 +66,27 @@ def test_the_newest_csv_snapshot_goes_to_a_database_and_back_to_csv(spark, tmp_p
     assert lines == {"match_id,player_id,is_winner", "2,8,false"}
 
 
+def test_stored_tournaments_are_fetched_and_linked_to_a_history(spark, tmp_path, monkeypatch, capsys):
+    root = ["--root", str(tmp_path)]
+    (tmp_path / "fixtures_1.csv").write_text("tournament_key,tournament_name,event_date\n50,Lisbon Open,2025-10-28\n")
+    (tmp_path / "matches_2025.csv").write_text("tourney_id,tourney_name,tourney_date\n2025-0123,Lisbon,20251027\n")
+    cli.main(["load-csv", *root, "--folder", str(tmp_path)])
+    cli.main(["link-history", *root, "--folder", str(tmp_path)])
+    assert "2025-0123" in capsys.readouterr().out
+
+    feed = FakeFeed(tmp_path / "calls", {})
+    monkeypatch.setattr(cli, "HttpTransport", lambda url: feed)
+    cli.main(["fetch", *root, "--stored", "--date", "2025-10-27", "--feed-url", FEED_URL, "--pause", "0"])
+    cli.main(["ingest", *root, "--date", "2025-10-27", "--tournament-key", "50"])
+    assert len(feed.calls()) == 4 and Workspace(spark, str(tmp_path)).landing().read("calls").count() == 2
+
+
+def test_a_stream_stops_when_its_folder_is_used_up(spark, tmp_path):
+    frame(spark, FIXTURES, [fixture(0, "100"), fixture(1, "100")]).write.parquet(f"{tmp_path}/inbox")
+    cli.main(["stream", "match-state", "--root", str(tmp_path), "--inputs", f"{tmp_path}/inbox"])
+    assert MatchState(spark, f"{tmp_path}/streams/match-state").result().first()[:2] == ("100", 2)
+
+
 def test_ready_made_jobs_are_listed_and_run_by_name(spark, awkward, capsys):
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(ready_made_runs())

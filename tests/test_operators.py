@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from matchflow.operators.dedup import first_per_key, last_per_key, reverse, top_per_key
+from matchflow.operators.dedup import first_per_key, last_per_key, reverse, top_per_key, without_nearby_copies
 from matchflow.operators.fuzzy import within_one_edit
 from matchflow.operators.graph import connected_components, pagerank
 from matchflow.operators.joins import flag_keys, lookup, with_keys_in, without_keys_in
@@ -39,6 +39,12 @@ def test_top_rows_are_numbered_without_gaps(spark):
     assert bag(top.select("position", "place")) == bag([(2, 1), (3, 2), (4, 1)])
 
 
+def test_nearby_copies_shrink_and_no_row_is_lost(spark):
+    values = [("a", 1, None), (None, None, None), ("a", 1, 2)]
+    remaining = bag(without_nearby_copies(frame(spark, ROWS, values * 500).repartition(2)))
+    assert remaining.keys() == set(values) and max(remaining.values()) <= 2
+
+
 def test_null_keys_find_nothing_in_lookups_but_match_in_key_sets(spark):
     rows = frame(spark, ROWS, [("7", 1), ("007", 2), (None, 3), ("7", 4)])
     table = frame(spark, schema(key=TEXT, name=TEXT), [("7", "seven"), (None, "nobody")])

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from matchflow.plans.registry.enrich import name_index
 from matchflow.plans.registry.records import read_registry
 from matchflow.schemas import FIXTURES, NORMALIZED
-from matchflow.sources.tables import INPUT_SCHEMAS, read_table, table_path
+from matchflow.sources.tables import read_stream, read_table, table_path
 from matchflow.streaming import sql
 from matchflow.streaming.feeds import FeedHealth, FeedLanding
 from matchflow.streaming.fixtures import MatchState, NewPlayers, WarehouseUpdater
@@ -48,8 +48,7 @@ def test_shuffled_arrival_with_a_crash_just_after_publishing(spark, awkward, tmp
     def run(job, half: int) -> None:
         for table in inputs:
             arrive(awkward, table, half, tmp_path)
-        streams = (spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(str(tmp_path / table)) for table in inputs)
-        job.start(*streams).awaitTermination()
+        job.start(*(read_stream(spark, tmp_path / table, table) for table in inputs)).awaitTermination()
 
     def publish_then_crash(batch, progress):
         job_type.publish(crashing, batch, progress)

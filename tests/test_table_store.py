@@ -38,14 +38,17 @@ def test_changes_show_to_a_later_reader(open_store, rows):
     assert (reader.version, reader.progress) == (2, {"batch": 4})
 
 
-def test_replacing_keys_leaves_unaffected_folders_alone(open_store, rows):
+@pytest.mark.parametrize("folders_are_large", [False, True])
+def test_replacing_keys_leaves_large_unaffected_folders_alone(open_store, rows, monkeypatch, folders_are_large):
+    if folders_are_large:
+        monkeypatch.setattr(table_store, "SMALL_FOLDER_BYTES", 0)
     store = open_store()
     store.commit({"left": Append(rows(("old", 1)))})
     (untouched,) = store.folders["left"]
     store.commit({"left": Append(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))})
     store.commit({"left": ReplaceKeys(rows(("a", 9)), rows(("a",), ("b",), (None,)).select("key"))})
     assert bag(store.read("left")) == bag([("old", 1), ("a", 9), ("c", 5)])
-    assert untouched in store.folders["left"]
+    assert (untouched in store.folders["left"]) == folders_are_large
 
 
 def test_a_failed_commit_publishes_nothing(open_store, rows):
