@@ -52,5 +52,9 @@ class Location:
         with closing(self._files.create(draft._path, False)) as stream:
             stream.write(text.encode())
         if self.exists() or not self._files.rename(draft._path, self._path):
-            self._files.delete(draft._path, False)
+            draft.remove()
             raise FileExistsError(self._path.toString())
+
+    def remove(self) -> None:
+        """Only for a path that the caller named and made itself."""
+        self._files.delete(self._path, True)

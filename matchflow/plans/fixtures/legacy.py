@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from matchflow.functions.text import repaired_key
 from matchflow.plans.fixtures.normalize import FixtureBatch, match_overview, write_normalized
 from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.schemas import FIXTURE_COLUMNS, NORMALIZED, TEXT, schema
-from matchflow.session import materialize, run_folder
+from matchflow.session import run_folder, scratch_table
 from matchflow.sinks.table_store import TableStore
 from matchflow.sources.csv_files import files_called, scan_csv
 from matchflow.sources.tables import read_table
@@ -35,15 +38,18 @@ def newest_file(files: DataFrame) -> DataFrame:
     return files.filter(F.col("file_name") == name)
 
 
-def legacy_batch(files: DataFrame) -> FixtureBatch:
+@contextmanager
+def legacy_batch(files: DataFrame) -> Iterator[FixtureBatch]:
     """Every fixtures file as a snapshot, ordered by its time, then its name. The files are parsed once."""
-    return FixtureBatch(materialize(legacy_rows(files), "legacy-rows"), snapshot=FILE_ORDER)
+    with scratch_table(legacy_rows(files), "legacy-rows") as rows:
+        yield FixtureBatch(rows, snapshot=FILE_ORDER)
 
 
 def migrate(files: DataFrame, root: str) -> TableStore:
     """Write the five tables of all fixtures files under ``root``."""
     store = TableStore(files.sparkSession, root, MIGRATED)
-    write_normalized(legacy_batch(files), store)
+    with legacy_batch(files) as batch:
+        write_normalized(batch, store)
     return store
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.fixtures.normalize import FixtureBatch, match_overview
 from matchflow.plans.fixtures.rows import latest_snapshot_rows
-from matchflow.plans.warehouse.daily import land_batch
+from matchflow.plans.warehouse.daily import landed_batch
 from matchflow.plans.warehouse.loads import warehouse_copy
 from matchflow.schemas import BIGINT, DATE, INT, NORMALIZED, schema
 from matchflow.session import run_folder
@@ -36,7 +36,8 @@ def run_backfill(
     mode: LoadMode = LoadMode.REPLACE_MATCHES,
 ) -> None:
     """Land and load a range of days as one batch. Where days disagree, the newest one counts."""
-    warehouse.load(land_batch(responses, days, zone).tables(), mode)
+    with landed_batch(responses, days, zone) as batch:
+        warehouse.load(batch.tables(), mode)
 
 
 class ResumableBackfill(TableStore):

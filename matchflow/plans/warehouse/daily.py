@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,10 @@ from matchflow.plans.fixtures.normalize import FixtureBatch, match_overview
 from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.plans.warehouse.loads import warehouse_copy
 from matchflow.schemas import FIXTURES_ENDPOINT, NORMALIZED
-from matchflow.session import cached, materialize, run_folder
+from matchflow.session import cached, run_folder, scratch_table
 from matchflow.sinks.csv_export import export_csv
 from matchflow.sinks.database import Database
+from matchflow.sinks.table_store import TableStore
 from matchflow.sinks.warehouse import LoadMode, Warehouse
 from matchflow.sources.days import DayRange
 from matchflow.sources.tables import read_table
@@ -24,15 +27,16 @@ from matchflow.sources.tables import read_table
 RECENT_DAYS = 3
 
 
-def land_batch(responses: DataFrame, days: DayRange, zone: LandingZone) -> FixtureBatch:
+@contextmanager
+def landed_batch(responses: DataFrame, days: DayRange, zone: LandingZone) -> Iterator[FixtureBatch]:
     """Land the fixtures and odds responses of some days, and give each day's snapshot, newest first.
 
     A day's snapshot joins the last good answer to each of its requests. A rejected response only
     adds a row to the rejects, and a day without fixtures contributes nothing.
     """
     zone.ingest(daily_calls(responses), days)
-    rows = materialize(zone.latest_fixtures(days), "fixture-rows")
-    return FixtureBatch(rows, position=["response_id", "src_row"], newest_first=True)
+    with scratch_table(zone.latest_fixtures(days), "fixture-rows") as rows:
+        yield FixtureBatch(rows, position=["response_id", "src_row"], newest_first=True)
 
 
 def run_day(
@@ -47,14 +51,14 @@ def run_day(
 
     Raises ``NoSnapshotError`` if the date has no fixtures; it never falls back on another date.
     """
-    batch = land_batch(responses, DayRange(day), zone)
-    if batch.rows.isEmpty():
-        raise NoSnapshotError(f"The feed gave no fixtures for {day}.")
-    tables = {name: rows.select(*NORMALIZED[name].names) for name, rows in batch.tables().items()}
-    with cached(*tables.values()):
-        export = export_csv(tables, export_root)
-        if warehouse:
-            warehouse.load(tables, mode)
+    with landed_batch(responses, DayRange(day), zone) as batch:
+        if batch.rows.isEmpty():
+            raise NoSnapshotError(f"The feed gave no fixtures for {day}.")
+        tables = {name: rows.select(*NORMALIZED[name].names) for name, rows in batch.tables().items()}
+        with cached(*tables.values()):
+            export = export_csv(tables, export_root)
+            if warehouse:
+                warehouse.load(tables, mode)
     return export
 
 

@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchflow.files import Location
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -119,10 +121,22 @@ def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = ()) -
     This cuts lineage in a way that survives the loss of executors, and gives later steps column
     pruning and true size statistics.
     """
-    spark = rows.sparkSession
-    path = run_folder(spark, label)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, run_folder(rows.sparkSession, label), list(partition_by))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a ``with`` block, and then remove the folder that was made for them."""
+    path = run_folder(rows.sparkSession, label)
+    try:
+        yield _written(rows, path, [])
+    finally:
+        Location(rows.sparkSession, path).remove()
+
+
+def _written(rows: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

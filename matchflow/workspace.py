@@ -89,7 +89,8 @@ class Workspace:
     def load_csv(self, folder: str, newest_only: bool = False, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> None:
         """Load a folder of ``fixtures_*.csv`` snapshots, or only the one that was written last."""
         files = read_folder(self.spark, folder)
-        self.warehouse().load(legacy_batch(newest_file(files) if newest_only else files).tables(), mode)
+        with legacy_batch(newest_file(files) if newest_only else files) as batch:
+            self.warehouse().load(batch.tables(), mode)
 
     def enrich(self, folder: str) -> int:
         """Link the unlinked players to a folder of ``registry_*.csv`` downloads; give the number linked."""

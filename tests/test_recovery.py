@@ -11,21 +11,35 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from matchflow import session
 from matchflow.plans.fixtures.normalize import FixtureBatch, write_normalized
 from matchflow.schemas import NORMALIZED
-from matchflow.session import SHARED_FOLDER_SETTING, materialize, settings, shared_folder
+from matchflow.session import SHARED_FOLDER_SETTING, materialize, scratch_table, settings, shared_folder
 from matchflow.sinks.database import embedded_database
 from matchflow.sinks.table_store import TableStore
 from matchflow.sources.tables import read_table
 from tests.support import FAILURE, bag, contents, tables
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
-    configured = spark.newSession()
-    with settings(configured, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        configured.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+@pytest.fixture
+def configured(spark, tmp_path):
+    """A session whose shared folder is ``tmp_path``."""
+    fresh = spark.newSession()
+    with settings(fresh, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        fresh.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    return fresh
+
+
+def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(configured, tmp_path):
     files = materialize(configured.range(3), "numbers").inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_a_scratch_table_is_removed_even_after_a_failure_and_nothing_else_is(configured, tmp_path):
+    kept = materialize(configured.range(3), "numbers")
+    with pytest.raises(RuntimeError, match=FAILURE), scratch_table(kept, "numbers") as scratch:
+        assert scratch.count() == 3
+        raise RuntimeError(FAILURE)
+    assert kept.count() == 3 and len(list(tmp_path.glob("*/numbers-*"))) == 1
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
