@@ -71,7 +71,7 @@ OPTIONS = {
     "--folder": {"required": True, "help": "the folder of the CSV files"},
     "--newest-only": {"action": "store_true", "help": "only the file that was written last"},
     "--data-dir": {"required": True, "help": "a folder of input tables, each called <name>.parquet"},
-    "--inputs": {"required": True, "nargs": "+", "help": "the Parquet folder to watch; for settlement, quotes and fixtures"},
+    "--inputs": {"required": True, "nargs": "+", "help": "the folder to watch; for settlement, quotes and fixtures"},
     "--interval": {"help": "such as '1 minute'; without it the stream stops when its input is used up"},
     "--output": {"help": "a new Parquet folder for the result; without it the first rows are shown"},
 }

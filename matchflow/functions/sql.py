@@ -63,7 +63,8 @@ def json_list(cell: str) -> str:
         WHEN '''' THEN '"' || replace(replace(replace(t[2:-2], '\x', '\u00'), '\''', ''''), '"', '\"') || '"'
         ELSE replace(replace(replace(t, 'None', 'null'), 'True', 'true'), 'False', 'false') END"""
     rewritten = f"array_to_string(list_transform({tokens}, lambda t: {respelled}), '')"
-    return f"CASE WHEN ltrim({cell}) LIKE '[%' THEN coalesce(try_cast({cell} AS JSON), try_cast({rewritten} AS JSON)) END"
+    parsed = f"coalesce(try_cast({cell} AS JSON), try_cast({rewritten} AS JSON))"
+    return f"CASE WHEN ltrim({cell}) LIKE '[%' THEN {parsed} END"
 
 
 def csv_records(prefix: str, columns: list[str]) -> str:
@@ -71,7 +72,8 @@ def csv_records(prefix: str, columns: list[str]) -> str:
 
     def fields(line: str) -> str:
         unquoted = """CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END"""
-        return f"""list_transform(regexp_extract_all({line} || ',', '((?:"[^"]*"|[^",])*),', 1), lambda f: {unquoted})"""
+        split = f"""regexp_extract_all({line} || ',', '((?:"[^"]*"|[^",])*),', 1)"""
+        return f"list_transform({split}, lambda f: {unquoted})"
 
     wanted = ", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in columns)
     return rf"""

@@ -64,7 +64,9 @@ def typed_record(cells: Column) -> Column:
     leading_backwards = F.lit(list(reversed(LEADING_COLUMNS)))
 
     def sort_key(cell: Column, index: Column) -> Column:
-        return record(rank=-F.array_position(leading_backwards, cell["name"]), name=cell["name"], index=index)
+        name = cell["name"]
+        rank = F.when(name.isin(*LEADING_COLUMNS), -F.array_position(leading_backwards, name)).otherwise(0)
+        return record(rank=rank, name=name, index=index)
 
     def in_order(given: Column) -> Column:
         places = F.sort_array(F.transform(given, sort_key))

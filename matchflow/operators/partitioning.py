@@ -1,26 +1,48 @@
-"""Keeping all cores busy on inputs that are small on disk but costly to parse or write."""
+"""Dividing rows among tasks before they are parsed or written, without shuffling a large input needlessly."""
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchflow.files import Location, input_files
 
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+MAX_FILES_PER_TASK_OR_FOLDER = 4
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, by ``columns``; leave any other input as it is.
+def spread(rows: DataFrame, *row_id: str) -> DataFrame:
+    """Deal the rows of a few small files out to all cores; leave any other input as it is.
 
     Text compresses so well that one row group, which is always read by one task, can take
     seconds to parse. Large inputs have enough splits of their own and are never shuffled here.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(_cores(rows), *row_id) if _is_small(rows) else rows
+
+
+def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Prepare a write into one folder per value of ``columns``, so that it gives few and large files.
+
+    A task writes a file into every folder that it has rows for. Logs mostly come in date order, and
+    can then be written where they are read. A scan of just these columns tells; if the rows are
+    scattered they are shuffled, and adaptive execution splits any folder too large for one task.
+    """
+    if _is_small(rows):
+        return rows.repartition(_cores(rows), *columns)
+    places = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*columns).alias("folder")).distinct()
+    files, tasks, folders = places.agg(F.count("*"), *map(F.approx_count_distinct, places.columns)).first()
+    return rows if files <= MAX_FILES_PER_TASK_OR_FOLDER * (tasks + folders) else rows.hint("rebalance", *columns)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
     files = [] if rows.isStreaming else input_files(rows)
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores, *columns) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    if not 0 < len(files) < _cores(rows):
+        return False
+    size = sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+    return size < _cores(rows) * SMALL_INPUT_BYTES_PER_CORE

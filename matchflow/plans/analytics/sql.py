@@ -60,7 +60,8 @@ GROUP BY ALL"""
 TOURNAMENT_SUMMARY = f"""
 WITH totals AS (
     SELECT tournament_id, name, count(DISTINCT match_id) AS matches,
-        count(DISTINCT match_id) FILTER (winner_id IS NOT NULL) AS decided_matches, count(DISTINCT player_id) AS players,
+        count(DISTINCT match_id) FILTER (winner_id IS NOT NULL) AS decided_matches,
+        count(DISTINCT player_id) AS players,
         min(start_time) AS first_start, max(start_time) AS last_start,
         last(winner_id ORDER BY start_time NULLS FIRST, match_id) FILTER (round = 'Final' AND winner_id IS NOT NULL)
             AS champion_id
@@ -79,7 +80,8 @@ WITH means AS (
     GROUP BY ALL HAVING count(value) >= 3
 )
 SELECT season, tournament_type, measure,
-    (row_number() OVER (PARTITION BY season, tournament_type, measure ORDER BY mean_value DESC, player_id))::INT AS place,
+    (row_number() OVER (PARTITION BY season, tournament_type, measure
+        ORDER BY mean_value DESC, player_id))::INT AS place,
     player_id, matches, mean_value
 FROM means QUALIFY place <= 10"""
 
@@ -93,7 +95,8 @@ GROUP BY ALL"""
 PLAYER_PROFILE_CUBE = f"""
 WITH profiled AS (
     SELECT *, (floor(height / 10) * 10)::INT AS height_band
-    FROM ({_APPEARANCES}) LEFT JOIN stored_players USING (player_id) LEFT JOIN stored_match_stats USING (match_id, player_id)
+    FROM ({_APPEARANCES}) LEFT JOIN stored_players USING (player_id)
+    LEFT JOIN stored_match_stats USING (match_id, player_id)
 )
 SELECT concat(1 - grouping(nationality), 1 - grouping(hand), 1 - grouping(height_band)) AS level,
     nationality, hand, height_band, count(*) AS appearances, count(*) FILTER (won) AS wins,
@@ -123,7 +126,8 @@ WITH prices AS (
 ), books AS (
     SELECT match_id, bookmaker, updated_at, sum(1 / price) AS overround FROM prices GROUP BY ALL HAVING count(*) = 2
 )
-SELECT bookmaker, date_trunc('month', updated_at)::DATE AS month, count(*) AS books, count(DISTINCT match_id) AS matches,
+SELECT bookmaker, date_trunc('month', updated_at)::DATE AS month, count(*) AS books,
+    count(DISTINCT match_id) AS matches,
     avg(overround) AS mean_overround, min(overround) AS min_overround, max(overround) AS max_overround
 FROM books GROUP BY ALL"""
 

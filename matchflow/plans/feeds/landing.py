@@ -13,7 +13,7 @@ from matchflow.functions.text import feed_name, without_access_key
 from matchflow.operators.dedup import last_per_key
 from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS, flat_record, header
 from matchflow.operators.joins import with_keys_in, without_keys_in
-from matchflow.operators.partitioning import spread
+from matchflow.operators.partitioning import cluster_by, spread
 from matchflow.plans.feeds.unwrap import fixture_rows
 from matchflow.schemas import BIGINT, DATE, FIXTURES_ENDPOINT, PLAYERS_ENDPOINT, TEXT, TIMESTAMP, schema
 from matchflow.session import cached, materialize, run_folder
@@ -81,25 +81,11 @@ class LandingZone(TableStore):
     def land(self, responses: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Publish all three tables together.
 
-        Responses are recorded day after day, so the task that reads them can write their records
-        without a shuffle. The list of calls reads them again, which costs less than keeping them.
+        The records stream from the parser to their files. The list of calls parses the responses
+        again, which costs less than keeping all records for it.
         """
-        feed = feed_name("endpoint")
-        has_records = F.size("records") > 0
-        outcome = F.when(has_records, "landed").when(F.col("reason").isNull(), "empty").otherwise("rejected")
-        envelopes = open_envelopes(spread(responses, "endpoint", "request_date")).withColumns(
-            {
-                "feed": feed,
-                "outcome": outcome,
-                "snapshot_name": F.when(has_records, snapshot_name(feed, F.col("fetched_at"))),
-            }
-        )
-        records = (
-            explode_records(envelopes, *_CALL.names)
-            .withColumn("fields", flat_record("fields"))
-            .sortWithinPartitions(*RECORD_PARTITIONS, "response_id", "src_row")
-        )
-        calls = _without_bodies(envelopes.drop("records"))
+        records = _records(cluster_by(responses, "endpoint", "request_date"))
+        calls = _calls(spread(responses, "response_id"))
         rejects = calls.filter("reason IS NOT NULL")
         with cached(calls):
             self.commit({"calls": Append(calls), "records": Append(records), "rejects": Append(rejects)}, progress)
@@ -139,6 +125,25 @@ def rejected(responses: DataFrame) -> DataFrame:
     return failures.select(*LANDING["rejects"].names)
 
 
+def _records(responses: DataFrame) -> DataFrame:
+    return (
+        explode_records(open_envelopes(_named(responses)), *_CALL.names)
+        .withColumn("fields", flat_record("fields"))
+        .sortWithinPartitions(*RECORD_PARTITIONS, "response_id", "src_row")
+    )
+
+
+def _calls(responses: DataFrame) -> DataFrame:
+    outcome = F.expr("CASE WHEN size(records) > 0 THEN 'landed' WHEN reason IS NULL THEN 'empty' ELSE 'rejected' END")
+    calls = _without_bodies(open_envelopes(_named(responses))).withColumn("outcome", outcome).drop("records")
+    return calls.withColumn("snapshot_name", F.expr("if(outcome = 'landed', snapshot_name, NULL)"))
+
+
+def _named(responses: DataFrame) -> DataFrame:
+    feed = feed_name("endpoint")
+    return responses.withColumns({"feed": feed, "snapshot_name": snapshot_name(feed, F.col("fetched_at"))})
+
+
 def _without_bodies(envelopes: DataFrame) -> DataFrame:
     excerpt = F.when(F.col("reason").isNotNull(), F.substring("body", 1, EXCERPT_LENGTH))
     safe = {"body_excerpt": excerpt, "error_text": without_access_key("error_text")}

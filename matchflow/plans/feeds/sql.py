@@ -104,7 +104,8 @@ FLATTEN_RECORDS = f"""
 SELECT response_id, record_key, column_name, kind,
     CASE WHEN kind IN ('string', 'boolean') THEN value ->> '$' END AS text_value,
     CASE WHEN kind = 'number' THEN try_cast(value AS DOUBLE) END AS number_value,
-    (CASE kind WHEN 'list' THEN json_array_length(value) WHEN 'object' THEN len(json_keys(value)) END)::INT AS item_count
+    (CASE kind WHEN 'list' THEN json_array_length(value)
+        WHEN 'object' THEN len(json_keys(value)) END)::INT AS item_count
 FROM ({_CELLS})"""
 
 SNAPSHOT_HEADERS = f"""

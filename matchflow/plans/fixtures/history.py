@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.dates import snapshot_name
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import lookup
-from matchflow.operators.partitioning import spread
+from matchflow.operators.partitioning import cluster_by
 from matchflow.plans.fixtures.rows import SNAPSHOT, NoSnapshotError, empty_cells_as_null, is_latest_fetch
 from matchflow.schemas import FIXTURE_FIELDS, FIXTURES
 from matchflow.session import run_folder
@@ -27,7 +27,7 @@ def compact_history(fixtures: DataFrame, root: str) -> DataFrame:
         raise NoSnapshotError("There is no fixtures snapshot to keep.")
     is_latest = is_latest_fetch(fixtures)
     store = TableStore(fixtures.sparkSession, root, {"fixtures": FIXTURES}, {"fixtures": ["request_date"]})
-    store.commit({"fixtures": Replace(spread(fixtures.filter(is_latest), "request_date"))})
+    store.commit({"fixtures": Replace(cluster_by(fixtures.filter(is_latest), "request_date"))})
 
     kept = store.read("fixtures").groupBy("request_date").agg(F.count("*").alias("kept_rows"))
     dates = fixtures.groupBy("request_date").agg(
@@ -71,8 +71,8 @@ def changes(fixtures: DataFrame) -> DataFrame:
         .select(
             *SNAPSHOT,
             "match_id",
-            F.lag("fetched_at").over(match).alias("previous_sighting"),
-            F.lead("fetched_at").over(match).alias("next_sighting"),
+            F.lag("fetched_at").over(match).alias("seen_before"),
+            F.lead("fetched_at").over(match).alias("seen_next"),
             F.expr(f"concat_ws(',', {differing}) AS differing"),
         )
     )
@@ -86,9 +86,9 @@ def changes(fixtures: DataFrame) -> DataFrame:
     events = lookup(sightings, fetches, SNAPSHOT).selectExpr(
         "request_date",
         """stack(3,
-            fetched_at, match_id, if(previous_sighting <=> previous_fetch, NULL, 'added'), NULL,
-            fetched_at, match_id, if(previous_sighting = previous_fetch AND differing != '', 'changed', NULL), differing,
-            next_fetch, match_id, if(next_sighting <=> next_fetch, NULL, 'removed'), NULL
+            fetched_at, match_id, if(seen_before <=> previous_fetch, NULL, 'added'), NULL,
+            fetched_at, match_id, if(seen_before = previous_fetch AND differing != '', 'changed', NULL), differing,
+            next_fetch, match_id, if(seen_next <=> next_fetch, NULL, 'removed'), NULL
         ) AS (fetched_at, match_id, change, changed_columns)""",
     )
     return events.filter("change IS NOT NULL")

@@ -45,7 +45,8 @@ _WITHOUT_NULL_TOKENS = ", ".join(
     for name in PLAYER_REGISTRY.names
 )
 _TYPED_DOWNLOADS = f"""(
-    SELECT * REPLACE ({fn.whole_number("player_id", "BIGINT")} AS player_id, {fn.whole_number("height", "INT")} AS height)
+    SELECT * REPLACE ({fn.whole_number("player_id", "BIGINT")} AS player_id,
+        {fn.whole_number("height", "INT")} AS height)
     FROM (SELECT * REPLACE ({_WITHOUT_NULL_TOKENS}) FROM ({fn.csv_records("registry_", PLAYER_REGISTRY.names)})))"""
 _DOWNLOADS = _cleaned(_TYPED_DOWNLOADS, keep="file_name, modified_at, src_row,")
 
@@ -91,7 +92,8 @@ FUZZY_REGISTRY_LINK = f"""
 WITH people AS (SELECT player_id, {fn.folded_name("full_name")} AS a FROM stored_players WHERE registry_id IS NULL),
 forms AS (
     SELECT player_id AS registry_id, unnest([left(given, 1) || family, given || family]) AS b
-    FROM (SELECT *, {fn.folded_name("name_first")} AS given, {fn.folded_name("name_last")} AS family FROM player_registry)
+    FROM (SELECT *, {fn.folded_name("name_first")} AS given, {fn.folded_name("name_last")} AS family
+        FROM player_registry)
 ), near AS (
     SELECT player_id, registry_id, min((a != b)::INT) AS distance
     FROM people JOIN forms ON left(a, 1) = left(b, 1) AND abs(length(a) - length(b)) <= 1

@@ -146,7 +146,8 @@ played AS (
 SELECT id AS player_id, {_MERGED_VALUES}, plain.player_id IS NOT NULL AND twin.player_id IS NOT NULL AS merged,
     (SELECT count(*) FROM played WHERE participant = id) AS matches,
     (SELECT count(*) FROM played WHERE participant = id AND won) AS wins
-FROM (SELECT * FROM keyed WHERE id = player_id) plain FULL JOIN (SELECT * FROM keyed WHERE id != player_id) twin USING (id)"""
+FROM (SELECT * FROM keyed WHERE id = player_id) plain
+FULL JOIN (SELECT * FROM keyed WHERE id != player_id) twin USING (id)"""
 
 WAREHOUSE_RECONCILIATION = f"""{LATEST_BATCH},
 compared AS (

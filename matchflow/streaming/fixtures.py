@@ -133,11 +133,11 @@ class NewPlayers(StreamingJob):
     A player's row is replaced only if an earlier sighting arrives late, as the first one gives the name.
     """
 
+    _COLUMNS = schema(WAREHOUSE["players"], candidate_count=BIGINT, first_seen_at=TIMESTAMP, slot=INT, src_row=BIGINT)
     _SIGHTING = ("first_seen_at", "slot", "src_row")
 
     def __init__(self, spark: SparkSession, root: str, known_players: DataFrame, registry_index: DataFrame):
-        columns = schema(WAREHOUSE["players"], candidate_count=BIGINT, first_seen_at=TIMESTAMP, slot=INT, src_row=BIGINT)
-        super().__init__(TableStore(spark, root, {"new_players": columns}))
+        super().__init__(TableStore(spark, root, {"new_players": self._COLUMNS}))
         self._known_players = known_players
         self._registry_index = registry_index
 

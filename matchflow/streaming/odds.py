@@ -78,13 +78,14 @@ class QuoteSettlement(StreamingJob):
         )
 
     def publish(self, batch: DataFrame, progress: Progress) -> None:
+        store = self.store
         with cached(batch):
             arrived = {"quotes": batch.filter("winner_id IS NULL"), "results": self._new_first_results(batch)}
-            quotes, results = run_together(self.store.spark, [partial(self.store.stage, *new) for new in arrived.items()])
+            quotes, results = run_together(store.spark, [partial(store.stage, *table) for table in arrived.items()])
         quoted = quotes.rows.select("match_id").distinct()
-        standing = _first_results(with_keys_in(self.store.read("results").unionAll(results.rows), quoted, ["match_id"]))
-        settled = _settle(quotes.rows, standing).unionAll(_settle(self.store.read("quotes"), results.rows))
-        self.store.commit({"quotes": quotes, "results": results, "settlements": Append(_last_quotes(settled))}, progress)
+        standing = _first_results(with_keys_in(store.read("results").unionAll(results.rows), quoted, ["match_id"]))
+        settled = _settle(quotes.rows, standing).unionAll(_settle(store.read("quotes"), results.rows))
+        store.commit({"quotes": quotes, "results": results, "settlements": Append(_last_quotes(settled))}, progress)
 
     def result(self) -> DataFrame:
         """Each bookmaker's last settled price per player; settlements by a superseded result are void."""

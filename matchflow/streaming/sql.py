@@ -16,7 +16,8 @@ FROM ({COUNTED}) c GROUP BY ALL"""
 
 STREAM_FEED_HEALTH = f"""
 WITH windowed AS (
-    SELECT *, time_bucket(INTERVAL 6 HOURS, fetched_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start FROM ({JUDGED})
+    SELECT *, time_bucket(INTERVAL 6 HOURS, fetched_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+    FROM ({JUDGED})
 )
 SELECT endpoint, window_start, count(*) AS calls, count(reason) AS failures,
     count(*) FILTER (http_status IS NULL) AS timeouts, count(reason) >= 2 AND count(reason) > count(*) / 2 AS outage
@@ -58,7 +59,8 @@ FROM (SELECT DISTINCT match_id, player_key, bookmaker, updated_at, price FROM ({
 
 STREAM_SETTLE_QUOTES = f"""
 WITH source AS ({ALL_ROWS}), results AS (
-    SELECT event_key AS match_id, fetched_at AS settled_at, player_id AS winner_id FROM ({slots("source")}) WHERE is_winner
+    SELECT event_key AS match_id, fetched_at AS settled_at, player_id AS winner_id
+    FROM ({slots("source")}) WHERE is_winner
     QUALIFY row_number() OVER (PARTITION BY event_key ORDER BY fetched_at, src_row) = 1
 )
 SELECT match_id, player_key, bookmaker, settled_at, price, player_key = winner_id AS won

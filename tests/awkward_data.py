@@ -143,14 +143,15 @@ class _Draw(random.Random):
             return {key: self.of([member | {"quotes": listed}]) for key, listed in zip(MATCHES[::-7], quotes)}
         if endpoint == "get_players":
             return [self.of([self.profile()]) for _ in range(size)]
-        extras = ({"statistics": self.of([self.statistics()])} | self.choice([{}, {"event_key": 100}]) for _ in range(size))
-        return [self.of([self.fixture() | extra]) for extra in extras]
+        records = (self.fixture() | {"statistics": self.of([self.statistics()])} for _ in range(size))
+        return [self.of([record, record | {"event_key": 100}]) for record in records]
 
     def profile(self) -> dict:
+        birth = {"date": self.of(DATES), "place": {"town": "Faro"}}
         return {
             "player_key": self.of([7, "7", "007", 8]),
             "player_name": self.of(NAMES),
-            "bio": self.of([{"hand": self.of(["R", ""]), "birth": {"date": self.of(DATES), "place": {"town": "Faro"}}}]),
+            "bio": self.of([{"hand": self.of(["R", ""]), "birth": birth}]),
             "seasons": self.of([[self.of([{"rank": self.of([3, 12, "1"])}]) for _ in range(self.randrange(4))]]),
         }
 

@@ -27,8 +27,9 @@ def test_a_backfill_resumes_after_a_crash(spark, awkward, tmp_path):
 
     # Only the statistics of the oldest day fail, so the other tables of that step do get written.
     cell = F.when(F.col("request_date") == DAYS.first, F.raise_error(FAILURE)).otherwise(F.col("statistics"))
+    faulty = fixtures.withColumn("statistics", cell)
     with pytest.raises(Exception, match=FAILURE):
-        ResumableBackfill(spark, tmp_path / "broken").run(fixtures.withColumn("statistics", cell), DAYS, days_per_commit=2)
+        ResumableBackfill(spark, tmp_path / "broken").run(faulty, DAYS, days_per_commit=2)
     resumed = ResumableBackfill(spark, tmp_path / "broken")
     assert resumed.read("matches").agg(F.min("request_date")).first()[0] == day(-1)
 

@@ -27,7 +27,12 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys):
     def stored_matches() -> set[str]:
         return {row.match_id for row in Workspace(spark, str(tmp_path)).warehouse().read("matches").collect()}
 
-    answers = {"get_odds": 503, "10-27": [match(100, "First Player")], "10-25": [match(99, "Second Player")], "10-26": 500}
+    answers = {
+        "get_odds": 503,
+        "2025-10-25": [match(99, "Second Player")],
+        "2025-10-26": 500,
+        "2025-10-27": [match(100, "First Player")],
+    }
     monkeypatch.setattr(cli, "HttpTransport", lambda url: FakeFeed(tmp_path / "calls", answers))
     command(f"fetch --date 2025-10-27 --days 3 --feed-url {FEED_URL} --pause 0")
 
@@ -62,7 +67,8 @@ def test_the_newest_csv_snapshot_goes_to_a_database_and_back_to_csv(spark, tmp_p
         monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)
         cli.main(["load-csv", *target, "--folder", str(tmp_path), "--newest-only"])
         cli.main(["export", *target])
-    lines = {line for part in tmp_path.glob("workspace/export/match_players/*/*.csv") for line in part.read_text().split()}
+    parts = tmp_path.glob("workspace/export/match_players/*/*.csv")
+    lines = {line for part in parts for line in part.read_text().split()}
     assert lines == {"match_id,player_id,is_winner", "2,8,false"}
 
 

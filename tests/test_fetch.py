@@ -50,7 +50,7 @@ def test_a_long_list_is_published_wave_by_wave(spark, tmp_path):
     feed, log = FakeFeed(tmp_path / "calls", {}), ResponseLog(spark, tmp_path / "log")
     log.fetch(day_requests(spark, DayRange(DAY, 6)), FeedClient(feed, callers=2, pause=0), calls_per_task=2)
     assert (log.version, len(feed.calls())) == (3, 12)
-    assert tuple(log.responses().selectExpr("count(DISTINCT response_id)", "count(DISTINCT query_text)").first()) == (12, 12)
+    assert log.responses().selectExpr("count(DISTINCT response_id)", "count(DISTINCT query_text)").first() == (12, 12)
 
 
 def test_only_the_gaps_are_fetched_again(spark, tmp_path):

@@ -63,7 +63,8 @@ CASES = {
             "2025-10-27T10:00:00.25+02": datetime(2025, 10, 27, 8, 0, 0, 250_000),
             "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
         }
-        | unreadable("14:30", "1761559200", "2025-02-30", "2025-10-27T25:00", "2025-10-27T10:00 UTC", "2025-10-27Z", ""),
+        | unreadable("14:30", "1761559200", "2025-02-30", "")
+        | unreadable("2025-10-27T25:00", "2025-10-27T10:00 UTC", "2025-10-27Z"),
     ),
     "snapshot_name": (
         lambda time: dates.snapshot_name(F.lit("odds"), time.cast("timestamp_ntz")),
@@ -101,9 +102,13 @@ CASES = {
     ),
     "json_kind": (
         from_json(json_values.kind_of),
-        {'"[]"': "string", "1.5": "number", "false": "boolean", "null": "null", "[]": "list", "{}": "object", None: None},
+        {'"[]"': "string", "1.5": "number", "false": "boolean", "null": "null", "[]": "list", "{}": "object"}
+        | unreadable(),
+    ),
+    "json_list_size": (
+        from_json(json_values.list_size),
+        {'[1, null, {"a": 2}]': 3, "[]": 0} | unreadable('"[1]"', "{}"),
     ),
-    "json_list_size": (from_json(json_values.list_size), {'[1, null, {"a": 2}]': 3, "[]": 0} | unreadable('"[1]"', "{}")),
 }
 
 

@@ -94,7 +94,8 @@ def test_landing_is_by_feed_and_date_and_never_repeats(spark, zone, tmp_path):
         [(1, "landed", 1, name), (2, "landed", 2, name), (3, "empty", 0, None), (4, "rejected", 0, None)]
     )
     assert bag(reopened.read("rejects").select("response_id", "reason")) == bag([(4, "http_error")])
-    assert {path.parts[-2:] for path in tmp_path.glob("records/*/*/*")} == {("feed=fixtures", "request_date=2025-10-27")}
+    folders = {path.parts[-2:] for path in tmp_path.glob("records/*/*/*")}
+    assert folders == {("feed=fixtures", "request_date=2025-10-27")}
 
 
 def test_filters_narrow_only_the_feeds_that_they_apply_to(spark, zone):
@@ -123,11 +124,11 @@ def test_csv_snapshots_of_the_sample_read_back_as_the_feed(spark, sample):
     files = snapshot_csv_files(spark, sample)
     response_id = F.regexp_extract("file_name", r"_(\d+)\.csv", 1).cast("bigint")
     with duckdb_over(sample) as duck:
-        fixtures = duck.sql(sql.FIXTURES_FEED).select("response_id", "src_row", *FIXTURE_FIELDS).order("1, 2").fetchall()
+        fixtures = duck.sql(sql.FIXTURES_FEED).order("response_id, src_row").select(*FIXTURE_FIELDS).fetchall()
         columns = duck.sql(sql.SNAPSHOT_HEADERS).order("1, 2").fetchall()
 
     read_back = scan_csv(files, "fixtures_", FIXTURE_FIELDS).select(response_id, "src_row", *FIXTURE_FIELDS).collect()
-    assert [row[2:] for row in sorted(read_back, key=lambda row: row[:2])] == [row[2:] for row in fixtures]
+    assert [row[2:] for row in sorted(read_back, key=lambda row: row[:2])] == fixtures
 
     headers = defaultdict(list)
     for number, _, name in columns:

@@ -14,6 +14,7 @@ from matchflow.sources.tables import read_table
 from tests.support import DAY, assert_same_rows, bag, frame
 
 LAST_NAMES = ["Silva", "Costa", "Lima", "Rocha"]
+HISTORY = schema(tourney_id=TEXT, tourney_name=TEXT, tourney_date=TEXT)
 
 
 def invent_people(draw: random.Random, count: int) -> dict[int, tuple]:
@@ -39,7 +40,8 @@ def test_the_likeliest_namesake_equals_a_comparison_of_all_pairs(spark):
     draw = random.Random(13)
     people = invent_people(draw, 80)
     entries = {number: with_gaps(draw, person) for number, person in people.items()}
-    players = {str(number): with_gaps(draw, person) for number, person in people.items()} | {"blank": ("Lima", *[None] * 4)}
+    players = {str(number): with_gaps(draw, person) for number, person in people.items()}
+    players["nothing known"] = ("Lima", None, None, None, None)
     weights = [Evidence(13.0, 0.25), Evidence(5.0, 0.125), Evidence(1.5, 0.5), Evidence(701.0, 0.0625)]
 
     expected = []
@@ -53,8 +55,10 @@ def test_the_likeliest_namesake_equals_a_comparison_of_all_pairs(spark):
         expected.append((key, best, len(odds), odds[best] / sum(odds.values())))
 
     rows = [(key, f"{draw.choice(['A.', 'Ána'])} {last}", None, *own) for key, (last, *own) in players.items()]
-    stored = frame(spark, WAREHOUSE["players"], [*rows, ("linked", "A. Lima", 3), ("stranger", "Z. Lima"), ("nameless",)])
-    assert_same_rows(likeliest_entries(stored, as_registry(spark, entries), dict(zip(PLAYER_ATTRIBUTES, weights))), expected)
+    rows += [("linked", "A. Lima", 3), ("stranger", "Z. Lima"), ("nameless",)]
+    evidence = dict(zip(PLAYER_ATTRIBUTES, weights))
+    links = likeliest_entries(frame(spark, WAREHOUSE["players"], rows), as_registry(spark, entries), evidence)
+    assert_same_rows(links, expected)
 
 
 def test_learned_evidence_recovers_withheld_links(spark):
@@ -77,7 +81,8 @@ def test_merging_the_same_downloads_again_changes_no_row(spark, awkward):
 
 def test_tournaments_link_to_the_nearest_edition_of_their_name(spark):
     names = {"a": "ATP São Paulo Open", "b": "Porto", "c": "Faro", "d": "Open Cup", "e": None}
-    tournaments = frame(spark, WAREHOUSE["tournaments"], [*((k, name, None, DAY) for k, name in names.items()), ("f", "Porto")])
+    dated = [(key, name, None, DAY) for key, name in names.items()]
+    tournaments = frame(spark, WAREHOUSE["tournaments"], [*dated, ("f", "Porto")])
     history = [
         *[("this year", "Paulo, Sao", "20251025")] * 3,
         ("last year", "Sao Paulo", "20241027"),
@@ -88,7 +93,7 @@ def test_tournaments_link_to_the_nearest_edition_of_their_name(spark):
         ("undated", "Faro", "2025"),
         ("generic", "Cup", "20251027"),
     ]
-    links = link_to_history(tournaments, frame(spark, schema(tourney_id=TEXT, tourney_name=TEXT, tourney_date=TEXT), history))
+    links = link_to_history(tournaments, frame(spark, HISTORY, history))
     assert bag(links.select("tournament_id", "history_id", "days_apart")) == bag(
         [("a", "this year", 2), ("b", "tie 1", 7), *((key, None, None) for key in "cdef")]
     )

@@ -89,7 +89,7 @@ def test_the_five_tables_depend_on_neither_notation_nor_row_order(spark, tmp_pat
 
 def test_dimensions_come_from_the_earliest_date_and_facts_from_the_latest(spark, tmp_path):
     def listing(src_row, name, **columns):
-        return fixture(src_row, "100", first_player_key="7", event_first_player=name, event_final_result=name, **columns)
+        return fixture(src_row, "100", first_player_key="7", event_first_player=name, event_final_result=name) | columns
 
     rows = [
         listing(0, "superseded", request_date=day(-1), fetched_at=hour(-30)),

@@ -91,7 +91,8 @@ def test_components_follow_long_chains_and_stars(spark):
     draw = random.Random(5)
     nodes = [str(number) for number in draw.sample(range(1000), 160)]
     chain, star, loose = nodes[:60], nodes[60:110], nodes[110:]
-    ties = [*itertools.pairwise(chain), *((star[0], node) for node in star), *(draw.sample(loose, 2) for _ in range(30))]
+    ties = [*itertools.pairwise(chain), *((star[0], node) for node in star)]
+    ties += [draw.sample(loose, 2) for _ in range(30)]
 
     groups = {node: {node} for node in nodes}
     for a, b in ties:

@@ -64,7 +64,8 @@ def test_pagerank_passes_credit_from_losers_to_winners(spark, request, data):
 def test_trailing_counts_are_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
     days = defaultdict(list)
-    for date, *keys in python_rows(data_dir, "fixtures", "request_date", "event_key", "first_player_key", "second_player_key"):
+    key_columns = ["event_key", "first_player_key", "second_player_key"]
+    for date, *keys in python_rows(data_dir, "fixtures", "request_date", *key_columns):
         days[date].append(keys)
 
     estimates = approx_active_players(spark, data_dir).collect()

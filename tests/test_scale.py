@@ -76,6 +76,12 @@ def test_choices_among_rows_shrink_before_their_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("measure_leaderboards")
 
 
+@pytest.mark.parametrize(("day", "is_shuffled"), [("id DIV 50", False), ("id % 40", True)])
+def test_rows_are_shuffled_into_their_folders_only_if_they_are_scattered(spark, day, is_shuffled):
+    rows = spark.range(2000, numPartitions=16).selectExpr("id", f"{day} AS day")
+    assert ("REBALANCE" in physical_plan(partitioning.cluster_by(rows, "day"))) == is_shuffled
+
+
 @pytest.mark.parametrize("join", [lookup, without_keys_in])
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(as_if_large, join):
     rows = as_if_large.range(60_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")

@@ -70,7 +70,8 @@ def test_damaged_cells_decode_as_python_reads_them(spark):
         items = [{name: draw.choice(values) for name in draw.sample(FIELDS, 3)} for _ in range(draw.randrange(3))]
         text = draw.choice([repr, json.dumps])([*items, *draw.sample([True, False, None, 4], draw.randrange(2))])
         cut = draw.randrange(len(text))
-        return draw.choice([text, text[:cut], text[:cut] + text[cut + 1 :], text[:cut] + draw.choice(",'\"] ") + text[cut:]])
+        head, tail = text[:cut], text[cut:]
+        return draw.choice([text, head, head + tail[1:], head + draw.choice(",'\"] ") + tail])
 
     cells = {cell() for _ in range(6000)}
     assert decoded(spark, cells) == {cell: decoded_by_python(cell) for cell in cells}

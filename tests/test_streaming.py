@@ -43,7 +43,8 @@ def arrive(data_dir: str, table: str, half: int, inbox: Path) -> None:
 def test_shuffled_arrival_with_a_crash_just_after_publishing(spark, awkward, tmp_path, job_type, inputs, statement):
     open_job = partial(job_type, spark, str(tmp_path / "job"))
     if job_type is NewPlayers:
-        open_job = partial(open_job, read_table(spark, awkward, "stored_players"), name_index(read_registry(spark, awkward)))
+        known_players = read_table(spark, awkward, "stored_players")
+        open_job = partial(open_job, known_players, name_index(read_registry(spark, awkward)))
 
     def run(job, half: int) -> None:
         for table in inputs:
@@ -68,7 +69,8 @@ def test_shuffled_arrival_with_a_crash_just_after_publishing(spark, awkward, tmp
 def test_late_and_repeated_snapshots_change_no_table(spark, tmp_path):
     def snapshot(at: int, name: str, *keys: str):
         columns = {"first_player_key": "7", "event_first_player": name, "statistics": repr([stat(7, "Aces", at)])}
-        return frame(spark, FIXTURES, [fixture(row, key, fetched_at=hour(at), **columns) for row, key in enumerate(keys)])
+        rows = [fixture(src_row, key, fetched_at=hour(at), **columns) for src_row, key in enumerate(keys)]
+        return frame(spark, FIXTURES, rows)
 
     job = WarehouseUpdater(spark, str(tmp_path))
     job.deliver(snapshot(2, "first seen", "100", "101"), 0)

@@ -45,7 +45,7 @@ def holding(request, spark, tmp_path):
 def warehouse(holding):
     return holding(
         players=[("8", "old name", 5)],
-        matches=[("100", "50", None, None, "old"), ("101", "50", None, None, "old"), ("101 ", "50", None, None, "old")],
+        matches=[{"match_id": key, "score": "old"} for key in ("100", "101", "101 ")],
         match_players=[("100", "8", True), ("101", "8", False)],
         match_player_stats=[("100", "8", 1), ("101", "8", 2)],
     )
@@ -58,14 +58,14 @@ def batch(spark):
         NORMALIZED,
         players=[("8", "new name"), ("8 ", "x" * 40_000)],
         tournaments=[(None, "Faro")],
-        matches=[("101", "50", None, None, "new", NOON), ("102", None, None, None, "new"), (None, None, None, None, "new")],
+        matches=[{"match_id": key, "score": "new", "start_time": NOON} for key in ("101", "102", None)],
         match_players=[("101", "9", True), ("102", "9", True), ("102", "9", True)],
         match_player_stats=[("102", "9", 7.9)],
     )
 
 
-NEW = {"matches": [("102", "new"), ("", "new")], "match_players": [("102", "9")] * 2, "match_player_stats": [("102", 7)]}
-OTHER_FACTS = {
+# What is left of the stored matches after each kind of load: their scores, players and aces.
+STORED_MATCHES_AFTER = {
     LoadMode.REPLACE: ([("101", "new")], [("101", "9")], []),
     LoadMode.APPEND: (
         [("100", "old"), ("101", "old"), ("101 ", "old")],
@@ -84,10 +84,16 @@ OTHER_FACTS = {
 def test_load_modes_and_their_repetition(warehouse, batch, mode):
     warehouse.load(batch, mode)
     loaded = contents(warehouse)
-    assert bag(row[:3] for row in loaded["players"].elements()) == bag([("8", "old name", 5), ("8 ", "x" * 40_000, None)])
+
+    def shown(table: str, *columns: str):
+        return bag([row[WAREHOUSE[table].names.index(name)] for name in columns] for row in loaded[table].elements())
+
+    scores, players, aces = STORED_MATCHES_AFTER[mode]
+    assert shown("players", "player_id", "full_name") == bag([("8", "old name"), ("8 ", "x" * 40_000)])
     assert loaded["tournaments"] == bag([("", "Faro", "", None)])
-    for name, shown, others in zip(FACTS, (4, 1, 2), OTHER_FACTS[mode]):
-        assert bag((row[0], row[shown]) for row in loaded[name].elements()) == bag([*NEW[name], *others])
+    assert shown("matches", "match_id", "score") == bag([*scores, ("102", "new"), ("", "new")])
+    assert shown("match_players", "match_id", "player_id") == bag([*players, ("102", "9"), ("102", "9")])
+    assert shown("match_player_stats", "match_id", "ace") == bag([*aces, ("102", 7)])
 
     warehouse.load(batch, mode)
     assert contents(warehouse) == loaded
@@ -162,7 +168,7 @@ def test_a_first_database_load_creates_the_tables_and_counts_its_work(database,
 
 
 def test_a_refusal_of_the_last_table_rolls_back_all_five(spark, database, batch):
-    database.restore(tables(spark, players=[("1", "Kept")], matches=[("100", "50")], match_players=[("100", "1", True)]))
+    database.restore(tables(spark, players=[("1", "Kept")], matches=[("100",)], match_players=[("100", "1", True)]))
     with database.transaction() as transaction:
         transaction.execute('ALTER TABLE match_player_stats ADD CONSTRAINT few_aces CHECK ("ace" < 5)')
     before = contents(database)
