@@ -64,8 +64,11 @@ OPTIONS = {
     "--callers": {"type": int, "default": FeedClient.callers, "help": "parallel callers (default: %(default)s)"},
     "--timeout": {"type": float, "default": FeedClient.timeout, "help": "seconds per call (default: %(default)s)"},
     "--pause": {"type": float, "default": FeedClient.pause, "help": "seconds after a call (default: %(default)s)"},
-    "--gaps-only": {"action": "store_true", "help": "only the requests that have no accepted answer yet"},
-    "--stored": {"action": "store_true", "help": "also every stored tournament and player"},
+    "--scope": {
+        "choices": ["days", "gaps", "results", "stored"],
+        "default": "days",
+        "help": "every day (default), only unanswered requests, only missing results, or everything stored as well",
+    },
     "--load": {"action": "store_true", "help": "load the warehouse after the export"},
     "--load-mode": {"type": LoadMode, "choices": list(LoadMode), "default": LoadMode.REPLACE_MATCHES},
     "--folder": {"required": True, "help": "the folder of the CSV files"},
@@ -80,12 +83,16 @@ OPTIONS = {
 def fetch(args: argparse.Namespace) -> None:
     """Call the feed and record its answers."""
     client = FeedClient(HttpTransport(args.feed_url), args.callers, args.timeout, args.pause)
-    if args.gaps_only:
-        _workspace(args).fetch_gaps(client, _days(args))
-    elif args.stored:
-        _workspace(args).fetch_stored(client, _days(args))
-    else:
-        _workspace(args).fetch(client, _days(args), args.tournament_key, args.player_key)
+    workspace, days = _workspace(args), _days(args)
+    match args.scope:
+        case "days":
+            workspace.fetch(client, days, args.tournament_key, args.player_key)
+        case "gaps":
+            workspace.fetch_gaps(client, days)
+        case "results":
+            workspace.fetch_results(client, days)
+        case "stored":
+            workspace.fetch_stored(client, days)
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -119,6 +126,11 @@ def enrich(args: argparse.Namespace) -> None:
     print(f"Linked {_workspace(args).enrich(args.folder)} players.")
 
 
+def apply_profiles(args: argparse.Namespace) -> None:
+    """Fill players' missing attributes from their recorded profiles."""
+    _workspace(args).apply_profiles()
+
+
 def link_history(args: argparse.Namespace) -> None:
     """Link tournaments to the matches_*.csv files of a public match history."""
     _deliver(_workspace(args).link_history(args.folder), args.output)
@@ -166,13 +178,14 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     request_options = "--root --date --days --tournament-key --player-key"
-    command(fetch, f"{request_options} --gaps-only --stored --database --feed-url --callers --timeout --pause")
+    command(fetch, f"{request_options} --scope --database --feed-url --callers --timeout --pause")
     command(ingest, request_options)
     command(snapshots, "--root --date --days --folder")
     command(daily, "--root --database --date --load --load-mode")
     command(backfill, "--root --database --date --days --load-mode").set_defaults(days=BACKFILL_DAYS)
     command(load_csv, "--root --database --folder --newest-only --load-mode")
     command(enrich, "--root --database --folder")
+    command(apply_profiles, "--root --database")
     command(link_history, "--root --database --folder --output")
     command(export, "--root --database")
     command(stream, "--root --inputs --interval").add_argument("name", choices=STREAMS)

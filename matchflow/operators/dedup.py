@@ -59,6 +59,6 @@ def _one_per_key(
     totals: Sequence[Column],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row"), *totals)
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    chosen = rows.groupBy(*keys).agg(choose(F.expr(f"struct({values})"), F.struct(*order)).alias("_row"), *totals)
     return chosen.select(*keys, "_row.*", *chosen.columns[len(keys) + 1 :])

@@ -11,22 +11,23 @@ from matchflow.operators.joins import never_broadcast
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct pairs of texts that start alike and are at most one edit apart, with their ``distance``.
 
-    Each frame is a single column of non-empty text. Two texts meet on a pattern with one wildcard
-    that fits both. Repeats are removed first, so a pattern holds at most one text per letter of the
-    alphabet, and every pair that meets is a match.
+    Each frame is a single column of non-empty text. Two such texts become equal when each loses at
+    most one character (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007), so they
+    meet in an equi-join on those variants. Repeats are removed first, so the texts that share a
+    variant are limited by its length and the alphabet, however many rows there are.
     """
     (a,), (b,) = left.columns, right.columns
-    pairs = never_broadcast(_patterns(left, a)).join(_patterns(right, b), "pattern").select(a, b).distinct()
-    # Patterns are hashed, so the texts have the last word.
-    confirmed = pairs.withColumn("distance", F.levenshtein(a, b, threshold=1))
-    return confirmed.filter(f"distance >= 0 AND left({a}, 1) = left({b}, 1)")
-
-
-def _patterns(texts: DataFrame, text: str) -> DataFrame:
-    """After each character, a wildcard is inserted (skip 0) or replaces the next one (skip 1)."""
     return (
-        texts.distinct()
-        .selectExpr(text, f"explode(sequence(1, length({text}))) AS cut")
-        .selectExpr("*", f"explode(if(cut < length({text}), array(0, 1), array(0))) AS skip")
-        .selectExpr(text, f"xxhash64(left({text}, cut), substring({text}, cut + skip + 1)) AS pattern")
+        never_broadcast(_variants(left, a))
+        .join(_variants(right, b), "variant")
+        .select(a, b, F.levenshtein(a, b, threshold=1).alias("distance"))
+        .filter(f"distance >= 0 AND left({a}, 1) = left({b}, 1)")
+        .distinct()
     )
+
+
+def _variants(texts: DataFrame, text: str) -> DataFrame:
+    """Hashes of the text without one of its later characters; the last cut leaves it whole."""
+    shortened = f"xxhash64(concat(left({text}, cut), substring({text}, cut + 2)))"
+    variants = f"array_distinct(transform(sequence(1, length({text})), cut -> {shortened}))"
+    return texts.distinct().selectExpr(text, f"explode_outer({variants}) AS variant")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from matchflow.functions.dates import month_start, utc_timestamp
 from matchflow.functions.numbers import decimal_number
 from matchflow.functions.rows import computed_once
+from matchflow.functions.text import repaired_key
 from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS
 from matchflow.operators.joins import lookup
 from matchflow.plans.analytics.results import decided
+from matchflow.schemas import ODDS_QUOTES
 from matchflow.sinks.warehouse import Tables
+from matchflow.sources.csv_files import scan_csv
 from matchflow.sources.tables import read_table, read_warehouse
 
 OFFER = ["match_id", "player_key", "bookmaker"]
@@ -25,6 +28,13 @@ def soft_type(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: readers[name](F.col(name)) for name in rows.columns if name in readers})
 
 
+def legacy_quotes(files: DataFrame) -> DataFrame:
+    """The raw quotes of all ``odds_*.csv`` files, with their keys repaired; a file's time is their ``fetched_at``."""
+    rows = scan_csv(files, "odds_", [name for name in ODDS_QUOTES.names if name != "fetched_at"])
+    repaired = rows.withColumns({key: repaired_key(key) for key in ("match_id", "player_key")})
+    return repaired.withColumnRenamed("modified_at", "fetched_at").select("file_name", "src_row", *ODDS_QUOTES.names)
+
+
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """The typed quotes that have all their keys, a time and a price above 1."""
     typed = computed_once(price=decimal_number(F.col("price")), updated_at=utc_timestamp(F.col("updated_at")))
@@ -94,6 +104,11 @@ def soft_type_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return soft_type(read_table(spark, data_dir, "odds_quotes"))
 
 
+def odds_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All old odds files as one typed table, numbered in file order."""
+    return soft_type(legacy_quotes(read_table(spark, data_dir, "csv_files")))
+
+
 def closing_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening and closing prices of the stored matches."""
     return closing_prices(read_table(spark, data_dir, "odds_quotes"), read_table(spark, data_dir, "stored_matches"))

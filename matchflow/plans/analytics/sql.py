@@ -103,11 +103,16 @@ SELECT concat(1 - grouping(nationality), 1 - grouping(hand), 1 - grouping(height
     count(DISTINCT player_id) AS players, avg(ace) AS mean_aces
 FROM profiled GROUP BY CUBE (nationality, hand, height_band) HAVING count(*) > 0"""
 
-SOFT_TYPE_ODDS = f"""
-SELECT * REPLACE (
-    {fn.decimal_number("price")} AS price, {fn.decimal_number("prob")} AS prob, {fn.decimal_number("stake")} AS stake,
-    {fn.utc_timestamp("updated_at")} AS updated_at)
-FROM odds_quotes"""
+_TYPED = f"""
+{fn.decimal_number("price")} AS price, {fn.decimal_number("prob")} AS prob, {fn.decimal_number("stake")} AS stake,
+{fn.utc_timestamp("updated_at")} AS updated_at"""
+
+SOFT_TYPE_ODDS = f"SELECT * REPLACE ({_TYPED}) FROM odds_quotes"
+
+ODDS_CSV_SCAN = f"""
+SELECT file_name, src_row, {fn.repaired_key("match_id")} AS match_id, {fn.repaired_key("player_key")} AS player_key,
+    bookmaker, {_TYPED}, modified_at AS fetched_at
+FROM ({fn.csv_records("odds_", ["match_id", "player_key", "bookmaker", "price", "prob", "stake", "updated_at"])})"""
 
 USABLE_QUOTES = f"""
 SELECT * FROM ({SOFT_TYPE_ODDS})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from matchflow.functions import sql as fn
-from matchflow.plans.feeds.sql import FIXTURE_RECORDS
+from matchflow.plans.feeds.sql import FIXTURE_RECORDS, PLAYERS_FEED
 from matchflow.plans.fixtures.sql import LATEST_BATCH, LATEST_ROWS, catalogue_values, overview, slots, with_batch
 from matchflow.schemas import FACTS, MEASURES, TEXT, WAREHOUSE
 from matchflow.sources.tables import STORED_NAMES
@@ -181,3 +181,18 @@ UNION SELECT 'conflicting_flags', match_id, player_id FROM stored_match_players
 GROUP BY ALL HAVING count(DISTINCT is_winner) = 2
 UNION SELECT 'stats_without_participant', match_id, player_id
 FROM stored_match_stats ANTI JOIN stored_match_players USING (match_id, player_id)"""
+
+UNDECIDED_MATCH_REQUESTS = """
+SELECT 'get_fixtures' AS endpoint, start_time::DATE AS request_date, nullif(tournament_id, '') AS tournament_key,
+    NULL::TEXT AS player_key, count(*) AS undecided_matches
+FROM stored_matches
+WHERE start_time IS NOT NULL AND match_id NOT IN (SELECT match_id FROM stored_match_players WHERE is_winner)
+GROUP BY request_date, tournament_key"""
+
+ENRICH_FROM_PROFILES = f"""
+WITH filled AS (
+    SELECT p.* REPLACE (coalesce(p.nationality, f.player_country) AS nationality, coalesce(p.hand, f.hand) AS hand,
+        coalesce(p.birth_date, f.birth_date) AS birth_date)
+    FROM stored_players p LEFT JOIN ({PLAYERS_FEED}) f ON f.player_key = p.player_id
+)
+SELECT *, player_id IN (SELECT player_id FROM (FROM filled EXCEPT FROM stored_players)) AS completed FROM filled"""

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from matchflow.plans.feeds.fetch import ResponseLog, day_requests, player_requests, warehouse_requests
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.feeds.monitoring import open_requests
+from matchflow.plans.feeds.unwrap import endpoint_records, latest_profiles
 from matchflow.plans.fixtures.legacy import legacy_batch, newest_file
 from matchflow.plans.registry.enrich import enrich
 from matchflow.plans.registry.records import newest_downloads
 from matchflow.plans.registry.tournaments import HISTORY_COLUMNS, link_to_history
 from matchflow.plans.warehouse.backfill import run_backfill
 from matchflow.plans.warehouse.daily import run_day
-from matchflow.schemas import REQUESTS, WAREHOUSE
+from matchflow.plans.warehouse.refresh import completed_players, result_requests
+from matchflow.schemas import PLAYERS_ENDPOINT, REQUESTS, WAREHOUSE
 from matchflow.sinks.csv_export import export_csv
 from matchflow.sinks.database import Database
 from matchflow.sinks.table_store import TableStore
@@ -73,6 +75,10 @@ class Workspace:
         log = self.response_log()
         log.fetch(open_requests(log.responses(), days).select(*REQUESTS.names), client)
 
+    def fetch_results(self, client: FeedClient, days: DayRange) -> None:
+        """Ask only for the days and tournaments of stored matches that have no winner yet."""
+        self.response_log().fetch(days.select(result_requests(self.tables())).select(*REQUESTS.names), client)
+
     def ingest(self, days: DayRange | None, tournament_key: str | None = None, player_key: str | None = None) -> None:
         """Land the recorded responses that were not landed before."""
         self.landing().ingest(self.response_log().responses(), days, tournament_key, player_key)
@@ -96,6 +102,12 @@ class Workspace:
         """Link the unlinked players to a folder of ``registry_*.csv`` downloads; give the number linked."""
         return enrich(self.warehouse(), newest_downloads(read_folder(self.spark, folder)))
 
+    def apply_profiles(self) -> None:
+        """Fill the players' missing attributes from the recorded player profiles."""
+        warehouse = self.warehouse()
+        profiles = latest_profiles(endpoint_records(self.response_log().responses(), PLAYERS_ENDPOINT))
+        warehouse.update_players(completed_players(warehouse.read("players"), profiles))
+
     def link_history(self, folder: str) -> DataFrame:
         """Each stored tournament with its edition in a folder of ``matches_*.csv`` files of a public history."""
         history = scan_csv(read_folder(self.spark, folder), "matches_", HISTORY_COLUMNS)

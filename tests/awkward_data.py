@@ -13,7 +13,7 @@ import json
 import random
 from pathlib import Path
 
-from matchflow.schemas import FIXTURE_COLUMNS, MEASURES, PLAYER_REGISTRY
+from matchflow.schemas import FIXTURE_COLUMNS, MEASURES, ODDS_QUOTES, PLAYER_REGISTRY
 from tests.support import day, hour, write_data_dir
 
 PLAYERS = ["1", "2", "3", "4", "7", "007", "7.0", "8", "8.0", "8 ", "9.0", "10", "x", "X", ""]
@@ -149,8 +149,9 @@ class _Draw(random.Random):
     def profile(self) -> dict:
         birth = {"date": self.of(DATES), "place": {"town": "Faro"}}
         return {
-            "player_key": self.of([7, "7", "007", 8]),
+            "player_key": self.of([7, "7", "007", *range(20, 30)]),
             "player_name": self.of(NAMES),
+            "player_country": self.of(["POR", ""]),
             "bio": self.of([{"hand": self.of(["R", ""]), "birth": birth}]),
             "seasons": self.of([[self.of([{"rank": self.of([3, 12, "1"])}]) for _ in range(self.randrange(4))]]),
         }
@@ -191,11 +192,13 @@ class _Draw(random.Random):
             return text.getvalue() + self.choice(["", "\n"])
 
         ids = [1, 2, "2.0", 77, 78, "-4", "x", "NA", 2**63]
-        files = {"fixtures_empty.csv": "", "fixtures_notes.txt": "event_key\n999\n", "odds_0.csv": "event_key\n998\n"}
+        files = {"fixtures_empty.csv": "", "fixtures_notes.txt": "event_key\n999\n", "other_0.csv": "event_key\n998\n"}
         for number in range(6):
             files[f"fixtures_{number}.csv"] = content(FIXTURE_COLUMNS, [self.fixture() for _ in range(8 * number)])
             entries = [self.registry_entry(self.of(ids)) for _ in range(4 * number)]
             files[f"registry_{number}.csv"] = content(PLAYER_REGISTRY.names, entries)
+            quotes = [self.quote() | {"match_id": self.of(MATCHES[-4:])} for _ in range(4 * number)]
+            files[f"odds_{number}.csv"] = content(ODDS_QUOTES.names, quotes)
         return [(name, hour(self.randrange(2)), text) for name, text in files.items()]
 
     def stored_player(self, key: str) -> tuple:

@@ -20,10 +20,13 @@ def match(event_key: int, winner: str) -> dict:
     return players | {"event_key": event_key, "event_winner": winner, "statistics": [stat(7, "Aces", "5")]}
 
 
-def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys):
-    def command(line: str) -> None:
-        cli.main([*line.split(), "--root", str(tmp_path)])
+@pytest.fixture
+def command(spark, tmp_path):
+    """Runs a command line in the workspace at ``tmp_path``."""
+    return lambda line: cli.main([*line.split(), "--root", str(tmp_path)])
 
+
+def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys, command):
     def stored_matches() -> set[str]:
         return {row.match_id for row in Workspace(spark, str(tmp_path)).warehouse().read("matches").collect()}
 
@@ -72,19 +75,27 @@ def test_the_newest_csv_snapshot_goes_to_a_database_and_back_to_csv(spark, tmp_p
     assert lines == {"match_id,player_id,is_winner", "2,8,false"}
 
 
-def test_stored_tournaments_are_fetched_and_linked_to_a_history(spark, tmp_path, monkeypatch, capsys):
-    root = ["--root", str(tmp_path)]
-    (tmp_path / "fixtures_1.csv").write_text("tournament_key,tournament_name,event_date\n50,Lisbon Open,2025-10-28\n")
-    (tmp_path / "matches_2025.csv").write_text("tourney_id,tourney_name,tourney_date\n2025-0123,Lisbon,20251027\n")
-    cli.main(["load-csv", *root, "--folder", str(tmp_path)])
-    cli.main(["link-history", *root, "--folder", str(tmp_path)])
+def test_a_warehouse_is_completed_from_the_feed_and_from_a_history(spark, tmp_path, monkeypatch, capsys, command):
+    (tmp_path / "fixtures_1.csv").write_text(
+        "event_key,event_date,event_time,first_player_key,event_first_player,tournament_key,tournament_name\n"
+        "100,2025-10-27,9:00,7,A. Silva,50,Lisbon Open\n"
+    )
+    (tmp_path / "matches_2025.csv").write_text("tourney_id,tourney_name,tourney_date\n2025-0123,Lisbon,20251026\n")
+    command(f"load-csv --folder {tmp_path}")
+    command(f"link-history --folder {tmp_path}")
     assert "2025-0123" in capsys.readouterr().out
 
-    feed = FakeFeed(tmp_path / "calls", {})
+    feed = FakeFeed(tmp_path / "calls", {"get_players": [{"player_key": 7, "bio": {"hand": "L"}}]})
     monkeypatch.setattr(cli, "HttpTransport", lambda url: feed)
-    cli.main(["fetch", *root, "--stored", "--date", "2025-10-27", "--feed-url", FEED_URL, "--pause", "0"])
-    cli.main(["ingest", *root, "--date", "2025-10-27", "--tournament-key", "50"])
-    assert len(feed.calls()) == 4 and Workspace(spark, str(tmp_path)).landing().read("calls").count() == 2
+    command(f"fetch --scope results --date 2025-10-30 --days 7 --feed-url {FEED_URL} --pause 0")
+    assert [(call["date_start"], call["tournament_key"]) for call in feed.calls()] == [("2025-10-27", "50")]
+
+    command(f"fetch --scope stored --date 2025-10-30 --feed-url {FEED_URL} --pause 0")
+    command("ingest --date 2025-10-30")
+    command("apply-profiles")
+    workspace = Workspace(spark, str(tmp_path))
+    assert bag(workspace.landing().report().select("feed")) == {("fixtures",): 2, ("odds",): 2, ("players",): 1}
+    assert workspace.warehouse().read("players").first().hand == "L"
 
 
 def test_a_stream_stops_when_its_folder_is_used_up(spark, tmp_path):
