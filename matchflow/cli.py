@@ -9,10 +9,13 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchflow.catalog import ready_made_runs
 from matchflow.plans.analytics import form, measures, ratings, summaries
+from matchflow.plans.feeds.monitoring import collection_states
 from matchflow.plans.feeds.snapshots import snapshot_files, write_snapshot_files
+from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.plans.warehouse.audit import integrity_problems
 from matchflow.session import build_session
 from matchflow.sinks.database import Database
@@ -81,7 +84,7 @@ OPTIONS = {
 
 
 def fetch(args: argparse.Namespace) -> None:
-    """Call the feed and record its answers."""
+    """Call the feed, record its answers, and show how complete the days then are."""
     client = FeedClient(HttpTransport(args.feed_url), args.callers, args.timeout, args.pause)
     workspace, days = _workspace(args), _days(args)
     match args.scope:
@@ -93,6 +96,8 @@ def fetch(args: argparse.Namespace) -> None:
             workspace.fetch_results(client, days)
         case "stored":
             workspace.fetch_stored(client, days)
+    states = collection_states(workspace.response_log().responses(), days)
+    states.groupBy("endpoint", "state").agg(F.count("*").alias("days")).orderBy("endpoint", "state").show()
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -108,17 +113,24 @@ def snapshots(args: argparse.Namespace) -> None:
 
 def daily(args: argparse.Namespace) -> None:
     """Land and normalise one date, export it as CSV, and optionally load it."""
-    _print_folders(_workspace(args).daily(args.date, args.load, args.load_mode))
+    workspace = _workspace(args)
+    _print_folders(workspace.daily(args.date, args.load, args.load_mode))
+    if args.load:
+        _print_sizes(workspace)
 
 
 def backfill(args: argparse.Namespace) -> None:
     """Land and load a range of dates as one batch."""
-    _workspace(args).backfill(_days(args), args.load_mode)
+    workspace = _workspace(args)
+    workspace.backfill(_days(args), args.load_mode)
+    _print_sizes(workspace)
 
 
 def load_csv(args: argparse.Namespace) -> None:
     """Load old fixtures_*.csv snapshots."""
-    _workspace(args).load_csv(args.folder, args.newest_only, args.load_mode)
+    workspace = _workspace(args)
+    workspace.load_csv(args.folder, args.newest_only, args.load_mode)
+    _print_sizes(workspace)
 
 
 def enrich(args: argparse.Namespace) -> None:
@@ -197,7 +209,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.action(args)
+    try:
+        args.action(args)
+    except NoSnapshotError as error:
+        raise SystemExit(f"{error} Nothing was loaded.") from error
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -230,3 +245,8 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 def _print_folders(store: TableStore) -> None:
     for name, folders in store.folders.items():
         print(name, *folders)
+
+
+def _print_sizes(workspace: Workspace) -> None:
+    for name, rows in workspace.tables().items():
+        print(f"{name} now has {rows.count():,} rows.")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,13 +37,24 @@ def local_timestamp(day: Column, clock: Column) -> Column:
     return F.when(joined.rlike(rf"\A{_DAY} {_CLOCK}\z"), joined.try_cast("timestamp_ntz"))
 
 
-def utc_timestamp(text: Column) -> Column:
-    """An ISO 8601 day with optional time and zone, in UTC. No zone means UTC, no time midnight."""
+def utc_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """An ISO 8601 day with optional time and zone, in UTC. No zone means UTC, no time midnight.
+
+    Other text is tried against ``formats``: Spark datetime patterns without a zone, read as UTC.
+    """
     is_iso = text.rlike(rf"\A{_DAY}(?:[T ]{_ISO_TIME}(?:Z|{_ISO_OFFSET})?)?\z")
+    # Once the form is known, the day is the first ten characters and any later sign starts the offset.
     local = F.replace(F.regexp_extract(text, r"\A.{10}[^Z+-]*", 0), F.lit(","), F.lit("."))
     offset = F.regexp_replace(text, r"\A.{11}.*([+-]..):?(.*)\z", "$1:$2")
     shift = F.when(text.rlike(r"\A.{11}[^+-]*+."), F.rpad(offset, 6, "0").try_cast("interval hour to minute"))
-    return F.when(is_iso, local.try_cast("timestamp_ntz") - F.coalesce(shift, F.expr("INTERVAL 0 MINUTE")))
+    iso = F.when(is_iso, local.try_cast("timestamp_ntz") - F.coalesce(shift, F.expr("INTERVAL 0 MINUTE")))
+    others = (F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in formats)
+    return F.coalesce(iso, *map(in_utc, others))
+
+
+def in_utc(instant: Column) -> Column:
+    """An instant as the time that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
 
 
 def snapshot_name(feed: Column, fetched_at: Column) -> Column:

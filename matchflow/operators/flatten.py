@@ -6,12 +6,15 @@ first pass, and a response with strange fields cannot change the shape of any ot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.functions.dates import utc_timestamp
 from matchflow.functions.json_values import as_number, as_object, as_utc_timestamp
+from matchflow.functions.numbers import decimal_number
 from matchflow.functions.rows import record, using
 
 MAX_NAME_PARTS = 3
@@ -35,6 +38,13 @@ LEADING_COLUMNS = (
 )
 
 
+def soft_type(rows: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Type a flat table's text columns that are times or numbers by their name; unreadable values become null."""
+    times = {name: utc_timestamp(F.col(name), time_formats) for name in rows.columns if name in TIME_COLUMNS}
+    numbers = {name: decimal_number(F.col(name)) for name in rows.columns if name in NUMBER_COLUMNS}
+    return rows.withColumns(times | numbers)
+
+
 def flat_cells(fields: Column) -> Column:
     """A record's ``(name, value)`` cells, with nested objects opened into dotted names.
 

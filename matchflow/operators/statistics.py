@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.numbers import percent_number
-from matchflow.functions.rows import computed_once, using
+from matchflow.functions.rows import computed_once, record, using
 from matchflow.functions.text import measure_name
 from matchflow.schemas import MEASURE_CATALOGUE, MEASURES, TEXT
 
@@ -34,7 +34,7 @@ def with_elements(rows: DataFrame) -> DataFrame:
     It is null unless the cell is wholly a list, and holds null in place of non-objects.
     """
     native, with_fallback = _decoding_steps()
-    return rows.select("*", native).withColumn("elements", with_fallback)
+    return rows.select("*", native).withColumn("elements", with_fallback).drop("leftover")
 
 
 def explode_statistics(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -84,10 +84,15 @@ def first_reported(pivoted: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 @cache
 def _decoding_steps() -> tuple[Column, Column]:
-    cell, parsed = F.col("statistics"), F.col("elements")
-    leftover = F.when(parsed.isNull() & cell.rlike(r"(?s)\A\s*+\[.*\]\s*+\z"), cell)
-    fallback = F.from_json(_rewrite_as_json(leftover), _ELEMENTS)
-    return computed_once(elements=_parse_natively(cell)), F.coalesce(parsed, fallback)
+    """Spark's own attempt, and Python's on the ``leftover``: cells that failed, but look like lists."""
+    cell = F.col("statistics")
+    looks_like_list = cell.rlike(r"(?s)\A\s*+\[.*\]\s*+\z")
+
+    def outcome(parsed: Column) -> Column:
+        return record(elements=parsed, leftover=F.when(parsed.isNull() & looks_like_list, cell))
+
+    native = F.inline(F.transform(F.array(_parse_natively(cell)), outcome))
+    return native, F.coalesce("elements", F.from_json(_rewrite_as_json("leftover"), _ELEMENTS))
 
 
 @cache

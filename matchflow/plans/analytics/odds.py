@@ -9,7 +9,7 @@ from matchflow.functions.dates import month_start, utc_timestamp
 from matchflow.functions.numbers import decimal_number
 from matchflow.functions.rows import computed_once
 from matchflow.functions.text import repaired_key
-from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS
+from matchflow.operators.flatten import soft_type
 from matchflow.operators.joins import lookup
 from matchflow.plans.analytics.results import decided
 from matchflow.schemas import ODDS_QUOTES
@@ -22,12 +22,6 @@ OFFER = ["match_id", "player_key", "bookmaker"]
 PRICE_BANDS = [1.0, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0]
 
 
-def soft_type(rows: DataFrame) -> DataFrame:
-    """Type the text columns that are times or numbers by their name; unreadable values become null."""
-    readers = dict.fromkeys(TIME_COLUMNS, utc_timestamp) | dict.fromkeys(NUMBER_COLUMNS, decimal_number)
-    return rows.withColumns({name: readers[name](F.col(name)) for name in rows.columns if name in readers})
-
-
 def legacy_quotes(files: DataFrame) -> DataFrame:
     """The raw quotes of all ``odds_*.csv`` files, with their keys repaired; a file's time is their ``fetched_at``."""
     rows = scan_csv(files, "odds_", [name for name in ODDS_QUOTES.names if name != "fetched_at"])
@@ -49,7 +43,7 @@ def closing_prices(quotes: DataFrame, matches: DataFrame) -> DataFrame:
         .agg(F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
     )
     return (
-        lookup(distinct, matches.select("match_id", "start_time"), ["match_id"], "inner")
+        distinct.join(matches.select("match_id", "start_time"), "match_id")
         .filter("updated_at <= start_time")
         .groupBy(*OFFER)
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.dates import iso_date, local_timestamp
 from matchflow.operators.dedup import first_per_key, last_per_key, reverse
-from matchflow.operators.joins import lookup, with_keys_in
+from matchflow.operators.joins import lookup
 from matchflow.operators.partitioning import spread
 from matchflow.operators.statistics import catalogue_values, first_reported, pivot_measures
 from matchflow.plans.fixtures.rows import empty_cells_as_null, filled_slots, latest_snapshot_rows
@@ -134,8 +134,9 @@ class FixtureBatch:
         numbers per player where it is read, so that its text is never carried through a join.
         """
         by_fixture = pivot_measures(self.measure_values(), ["match_id", *self._row_id, "player_id"])
-        newest = self._from_newest_snapshot(by_fixture)
-        return first_reported(newest, ["match_id", "player_id"], self._position)
+        # Grouping by all keys of the join reuses its shuffle.
+        keys = ["match_id", *self._snapshot, "player_id"]
+        return first_reported(self._from_newest_snapshot(by_fixture), keys, self._position).drop(*self._snapshot)
 
     def _first_rows(self, key: str, columns: Sequence[str], newest_first: bool) -> DataFrame:
         rows = self.rows.select(key, *self._row_id, *columns)
@@ -144,7 +145,7 @@ class FixtureBatch:
         return first_per_key(rows, [key], self._row_id)
 
     def _from_newest_snapshot(self, rows: DataFrame) -> DataFrame:
-        return with_keys_in(rows, self._newest_snapshots, ["match_id", *self._snapshot])
+        return rows.join(self._newest_snapshots, ["match_id", *self._snapshot], "left_semi")
 
     @cached_property
     def _newest_snapshots(self) -> DataFrame:

@@ -20,7 +20,7 @@ def is_latest_fetch(fixtures: DataFrame) -> Column:
     Those fetches, at most one per calendar day, are looked up at once. As a plain filter, any
     number of tables can then share them without another scan or a join.
     """
-    latest = fixtures.groupBy("request_date").agg(F.expr("string(max(fetched_at))")).collect()
+    latest = fixtures.groupBy("request_date").agg(F.expr("string(max(fetched_at)) AS time")).dropna().collect()
     pairs = ", ".join(f"(DATE'{date}', TIMESTAMP_NTZ'{time}')" for date, time in latest)
     return F.expr(f"(request_date, fetched_at) IN ({pairs})" if pairs else "false")
 

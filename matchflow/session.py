@@ -25,6 +25,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that share a key compress well, so their partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Let a small cached table have few partitions, and so few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON object that repeats a field is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

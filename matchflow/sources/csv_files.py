@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.files import Location
+from matchflow.functions.dates import in_utc
 from matchflow.functions.rows import computed_once
 from matchflow.operators.partitioning import spread
 
@@ -23,12 +25,12 @@ _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files of a folder as rows of ``file_name``, ``modified_at`` in UTC and ``content``."""
-    files = spark.read.format("binaryFile").load(f"{path}/*.csv")
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')").alias(
-            "modified_at"
-        ),
+    folder, name = Location(spark, str(path)).qualified(), F.substring_index("path", "/", -1)
+    # Spark would take subfolders for partitions, unless it looks into them.
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return files.filter(F.col("path") == F.concat(F.lit(f"{folder.removesuffix('/')}/"), name)).select(
+        name.alias("file_name"),
+        in_utc(F.col("modificationTime")).alias("modified_at"),
         F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "").alias("content"),
     )
 

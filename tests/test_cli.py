@@ -6,7 +6,6 @@ import pytest
 
 from matchflow import cli
 from matchflow.catalog import ready_made_runs
-from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.schemas import FIXTURES
 from matchflow.sinks.database import embedded_database
 from matchflow.streaming.fixtures import MatchState
@@ -38,6 +37,7 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys, command
     }
     monkeypatch.setattr(cli, "HttpTransport", lambda url: FakeFeed(tmp_path / "calls", answers))
     command(f"fetch --date 2025-10-27 --days 3 --feed-url {FEED_URL} --pause 0")
+    assert "|get_odds|failed|3|" in capsys.readouterr().out.replace(" ", "")
 
     command(f"snapshots --date 2025-10-27 --folder {tmp_path}/raw")
     (snapshot,) = tmp_path.glob("raw/file_name=fixtures_*.csv/part-*")
@@ -46,7 +46,7 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys, command
     command("daily --date 2025-10-27")
     assert list(tmp_path.glob("daily_export/matches/*/*.csv")) and stored_matches() == set()
     command("daily --date 2025-10-27 --load")
-    with pytest.raises(NoSnapshotError):
+    with pytest.raises(SystemExit, match="no fixtures for 2025-10-26"):
         command("daily --date 2025-10-26 --load --load-mode replace")
     assert stored_matches() == {"100"}
     command("backfill --date 2025-10-27")

@@ -65,11 +65,14 @@ def test_a_broken_file_affects_no_other(spark):
 
 
 def test_a_folder_reads_like_a_table_of_files(spark, tmp_path):
-    path = tmp_path / "fixtures_1.csv"
+    folder = tmp_path / "old 100% é"
+    (folder / "year=2024").mkdir(parents=True)
+    path = folder / "fixtures_1.csv"
     path.write_text("event_key,first_player_key,event_final_result\n100.0,007,2.0\n", encoding="utf-8-sig")
     os.utime(path, (0, NOON.replace(tzinfo=dt.UTC).timestamp()))
-    (tmp_path / "fixtures_notes.txt").write_text("event_key\n1\n")
-    rows = legacy_rows(read_folder(spark, tmp_path))
+    for ignored in ("fixtures_notes.txt", "year=2024/fixtures_1.csv"):
+        (folder / ignored).write_text("event_key\n1\n")
+    rows = legacy_rows(read_folder(spark, f"{folder}/"))
     assert bag(rows.select("file_name", "modified_at", "event_key", "first_player_key", "event_final_result")) == bag(
         [("fixtures_1.csv", NOON, "100", "007", "2.0")]
     )

@@ -66,6 +66,12 @@ CASES = {
         | unreadable("14:30", "1761559200", "2025-02-30", "")
         | unreadable("2025-10-27T25:00", "2025-10-27T10:00 UTC", "2025-10-27Z"),
     ),
+    "utc_timestamp_with_formats": (
+        lambda value: dates.utc_timestamp(value, ["dd/MM/yyyy HH:mm", "dd.MM.yyyy"]),
+        {"2025-10-27": datetime(2025, 10, 27), "27.10.2025": datetime(2025, 10, 27)}
+        | {"09/03/2025 02:30": datetime(2025, 3, 9, 2, 30)}
+        | unreadable("30.02.2025", "14:30"),
+    ),
     "snapshot_name": (
         lambda time: dates.snapshot_name(F.lit("odds"), time.cast("timestamp_ntz")),
         {"2025-10-27 09:30:00": "odds_2025-10-27T093000Z", "2025-03-09 02:30:01.9": "odds_2025-03-09T023001Z"},

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.catalog import ready_made_runs
 from matchflow.operators import partitioning
 from matchflow.operators.joins import lookup, without_keys_in
+from matchflow.schemas import MEASURES
 from matchflow.session import apply_defaults
 from tests.support import physical_plan
 
@@ -71,6 +72,11 @@ def test_a_body_is_parsed_once_and_only_for_the_wanted_feed_and_days(plan_of):
     assert "GreaterThanOrEqual(request_date" in plan_of("backfill_gaps")
 
 
+def test_pivoted_statistics_are_shuffled_only_twice(plan_of):
+    shuffles = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of("match_player_stats"))
+    assert sum(int(columns) > len(MEASURES) for columns in shuffles) == 2
+
+
 def test_choices_among_rows_shrink_before_their_shuffle(plan_of):
     assert "partial_min_by" in plan_of("tournament_dimension")
     assert "row_number(), 10, Partial" in plan_of("measure_leaderboards")

@@ -1,24 +1,36 @@
-"""Every job that has a statement in its subject's ``sql`` module gives the same table as DuckDB."""
+"""Jobs give the same tables as their ``sql`` statements in DuckDB, without pairing or gathering all rows."""
 
 from __future__ import annotations
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchflow.catalog import Run, ready_made_runs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 CONCURRENT_JOBS = 4
 
-
-def statement(run: Run) -> str | None:
+# These have no statement; they are checked against brute force, by round trip or on held-out rows.
+TESTED_ELSEWHERE = {
+    "approx_active_players",
+    "elo_ratings",
+    "impute_aces",
+    "learned_registry_link",
+    "match_winner_model",
+    "player_pagerank",
+    "player_style_clusters",
+    "snapshot_csv_files",
+}
+RUNS = {name: run for name, run in ready_made_runs().items() if name not in TESTED_ELSEWHERE}
+
+
+def statement(run: Run) -> str:
+    """The constant that is named after the job: ``match_facts`` has ``MATCH_FACTS``."""
     module = importlib.import_module(f"{run.__module__.rpartition('.')[0]}.sql")
-    return getattr(module, run.__name__.upper(), None)
-
-
-RUNS = {name: run for name, run in ready_made_runs().items() if ".models." not in run.__module__ and statement(run)}
+    return getattr(module, run.__name__.upper())
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +39,9 @@ def comparisons(request, spark, sample, awkward):
     folders = {"sample": sample, "awkward": awkward}
 
     def compare(job: str, data: str) -> None:
-        assert_matches_sql(RUNS[job](spark.newSession(), folders[data]), statement(RUNS[job]), folders[data])
+        rows = RUNS[job](spark.newSession(), folders[data])
+        assert_matches_sql(rows, statement(RUNS[job]), folders[data])
+        assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", physical_plan(rows))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
