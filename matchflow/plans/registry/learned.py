@@ -1,10 +1,10 @@
-"""Choosing among registry namesakes by the evidence of a player's known attributes.
+"""Choosing among registry namesakes by what the existing links teach.
 
-The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969). Each attribute that
-both sides know multiplies a candidate's odds, by one factor if it agrees and by another if not.
-Agreement among true pairs is learned from the existing links, and chance agreement from the
-registry. Links that enrichment filled in agree by construction, so the probabilities lean high;
-the order of candidates is hardly affected.
+The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969). A candidate starts
+with a prior, and each attribute that both sides know multiplies it, by one factor if it agrees and
+by another if not. Priors and agreement among true pairs are learned from the existing links, and
+chance agreement from the registry. Links that enrichment filled in agree by construction, so the
+probabilities lean high.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from matchflow.schemas import PLAYER_ATTRIBUTES
 from matchflow.session import run_together
 from matchflow.sources.tables import read_table
 
+ERA_YEARS = 5
+
 _ANY, _UNKNOWN = "any", "unknown"
 
 
@@ -36,6 +38,24 @@ class Evidence(NamedTuple):
     differs: float
 
 
+def with_prior(registry: DataFrame, players: DataFrame) -> DataFrame:
+    """Add ``prior``: how often entries like this one get a player. It decides for players without attributes.
+
+    The registry reaches back decades, so those born in some eras are hardly ever linked; and an
+    entry that has a player already seldom gets another.
+    """
+    holders = players.groupBy("registry_id").agg(F.count("*").alias("holders"))
+    era = F.expr(f"coalesce(year(birth_date) DIV {ERA_YEARS}, -1)")
+    entries = registry.join(holders, "registry_id", "left").withColumn("era", era)
+    rates = entries.groupBy("era").agg(
+        F.expr("(count(holders) + 1) / (count(*) + 2) AS first_link"),
+        F.expr("(count_if(holders > 1) + 1) / (count(holders) + 2) AS further_link"),
+    )
+    prior = F.expr("if(holders IS NULL, first_link, least(first_link, further_link)) AS prior")
+    # Years have four digits, so there are at most 2,001 eras to broadcast.
+    return entries.join(F.broadcast(rates), "era").select(*registry.columns, prior)
+
+
 def learn_evidence(players: DataFrame, registry: DataFrame) -> dict[str, Evidence]:
     """Estimate the factors of every attribute, with add-one smoothing."""
     entries = registry.select("registry_id", F.struct(*PLAYER_ATTRIBUTES).alias("entry"))
@@ -64,10 +84,11 @@ def learn_evidence(players: DataFrame, registry: DataFrame) -> dict[str, Evidenc
 def likeliest_entries(players: DataFrame, registry: DataFrame, evidence: Mapping[str, Evidence]) -> DataFrame:
     """Each unlinked player's likeliest namesake, and its ``probability`` among all ``candidates``.
 
-    Players are never paired with their namesakes one by one. The registry is counted by profile,
-    which says for each attribute "this value", "unknown" or "any", and a player looks up the few
-    profiles that fit them. The best profile with members holds the best candidate, and the members
-    weighted by each profile's gain over "any" add up to the odds of all candidates, exactly.
+    ``registry`` needs its ``prior``. Players are never paired with their namesakes one by one. The
+    registry is summed up by profile, which says for each attribute "this value", "unknown" or "any",
+    and a player looks up the few profiles that fit them. The best candidate is the favourite of one
+    of those. Their summed priors, weighted by each profile's gain over "any", add up to the odds of
+    all candidates, exactly.
     """
     people = unlinked_names(players).withColumnRenamed("folded", "form")
     namesakes = with_keys_in(with_name_forms(registry), people.select("form").distinct(), ["form"])
@@ -77,7 +98,13 @@ def likeliest_entries(players: DataFrame, registry: DataFrame, evidence: Mapping
         probes = probes.withColumn(name, F.explode(_options(name, evidence[name])))
 
     profile = ["form", *PLAYER_ATTRIBUTES]
-    members = namesakes.groupBy(*profile).agg(F.count("*").alias("members"), F.min("registry_id").alias("registry_id"))
+    favourites = last_per_key(
+        namesakes.select(*profile, "registry_id", "prior"),
+        profile,
+        ["prior", reverse("registry_id")],
+        F.count("*").alias("members"),
+        F.sum("prior").alias("all_priors"),
+    )
     probes = probes.select(
         "player_id",
         "form",
@@ -85,13 +112,13 @@ def likeliest_entries(players: DataFrame, registry: DataFrame, evidence: Mapping
         *(reduce(mul, (F.col(name)[part] for name in PLAYER_ATTRIBUTES)).alias(part) for part in ("odds", "gain")),
     )
     best = last_per_key(
-        lookup(never_broadcast(probes), members, profile, "inner").drop(*profile),
+        lookup(never_broadcast(probes), favourites, profile, "inner").drop(*profile),
         ["player_id"],
-        ["odds", reverse("registry_id")],
+        [F.expr("odds * prior"), reverse("registry_id")],
         F.max("members").alias("candidates"),
-        F.expr("sum(gain * members) AS all_odds"),
+        F.expr("sum(gain * all_priors) AS all_odds"),
     )
-    return best.selectExpr("player_id", "registry_id", "candidates", "least(odds / all_odds, 1d) AS probability")
+    return best.selectExpr("player_id", "registry_id", "candidates", "least(odds * prior / all_odds, 1) AS probability")
 
 
 def _token(name: str) -> Column:
@@ -115,4 +142,4 @@ def _options(name: str, evidence: Evidence) -> Column:
 def learned_registry_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the stored links, and choose a namesake for every unlinked stored player who has one."""
     players, registry = read_table(spark, data_dir, "stored_players"), read_registry(spark, data_dir)
-    return likeliest_entries(players, registry, learn_evidence(players, registry))
+    return likeliest_entries(players, with_prior(registry, players), learn_evidence(players, registry))

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from statistics import mean
 
-from matchflow.plans.registry.learned import Evidence, learn_evidence, likeliest_entries
+from pyspark.sql import functions as F
+
+from matchflow.plans.registry.enrich import proposed_links
+from matchflow.plans.registry.learned import Evidence, learn_evidence, likeliest_entries, with_prior
 from matchflow.plans.registry.records import clean_registry, merge_registry, newest_downloads, read_registry
 from matchflow.plans.registry.tournaments import link_to_history
 from matchflow.schemas import PLAYER_ATTRIBUTES, PLAYER_REGISTRY, TEXT, WAREHOUSE, schema
@@ -47,7 +51,8 @@ def test_the_likeliest_namesake_equals_a_comparison_of_all_pairs(spark):
     expected = []
     for key, (last, *own) in players.items():
         odds = {
-            number: math.prod(w.agrees if a == b else w.differs for w, a, b in zip(weights, own, entry[1:]) if a and b)
+            number: (1 + number % 3 / 17)
+            * math.prod(w.agrees if a == b else w.differs for w, a, b in zip(weights, own, entry[1:]) if a and b)
             for number, entry in entries.items()
             if entry[0] == last
         }
@@ -57,8 +62,8 @@ def test_the_likeliest_namesake_equals_a_comparison_of_all_pairs(spark):
     rows = [(key, f"{draw.choice(['A.', 'Ána'])} {last}", None, *own) for key, (last, *own) in players.items()]
     rows += [("linked", "A. Lima", 3), ("stranger", "Z. Lima"), ("nameless",)]
     evidence = dict(zip(PLAYER_ATTRIBUTES, weights))
-    links = likeliest_entries(frame(spark, WAREHOUSE["players"], rows), as_registry(spark, entries), evidence)
-    assert_same_rows(links, expected)
+    registry = as_registry(spark, entries).withColumn("prior", F.expr("1 + registry_id % 3 / 17"))
+    assert_same_rows(likeliest_entries(frame(spark, WAREHOUSE["players"], rows), registry, evidence), expected)
 
 
 def test_learned_evidence_recovers_withheld_links(spark):
@@ -69,10 +74,25 @@ def test_learned_evidence_recovers_withheld_links(spark):
         for number, person in people.items()
     ]
     players, registry = frame(spark, WAREHOUSE["players"], rows), as_registry(spark, people)
-    links = likeliest_entries(players, registry, learn_evidence(players, registry)).collect()
+    links = likeliest_entries(players, with_prior(registry, players), learn_evidence(players, registry)).collect()
     assert len(links) == 100 and sum(link.registry_id == int(link.player_id) for link in links) >= 85
 
 
+def test_without_attributes_the_prior_beats_taking_the_lowest_id(spark, large_sample):
+    stored, registry = read_table(spark, large_sample, "stored_players"), read_registry(spark, large_sample)
+    is_withheld = F.crc32("player_id") % 2 == 0
+    truth = dict(stored.filter(is_withheld).select("player_id", "registry_id").dropna().collect())
+    hidden = {name: F.when(~is_withheld, F.col(name)) for name in ("registry_id", *PLAYER_ATTRIBUTES)}
+    players = stored.withColumns(hidden)
+
+    def accuracy(links) -> float:
+        return mean(link.registry_id == truth[link.player_id] for link in links.collect() if link.player_id in truth)
+
+    learned = likeliest_entries(players, with_prior(registry, players), learn_evidence(players, registry))
+    lowest = proposed_links(players, registry)
+    assert accuracy(learned.filter("candidates > 1")) >= 1.5 * accuracy(lowest.filter("candidate_count > 1"))
+
+
 def test_merging_the_same_downloads_again_changes_no_row(spark, awkward):
     updates = newest_downloads(read_table(spark, awkward, "csv_files"))
     once = merge_registry(read_registry(spark, awkward), updates)
