@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.numbers import percent_number
 from matchflow.functions.rows import computed_once, record, using
 from matchflow.functions.text import measure_name
-from matchflow.schemas import MEASURE_CATALOGUE, MEASURES, TEXT
+from matchflow.schemas import MEASURES, MEASURE_CATALOGUE, TEXT
 
 _FIELDS = ("player_key", "stat_period", "stat_name", "stat_value")
 _ELEMENTS = "array<struct<" + ",".join(f"{name}:string" for name in _FIELDS) + ">>"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.operators.dedup import reverse
 from matchflow.operators.sequences import looking_back, running_totals
 from matchflow.plans.analytics.results import both_sides, timed_results
-from matchflow.sinks.warehouse import Tables
+from matchflow.schemas import Tables
 from matchflow.sources.tables import read_warehouse
 
 RECENT_MATCHES = 10

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.dedup import top_per_key
 from matchflow.operators.joins import lookup
-from matchflow.schemas import MEASURES
-from matchflow.sinks.warehouse import Tables
+from matchflow.schemas import MEASURES, Tables
 from matchflow.sources.tables import read_warehouse
 
 LEADERBOARD_SIZE = 10

@@ -12,8 +12,7 @@ from matchflow.functions.text import repaired_key
 from matchflow.operators.flatten import soft_type
 from matchflow.operators.joins import lookup
 from matchflow.plans.analytics.results import decided
-from matchflow.schemas import ODDS_QUOTES
-from matchflow.sinks.warehouse import Tables
+from matchflow.schemas import ODDS_QUOTES, Tables
 from matchflow.sources.csv_files import scan_csv
 from matchflow.sources.tables import read_table, read_warehouse
 

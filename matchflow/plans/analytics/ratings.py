@@ -11,9 +11,8 @@ from matchflow.functions.dates import month_start
 from matchflow.operators.graph import pagerank
 from matchflow.operators.joins import lookup
 from matchflow.plans.analytics.results import both_sides, decided, timed_results
-from matchflow.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
+from matchflow.schemas import BIGINT, DATE, DOUBLE, TEXT, Tables, schema
 from matchflow.session import empty_table, materialize
-from matchflow.sinks.warehouse import Tables
 from matchflow.sources.tables import read_table, read_warehouse
 
 INITIAL_RATING = 1500.0

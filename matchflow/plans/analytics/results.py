@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.sinks.warehouse import Tables
+from matchflow.schemas import Tables
 
 
 def appearances(match_players: DataFrame) -> DataFrame:

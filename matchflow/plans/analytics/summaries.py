@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.joins import lookup
 from matchflow.plans.analytics.results import appearances, decided, with_ordered_pair
-from matchflow.sinks.warehouse import Tables
+from matchflow.schemas import Tables
 from matchflow.sources.tables import read_warehouse
 
 PROFILE = ("nationality", "hand", "height_band")

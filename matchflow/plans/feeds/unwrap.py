@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import iso_date
-from matchflow.functions.json_values import (
-    as_number,
-    as_objects,
-    as_text,
-    as_utc_timestamp,
-    as_whole_number,
-    list_size,
-)
+from matchflow.functions.json_values import as_number, as_objects, as_text, as_utc_timestamp, as_whole_number, list_size
 from matchflow.functions.rows import computed_once
 from matchflow.functions.text import empty_as_null
 from matchflow.operators.dedup import last_per_key, reverse
 from matchflow.operators.partitioning import spread
-from matchflow.schemas import FIXTURE_FIELDS, FIXTURES_ENDPOINT, ODDS_ENDPOINT, PLAYERS_ENDPOINT
+from matchflow.schemas import FIXTURES_ENDPOINT, FIXTURE_FIELDS, ODDS_ENDPOINT, PLAYERS_ENDPOINT
 from matchflow.sources.envelopes import explode_records, open_envelopes
 from matchflow.sources.tables import read_table
 

@@ -12,7 +12,7 @@ from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import lookup
 from matchflow.operators.partitioning import cluster_by
 from matchflow.plans.fixtures.rows import SNAPSHOT, NoSnapshotError, empty_cells_as_null, is_latest_fetch
-from matchflow.schemas import FIXTURE_FIELDS, FIXTURES
+from matchflow.schemas import FIXTURES, FIXTURE_FIELDS
 from matchflow.session import run_folder
 from matchflow.sinks.table_store import Replace, TableStore
 from matchflow.sources.tables import read_table

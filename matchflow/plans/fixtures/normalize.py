@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.dates import iso_date, local_timestamp
 from matchflow.operators.dedup import first_per_key, last_per_key, reverse
-from matchflow.operators.joins import lookup
 from matchflow.operators.partitioning import spread
 from matchflow.operators.statistics import catalogue_values, first_reported, pivot_measures
+from matchflow.plans.fixtures.overview import match_overview
 from matchflow.plans.fixtures.rows import empty_cells_as_null, filled_slots, latest_snapshot_rows
 from matchflow.schemas import NORMALIZED
 from matchflow.session import run_folder
@@ -155,45 +155,6 @@ class FixtureBatch:
         return by_match.agg(F.max(F.struct(*self._snapshot)).alias("newest")).select("match_id", "newest.*")
 
 
-def match_overview(tables: Mapping[str, DataFrame], *match_columns: str) -> DataFrame:
-    """One line per match that draws on all five tables, to see at a glance what a load gave."""
-    names = tables["players"].select("player_id", "full_name", F.lit(True).alias("known"))
-    participants = (
-        lookup(tables["match_players"], names, ["player_id"])
-        .groupBy("match_id")
-        .agg(
-            F.count("*").alias("participants"),
-            F.count("known").alias("known_players"),
-            F.min(F.when(F.col("is_winner"), F.col("full_name"))).alias("winner_name"),
-        )
-    )
-    statistics = (
-        tables["match_player_stats"]
-        .groupBy("match_id")
-        .agg(F.count("*").alias("stat_rows"), F.sum("ace").alias("aces"))
-    )
-    tournaments = tables["tournaments"].select("tournament_id", F.col("name").alias("tournament_name"))
-    return (
-        lookup(tables["matches"], tournaments, ["tournament_id"])
-        .select("match_id", "score", "start_time", "tournament_name", *match_columns)
-        .join(participants, "match_id", "left")
-        .join(statistics, "match_id", "left")
-        .fillna(0, ["participants", "known_players", "stat_rows"])
-        .select(
-            "match_id",
-            "score",
-            "start_time",
-            "tournament_name",
-            "participants",
-            "known_players",
-            "winner_name",
-            "stat_rows",
-            "aces",
-            *match_columns,
-        )
-    )
-
-
 def write_normalized(batch: FixtureBatch, store: TableStore) -> None:
     """Replace the store's five tables with those of the batch, empty ones included."""
     store.commit({name: Replace(rows) for name, rows in batch.tables().items()})

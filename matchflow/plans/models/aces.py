@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.joins import flag_keys, lookup
 from matchflow.plans.models.features import overall_means, plausible, with_player_history
+from matchflow.schemas import Tables
 from matchflow.session import materialize
-from matchflow.sinks.warehouse import Tables
 from matchflow.sources.tables import read_warehouse
 
 FIRST_HELD_OUT_DAY = dt.date(2025, 6, 1)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from matchflow.plans.analytics.results import both_sides, timed_results, with_ordered_pair
 from matchflow.plans.models.features import overall_means, plausible, with_player_history
+from matchflow.schemas import Tables
 from matchflow.session import materialize, run_folder
-from matchflow.sinks.warehouse import Tables
 from matchflow.sources.tables import read_warehouse
 
 FIRST_PREDICTED_DAY = dt.date(2025, 6, 1)

@@ -15,6 +15,7 @@ from matchflow.sources.tables import read_table
 
 # Words for the tour or the kind of event, which one source writes and another leaves out.
 GENERIC_WORDS = ["atp", "wta", "itf", "challenger", "championships", "classic", "cup", "masters", "open", "trophy"]
+EDITION_DAYS = 7
 MAX_DAYS_APART = 7
 HISTORY_COLUMNS = ("tourney_id", "tourney_name", "tourney_date")
 
@@ -37,10 +38,11 @@ def standard_names(pairs: DataFrame) -> DataFrame:
 def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart: int = MAX_DAYS_APART) -> DataFrame:
     """Give each tournament the nearest edition of the same name in a public match history, if any.
 
-    ``history`` has a row per match with ``tourney_id``, ``tourney_name`` and ``tourney_date``
-    (``yyyyMMdd``). Names are compared without case, accents, punctuation, word order and generic
-    words. Each tournament looks up the days around its own, so the editions of a daily event are
-    never paired with one another. Among equally near editions the least id counts.
+    ``history`` has a row per match with ``tourney_id``, ``tourney_name`` and ``tourney_date``, the
+    first day of the edition's week as ``yyyyMMdd``. ``days_apart`` tells how far outside that week
+    the tournament was first seen. Names are compared without case, accents, punctuation, word order
+    and generic words. Each tournament looks up the days around its own, so the editions of a daily
+    event are never paired with one another. Among equally near editions the least id counts.
     """
     editions = (
         history.select(*HISTORY_COLUMNS)
@@ -54,16 +56,22 @@ def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart:
     )
     slot = ["place", "history_date"]
     by_slot = first_per_key(editions.dropna(), slot, ["history_id", "history_name"])
+    last_day = EDITION_DAYS - 1
     probes = (
         tournaments.select("tournament_id", "first_seen_date", computed_once(place=_distinctive_words("name")))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-max_days_apart), F.lit(max_days_apart))))
+        .withColumn("day_of_edition", F.explode(F.sequence(F.lit(-max_days_apart), F.lit(last_day + max_days_apart))))
         .selectExpr(
-            "tournament_id", "place", "date_add(first_seen_date, shift) AS history_date", "abs(shift) AS days_apart"
+            "tournament_id",
+            "place",
+            "date_sub(first_seen_date, day_of_edition) AS history_date",
+            f"greatest(-day_of_edition, 0, day_of_edition - {last_day}) AS days_apart",
         )
     )
     found = lookup(never_broadcast(probes), by_slot, slot, "inner").drop("place")
     nearest = first_per_key(found, ["tournament_id"], ["days_apart", "history_id", "history_date"])
-    return tournaments.select("tournament_id", "name").join(nearest, "tournament_id", "left")
+    return tournaments.join(nearest, "tournament_id", "left").select(
+        "tournament_id", "name", "history_id", "history_name", "history_date", "days_apart"
+    )
 
 
 def _distinctive_words(name: str) -> Column:

@@ -11,10 +11,9 @@ from matchflow.functions.rows import labels_that_apply
 from matchflow.operators.joins import flag_keys, without_keys_in
 from matchflow.plans.fixtures.normalize import FixtureBatch, read_latest_batch
 from matchflow.plans.fixtures.rows import winner_key
-from matchflow.schemas import TEXT
+from matchflow.schemas import TEXT, Tables
 from matchflow.session import run_folder
 from matchflow.sinks.table_store import Replace, TableStore
-from matchflow.sinks.warehouse import Tables
 from matchflow.sources.tables import read_warehouse
 
 

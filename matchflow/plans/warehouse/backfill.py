@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.plans.feeds.landing import LandingZone
-from matchflow.plans.fixtures.normalize import FixtureBatch, match_overview
+from matchflow.plans.fixtures.normalize import FixtureBatch
+from matchflow.plans.fixtures.overview import match_overview, with_participant_totals
 from matchflow.plans.fixtures.rows import latest_snapshot_rows
 from matchflow.plans.warehouse.daily import landed_batch
 from matchflow.plans.warehouse.loads import warehouse_copy
@@ -68,10 +69,8 @@ class ResumableBackfill(TableStore):
 
     def report(self) -> DataFrame:
         """Each committed day with the matches and participants whose facts came from it."""
-        participants = self.read("match_players").groupBy("match_id").agg(F.count("*").alias("participants"))
         facts = (
-            self.read("matches")
-            .join(participants, "match_id", "left")
+            with_participant_totals(self.read("matches"), self.read("match_players"))
             .groupBy("request_date")
             .agg(F.count("match_id").alias("matches"), F.sum("participants").alias("participants"))
         )

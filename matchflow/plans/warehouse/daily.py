@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from matchflow.plans.feeds.fetch import daily_calls
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.feeds.unwrap import endpoint_records
-from matchflow.plans.fixtures.normalize import FixtureBatch, match_overview
+from matchflow.plans.fixtures.normalize import FixtureBatch
+from matchflow.plans.fixtures.overview import match_overview
 from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.plans.warehouse.loads import warehouse_copy
 from matchflow.schemas import FIXTURES_ENDPOINT, NORMALIZED

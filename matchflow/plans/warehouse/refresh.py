@@ -9,9 +9,8 @@ from matchflow.functions.text import empty_as_null
 from matchflow.operators.joins import flag_keys
 from matchflow.plans.feeds.unwrap import players_feed
 from matchflow.plans.warehouse.loads import warehouse_copy
-from matchflow.schemas import FIXTURES_ENDPOINT, TEXT
+from matchflow.schemas import FIXTURES_ENDPOINT, TEXT, Tables
 from matchflow.session import materialize
-from matchflow.sinks.warehouse import Tables
 from matchflow.sources.tables import read_warehouse
 
 PROFILE_ATTRIBUTES = ("nationality", "hand", "birth_date")

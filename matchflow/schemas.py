@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Some or all of the five warehouse tables, by name.
+Tables = Mapping[str, DataFrame]
+
 TEXT = T.StringType()
 BOOLEAN = T.BooleanType()
 SMALLINT = T.ShortType()

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from matchflow.operators.joins import without_keys_in
-from matchflow.schemas import DIMENSION_KEYS, TEXT, WAREHOUSE
+from matchflow.schemas import DIMENSION_KEYS, TEXT, WAREHOUSE, Tables
 from matchflow.sinks.table_store import Append, Change, Replace, ReplaceKeys, TableStore
 
-Tables = Mapping[str, DataFrame]
-
 
 class LoadMode(StrEnum):
     """What a load does with stored facts. Players and tournaments only ever gain new ids."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.operators.dedup import first_per_key, reverse
 from matchflow.operators.joins import lookup, with_keys_in, without_keys_in
 from matchflow.plans.fixtures.normalize import FixtureBatch
+from matchflow.plans.fixtures.overview import with_participant_totals, with_statistic_totals
 from matchflow.plans.fixtures.rows import SNAPSHOT, empty_cells_as_null, named_slots
 from matchflow.plans.registry.enrich import find_by_name, name_index
 from matchflow.plans.registry.records import read_registry
@@ -55,23 +56,9 @@ class WarehouseUpdater(StreamingJob):
 
     def result(self) -> DataFrame:
         """Every match with the snapshot that its facts came from, and totals of those facts."""
-        tables = self.store.read_all()
-        participants = (
-            tables["match_players"]
-            .groupBy("match_id")
-            .agg(F.count("*").alias("participants"), F.count_if("is_winner").alias("winners"))
-        )
-        statistics = (
-            tables["match_player_stats"]
-            .groupBy("match_id")
-            .agg(F.count("*").alias("stat_rows"), F.sum("ace").alias("aces"))
-        )
-        return (
-            tables["matches"]
-            .select("match_id", *SNAPSHOT, "tournament_id", "score")
-            .join(participants, "match_id", "left")
-            .join(statistics, "match_id", "left")
-            .fillna(0, ["participants", "winners", "stat_rows"])
+        matches = with_participant_totals(self.store.read("matches"), self.store.read("match_players"))
+        return with_statistic_totals(matches, self.store.read("match_player_stats")).select(
+            "match_id", *SNAPSHOT, "tournament_id", "score", "participants", "winners", "stat_rows", "aces"
         )
 
     def _changed_sources(self, arrived: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ QUOTE_TIMES = [
     "14:30",
     "1761559200",
 ]
+# Broken and unusual answers, made up for the tests.
 BAD_BODIES = [
     None,
     "<html>Bad gateway</html>",
@@ -168,6 +169,7 @@ class _Draw(random.Random):
             "fetched_at": hour(self.choice([-12, 0, 5.5, 6])),
             "http_status": self.of([*[200] * 8, 399, 400]),
             "body": good_body if self.random() < 0.8 else self.choice(BAD_BODIES),
+            # The access keys are made up for the tests.
             "error_text": self.of(["Timed out: /?APIkey=made-up&method=x, then APIkey=again now; apikey=kept"]),
         }
 

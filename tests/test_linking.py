@@ -104,16 +104,17 @@ def test_tournaments_link_to_the_nearest_edition_of_their_name(spark):
     dated = [(key, name, None, DAY) for key, name in names.items()]
     tournaments = frame(spark, WAREHOUSE["tournaments"], [*dated, ("f", "Porto")])
     history = [
-        *[("this year", "Paulo, Sao", "20251025")] * 3,
+        *[("this week", "Paulo, Sao", "20251021")] * 3,
         ("last year", "Sao Paulo", "20241027"),
-        ("next week", "Sao Paulo", "20251103"),
-        ("tie 2", "Porto", "20251020"),
+        ("next week", "Sao Paulo", "20251028"),
+        ("tie 2", "Porto", "20251014"),
         ("tie 1", "PORTO Challenger", "20251103"),
-        ("too early", "Faro", "20251019"),
+        ("too early", "Faro", "20251013"),
+        ("too late", "Faro", "20251104"),
         ("undated", "Faro", "2025"),
         ("generic", "Cup", "20251027"),
     ]
     links = link_to_history(tournaments, frame(spark, HISTORY, history))
     assert bag(links.select("tournament_id", "history_id", "days_apart")) == bag(
-        [("a", "this year", 2), ("b", "tie 1", 7), *((key, None, None) for key in "cdef")]
+        [("a", "this week", 0), ("b", "tie 1", 7), *((key, None, None) for key in "cdef")]
     )
