@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +100,10 @@ class TableStore:
         latest = Location(spark, f"{self.root}/_versions/[0-9]*.json").last_match()
         manifest = json.loads(Location(spark, latest).read_text()) if latest else {}
         self.version: int = manifest.get("version", 0)
-        self.folders: dict[str, list[str]] = manifest.get("folders", {})
+        self.folders: dict[str, list[str]] = {
+            name: [path if urlparse(path).scheme else f"{self.root}/{path}" for path in paths]
+            for name, paths in manifest.get("folders", {}).items()
+        }
         self.progress: dict[str, int] = manifest.get("progress", {})
 
     def read(self, name: str) -> DataFrame:
@@ -127,7 +131,9 @@ class TableStore:
         version = self.version + 1
         folders = self.folders | {name: self._merge_small(name, parts) for name, parts in zip(changes, written)}
         progress = self.progress | dict(progress or {})
-        manifest = json.dumps({"version": version, "folders": folders, "progress": progress}, indent=1)
+        # The store's own folders are named relative to its root, so that it can be moved or copied.
+        listed = {name: [path.removeprefix(f"{self.root}/") for path in paths] for name, paths in folders.items()}
+        manifest = json.dumps({"version": version, "folders": listed, "progress": progress}, indent=1)
         Location(self.spark, f"{self.root}/_versions/{version:010d}.json").publish_text(manifest)
         self.version, self.folders, self.progress = version, folders, progress
 

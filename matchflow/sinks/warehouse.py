@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +42,25 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
     return rows.selectExpr(*(f"{value(column)} AS `{column.name}`" for column in target))
 
 
+def rows_to_insert(name: str, rows: DataFrame, read_stored: Callable[[str], DataFrame], mode: LoadMode) -> DataFrame:
+    """The part of a batch table that a load inserts. Keys are compared in Spark, as exact text."""
+    if name in DIMENSION_KEYS:
+        return without_keys_in(rows, read_stored(name), [DIMENSION_KEYS[name]])
+    if mode is LoadMode.APPEND:
+        return without_keys_in(rows, read_stored("matches"), ["match_id"])
+    return rows
+
+
 def load_changes(store: TableStore, batch: Tables, mode: LoadMode) -> dict[str, Change]:
     """The changes that load a batch into those of its tables that the store holds."""
 
-    def change(name: str, rows: DataFrame) -> Change:
-        if name in DIMENSION_KEYS:
-            return Append(without_keys_in(rows, store.read(name), [DIMENSION_KEYS[name]]))
-        match LoadMode(mode):
-            case LoadMode.REPLACE:
-                return Replace(rows)
-            case LoadMode.APPEND:
-                return Append(without_keys_in(rows, store.read("matches"), ["match_id"]))
-            case LoadMode.REPLACE_MATCHES:
-                return ReplaceKeys(rows, batch["matches"].select("match_id"))
+    def change(name: str) -> Change:
+        rows = rows_to_insert(name, batch[name], store.read, mode)
+        if name in DIMENSION_KEYS or mode is LoadMode.APPEND:
+            return Append(rows)
+        return Replace(rows) if mode is LoadMode.REPLACE else ReplaceKeys(rows, batch["matches"].select("match_id"))
 
-    return {name: change(name, rows) for name, rows in batch.items() if name in store.schemas}
+    return {name: change(name) for name in batch if name in store.schemas}
 
 
 class Warehouse(TableStore):
@@ -68,7 +72,7 @@ class Warehouse(TableStore):
     def load(self, batch: Tables, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> None:
         """Load normalised tables, all or nothing. Loading the same batch again changes no row."""
         conformed = {name: conform(rows, WAREHOUSE[name]) for name, rows in batch.items()}
-        self.commit(load_changes(self, conformed, mode))
+        self.commit(load_changes(self, conformed, LoadMode(mode)))
 
     def update_players(self, players: DataFrame) -> None:
         """Replace the rows of the given stored players, all or nothing."""

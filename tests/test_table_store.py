@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -62,6 +63,13 @@ def test_a_failed_commit_publishes_nothing(open_store, rows):
     assert store.unused_folders() and not set(store.unused_folders()) & set(store.folders["left"])
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, open_store, rows, tmp_path):
+    open_store().commit({"left": Append(rows(("a", 1)))})
+    copy = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "its copy"), {"left": ROWS})
+    assert bag(copy.read("left")) == bag([("a", 1)])
+    assert "its copy" in copy.folders["left"][0] and not copy.unused_folders()
+
+
 def test_staged_rows_show_only_once_committed(open_store, rows):
     store = open_store()
     staged = store.stage("left", rows(("a", 1)))

@@ -99,6 +99,11 @@ def test_load_modes_and_their_repetition(warehouse, batch, mode):
     assert contents(warehouse) == loaded
 
 
+def test_tables_that_a_batch_lacks_are_left_alone(warehouse, batch):
+    warehouse.load({"players": batch["players"]}, "replace")
+    assert (warehouse.read("players").count(), warehouse.read("matches").count()) == (2, 3)
+
+
 def test_a_batch_that_cannot_be_computed_changes_nothing(warehouse, batch):
     before = contents(warehouse)
     with pytest.raises(Exception, match=FAILURE):
