@@ -39,5 +39,8 @@ def trailing_activity(fixtures: DataFrame, days: int = WINDOW_DAYS) -> DataFrame
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players and matches of the trailing 28 days, for every request date in the snapshots."""
+    """The players and matches of the trailing 28 days, for every request date in the snapshots.
+
+    A drop shows that the feed's coverage has shrunk. The row counts are exact, the others estimates.
+    """
     return trailing_activity(read_table(spark, data_dir, "fixtures"))

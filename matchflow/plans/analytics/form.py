@@ -79,10 +79,16 @@ def streaks(warehouse: Tables) -> DataFrame:
 
 
 def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form of both players before every decided stored match."""
+    """The form of both players before every decided stored match.
+
+    No figure draws on the match itself or on later ones, so the rows are safe as model input.
+    """
     return form(read_warehouse(spark, data_dir, "matches", "match_players", "match_player_stats"))
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's winning streaks in the stored matches."""
+    """Every player's winning streaks in the stored matches.
+
+    A streak runs across tournaments and seasons. Matches without a result or a start time do not break it.
+    """
     return streaks(read_warehouse(spark, data_dir, "matches", "match_players"))

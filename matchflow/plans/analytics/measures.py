@@ -66,10 +66,16 @@ def _statistics_in_context(warehouse: Tables, how: str) -> DataFrame:
 
 
 def measure_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten players on each of the stored measures."""
+    """The top ten players on each of the stored measures.
+
+    A player needs three values to qualify, so that one lucky match tops no list.
+    """
     return leaderboards(read_warehouse(spark, data_dir, "tournaments", "matches", "match_player_stats"))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical range of every stored measure, as a yardstick for single performances."""
+    """The typical range of every stored measure, as a yardstick for single performances.
+
+    One row per tournament type and measure, with the 5th, 50th, 95th and 99th percentile.
+    """
     return typical_ranges(read_warehouse(spark, data_dir, "tournaments", "matches", "match_player_stats"))

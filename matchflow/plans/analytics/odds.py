@@ -93,26 +93,41 @@ def calibration(quotes: DataFrame, warehouse: Tables) -> DataFrame:
 
 
 def soft_type_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw quote with numbers and UTC times where they parse."""
+    """Every raw quote with numbers and UTC times where they parse.
+
+    Bookmakers send prices such as ``SUSP`` and ``5/2``. Those become null, and no row is dropped.
+    """
     return soft_type(read_table(spark, data_dir, "odds_quotes"))
 
 
 def odds_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All old odds files as one typed table, numbered in file order."""
+    """All old odds files as one typed table, numbered in file order.
+
+    They hold the quotes from before responses were recorded.
+    """
     return soft_type(legacy_quotes(read_table(spark, data_dir, "csv_files")))
 
 
 def closing_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening and closing prices of the stored matches."""
+    """The opening and closing prices of the stored matches.
+
+    The closing price is the market's last word before play. Quotes from after the start would give the result away.
+    """
     return closing_prices(read_table(spark, data_dir, "odds_quotes"), read_table(spark, data_dir, "stored_matches"))
 
 
 def bookmaker_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bookmaker's margin by month."""
+    """Every bookmaker's margin by month.
+
+    An overround of 1.05 means that the two prices imply chances that add up to 105%.
+    """
     return margins(read_table(spark, data_dir, "odds_quotes"))
 
 
 def odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closing prices against the stored results."""
+    """Closing prices against the stored results.
+
+    Where ``win_rate`` lies above ``implied_rate`` the prices were too generous. A fair bet has a payout of 1.
+    """
     warehouse = read_warehouse(spark, data_dir, "matches", "match_players")
     return calibration(read_table(spark, data_dir, "odds_quotes"), warehouse)

@@ -84,10 +84,16 @@ def credit_ranking(match_players: DataFrame) -> DataFrame:
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly ratings from the stored results."""
+    """Monthly ratings from the stored results.
+
+    Unlike a count of wins, a rating weighs the opponent. Everyone starts at 1500.
+    """
     return monthly_elo(read_warehouse(spark, data_dir, "matches", "match_players"))
 
 
 def player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stored players by whom they beat."""
+    """Rank the stored players by whom they beat.
+
+    A win over someone who beats many others is worth more. The scores add up to 1.
+    """
     return credit_ranking(read_table(spark, data_dir, "stored_match_players"))

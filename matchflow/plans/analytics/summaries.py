@@ -121,20 +121,33 @@ def _appearances_with_statistics(warehouse: Tables) -> DataFrame:
 
 
 def player_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored player's seasons."""
+    """Every stored player's seasons.
+
+    One row per player and season. A participant row that was loaded twice counts once.
+    """
     return seasons(read_warehouse(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every pair of players in the stored matches."""
+    """The record of every pair of players in the stored matches.
+
+    Only decided matches count. ``player_a`` is the lesser id, so that each pair has one row.
+    """
     return rivalries(read_warehouse(spark, data_dir, "matches", "match_players"))
 
 
 def tournament_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tournament of the stored matches, with its champion."""
+    """Every tournament of the stored matches, with its champion.
+
+    Far fewer ``decided_matches`` than ``matches`` mean that its results were never loaded.
+    """
     return tournaments(read_warehouse(spark, data_dir))
 
 
 def player_profile_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored results by the players' registry attributes, with all subtotals."""
+    """Stored results by the players' registry attributes, with all subtotals.
+
+    It shows, for instance, whether tall or left-handed players serve more aces. ``level`` tells a total from an
+    unknown value.
+    """
     return profile_cube(read_warehouse(spark, data_dir, "players", "match_players", "match_player_stats"))

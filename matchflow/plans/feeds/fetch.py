@@ -113,7 +113,10 @@ def call_report(responses: DataFrame) -> DataFrame:
 
 
 def api_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the parallel source against recordings, record its answers and report on them."""
+    """Run the parallel source against recordings, record its answers and report on them.
+
+    This tries out request building and landing without network or quota. One row per distinct request.
+    """
     log = ResponseLog(spark, run_folder(spark, "responses"))
     log.replay(read_table(spark, data_dir, "api_responses"), callers=spark.sparkContext.defaultParallelism)
     return call_report(log.responses())

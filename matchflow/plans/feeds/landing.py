@@ -151,14 +151,22 @@ def _without_bodies(envelopes: DataFrame) -> DataFrame:
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all recorded responses and report what became of each."""
+    """Land all recorded responses and report what became of each.
+
+    Later steps work from the landed copy, so the feed is never asked twice and one bad answer harms no other. A
+    response is ``landed``, ``empty`` or ``rejected``.
+    """
     zone = LandingZone(spark, run_folder(spark, "landing"))
     zone.ingest(read_table(spark, data_dir, "api_responses"))
     return zone.report().select("response_id", "feed", "request_date", "outcome", "records", "snapshot_name")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rejects table alone, and return it."""
+    """Write the rejects table alone, and return it.
+
+    It shows why calls fail: ``no_response``, ``http_error``, ``bad_json`` or ``not_success``. It is safe to share,
+    as access keys are masked.
+    """
     store = TableStore(spark, run_folder(spark, "rejects"), {"rejects": LANDING["rejects"]})
     store.commit({"rejects": Replace(rejected(read_table(spark, data_dir, "api_responses")))})
     return store.read("rejects")

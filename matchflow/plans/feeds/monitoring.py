@@ -122,27 +122,42 @@ def _opened(responses: DataFrame) -> DataFrame:
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the records of all feeds to dotted column names."""
+    """Flatten the records of all feeds to dotted column names.
+
+    One row per record and field makes any feed searchable before anyone has declared a schema for it.
+    """
     return record_cells(read_table(spark, data_dir, "api_responses"))
 
 
 def snapshot_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stable column order of every snapshot."""
+    """The stable column order of every snapshot.
+
+    The feed sends fields in any order. Fixing it lets snapshots of different days be compared.
+    """
     return response_headers(read_table(spark, data_dir, "api_responses"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's columns and value kinds, and when they appeared or vanished."""
+    """Each feed's columns and value kinds, and when they appeared or vanished.
+
+    The feed changes without notice. ``share`` tells an occasional field from one that every record has.
+    """
     return column_history(read_table(spark, data_dir, "api_responses"))
 
 
 def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection state of the last 100 days, so that only the gaps are fetched again."""
+    """The collection state of the last 100 days, so that only the gaps are fetched again.
+
+    One row per day for fixtures and one for odds, also for days on which nothing was asked.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     return collection_states(responses, DayRange.ending_with_newest(responses))
 
 
 def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact requests that would close the gaps of the last 100 days."""
+    """The exact requests that would close the gaps of the last 100 days.
+
+    The rows can go straight to ``ResponseLog.fetch``, which spends no quota on what is there already.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     return open_requests(responses, DayRange.ending_with_newest(responses))

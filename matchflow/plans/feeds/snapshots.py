@@ -56,5 +56,8 @@ def _field(text: Column) -> Column:
 
 
 def snapshot_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recorded response with records as a flattened, typed CSV snapshot."""
+    """Every recorded response with records as a flattened, typed CSV snapshot.
+
+    One row per file. ``write_snapshot_files`` puts them on disk.
+    """
     return snapshot_files(read_table(spark, data_dir, "api_responses"))

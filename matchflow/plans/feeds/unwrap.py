@@ -89,16 +89,25 @@ def latest_profiles(records: DataFrame) -> DataFrame:
 
 
 def fixtures_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixtures responses as ordered raw rows, with the length of each statistics list."""
+    """The fixtures responses as ordered raw rows, with the length of each statistics list.
+
+    This is the feed as normalisation sees it: all text, repeats kept, ``src_row`` being the place in the answer.
+    """
     rows = fixture_rows(endpoint_records(read_table(spark, data_dir, "api_responses"), FIXTURES_ENDPOINT))
     return rows.withColumn("statistics_count", list_size(F.col("statistics"))).drop("statistics")
 
 
 def odds_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The odds responses as typed quotes."""
+    """The odds responses as typed quotes.
+
+    The feed nests quotes under their match, where they cannot be queried. One row per response, match and quote.
+    """
     return quote_rows(endpoint_records(read_table(spark, data_dir, "api_responses"), ODDS_ENDPOINT))
 
 
 def players_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest profile of every player in the player responses."""
+    """The latest profile of every player in the player responses.
+
+    A player may be fetched many times. One row per player key, with the number of profiles seen.
+    """
     return latest_profiles(endpoint_records(read_table(spark, data_dir, "api_responses"), PLAYERS_ENDPOINT))

@@ -127,15 +127,25 @@ def _sightings(fixtures: DataFrame, fetch: Sequence[str], fields: Sequence[str])
 
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the raw history to one snapshot per request date."""
+    """Compact the raw history to one snapshot per request date.
+
+    A date is fetched before, during and after play. ``lost_matches`` warns of matches that only the dropped fetches
+    listed.
+    """
     return compact_history(read_table(spark, data_dir, "fixtures"), run_folder(spark, "latest-snapshots"))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each new fetch of a date added, removed or changed."""
+    """What each new fetch of a date added, removed or changed.
+
+    Consumers can follow these rows instead of comparing whole snapshots. Statistics are not compared.
+    """
     return changes(read_table(spark, data_dir, "fixtures"))
 
 
 def match_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version history of every match across all snapshots."""
+    """The version history of every match across all snapshots.
+
+    It answers what was known about a match at any time. The current version has no ``valid_to``.
+    """
     return versions(read_table(spark, data_dir, "fixtures"))

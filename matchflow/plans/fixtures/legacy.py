@@ -55,11 +55,18 @@ def migrate(files: DataFrame, root: str) -> TableStore:
 
 
 def fixtures_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All old fixtures files as one table, numbered in file order."""
+    """All old fixtures files as one table, numbered in file order.
+
+    Their columns differ from file to file, so Spark's own reader would mix them up. Everything stays text.
+    """
     return legacy_rows(read_table(spark, data_dir, "csv_files")).drop("modified_at")
 
 
 def legacy_csv_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the five tables from the old files and return their match overview."""
+    """Rebuild the five tables from the old files and return their match overview.
+
+    This recovers the history from before responses were recorded. ``file_name`` tells where a match's facts came
+    from.
+    """
     store = migrate(read_table(spark, data_dir, "csv_files"), run_folder(spark, "migrated"))
     return match_overview(store.read_all(), "file_name")

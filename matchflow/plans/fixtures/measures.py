@@ -62,15 +62,25 @@ def coverage(fixtures: DataFrame) -> DataFrame:
 
 
 def player_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What were each player's serve statistics in each match, and did they win?"""
+    """What were each player's serve statistics in each match, and did they win?
+
+    It needs no warehouse. Name, opponent, tournament and result are null if no slot holds the statistics' player
+    key.
+    """
     return serve_report(read_latest_batch(spark, data_dir))
 
 
 def decode_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the statistics cells of all snapshots into one long table."""
+    """Decode the statistics cells of all snapshots into one long table.
+
+    Unlike the warehouse it keeps sets, games and measures outside the catalogue, each beside its raw value.
+    """
     return long_statistics(read_table(spark, data_dir, "fixtures"))
 
 
 def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which statistics each tournament type reports in the latest snapshots."""
+    """Which statistics each tournament type reports in the latest snapshots.
+
+    It shows which measures would be worth adding to the catalogue, and where values fail to convert.
+    """
     return coverage(latest_snapshot_rows(read_table(spark, data_dir, "fixtures")))

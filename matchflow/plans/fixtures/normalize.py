@@ -165,32 +165,51 @@ def read_latest_batch(spark: SparkSession, data_dir: str) -> FixtureBatch:
 
 
 def normalize_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five tables from the latest snapshots and return their match overview."""
+    """Write the five tables from the latest snapshots and return their match overview.
+
+    A fixture mixes a match, its tournament, two players and their statistics, and is repeated by every fetch. The
+    five tables hold each of those once, ready for SQL.
+    """
     store = TableStore(spark, run_folder(spark, "normalized"), NORMALIZED)
     write_normalized(read_latest_batch(spark, data_dir), store)
     return match_overview(store.read_all())
 
 
 def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unique named players of both slots, each named from the earliest date that gives them."""
+    """The unique named players of both slots, each named from the earliest date that gives them.
+
+    The feed respells names. Keeping the first one gives the table that daily insert-only loads would.
+    """
     return read_latest_batch(spark, data_dir).players()
 
 
 def tournament_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per tournament, as it was first seen."""
+    """One row per tournament, as it was first seen.
+
+    All values come from that one row, so ``first_seen_date`` need not be the tournament's first day.
+    """
     return read_latest_batch(spark, data_dir).tournaments()
 
 
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per match, as it was last seen."""
+    """One row per match, as it was last seen.
+
+    A postponed match is listed under several dates, and only the last one has its result.
+    """
     return read_latest_batch(spark, data_dir).matches().drop("request_date")
 
 
 def match_participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per filled player slot, with a winner flag that is never null."""
+    """One row per filled player slot, with a winner flag that is never null.
+
+    This is the link between matches and players. A match without a result has two losing rows.
+    """
     return read_latest_batch(spark, data_dir).match_players()
 
 
 def match_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 17 catalogue measures of every player in every match."""
+    """The 17 catalogue measures of every player in every match.
+
+    Only whole-match values count. Percentages stay on their scale of 100, and a fraction such as ``3/5`` is null.
+    """
     return read_latest_batch(spark, data_dir).match_player_stats()

@@ -63,7 +63,10 @@ def validate(fixtures: DataFrame, root: str) -> TableStore:
 
 
 def quarantine_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate all snapshots, and list each quarantined row once per reason."""
+    """Validate all snapshots, and list each quarantined row once per reason.
+
+    Normalisation tolerates faulty rows silently. This job sets them aside, so that someone can look at them.
+    """
     store = validate(read_table(spark, data_dir, "fixtures"), run_folder(spark, "validated"))
     return store.read("quarantine").select(
         "fetched_at",

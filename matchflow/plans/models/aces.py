@@ -72,5 +72,8 @@ def _inputs(warehouse: Tables, first_held_out_day: dt.date) -> DataFrame:
 
 
 def impute_aces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the stored gaps, and prove the model on the known counts from June 2025 on."""
+    """Fill the stored gaps, and prove the model on the known counts from June 2025 on.
+
+    Sums of aces come out too low where counts are missing. The warehouse itself is not changed.
+    """
     return imputed_aces(read_warehouse(spark, data_dir, "players", "matches", "match_player_stats"), FIRST_HELD_OUT_DAY)

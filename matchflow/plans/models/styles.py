@@ -54,5 +54,8 @@ def styles(statistics: DataFrame) -> DataFrame:
 
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stored players into four playing styles."""
+    """Group the stored players into four playing styles.
+
+    The numbers of the styles mean nothing; the players' means tell big servers from returners.
+    """
     return styles(read_table(spark, data_dir, "stored_match_stats"))

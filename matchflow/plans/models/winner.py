@@ -65,7 +65,10 @@ def predict(features: DataFrame, model_path: str) -> DataFrame:
 
 
 def match_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the stored matches before June 2025, and predict the later ones with the saved model."""
+    """Train on the stored matches before June 2025, and predict the later ones with the saved model.
+
+    Each row has the true result beside the chance, so the model can be scored on matches that it never saw.
+    """
     warehouse = read_warehouse(spark, data_dir, "matches", "match_players", "match_player_stats")
     features = match_features(warehouse, FIRST_PREDICTED_DAY)
     model_path = run_folder(spark, "winner-model")

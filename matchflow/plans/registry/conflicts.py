@@ -57,10 +57,16 @@ def link_conflicts(players: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def ambiguous_registry_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names for which enrichment has to choose among namesakes."""
+    """The names for which enrichment has to choose among namesakes.
+
+    Enrichment takes the lowest id, which is a guess. The counts show how many stored players each guess affects.
+    """
     return shared_names(read_table(spark, data_dir, "stored_players"), read_registry(spark, data_dir))
 
 
 def registry_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the registry links of the stored players."""
+    """Audit the registry links of the stored players.
+
+    One row per player and conflict. Several conflicts for one player suggest a link to the wrong person.
+    """
     return link_conflicts(read_table(spark, data_dir, "stored_players"), read_registry(spark, data_dir))

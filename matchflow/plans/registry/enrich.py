@@ -59,7 +59,11 @@ def enrich(warehouse: Warehouse | Database, registry: DataFrame) -> int:
 
 
 def enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the stored players and return them; those who were unlinked show their number of namesakes."""
+    """Enrich the stored players and return them; those who were unlinked show their number of namesakes.
+
+    The feed gives only a short name. The registry adds height, nationality, hand and birth date, but never
+    overrules a stored value.
+    """
     warehouse = warehouse_copy(spark, data_dir, ["players"])
     registry = read_registry(spark, data_dir)
     candidates = proposed_links(warehouse.read("players"), registry).select("player_id", "candidate_count")
@@ -68,7 +72,10 @@ def enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the players that the snapshots bring, link everyone unlinked, and mark what this run did."""
+    """Add the players that the snapshots bring, link everyone unlinked, and mark what this run did.
+
+    This is all the upkeep that the players table needs, so that new players have attributes from their first day.
+    """
     warehouse = warehouse_copy(spark, data_dir, ["players"])
     before = warehouse.read("players")
     warehouse.load({"players": read_latest_batch(spark, data_dir).players()})

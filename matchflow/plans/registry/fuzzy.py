@@ -54,5 +54,9 @@ def nearest_entries(players: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def fuzzy_registry_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a registry link for every unlinked stored player who has a near match."""
+    """Propose a registry link for every unlinked stored player who has a near match.
+
+    It finds those whom exact linking misses. Nothing is written: with several ``candidates`` a person should
+    decide.
+    """
     return nearest_entries(read_table(spark, data_dir, "stored_players"), read_registry(spark, data_dir))

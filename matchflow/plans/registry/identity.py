@@ -56,10 +56,16 @@ def identity_clusters(players: DataFrame) -> DataFrame:
 
 
 def player_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings that the feed has used for each player, in all snapshots."""
+    """The spellings that the feed has used for each player, in all snapshots.
+
+    The warehouse keeps the first spelling, which may be a typing error. ``is_preferred`` marks the usual one.
+    """
     return aliases(read_table(spark, data_dir, "fixtures"))
 
 
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored player with the least id and the size of the group that stands for the same person."""
+    """Each stored player with the least id and the size of the group that stands for the same person.
+
+    Grouping by ``cluster_id`` instead of ``player_id`` gives a person's whole record.
+    """
     return identity_clusters(read_table(spark, data_dir, "stored_players"))

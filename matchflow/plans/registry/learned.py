@@ -140,6 +140,9 @@ def _options(name: str, evidence: Evidence) -> Column:
 
 
 def learned_registry_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the stored links, and choose a namesake for every unlinked stored player who has one."""
+    """Learn from the stored links, and choose a namesake for every unlinked stored player who has one.
+
+    Nothing is written. ``probability`` tells which choices are safe to accept.
+    """
     players, registry = read_table(spark, data_dir, "stored_players"), read_registry(spark, data_dir)
     return likeliest_entries(players, with_prior(registry, players), learn_evidence(players, registry))

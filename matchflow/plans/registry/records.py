@@ -69,12 +69,18 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All downloaded registry files as one typed table, numbered in file order."""
+    """All downloaded registry files as one typed table, numbered in file order.
+
+    Downloads spell missing values in many ways and whole numbers as floats. Both are undone here.
+    """
     return downloaded_rows(read_table(spark, data_dir, "csv_files")).drop("modified_at")
 
 
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the downloads into the local registry, write it and return it."""
+    """Merge the downloads into the local registry, write it and return it.
+
+    A download may be partial, so entries that it lacks are kept.
+    """
     updates = newest_downloads(read_table(spark, data_dir, "csv_files"))
     store = TableStore(spark, run_folder(spark, "registry"), {"registry": schema(REGISTRY, action=TEXT)})
     store.commit({"registry": Replace(merge_registry(read_registry(spark, data_dir), updates))})

@@ -80,7 +80,10 @@ def _distinctive_words(name: str) -> Column:
 
 
 def standardize_tournament_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard spelling of every tournament name in the warehouse and in the snapshots."""
+    """The standard spelling of every tournament name in the warehouse and in the snapshots.
+
+    Each edition has its own id and often its own spelling. ``name_key`` brings the editions together.
+    """
     stored = read_table(spark, data_dir, "stored_tournaments").select("tournament_id", "name")
     listed = read_table(spark, data_dir, "fixtures").select("tournament_key", "tournament_name")
     return standard_names(stored.unionAll(listed))

@@ -135,7 +135,10 @@ def _problems(rows: DataFrame, **conditions: str) -> DataFrame:
 
 
 def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the audit table of each request date's load."""
+    """Write and return the audit table of each request date's load.
+
+    A day whose counts are out of line points to a broken fetch before anyone queries the data.
+    """
     counts = daily_counts(read_latest_batch(spark, data_dir), read_warehouse(spark, data_dir, "players", "tournaments"))
     store = TableStore(spark, run_folder(spark, "audit"), {"load_audit": counts.schema})
     store.commit({"load_audit": Replace(counts)})
@@ -143,10 +146,16 @@ def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and stale matches of the warehouse, by request date and tournament."""
+    """Missing and stale matches of the warehouse, by request date and tournament.
+
+    A date and a tournament are what one request asks for, so each row tells what to load again.
+    """
     return reconcile(read_latest_batch(spark, data_dir), read_warehouse(spark, data_dir, "matches", "match_players"))
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of the stored tables, by match and player."""
+    """Every problem of the stored tables, by match and player.
+
+    The tables declare no keys, so this is where broken links and contradictory results come to light.
+    """
     return integrity_problems(read_warehouse(spark, data_dir))

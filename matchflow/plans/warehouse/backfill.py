@@ -89,7 +89,10 @@ class ResumableBackfill(TableStore):
 
 
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the last 100 days of responses into the stored tables and return the match overview."""
+    """Merge the last 100 days of responses into the stored tables and return the match overview.
+
+    One batch replaces a hundred daily runs. Stored matches that those days do not list are kept.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     root = run_folder(spark, "backfill")
     warehouse = warehouse_copy(spark, data_dir, root=f"{root}/warehouse")
@@ -98,7 +101,11 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill 100 days of snapshots, stopping halfway and resuming from what was written."""
+    """Backfill 100 days of snapshots, stopping halfway and resuming from what was written.
+
+    It shows that a restart neither loses a day nor loads one twice. One row per day, with the run that committed
+    it.
+    """
     fixtures = read_table(spark, data_dir, "fixtures")
     days = DayRange.ending_with_newest(fixtures)
     root = run_folder(spark, "resumable-backfill")

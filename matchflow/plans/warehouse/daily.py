@@ -74,7 +74,10 @@ def last_day_with_fixtures(responses: DataFrame) -> dt.date:
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the last date with fixtures, replacing all stored facts, and return the match overview."""
+    """Run the last date with fixtures, replacing all stored facts, and return the match overview.
+
+    This is ``run_day`` on a copy of the stored tables: land, normalise, export as CSV, load.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     day = last_day_with_fixtures(responses)
     root = run_folder(spark, "daily")

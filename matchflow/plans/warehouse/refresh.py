@@ -44,12 +44,18 @@ def completed_players(players: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def undecided_match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that would bring the results of matches that were stored before they were played."""
+    """The requests that would bring the results of matches that were stored before they were played.
+
+    The rows can go straight to ``ResponseLog.fetch``.
+    """
     return result_requests(read_warehouse(spark, data_dir, "matches", "match_players"))
 
 
 def enrich_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the stored players' gaps from the feed's own profiles, and mark those who gained a value."""
+    """Fill the stored players' gaps from the feed's own profiles, and mark those who gained a value.
+
+    A profile carries the player's key, so unlike a link by name it cannot belong to a namesake.
+    """
     warehouse = warehouse_copy(spark, data_dir, ["players"])
     completed = materialize(completed_players(warehouse.read("players"), players_feed(spark, data_dir)), "completed")
     warehouse.update_players(completed)

@@ -52,5 +52,8 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
 
 
 def repair_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the twin players of the stored tables and re-key their participant rows."""
+    """Merge the twin players of the stored tables and re-key their participant rows.
+
+    Until then a player's record is split over two ids. ``merged`` marks those who had both.
+    """
     return repair_keys(warehouse_copy(spark, data_dir, ["players", "match_players"]))

@@ -64,10 +64,16 @@ class FeedHealth(RunningAggregate):
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the recorded responses as a stream, and count what was written."""
+    """Land the recorded responses as a stream, and count what was written.
+
+    Every response is landed or rejected exactly once, across a restart. One row per endpoint and request date.
+    """
     return replay(spark, data_dir, FeedLanding, "api_responses").result()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the recorded responses and return every window's failure counts."""
+    """Replay the recorded responses and return every window's failure counts.
+
+    Windows are a day long and start every six hours, so an outage shows long before the day's load fails.
+    """
     return replay(spark, data_dir, FeedHealth, "api_responses").result()

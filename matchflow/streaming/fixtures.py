@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.operators.dedup import first_per_key, reverse
-from matchflow.operators.joins import lookup, with_keys_in, without_keys_in
+from matchflow.operators.joins import lookup, without_keys_in
 from matchflow.plans.fixtures.normalize import FixtureBatch
 from matchflow.plans.fixtures.overview import with_participant_totals, with_statistic_totals
 from matchflow.plans.fixtures.rows import SNAPSHOT, empty_cells_as_null, named_slots
@@ -80,8 +80,8 @@ class WarehouseUpdater(StreamingJob):
             .filter("stored IS NULL OR arrived >= stored")
             .select("event_key", "arrived.*")
         )
-        rows = with_keys_in(arrived.unionByName(stored), newest, ["event_key", *SNAPSHOT])
-        return rows.dropDuplicates(["fetched_at", "src_row"])
+        listing = ["event_key", *SNAPSHOT]
+        return arrived.unionByName(stored).join(newest, listing, "left_semi").dropDuplicates([*listing, "src_row"])
 
 
 class MatchState(RunningAggregate):
@@ -149,17 +149,26 @@ class NewPlayers(StreamingJob):
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the five tables from a replay of all snapshots, and summarise every match."""
+    """Build the five tables from a replay of all snapshots, and summarise every match.
+
+    Snapshots can arrive days late. The order of arrival makes no difference to a match's facts.
+    """
     return replay(spark, data_dir, WarehouseUpdater, "fixtures").result()
 
 
 def stream_match_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all snapshots and return the final state of every match."""
+    """Replay all snapshots and return the final state of every match.
+
+    ``winner_changed`` marks the results that the feed has corrected, which anything settled on them should know.
+    """
     return replay(spark, data_dir, MatchState, "fixtures", unused=["statistics"]).result()
 
 
 def stream_enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all snapshots and return the players that the warehouse lacks, with their registry links."""
+    """Replay all snapshots and return the players that the warehouse lacks, with their registry links.
+
+    A newcomer gets attributes at first sight, instead of after the next daily load.
+    """
     job = partial(
         NewPlayers,
         known_players=read_table(spark, data_dir, "stored_players"),

@@ -120,10 +120,16 @@ def _last_quotes(settlements: DataFrame) -> DataFrame:
 
 
 def stream_odds_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the recorded quotes and return all price bars."""
+    """Replay the recorded quotes and return all price bars.
+
+    One row per match, player and hour of the bookmakers' own time, which shows how the market moved.
+    """
     return replay(spark, data_dir, OddsBars, "odds_quotes").result()
 
 
 def stream_settle_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay quotes and snapshots side by side and return the settled prices."""
+    """Replay quotes and snapshots side by side and return the settled prices.
+
+    One row per match, player and bookmaker: the last price of the 72 hours before the result, and whether it won.
+    """
     return replay(spark, data_dir, QuoteSettlement, "odds_quotes", "fixtures", unused=["statistics"]).result()
