@@ -9,9 +9,9 @@ from matchflow.functions.dates import utc_timestamp
 from matchflow.functions.numbers import decimal_number
 
 
-def as_object(value: Column) -> Column:
-    """An object's members as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def as_object(value: Column, path: str = "$") -> Column:
+    """The members of the object at ``path`` as a map; null for any other value."""
+    return F.try_variant_get(value, path, "map<string,variant>")
 
 
 def as_objects(value: Column, path: str = "$") -> Column:

@@ -149,12 +149,11 @@ def _read_literal(cell: str) -> object:
 def _as_json_list(cell: str) -> str | None:
     try:
         items = _read_literal(cell)
-    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        if not isinstance(items, list):
+            return None
+        return json.dumps([item if isinstance(item, dict) else None for item in items], default=str, skipkeys=True)
+    except (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError):
         return None
-    if not isinstance(items, list):
-        return None
-    objects = [item if isinstance(item, dict) else None for item in items]
-    return json.dumps(objects, default=str, skipkeys=True)
 
 
 @F.arrow_udf(TEXT)

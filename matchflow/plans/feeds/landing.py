@@ -73,9 +73,8 @@ class LandingZone(TableStore):
         if player_key:
             responses = responses.filter(~for_player | (F.col("player_key") == player_key))
         if "calls" in self.folders:
-            # Only ids are compared. Written down, a few new ones can be broadcast, and then no body is shuffled.
             unseen = without_keys_in(responses.select("response_id"), seen, ["response_id"])
-            responses = with_keys_in(responses, materialize(unseen, "unseen-responses"), ["response_id"])
+            responses = _of_responses(responses, unseen)
         self.land(responses)
 
     def land(self, responses: DataFrame, progress: Mapping[str, int] | None = None) -> None:
@@ -115,7 +114,7 @@ class LandingZone(TableStore):
         )
         request, recency = ["request_date", "tournament_key"], ["fetched_at", "response_id"]
         last = last_per_key(records.select(*request, *recency), request, recency)
-        rows = fixture_rows(with_keys_in(records, last, ["response_id"]))
+        rows = fixture_rows(_of_responses(records, last))
         return rows.withColumn("statistics", F.col("statistics").cast("string"))
 
 
@@ -125,6 +124,11 @@ def rejected(responses: DataFrame) -> DataFrame:
     return failures.select(*LANDING["rejects"].names)
 
 
+def _of_responses(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Written down, the chosen ids have a known size. While they are few, the wide rows need no shuffle."""
+    return with_keys_in(rows, materialize(chosen.select("response_id"), "response-ids"), ["response_id"])
+
+
 def _records(responses: DataFrame) -> DataFrame:
     return (
         explode_records(open_envelopes(_named(responses)), *_CALL.names)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.json_values import as_object, as_objects, as_whole_number
-from matchflow.functions.rows import computed_once, record
+from matchflow.functions.rows import computed_once, record, using
 
 _END_MARK = "end of the body"
 
@@ -67,9 +67,20 @@ def _list_records() -> Column:
 
 
 def _member_records() -> Column:
-    """A variant sorts an object's members, so they are read again to keep the feed's order."""
-    members = F.map_entries(F.from_json("body", "result map<string,variant>")["result"])
-    return F.transform(members, lambda member, index: _record(index, member["key"], as_object(member["value"])))
+    """A variant sorts an object's members, so they are read again to keep the feed's order.
+
+    That reading also keeps repeated names. Then the variant counts after all, with each name's last value.
+    """
+    as_sent = F.from_json("body", "result map<string,variant>")["result"]
+    unique = as_object(F.col("document"), "$[0].result")
+
+    def without_repeats(members: Column) -> Column:
+        return F.when(F.size(F.array_distinct(F.map_keys(members))) < F.size(members), unique).otherwise(members)
+
+    return F.transform(
+        F.map_entries(using(as_sent, without_repeats)),
+        lambda member, index: _record(index, member["key"], as_object(member["value"])),
+    )
 
 
 def _record(index: Column, member_name: Column, fields: Column) -> Column:

@@ -1,15 +1,18 @@
-"""A backfill that stops, by plan or by failure, ends with the tables of one that did not."""
+"""A backfill gives the same tables however it is divided, by plan or by failure."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchflow.plans.warehouse.backfill import ResumableBackfill
-from matchflow.schemas import NORMALIZED
+from matchflow.plans.feeds.landing import LandingZone
+from matchflow.plans.warehouse.backfill import ResumableBackfill, run_backfill
+from matchflow.plans.warehouse.daily import run_day
+from matchflow.schemas import FACTS, NORMALIZED
+from matchflow.sinks.warehouse import Warehouse
 from matchflow.sources.days import DayRange
 from matchflow.sources.tables import read_table
-from tests.support import DAY, FAILURE, bag, day
+from tests.support import DAY, FAILURE, bag, contents, day
 
 DAYS = DayRange(DAY, 4)
 
@@ -20,6 +23,17 @@ def test_a_range_counts_back_from_its_last_day():
         DayRange(DAY, 0)
 
 
+def test_one_batch_gives_the_facts_of_daily_loads_in_date_order(spark, awkward, tmp_path):
+    responses, days = read_table(spark, awkward, "api_responses"), DayRange(DAY, 2)
+    zone = LandingZone(spark, tmp_path / "landing")
+    at_once, day_by_day = (Warehouse(spark, tmp_path / name, FACTS) for name in ("at once", "day by day"))
+    for date in reversed(days.newest_first()):
+        run_day(responses, date, zone, tmp_path / "export", day_by_day)
+    run_backfill(responses, days, zone, at_once)
+    loaded = contents(at_once)
+    assert all(loaded.values()) and loaded == contents(day_by_day)
+
+
 def test_a_backfill_resumes_after_a_crash(spark, awkward, tmp_path):
     fixtures = read_table(spark, awkward, "fixtures")
     unbroken = ResumableBackfill(spark, tmp_path / "unbroken")

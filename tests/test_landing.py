@@ -73,8 +73,11 @@ def test_members_of_a_keyed_result_keep_their_order(spark, zone):
     assert bag(zone.read("records").select("src_row", "member_name")) == bag([(0, "9"), (2, "10")])
 
 
-def test_a_dotted_name_that_two_paths_spell_gives_one_cell(spark):
-    cells = record_cells(frame(spark, RESPONSES, [response(1, [{"a.b": 1, "a": {"b": 2}}])]))
+@pytest.mark.parametrize(
+    "result", ['[{"a.b": 1, "a": {"b": 2}}]', '[{"a.b": 1, "a.b": 2}]', '{"100": {"x": 1}, "100": {"a.b": 2}}']
+)
+def test_a_name_that_occurs_twice_gives_one_cell(spark, result):
+    cells = record_cells(frame(spark, RESPONSES, [response(1, body=f'{{"success": 1, "result": {result}}}')]))
     assert bag(cells.select("column_name", "number_value")) == bag([("a.b", 2.0)])
 
 
