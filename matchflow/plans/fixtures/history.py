@@ -13,7 +13,7 @@ from matchflow.operators.joins import lookup
 from matchflow.operators.partitioning import cluster_by
 from matchflow.plans.fixtures.rows import SNAPSHOT, NoSnapshotError, empty_cells_as_null, is_latest_fetch
 from matchflow.schemas import FIXTURES, FIXTURE_FIELDS
-from matchflow.session import run_folder
+from matchflow.session import materialize, run_folder
 from matchflow.sinks.table_store import Replace, TableStore
 from matchflow.sources.tables import read_table
 
@@ -60,47 +60,43 @@ def compact_history(fixtures: DataFrame, root: str) -> DataFrame:
 def changes(fixtures: DataFrame) -> DataFrame:
     """The matches that each fetch of a date added, removed or changed.
 
-    A match has one sighting per fetch however often it is listed, so no window here is longer
-    than the number of times that one date was fetched.
+    A row is the later side of its own fetch's comparison and the earlier side of the next one's.
+    So one aggregation brings both sides together, and picks the first row of each.
     """
-    match = Window.partitionBy("request_date", "match_id").orderBy("fetched_at")
-    differing = ", ".join(f"if(state.{name} <=> before.{name}, NULL, '{name}')" for name in COMPARED_FIELDS)
-    sightings = (
-        _sightings(fixtures, SNAPSHOT, COMPARED_FIELDS)
-        .withColumn("before", F.lag("state").over(match))
-        .select(
-            *SNAPSHOT,
-            "match_id",
-            F.lag("fetched_at").over(match).alias("seen_before"),
-            F.lead("fetched_at").over(match).alias("seen_next"),
-            F.expr(f"concat_ws(',', {differing}) AS differing"),
-        )
+    rows = lookup(_listings(fixtures, COMPARED_FIELDS), _fetch_sequence(fixtures), SNAPSHOT)
+    sides = rows.selectExpr(
+        "request_date",
+        "match_id",
+        "src_row",
+        "state",
+        "stack(2, if(is_first, NULL, fetched_at), true, next_fetch, false) AS (fetched_at, is_later)",
     )
-    date = Window.partitionBy("request_date").orderBy("fetched_at")
-    fetches = (
-        fixtures.select(*SNAPSHOT)
-        .distinct()
-        .withColumns({"previous_fetch": F.lag("fetched_at").over(date), "next_fetch": F.lead("fetched_at").over(date)})
+    pairs = (
+        sides.filter("fetched_at IS NOT NULL")
+        .groupBy(*SNAPSHOT, "match_id")
+        .agg(
+            F.expr("min_by(state, src_row) FILTER (WHERE NOT is_later) AS earlier"),
+            F.expr("min_by(state, src_row) FILTER (WHERE is_later) AS later"),
+        )
     )
-    # A sighting can tell of its own fetch, and of the next one if that lacks the match.
-    events = lookup(sightings, fetches, SNAPSHOT).selectExpr(
-        "request_date",
-        """stack(3,
-            fetched_at, match_id, if(seen_before <=> previous_fetch, NULL, 'added'), NULL,
-            fetched_at, match_id, if(seen_before = previous_fetch AND differing != '', 'changed', NULL), differing,
-            next_fetch, match_id, if(seen_next <=> next_fetch, NULL, 'removed'), NULL
-        ) AS (fetched_at, match_id, change, changed_columns)""",
+    differing = ", ".join(f"if(earlier.{name} <=> later.{name}, NULL, '{name}')" for name in COMPARED_FIELDS)
+    return pairs.filter("earlier IS DISTINCT FROM later").selectExpr(
+        *SNAPSHOT,
+        "match_id",
+        "CASE WHEN earlier IS NULL THEN 'added' WHEN later IS NULL THEN 'removed' ELSE 'changed' END AS change",
+        f"if(change = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns",
     )
-    return events.filter("change IS NOT NULL")
 
 
 def versions(fixtures: DataFrame) -> DataFrame:
     """Each match's schedule, status and result as versions with validity periods.
 
-    The window runs over sightings, of which a match has at most one per fetch.
+    However many rows a match has, only its first of each fetch reaches the window. A window is thus
+    never longer than the number of calls made to the feed.
     """
     match = Window.partitionBy("match_id").orderBy("fetched_at")
-    sightings = _sightings(fixtures, ["fetched_at"], VERSIONED_FIELDS).withColumns(
+    rows = _listings(fixtures, VERSIONED_FIELDS).drop("request_date")
+    sightings = first_per_key(rows, ["match_id", "fetched_at"], ["src_row"]).withColumns(
         {
             "position": F.row_number().over(match),
             "total": F.count("*").over(match.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
@@ -118,12 +114,18 @@ def versions(fixtures: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(fixtures: DataFrame, fetch: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Each match's first row in each fetch, with the wanted fields as ``state``."""
-    rows = empty_cells_as_null(fixtures.filter("event_key != ''")).select(
-        *fetch, F.col("event_key").alias("match_id"), "src_row", F.struct(*fields).alias("state")
+def _listings(fixtures: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The rows that have a match key, with the wanted fields as ``state``."""
+    return empty_cells_as_null(fixtures.filter("event_key != ''")).select(
+        *SNAPSHOT, F.col("event_key").alias("match_id"), "src_row", F.struct(*fields).alias("state")
     )
-    return first_per_key(rows, [*fetch, "match_id"], ["src_row"])
+
+
+def _fetch_sequence(fixtures: DataFrame) -> DataFrame:
+    """Each fetch's place among those of its date. Written down, it has a known size and can be broadcast."""
+    date = Window.partitionBy("request_date").orderBy("fetched_at")
+    places = {"is_first": F.row_number().over(date) == 1, "next_fetch": F.lead("fetched_at").over(date)}
+    return materialize(fixtures.select(*SNAPSHOT).distinct().withColumns(places), "fetches")
 
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
