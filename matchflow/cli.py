@@ -70,9 +70,9 @@ OPTIONS = {
     "--scope": {
         "choices": ["days", "gaps", "results", "stored"],
         "default": "days",
-        "help": "every day (default), only unanswered requests, only missing results, or everything stored as well",
+        "help": "every day (default), only unanswered requests, only missing results, or all stored keys",
     },
-    "--load": {"action": "store_true", "help": "load the warehouse after the export"},
+    "--load": {"action": "store_true", "help": "load the warehouse after the export; --database implies it"},
     "--load-mode": {"type": LoadMode, "choices": list(LoadMode), "default": LoadMode.REPLACE_MATCHES},
     "--folder": {"required": True, "help": "the folder of the CSV files"},
     "--newest-only": {"action": "store_true", "help": "only the file that was written last"},
@@ -85,6 +85,8 @@ OPTIONS = {
 
 def fetch(args: argparse.Namespace) -> None:
     """Call the feed, record its answers, and show how complete the days then are."""
+    if args.scope != "days" and (args.tournament_key or args.player_key):
+        raise SystemExit("--tournament-key and --player-key only go with --scope days.")
     client = FeedClient(HttpTransport(args.feed_url), args.callers, args.timeout, args.pause)
     workspace, days = _workspace(args), _days(args)
     match args.scope:
@@ -113,9 +115,9 @@ def snapshots(args: argparse.Namespace) -> None:
 
 def daily(args: argparse.Namespace) -> None:
     """Land and normalise one date, export it as CSV, and optionally load it."""
-    workspace = _workspace(args)
-    _print_folders(workspace.daily(args.date, args.load, args.load_mode))
-    if args.load:
+    workspace, load = _workspace(args), args.load or args.database
+    _print_folders(workspace.daily(args.date, load, args.load_mode))
+    if load:
         _print_sizes(workspace)
 
 

@@ -92,12 +92,9 @@ def player_requests(players: DataFrame, days: DayRange) -> DataFrame:
 
 
 def warehouse_requests(tournaments: DataFrame, players: DataFrame, days: DayRange) -> DataFrame:
-    """The requests that refresh a warehouse: each day as a whole, each tournament and each player."""
-    return (
-        day_requests(tournaments.sparkSession, days)
-        .unionByName(tournament_requests(tournaments.filter("tournament_id != ''"), days))
-        .unionByName(player_requests(players.filter("player_id != ''"), days))
-    )
+    """The requests that refresh a warehouse: each tournament on each day, and each player."""
+    by_tournament = tournament_requests(tournaments.filter("tournament_id != ''"), days)
+    return by_tournament.unionByName(player_requests(players.filter("player_id != ''"), days))
 
 
 def call_report(responses: DataFrame) -> DataFrame:

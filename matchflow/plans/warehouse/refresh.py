@@ -5,30 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.functions.text import empty_as_null
-from matchflow.operators.joins import flag_keys
+from matchflow.operators.joins import flag_keys, lookup
 from matchflow.plans.feeds.unwrap import players_feed
 from matchflow.plans.warehouse.loads import warehouse_copy
 from matchflow.schemas import FIXTURES_ENDPOINT, TEXT, Tables
 from matchflow.session import materialize
-from matchflow.sources.tables import read_warehouse
+from matchflow.sources.tables import read_table, read_warehouse
 
 PROFILE_ATTRIBUTES = ("nationality", "hand", "birth_date")
 
 
-def result_requests(warehouse: Tables) -> DataFrame:
-    """One fixtures request per day and tournament that has ``undecided_matches``, stored without a winner.
+def result_requests(warehouse: Tables, responses: DataFrame) -> DataFrame:
+    """The fixtures requests of each day that has ``undecided_matches``: stored with a start time, but no winner.
 
-    A match without a tournament calls for its whole day, and one without a start time for nothing.
+    An answer only supersedes earlier ones to the same request. So a day is asked for in the way
+    that it was before, or as a whole if it never was.
     """
     won = warehouse["match_players"].filter("is_winner").select("match_id").distinct()
-    undecided = warehouse["matches"].filter("start_time IS NOT NULL").join(won, "match_id", "left_anti")
-    return undecided.groupBy(
+    days = (
+        warehouse["matches"]
+        .filter("start_time IS NOT NULL")
+        .join(won, "match_id", "left_anti")
+        .groupBy(F.col("start_time").cast("date").alias("request_date"))
+        .agg(F.count("*").alias("undecided_matches"))
+    )
+    calls = responses.filter(F.col("endpoint") == FIXTURES_ENDPOINT)
+    as_before = lookup(calls.select("request_date", "tournament_key").distinct(), days, ["request_date"], "inner")
+    never_asked = days.join(calls.select("request_date").distinct(), "request_date", "left_anti")
+    return as_before.unionByName(never_asked, allowMissingColumns=True).select(
         F.lit(FIXTURES_ENDPOINT).alias("endpoint"),
-        F.col("start_time").cast("date").alias("request_date"),
-        empty_as_null("tournament_id").alias("tournament_key"),
+        "request_date",
+        "tournament_key",
         F.lit(None).cast(TEXT).alias("player_key"),
-    ).agg(F.count("*").alias("undecided_matches"))
+        "undecided_matches",
+    )
 
 
 def completed_players(players: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -48,7 +58,8 @@ def undecided_match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows can go straight to ``ResponseLog.fetch``.
     """
-    return result_requests(read_warehouse(spark, data_dir, "matches", "match_players"))
+    warehouse = read_warehouse(spark, data_dir, "matches", "match_players")
+    return result_requests(warehouse, read_table(spark, data_dir, "api_responses"))
 
 
 def enrich_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,11 +183,11 @@ UNION SELECT 'stats_without_participant', match_id, player_id
 FROM stored_match_stats ANTI JOIN stored_match_players USING (match_id, player_id)"""
 
 UNDECIDED_MATCH_REQUESTS = """
-SELECT 'get_fixtures' AS endpoint, start_time::DATE AS request_date, nullif(tournament_id, '') AS tournament_key,
-    NULL::TEXT AS player_key, count(*) AS undecided_matches
-FROM stored_matches
+SELECT 'get_fixtures' AS endpoint, start_time::DATE AS request_date, tournament_key, NULL::TEXT AS player_key,
+    count(DISTINCT match_id) AS undecided_matches
+FROM stored_matches LEFT JOIN api_responses r ON r.endpoint = 'get_fixtures' AND r.request_date = start_time::DATE
 WHERE start_time IS NOT NULL AND match_id NOT IN (SELECT match_id FROM stored_match_players WHERE is_winner)
-GROUP BY request_date, tournament_key"""
+GROUP BY start_time::DATE, tournament_key"""
 
 ENRICH_FROM_PROFILES = f"""
 WITH filled AS (

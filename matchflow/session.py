@@ -36,7 +36,7 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Bodies and statistics cells reach hundreds of KB, which is too much for the default 4,096 rows at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Recording the call site of every column expression costs several round trips to the JVM each.
+    # Recording a column expression's call site costs several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles more classes than the default cache holds, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

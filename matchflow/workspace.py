@@ -65,7 +65,7 @@ class Workspace:
         self.response_log().fetch(requests, client)
 
     def fetch_stored(self, client: FeedClient, days: DayRange) -> None:
-        """Ask for each day, both whole and by stored tournament, and for every stored player's profile."""
+        """Ask for each day by stored tournament, and for every stored player's profile."""
         warehouse = self.warehouse()
         requests = warehouse_requests(warehouse.read("tournaments"), warehouse.read("players"), days)
         self.response_log().fetch(requests, client)
@@ -76,8 +76,9 @@ class Workspace:
         log.fetch(open_requests(log.responses(), days).select(*REQUESTS.names), client)
 
     def fetch_results(self, client: FeedClient, days: DayRange) -> None:
-        """Ask only for the days and tournaments of stored matches that have no winner yet."""
-        self.response_log().fetch(days.select(result_requests(self.tables())).select(*REQUESTS.names), client)
+        """Ask only for the days of stored matches that have no winner yet."""
+        log = self.response_log()
+        log.fetch(days.select(result_requests(self.tables(), log.responses())).select(*REQUESTS.names), client)
 
     def ingest(self, days: DayRange | None, tournament_key: str | None = None, player_key: str | None = None) -> None:
         """Land the recorded responses that were not landed before."""

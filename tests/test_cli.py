@@ -15,8 +15,17 @@ from tests.support import bag, fixture, frame, stat
 
 
 def match(event_key: int, winner: str) -> dict:
-    players = {"first_player_key": 7, "event_first_player": "A. Silva", "second_player_key": 8}
-    return players | {"event_key": event_key, "event_winner": winner, "statistics": [stat(7, "Aces", "5")]}
+    return {
+        "event_key": event_key,
+        "event_date": "2025-10-27",
+        "event_time": "9:00",
+        "tournament_key": 50,
+        "first_player_key": 7,
+        "event_first_player": "A. Silva",
+        "second_player_key": 8,
+        "event_winner": winner,
+        "statistics": [stat(7, "Aces", "5")],
+    }
 
 
 @pytest.fixture
@@ -41,7 +50,7 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys, command
 
     command(f"snapshots --date 2025-10-27 --folder {tmp_path}/raw")
     (snapshot,) = tmp_path.glob("raw/file_name=fixtures_*.csv/part-*")
-    assert snapshot.read_text().splitlines()[1].startswith("A. Silva,100,First Player,7,8,")
+    assert snapshot.read_text().splitlines()[1].startswith("50,2025-10-27,A. Silva,100,9:00,First Player,7,8,")
 
     command("daily --date 2025-10-27")
     assert list(tmp_path.glob("daily_export/matches/*/*.csv")) and stored_matches() == set()
@@ -62,6 +71,22 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys, command
     assert bag(seasons) == bag([("7", "A. Silva", 2, 1, 10), ("8", None, 2, 1, None)])
 
 
+def test_a_late_result_replaces_the_match_that_was_stored_without_one(spark, tmp_path, monkeypatch, command):
+    for scope, winner in (("days", ""), ("results", "Second Player")):
+        feed = FakeFeed(tmp_path / scope, {"get_fixtures&date_start=2025-10-27": [match(100, winner)]})
+        monkeypatch.setattr(cli, "HttpTransport", lambda url, feed=feed: feed)
+        command(f"fetch --scope {scope} --date 2025-10-28 --days 2 --feed-url {FEED_URL} --pause 0")
+        command("backfill --date 2025-10-28")
+    assert [(call["method"], call["date_start"]) for call in feed.calls()] == [("get_fixtures", "2025-10-27")]
+    participants = Workspace(spark, str(tmp_path)).warehouse().read("match_players")
+    assert bag(participants) == bag([("100", "7", False), ("100", "8", True)])
+
+
+def test_a_filter_that_would_be_ignored_is_refused(command):
+    with pytest.raises(SystemExit, match="--scope days"):
+        command(f"fetch --scope gaps --tournament-key 50 --date 2025-10-27 --feed-url {FEED_URL}")
+
+
 def test_the_newest_csv_snapshot_goes_to_a_database_and_back_to_csv(spark, tmp_path, monkeypatch):
     (tmp_path / "fixtures_1.csv").write_text("event_key,first_player_key\n1,8\n")
     (tmp_path / "fixtures_2.csv").write_text("first_player_key,event_key\n8.0,2\n")
@@ -87,14 +112,11 @@ def test_a_warehouse_is_completed_from_the_feed_and_from_a_history(spark, tmp_pa
 
     feed = FakeFeed(tmp_path / "calls", {"get_players": [{"player_key": 7, "bio": {"hand": "L"}}]})
     monkeypatch.setattr(cli, "HttpTransport", lambda url: feed)
-    command(f"fetch --scope results --date 2025-10-30 --days 7 --feed-url {FEED_URL} --pause 0")
-    assert [(call["date_start"], call["tournament_key"]) for call in feed.calls()] == [("2025-10-27", "50")]
-
     command(f"fetch --scope stored --date 2025-10-30 --feed-url {FEED_URL} --pause 0")
     command("ingest --date 2025-10-30")
     command("apply-profiles")
     workspace = Workspace(spark, str(tmp_path))
-    assert bag(workspace.landing().report().select("feed")) == {("fixtures",): 2, ("odds",): 2, ("players",): 1}
+    assert bag(workspace.landing().report().select("feed")) == bag([("fixtures",), ("odds",), ("players",)])
     assert workspace.warehouse().read("players").first().hand == "L"
 
 

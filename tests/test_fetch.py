@@ -20,7 +20,8 @@ def test_every_request_is_issued_once_and_failures_are_rows(spark, tmp_path):
     feed = FakeFeed(tmp_path / "calls", {"get_odds": 503, "player_key=007": TimeoutError("timed out")})
     stored = tables(spark, tournaments=[("a&b",), ("",)], players=[("7",), ("007",), ("",)])
     log = ResponseLog(spark, tmp_path / "log")
-    log.fetch(warehouse_requests(stored["tournaments"], stored["players"], DayRange(DAY)), FeedClient(feed, pause=0))
+    requests = warehouse_requests(stored["tournaments"], stored["players"], DayRange(DAY))
+    log.fetch(requests.unionByName(day_requests(spark, DayRange(DAY))), FeedClient(feed, pause=0))
 
     recorded = log.responses().collect()
     assert bag((row.query_text, row.http_status) for row in recorded) == bag(
