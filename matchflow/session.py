@@ -127,17 +127,17 @@ def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = ()) -
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame, label: str, compression: str | None = None) -> Iterator[DataFrame]:
     """Materialize rows for the length of a ``with`` block, and then remove the folder that was made for them."""
     path = run_folder(rows.sparkSession, label)
     try:
-        yield _written(rows, path, [])
+        yield _written(rows, path, [], compression)
     finally:
         Location(rows.sparkSession, path).remove()
 
 
-def _written(rows: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by or None)
+def _written(rows: DataFrame, path: str, partition_by: list[str], compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
