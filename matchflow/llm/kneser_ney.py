@@ -64,18 +64,18 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
     return KneserNeyModel(shards, shards.select(F.sum(F.size("keys"))).first()[0] or 0, order)
 
 
-def with_perplexity(
+def with_surprisal(
     docs: DataFrame, model: KneserNeyModel, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
 ) -> DataFrame:
-    """Replace ``text`` by ``n_predicted``, its bytes and its end, and by their ``perplexity`` in its ``lang``.
+    """Replace ``text`` by ``n_predicted``, its bytes and its end, and their ``surprisal`` in its ``lang``, in nats.
 
     An unknown language finds all 256 bytes equally likely. A model of at most ``max_broadcast_entries``
     (12 bytes each) goes to every task. Beyond that, groups of documents look up just the entries
     that they need by a join, with the same results.
     """
-    others = docs.drop("text", "n_predicted", "perplexity")
-    rows = docs.select(F.struct(*(others[f"`{name}`"] for name in others.columns)).alias("row"), _language(), whole_text())
-    schema = f"{rows.select('row').schema.toDDL()}, n_predicted long, perplexity double"
+    others = docs.drop("text", "n_predicted", "surprisal").columns
+    rows = docs.select(F.struct(*(f"`{name}`" for name in others)).alias("row"), _language(), whole_text())
+    schema = f"{rows.select('row').schema.toDDL()}, n_predicted long, surprisal double"
     if model.entries > max_broadcast_entries:
         scored = _score_by_join(rows, model, schema)
     else:
@@ -83,7 +83,7 @@ def with_perplexity(
         arrays = [np.asarray(pc.list_flatten(table[name])) for name in ("keys", "values")]
         shared = docs.sparkSession.sparkContext.broadcast(arrays)
         scored = rows.mapInArrow(lambda batches: _score(batches, _HashArrays(*shared.value), order), schema)
-    return scored.select("row.*", "n_predicted", "perplexity")
+    return scored.select("row.*", "n_predicted", "surprisal")
 
 
 def _language() -> Column:
@@ -191,7 +191,8 @@ def _lookups(grams: np.ndarray, language: int, order: int) -> Iterator[tuple[np.
     """From the highest order down: the keys of the distinct n-grams, of their contexts, and the way back up."""
     for length in range(order, 0, -1):
         grams, places = numbered(grams & (1 << 8 * length) - 1)
-        yield hash_longs(grams + _tag(length, False) ^ language), hash_longs((grams >> 8) + _tag(length, True) ^ language), places
+        own, context = grams + _tag(length, False), (grams >> 8) + _tag(length, True)
+        yield hash_longs(own ^ language), hash_longs(context ^ language), places
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: _HashArrays, order: int) -> Batches:
@@ -200,8 +201,8 @@ def _score(batches: Iterable[pa.RecordBatch], model: _HashArrays, order: int) ->
         probability = 1 / SYMBOLS
         for own, context, places in reversed(list(_lookups(grams, language, order))):
             probability = (model.get(own, 0.0) + model.get(context, 1.0) * probability)[places]
-        perplexity = np.exp(-np.add.reduceat(np.log(probability), offsets(lengths)[:-1]) / lengths)
-        yield pa.record_batch({"row": rows["row"], "n_predicted": lengths, "perplexity": perplexity})
+        surprisal = -np.add.reduceat(np.log(probability), offsets(lengths)[:-1])
+        yield pa.record_batch({"row": rows["row"], "n_predicted": lengths, "surprisal": surprisal})
 
 
 def _score_by_join(rows: DataFrame, model: KneserNeyModel, schema: str) -> DataFrame:
@@ -212,8 +213,8 @@ def _score_by_join(rows: DataFrame, model: KneserNeyModel, schema: str) -> DataF
     def request(group: pa.Table) -> pa.Table:
         keys = np.empty(0, np.int64)
         for language, texts in _by_language(group.to_batches()):
-            lookups = _lookups(_grams(texts["text"], order)[0], language, order)
-            keys = numbered(np.concatenate([keys, *(some for own, context, _ in lookups for some in (own, context))]))[0]
+            own, contexts, _ = zip(*_lookups(_grams(texts["text"], order)[0], language, order))
+            keys = np.asarray(pc.unique(np.concatenate([keys, *own, *contexts])))
         return pa.table({"asker": np.full(len(keys), group["group"][0].as_py()), "key": keys})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import Batches, as_bytes, numbered, split_words, text_slices
 from matchflow.llm.corpus import side_table, whole_text
-from matchflow.llm.kneser_ney import KneserNeyModel, train_kneser_ney, with_perplexity
+from matchflow.llm.kneser_ney import KneserNeyModel, train_kneser_ney, with_surprisal
 from matchflow.session import materialize
 
 MIN_WORDS = 10
@@ -33,15 +33,17 @@ MIN_DOCUMENTS_FOR_BAND = 20
 def apply_quality_rules(
     docs: DataFrame,
     model: KneserNeyModel | None = None,
-    spreads_below: float = 4.0,
-    spreads_above: float = 8.0,
+    spreads_below: float = 3.0,
+    spreads_above: float = 4.0,
     bands: Mapping[str | None, tuple[float, float]] | None = None,
+    per_word: bool = True,
 ) -> DataFrame:
     """One row per document: ``doc_id``, the ``COUNTS``, ``base_failed, kept, lang, perplexity`` and its two bounds.
 
     ``base_failed`` marks texts of under ten words, null and empty ones included, and those with over
     a fifth of their words in repeated five-word windows. The others are kept if their perplexity lies
     within the bounds, ends included. The model defaults to one counted over ``docs`` themselves.
+    Perplexity is per word, counting the text's end as one; for scripts without spaces take it per byte.
 
     A language's band is given in ``bands`` or estimated from all its documents that pass the base
     rules: so many robust standard deviations of log perplexity below and above the median, and
@@ -50,23 +52,24 @@ def apply_quality_rules(
     """
     model = model or train_kneser_ney(docs)
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    measured = with_perplexity(with_text_counts(docs), model).withColumn("base_failed", base_failed)
-    measured = materialize(measured, "perplexities")
+    units = F.col("n_words") + 1 if per_word else F.col("n_predicted")
+    derived = {"base_failed": base_failed, "units": units, "log_perplexity": F.col("surprisal") / units}
+    measured = materialize(with_surprisal(with_text_counts(docs), model).withColumns(derived), "perplexities")
     usual = side_table(_usual_perplexity(measured.filter("NOT base_failed")), "perplexity-bands")
 
     def bound(side: int, spreads: float) -> Column:
         given = (F.when(F.col("lang").eqNullSafe(lang), float(band[side])) for lang, band in (bands or {}).items())
-        noise = F.col("spread") * F.sqrt(F.greatest(F.lit(1), F.col("usual_length") / F.col("n_predicted")))
+        noise = F.col("spread") * F.sqrt(F.greatest(F.lit(1), F.col("usual_length") / F.col("units")))
         return F.coalesce(*given, F.exp(F.col("centre") + spreads * noise))
 
-    lower, upper, perplexity = bound(0, -spreads_below), bound(1, spreads_above), F.col("perplexity")
+    lower, upper, perplexity = bound(0, -spreads_below), bound(1, spreads_above), F.exp("log_perplexity")
     return measured.join(usual, F.expr("lang <=> usual_lang"), "left").select(
         "doc_id",
         *COUNTS,
         "base_failed",
         (~F.col("base_failed") & F.coalesce(perplexity.between(lower, upper), F.lit(True))).alias("kept"),
         "lang",
-        perplexity,
+        perplexity.alias("perplexity"),
         lower.alias("min_perplexity"),
         upper.alias("max_perplexity"),
     )
@@ -89,12 +92,12 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
 
 def _usual_perplexity(measured: DataFrame) -> DataFrame:
     """Quantiles of rounded values, which are exact and yet small to gather for a language of any size."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
+    quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
     usual = measured.groupBy(F.col("lang").alias("usual_lang")).agg(
         F.count("*").alias("documents"),
         quartiles[1].alias("centre"),
         F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_SPAN, F.lit(LEAST_SPREAD)).alias("spread"),
-        F.exp(F.median(F.round(F.log("n_predicted"), 2))).alias("usual_length"),
+        F.exp(F.median(F.round(F.log("units"), 2))).alias("usual_length"),
     )
     return usual.filter(F.col("documents") >= MIN_DOCUMENTS_FOR_BAND)
 
