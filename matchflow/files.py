@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,22 @@ class Location:
             draft.remove()
             raise FileExistsError(self._path.toString())
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
+    def write_chunks(self, chunks: Iterable[bytes]) -> None:
+        """Create the file from a stream of any length. It must not exist yet."""
+        with closing(self._files.create(self._path, False)) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+
+    def move_to(self, path: str) -> None:
+        """Rename within one file system. The new path must not exist yet."""
+        target = Location(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path.toString()} to {path}.")
+
     def remove(self) -> None:
         """Only for a path that the caller named and made itself."""
         self._files.delete(self._path, True)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import utc_timestamp
 from matchflow.functions.numbers import decimal_number
 
+# Spark stops reading after the first JSON value. Finding this mark behind a text shows that all of it
+# was read; it is drawn at random, so that no text can bring it along.
+END_MARK = uuid.uuid4().hex
+
 
 def as_object(value: Column, path: str = "$") -> Column:
     """The members of the object at ``path`` as a map; null for any other value."""

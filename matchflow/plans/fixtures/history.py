@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchflow.errors import NoSnapshotError
 from matchflow.functions.dates import snapshot_name
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import lookup
 from matchflow.operators.partitioning import cluster_by
-from matchflow.plans.fixtures.rows import SNAPSHOT, NoSnapshotError, empty_cells_as_null, is_latest_fetch
+from matchflow.plans.fixtures.rows import SNAPSHOT, empty_cells_as_null, is_latest_fetch
 from matchflow.schemas import FIXTURES, FIXTURE_FIELDS
 from matchflow.session import materialize, run_folder
 from matchflow.sinks.table_store import Replace, TableStore

@@ -8,10 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.errors import NoSnapshotError
 from matchflow.functions.text import repaired_key
 from matchflow.plans.fixtures.normalize import FixtureBatch, write_normalized
 from matchflow.plans.fixtures.overview import match_overview
-from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.schemas import FIXTURE_COLUMNS, NORMALIZED, TEXT, schema
 from matchflow.session import run_folder, scratch_table
 from matchflow.sinks.table_store import TableStore

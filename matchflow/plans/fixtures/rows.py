@@ -10,10 +10,6 @@ from matchflow.schemas import FIRST_PLAYER, FIXTURE_FIELDS, SECOND_PLAYER
 SNAPSHOT = ["request_date", "fetched_at"]
 
 
-class NoSnapshotError(RuntimeError):
-    """There are no fixtures to work on."""
-
-
 def is_latest_fetch(fixtures: DataFrame) -> Column:
     """Whether a row's ``fetched_at`` is the last one of its ``request_date``.
 

@@ -93,6 +93,8 @@ RESPONSES = schema(
     body=TEXT,
     error_text=TEXT,
 )
+# The column of a raw snapshot that holds a record's name, if the result was an object. For odds it is the match id.
+RECORD_KEY = "record_key"
 CSV_FILES = schema(file_name=TEXT, modified_at=TIMESTAMP, content=TEXT)
 ODDS_QUOTES = schema(
     match_id=TEXT,
@@ -107,6 +109,19 @@ ODDS_QUOTES = schema(
 PLAYER_REGISTRY = schema(
     player_id=BIGINT, name_first=TEXT, name_last=TEXT, hand=TEXT, dob=TEXT, ioc=TEXT, height=INT
 )
+MATCH_HISTORY = schema(
+    history_id=BIGINT,
+    tourney_id=BIGINT,
+    tourney_name=TEXT,
+    tourney_date=TEXT,
+    surface=TEXT,
+    round=TEXT,
+    winner_id=BIGINT,
+    loser_id=BIGINT,
+    winner_name=TEXT,
+    loser_name=TEXT,
+    score=TEXT,
+)
 
 # The five tables as normalisation gives them, parents before children.
 NORMALIZED = {

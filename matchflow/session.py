@@ -20,6 +20,7 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# These only change how a plan runs, never its result.
 SQL_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,9 +28,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Let a small cached table have few partitions, and so few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A JSON object that repeats a field is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# A JSON object that repeats a field is still JSON; the last value counts. Spark has no such option
+# for a single expression, so the jobs that open response bodies, and only they, set it for the session.
+JSON_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -66,9 +68,9 @@ def build_session(
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
     """Give a session the settings that the jobs count on, unless its owner chose otherwise."""
-    for name, value in SQL_DEFAULTS.items():
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -117,13 +119,15 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/matchflow/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Iterable[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors, and gives later steps column
     pruning and true size statistics.
     """
-    return _written(rows, run_folder(rows.sparkSession, label), list(partition_by))
+    return _written(rows, run_folder(rows.sparkSession, label), list(partition_by), compression)
 
 
 @contextmanager

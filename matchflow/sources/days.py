@@ -30,6 +30,15 @@ class DayRange:
             raise ValueError("The table has no request date to count back from.")
         return cls(last, days)
 
+    @classmethod
+    def spanning(cls, rows: DataFrame) -> DayRange | None:
+        """The range from the least to the greatest ``request_date`` of a table, if it has any."""
+        first, last = rows.agg(F.min("request_date"), F.max("request_date")).first()
+        return last and cls(last, (last - first).days + 1)
+
+    def __str__(self) -> str:
+        return f"{self.first} to {self.last}" if self.days > 1 else str(self.last)
+
     @property
     def first(self) -> dt.date:
         return self.last - dt.timedelta(days=self.days - 1)

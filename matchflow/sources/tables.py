@@ -22,6 +22,7 @@ INPUT_SCHEMAS = {
     "csv_files": schemas.CSV_FILES,
     "odds_quotes": schemas.ODDS_QUOTES,
     "player_registry": schemas.PLAYER_REGISTRY,
+    "match_history": schemas.MATCH_HISTORY,
     **{stored: schemas.WAREHOUSE[name] for name, stored in STORED_NAMES.items()},
 }
 

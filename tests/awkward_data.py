@@ -67,6 +67,7 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         stored_matches=[draw.stored_match(key) for key in [*MATCHES[10:], *map(str, range(200, 300))]],
         stored_match_players=draw.participants([*MATCHES, *map(str, range(205, 300))]),
         stored_match_stats=draw.stored_statistics([*MATCHES, *map(str, range(200, 260))]),
+        match_history=[draw.public_match(number) for number in range(400)],
     )
 
 
@@ -224,3 +225,8 @@ class _Draw(random.Random):
     def stored_statistics(self, matches: list[str]) -> list[tuple]:
         pairs = ((match, player) for match in matches for player in self.sample(PLAYERS[:9], 4))
         return [(*pair, *(self.of([0, 5, 5, 60, -1, 999]) for _ in MEASURES)) for pair in pairs]
+
+    def public_match(self, number: int) -> tuple:
+        dates = ["20251013", "20251013.0", "20250928", "20250927", "20251101", "20251102", "20250000", "2025"]
+        edition = self.of([1, 2]), self.of(TITLES), self.of(dates), self.of(["Clay"]), "R1"
+        return number, *edition, self.of(range(6)), self.of(range(6)), None, None, self.of(["6-4 6-4"])

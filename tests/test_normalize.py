@@ -7,10 +7,10 @@ import json
 
 import pytest
 
+from matchflow.errors import NoSnapshotError
 from matchflow.plans.fixtures.history import compact_history
 from matchflow.plans.fixtures.normalize import FixtureBatch, write_normalized
 from matchflow.plans.fixtures.quarantine import validate
-from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.schemas import FIXTURE_FIELDS, FIXTURES, MEASURES, NORMALIZED
 from matchflow.sinks.table_store import TableStore
 from tests.support import DAY, bag, contents, day, fixture, frame, hour, stat
