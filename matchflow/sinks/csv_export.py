@@ -2,41 +2,72 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from matchflow.sinks.table_store import FileFormat, Replace, TableStore
+from matchflow.files import Location
+from matchflow.session import run_together
 
 # RFC 4180 quoting, and nothing trimmed. Null and empty text are both an empty field.
-CSV = FileFormat(
-    "csv",
-    {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": "true",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "enforceSchema": "false",
-    },
-)
-
-
-def export_csv(tables: Mapping[str, DataFrame], root: str) -> TableStore:
-    """Publish one CSV folder per table under ``root``, in place of the previous export.
-
-    An empty table replaces its earlier rows too. Statistics are sorted by match and player across
-    their files. The returned store names the current folders and reads them back with their types.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "enforceSchema": "false",
+}
+
+
+@dataclass(frozen=True)
+class CsvExport:
+    """One folder of CSV files per table, at ``<root>/<table>``."""
+
+    spark: SparkSession
+    root: str
+    schemas: Mapping[str, StructType]
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        """All files at the table's path, with its types."""
+        return self.spark.read.schema(self.schemas[name]).options(**CSV_OPTIONS).csv(self.path(name))
+
+    def read_all(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in self.schemas}
+
+
+def export_csv(tables: Mapping[str, DataFrame], root: str) -> CsvExport:
+    """Put each table at ``<root>/<table>``, in place of the previous export, so that scripts can point there.
+
+    An empty table leaves just its header. Statistics are sorted by match and player across their
+    files. Nothing is replaced before all tables are written. What was at those paths is not deleted but
+    kept under ``<root>/_superseded``, which Spark's readers pass over and the owner may clear at will.
     """
-    spark = next(iter(tables.values())).sparkSession
-    store = TableStore(spark, root, {name: rows.schema for name, rows in tables.items()}, file_format=CSV)
-    store.commit({name: Replace(_in_export_order(name, rows)) for name, rows in tables.items()})
-    return store
+    spark, run = next(iter(tables.values())).sparkSession, uuid.uuid4().hex
+    export = CsvExport(spark, Location(spark, str(root)).qualified(), {name: t.schema for name, t in tables.items()})
+    drafts = f"{export.root}/_draft-{run}"
+    try:
+        run_together(spark, [partial(_write, name, rows, drafts) for name, rows in tables.items()])
+        for name in tables:
+            if (earlier := Location(spark, export.path(name))).exists():
+                earlier.move_to(f"{export.root}/_superseded/{run}/{name}")
+            Location(spark, f"{drafts}/{name}").move_to(export.path(name))
+    finally:
+        Location(spark, drafts).remove()
+    return export
 
 
-def _in_export_order(name: str, rows: DataFrame) -> DataFrame:
-    return rows.orderBy("match_id", "player_id") if name == "match_player_stats" else rows
+def _write(name: str, rows: DataFrame, folder: str) -> None:
+    ordered = rows.orderBy("match_id", "player_id") if name == "match_player_stats" else rows
+    ordered.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}")

@@ -7,28 +7,33 @@ new folder, and a small numbered manifest, created last, lists the folders that
     <root>/matches/load=<id>/part-....parquet
 
 Readers only follow manifests, so a job that fails leaves the previous version readable. Files are
-never changed or deleted; an append costs only its own rows. All reading and writing is Spark's.
+never changed or deleted. An append costs only its own rows, and replacing keys only the files that hold
+them, which the manifest then lists as retired. All reading and writing is Spark's.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
-from urllib.parse import urlparse
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchflow.files import Location
+from matchflow.files import Location, input_files
 from matchflow.operators.joins import with_keys_in, without_keys_in
-from matchflow.session import apply_defaults, empty_table, run_together
+from matchflow.session import apply_defaults, empty_table, run_together, scratch_table
 
 MAX_FOLDERS_PER_TABLE = 64
-SMALL_FOLDER_BYTES = 32 << 20
+
+_FILE = "_file"
 
 
 @dataclass(frozen=True)
@@ -62,25 +67,22 @@ class Adopt:
 
 @dataclass(frozen=True)
 class Staged:
-    """The table gains ``rows``, which ``TableStore.stage`` has already written to ``folder``."""
+    """The table gains the rows that were already written to ``folder``, one of ``TableStore.new_folder``."""
 
-    rows: DataFrame
     folder: str
 
 
 Change = Replace | Append | ReplaceKeys | Adopt | Staged
 
-
-@dataclass(frozen=True)
-class FileFormat:
-    name: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+# A table's folders, each with those of its files that no longer count.
+Folders = dict[str, list[str]]
 
 
 class TableStore:
     """The tables under ``root``, as of the last version published when the store was opened.
 
     ``progress`` holds whatever a job recorded with that version, such as the last batch it loaded.
+    A table in ``ranged_by`` is written in ranges of that column, so that near keys share their files.
     """
 
     def __init__(
@@ -89,26 +91,27 @@ class TableStore:
         root: str,
         schemas: Mapping[str, StructType],
         partition_by: Mapping[str, Sequence[str]] | None = None,
-        file_format: FileFormat | None = None,
+        ranged_by: Mapping[str, str] | None = None,
     ):
         apply_defaults(spark)
         self.spark = spark
         self.root = Location(spark, str(root)).qualified()
         self.schemas = schemas
         self._partition_by = partition_by or {}
-        self._format = file_format or FileFormat()
+        self._ranged_by = ranged_by or {}
         latest = Location(spark, f"{self.root}/_versions/[0-9]*.json").last_match()
         manifest = json.loads(Location(spark, latest).read_text()) if latest else {}
+        retired = manifest.get("retired", {})
         self.version: int = manifest.get("version", 0)
-        self.folders: dict[str, list[str]] = {
-            name: [path if urlparse(path).scheme else f"{self.root}/{path}" for path in paths]
+        self.folders: dict[str, Folders] = {
+            name: {path if urlparse(path).scheme else f"{self.root}/{path}": retired.get(path, []) for path in paths}
             for name, paths in manifest.get("folders", {}).items()
         }
         self.progress: dict[str, int] = manifest.get("progress", {})
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. One that was never written is empty; unreadable files raise."""
-        return self._read(name, self.folders.get(name, []))
+    def read(self, name: str, staged: Staged | None = None) -> DataFrame:
+        """A table's rows, or only the ``staged`` ones. One that was never written is empty; unreadable files raise."""
+        return self._read(name, {staged.folder: []} if staged else self.folders.get(name, {}))
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.schemas}
@@ -119,22 +122,28 @@ class TableStore:
 
     def stage(self, name: str, rows: DataFrame) -> Staged:
         """Write an append ahead of its commit, so that other changes of that commit can read its rows."""
-        folder = self._write(name, rows)
-        return Staged(self._read(name, [folder]), folder)
+        (folder,) = self._write(name, rows)
+        return Staged(folder)
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None) -> None:
         """Write all changes side by side, then publish them as the next version.
 
         Raises ``FileExistsError`` and publishes nothing if another job published that version first.
         """
-        written = run_together(self.spark, [partial(self._apply, *change) for change in changes.items()])
+        with _keys_written_once(changes) as prepared:
+            written = run_together(self.spark, [partial(self._apply, *change) for change in prepared.items()])
         version = self.version + 1
         folders = self.folders | {name: self._merge_small(name, parts) for name, parts in zip(changes, written)}
         progress = self.progress | dict(progress or {})
         # The store's own folders are named relative to its root, so that it can be moved or copied.
-        listed = {name: [path.removeprefix(f"{self.root}/") for path in paths] for name, paths in folders.items()}
-        manifest = json.dumps({"version": version, "folders": listed, "progress": progress}, indent=1)
-        Location(self.spark, f"{self.root}/_versions/{version:010d}.json").publish_text(manifest)
+        own = f"{self.root}/"
+        manifest = {
+            "version": version,
+            "folders": {name: [path.removeprefix(own) for path in paths] for name, paths in folders.items()},
+            "retired": {path.removeprefix(own): files for path, files in ChainMap(*folders.values()).items() if files},
+            "progress": progress,
+        }
+        Location(self.spark, f"{self.root}/_versions/{version:010d}.json").publish_text(json.dumps(manifest, indent=1))
         self.version, self.folders, self.progress = version, folders, progress
 
     def unused_folders(self) -> list[str]:
@@ -143,65 +152,83 @@ class TableStore:
         written = Location(self.spark, f"{self.root}/*/load=*").matches()
         return [folder for folder in written if not any(path.startswith(f"{folder}/") for path in in_use)]
 
-    def _apply(self, name: str, change: Change) -> list[str]:
-        current = self.folders.get(name, [])
+    def _apply(self, name: str, change: Change) -> Folders:
+        current = self.folders.get(name, {})
         match change:
             case Adopt(paths):
-                return [Location(self.spark, path).qualified() for path in paths]
+                return {Location(self.spark, path).qualified(): [] for path in paths}
             case Replace(rows):
-                return [self._write(name, rows)]
+                return self._write(name, rows)
             case Append(rows):
-                return [*current, self._write(name, rows)]
-            case Staged(_, folder):
-                return [*current, folder]
+                return current | self._write(name, rows)
+            case Staged(folder):
+                return current | {folder: []}
             case ReplaceKeys(rows, keys):
                 return self._replace_keys(name, current, rows, keys)
 
-    def _replace_keys(self, name: str, folders: list[str], rows: DataFrame, keys: DataFrame) -> list[str]:
-        """Small folders cost less to rewrite along with the new rows than to search for the keys."""
-        small = [folder for folder in folders if self._size(folder) < SMALL_FOLDER_BYTES]
-        large = [folder for folder in folders if folder not in small]
-        merged = without_keys_in(self._read(name, small), keys, keys.columns).unionAll(rows.to(self.schemas[name]))
-        steps = [partial(self._without_keys, name, large, keys), partial(self._write, name, merged)]
-        remaining, added = run_together(self.spark, steps)
-        return [*remaining, added]
-
-    def _without_keys(self, name: str, folders: Sequence[str], keys: DataFrame) -> list[str]:
-        """Rewrite the folders that hold one of the keys. Of the others, only key columns are read."""
+    def _replace_keys(self, name: str, folders: Folders, rows: DataFrame, keys: DataFrame) -> Folders:
+        """Retire the files that hold one of the keys, and write what else they hold along with the new rows.
+
+        Of all other files just the key columns are read. A folder whose files are all retired is dropped.
+        """
         if not folders:
-            return []
-        parts = {folder: self._read(name, [folder]) for folder in folders}
-        labelled = (rows.withColumn("_part", F.lit(index)) for index, rows in enumerate(parts.values()))
-        hits = with_keys_in(reduce(DataFrame.unionAll, labelled), keys, keys.columns)
-        touched = [folders[row["_part"]] for row in hits.select("_part").distinct().collect()]
-        survivors = (without_keys_in(parts[folder], keys, keys.columns) for folder in touched)
-        rewritten = run_together(self.spark, [partial(self._write, name, rows) for rows in survivors])
-        return [folder for folder in folders if folder not in touched] + rewritten
-
-    def _merge_small(self, name: str, folders: list[str]) -> list[str]:
+            return self._write(name, rows)
+        hits = with_keys_in(self._read(name, folders, with_file=True), keys, keys.columns)
+        files = sorted(row[_FILE] for row in hits.select(_FILE).distinct().collect())
+        touched = {folder: inside for folder in folders if (inside := _files_below(folder, files))}
+        held = self._read(name, dict.fromkeys(touched, []), only=[file for some in touched.values() for file in some])
+        added = self._write(name, without_keys_in(held, keys, keys.columns).unionAll(rows.to(self.schemas[name])))
+        remaining = {folder: retired + touched.get(folder, []) for folder, retired in folders.items()}
+        for folder in touched:
+            if len(remaining[folder]) == len(input_files(self._read(name, {folder: []}))):
+                del remaining[folder]
+        return remaining | added
+
+    def _merge_small(self, name: str, folders: Folders) -> Folders:
         """Keep a table quick to open after many loads, without copying its large folders."""
         if len(folders) <= MAX_FOLDERS_PER_TABLE:
             return folders
-        by_size = sorted(folders, key=self._size)
+        by_size = sorted(folders.items(), key=lambda folder: Location(self.spark, folder[0]).size())
         half = len(folders) // 2 + 1
-        rows = self._read(name, by_size[:half]).hint("rebalance", *self._partition_by.get(name, ()))
-        return [*by_size[half:], self._write(name, rows)]
-
-    def _size(self, folder: str) -> int:
-        return Location(self.spark, folder).size()
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self.new_folder(name)
-        rows.to(self.schemas[name]).write.save(
-            folder, self._format.name, partitionBy=self._partition_by.get(name), **self._format.options
-        )
-        return folder
-
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        schema = self.schemas[name]
+        rows = self._read(name, dict(by_size[:half])).hint("rebalance", *self._partition_by.get(name, ()))
+        return dict(by_size[half:]) | self._write(name, rows)
+
+    def _write(self, name: str, rows: DataFrame) -> Folders:
+        folder, rows = self.new_folder(name), rows.to(self.schemas[name])
+        if name in self._ranged_by:
+            # The other columns break ties, so that the rows of a hot key can span several files.
+            rows = rows.repartitionByRange(self._ranged_by[name], F.xxhash64(*rows.columns))
+        rows.write.parquet(folder, partitionBy=self._partition_by.get(name))
+        return {folder: []}
+
+    def _read(self, name: str, folders: Folders, only: Sequence[str] = (), with_file: bool = False) -> DataFrame:
+        """Spark applies conditions on a file's name while it lists the folders, so the others are never opened."""
+        schema, partitions = self.schemas[name], self._partition_by.get(name, ())
         if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.format(self._format.name).schema(schema).options(**self._format.options)
-        if name in self._partition_by:
-            return reader.option("basePath", f"{self.root}/{name}").load(folders).select(*schema.names)
-        return reader.load(folders)
+        options = {"basePath": f"{self.root}/{name}"} if partitions else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*folders)
+        file = F.substring_index("_metadata.file_path", "/", -2 - len(partitions))
+        if retired := [gone for files in folders.values() for gone in files]:
+            rows = rows.filter(~file.isin(retired))
+        if only:
+            rows = rows.filter(file.isin(*only))
+        return rows.select(*schema.names, *[F.struct("_metadata.file_path", file).alias(_FILE)] * with_file)
+
+
+def _files_below(folder: str, files: Sequence[tuple[str, str]]) -> list[str]:
+    """From pairs of a file's URL and short name, the short names of the file or files at ``folder``."""
+    prefix = re.sub(r"^\w+:(//[^/]*)?", "", folder) + "/"
+    return [name for url, name in files if f"{unquote(urlparse(url).path)}/".startswith(prefix)]
+
+
+@contextmanager
+def _keys_written_once(changes: Mapping[str, Change]) -> Iterator[dict[str, Change]]:
+    """Several tables often lose the same keys. Written down, those are computed once and have a known size."""
+    with ExitStack() as scratch:
+        keys = {id(change.keys): change.keys for change in changes.values() if isinstance(change, ReplaceKeys)}
+        written = {plan: scratch.enter_context(scratch_table(rows, "replaced-keys")) for plan, rows in keys.items()}
+        yield {
+            name: ReplaceKeys(change.rows, written[id(change.keys)]) if isinstance(change, ReplaceKeys) else change
+            for name, change in changes.items()
+        }

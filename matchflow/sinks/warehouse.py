@@ -8,8 +8,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from matchflow.errors import NoSnapshotError
 from matchflow.operators.joins import without_keys_in
-from matchflow.schemas import DIMENSION_KEYS, TEXT, WAREHOUSE, Tables
+from matchflow.schemas import DIMENSION_KEYS, FACTS, TEXT, WAREHOUSE, Tables
 from matchflow.sinks.table_store import Append, Change, Replace, ReplaceKeys, TableStore
 
 
@@ -42,6 +43,12 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
     return rows.selectExpr(*(f"{value(column)} AS `{column.name}`" for column in target))
 
 
+def refuse_empty_replacement(batch: Tables, mode: LoadMode) -> None:
+    """Raise ``NoSnapshotError`` rather than let a batch without matches wipe out all stored facts."""
+    if mode == LoadMode.REPLACE and "matches" in batch and batch["matches"].isEmpty():
+        raise NoSnapshotError("The batch has no matches to replace the stored ones with.")
+
+
 def rows_to_insert(name: str, rows: DataFrame, read_stored: Callable[[str], DataFrame], mode: LoadMode) -> DataFrame:
     """The part of a batch table that a load inserts. Keys are compared in Spark, as exact text."""
     if name in DIMENSION_KEYS:
@@ -53,24 +60,30 @@ def rows_to_insert(name: str, rows: DataFrame, read_stored: Callable[[str], Data
 
 def load_changes(store: TableStore, batch: Tables, mode: LoadMode) -> dict[str, Change]:
     """The changes that load a batch into those of its tables that the store holds."""
+    match_ids = batch["matches"].select("match_id") if "matches" in batch else None
 
     def change(name: str) -> Change:
         rows = rows_to_insert(name, batch[name], store.read, mode)
         if name in DIMENSION_KEYS or mode is LoadMode.APPEND:
             return Append(rows)
-        return Replace(rows) if mode is LoadMode.REPLACE else ReplaceKeys(rows, batch["matches"].select("match_id"))
+        return Replace(rows) if mode is LoadMode.REPLACE else ReplaceKeys(rows, match_ids)
 
     return {name: change(name) for name in batch if name in store.schemas}
 
 
 class Warehouse(TableStore):
-    """The warehouse as Parquet tables. ``tables`` opens only some of the five."""
+    """The warehouse as Parquet tables. ``tables`` opens only some of the five.
+
+    Facts lie in ranges of ``match_id``. The feed numbers matches as they come, so a day touches few files.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] = tuple(WAREHOUSE)):
-        super().__init__(spark, root, {name: WAREHOUSE[name] for name in tables})
+        schemas = {name: WAREHOUSE[name] for name in tables}
+        super().__init__(spark, root, schemas, ranged_by=dict.fromkeys(FACTS, "match_id"))
 
     def load(self, batch: Tables, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> None:
         """Load normalised tables, all or nothing. Loading the same batch again changes no row."""
+        refuse_empty_replacement(batch, mode)
         conformed = {name: conform(rows, WAREHOUSE[name]) for name, rows in batch.items()}
         self.commit(load_changes(self, conformed, LoadMode(mode)))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import shutil
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -39,17 +38,25 @@ def test_changes_show_to_a_later_reader(open_store, rows):
     assert (reader.version, reader.progress) == (2, {"batch": 4})
 
 
-@pytest.mark.parametrize("folders_are_large", [False, True])
-def test_replacing_keys_leaves_large_unaffected_folders_alone(open_store, rows, monkeypatch, folders_are_large):
-    if folders_are_large:
-        monkeypatch.setattr(table_store, "SMALL_FOLDER_BYTES", 0)
+def test_replacing_keys_leaves_unaffected_folders_alone_and_drops_spent_ones(open_store, rows):
     store = open_store()
     store.commit({"left": Append(rows(("old", 1)))})
-    (untouched,) = store.folders["left"]
-    store.commit({"left": Append(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))})
+    store.commit({"left": Append(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)).coalesce(1))})
+    untouched, spent = store.folders["left"]
     store.commit({"left": ReplaceKeys(rows(("a", 9)), rows(("a",), ("b",), (None,)).select("key"))})
     assert bag(store.read("left")) == bag([("old", 1), ("a", 9), ("c", 5)])
-    assert (untouched in store.folders["left"]) == folders_are_large
+    assert untouched in store.folders["left"] and store.unused_folders() == [spent]
+
+
+def test_replacing_one_key_rewrites_only_the_file_that_holds_it(spark, open_store, rows, tmp_path):
+    many = spark.range(1000, numPartitions=20).selectExpr("string(id) AS key", "id AS value")
+    open_store().commit({"left": Append(many)})
+    for key, rows_in_its_file in (("123", 50), ("124", 49), ("777", 50)):
+        store = open_store()
+        store.commit({"left": ReplaceKeys(rows((key, -1)), rows((key,)).select("key"))})
+        assert spark.read.parquet(list(store.folders["left"])[-1]).count() == rows_in_its_file
+    moved = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "moved"), {"left": ROWS})
+    assert bag(moved.read("left")) == bag((str(key), -1 if key in (123, 124, 777) else key) for key in range(1000))
 
 
 def test_a_failed_commit_publishes_nothing(open_store, rows):
@@ -67,14 +74,14 @@ def test_a_copy_of_a_store_reads_its_own_files(spark, open_store, rows, tmp_path
     open_store().commit({"left": Append(rows(("a", 1)))})
     copy = TableStore(spark, shutil.copytree(tmp_path / "a store", tmp_path / "its copy"), {"left": ROWS})
     assert bag(copy.read("left")) == bag([("a", 1)])
-    assert "its copy" in copy.folders["left"][0] and not copy.unused_folders()
+    assert "its copy" in min(copy.folders["left"]) and not copy.unused_folders()
 
 
 def test_staged_rows_show_only_once_committed(open_store, rows):
     store = open_store()
     staged = store.stage("left", rows(("a", 1)))
     assert open_store().read("left").isEmpty()
-    store.commit({"left": staged, "right": Append(staged.rows)})
+    store.commit({"left": staged, "right": Append(store.read("left", staged))})
     assert contents(open_store()) == {"left": bag([("a", 1)]), "right": bag([("a", 1)])}
 
 
@@ -102,9 +109,8 @@ def test_small_folders_are_merged_and_keep_their_partitions(open_store, rows, mo
     assert bag(store.read("left")) == bag(appended)
 
 
-def csv_lines(store: TableStore, name: str) -> list[list[str]]:
-    (folder,) = store.folders[name]
-    parts = sorted(Path(urlparse(folder).path).glob("part-*"))
+def csv_lines(folder: Path) -> list[list[str]]:
+    parts = sorted(folder.rglob("*.csv"))
     return [line for part in parts for line in csv.reader(part.read_bytes().decode().splitlines(keepends=True))]
 
 
@@ -120,12 +126,16 @@ def test_csv_export_keeps_awkward_text(spark, tmp_path):
     assert bag(export.read("tournaments")) == bag((name, name, None, DAY) for name in names)
     assert bag(export.read("matches")) == bag([("1", *[None] * 4, NOON.replace(microsecond=7)), [None] * 6])
     assert bag(export.read("match_players")) == bag([("1", "7", True)] * 2)
-    assert {line[1] for line in csv_lines(export, "tournaments")} == {"name", *names}
+    assert {line[1] for line in csv_lines(tmp_path / "tournaments")} == {"name", *names}
 
 
-def test_csv_export_sorts_statistics_and_replaces_with_empty_tables(spark, tmp_path):
-    export_csv(tables(spark, players=[("7", "A. Silva")]), tmp_path)
-    export = export_csv(tables(spark, match_player_stats=[("9", "1"), ("10", "2"), ("10", "11")]), tmp_path)
-    assert csv_lines(export, "players") == [WAREHOUSE["players"].names]
-    keys = [line[:2] for line in csv_lines(export, "match_player_stats") if line[0] != "match_id"]
+def test_csv_export_replaces_the_last_one_at_a_fixed_path_and_sorts_statistics(spark, tmp_path):
+    for player in ("7", "8"):
+        export_csv(tables(spark, players=[(player, "A. Silva")]), tmp_path)
+    with pytest.raises(Exception, match=FAILURE):
+        export_csv(tables(spark) | {"matches": failing(tables(spark, matches=[("1",)])["matches"])}, tmp_path)
+    assert {line[0] for line in csv_lines(tmp_path / "players")} == {"player_id", "8"}
+    export_csv(tables(spark, match_player_stats=[("9", "1"), ("10", "2"), ("10", "11")]), tmp_path)
+    assert csv_lines(tmp_path / "players") == [WAREHOUSE["players"].names]
+    keys = [line[:2] for line in csv_lines(tmp_path / "match_player_stats") if line[0] != "match_id"]
     assert keys == [["10", "11"], ["10", "2"], ["9", "1"]]
