@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchflow.errors import NoSnapshotError
 from matchflow.plans.registry.enrich import enrich
 from matchflow.plans.registry.records import clean_registry
 from matchflow.plans.warehouse.loads import warehouse_copy
@@ -111,6 +113,21 @@ def test_a_batch_that_cannot_be_computed_changes_nothing(warehouse, batch):
     assert contents(warehouse) == before
 
 
+def test_an_empty_batch_does_not_replace_the_facts(spark, warehouse):
+    before = contents(warehouse)
+    with pytest.raises(NoSnapshotError):
+        warehouse.load(tables(spark, NORMALIZED), LoadMode.REPLACE)
+    assert contents(warehouse) == before
+
+
+def test_a_database_table_is_scanned_once_or_in_ranges_of_its_key(spark, database):
+    keys = [*map(str, range(90)), "it's", "", "5 ", "é"]
+    database.restore({"players": frame(spark, WAREHOUSE["players"], zip(keys))})
+    for reader, slices in ((database, 1), (replace(database, rows_per_slice=25), 4)):
+        rows = reader.read("players").select("player_id", F.spark_partition_id()).collect()
+        assert sorted(row[0] for row in rows) == sorted(keys) and len({row[1] for row in rows}) == slices
+
+
 def test_measures_are_cut_toward_zero_and_overflow_to_null(spark):
     values = {61.5: 61, -1.5: -1, 32767.9: 32767, -32768.9: -32768, 32768.0: None, -32769.0: None, 1e300: None}
     rows = frame(spark, NORMALIZED["match_player_stats"], [(repr(value), None, value) for value in values])
