@@ -22,6 +22,11 @@ def spread(rows: DataFrame, *row_id: str) -> DataFrame:
     return rows.repartition(_cores(rows), *row_id) if _is_small(rows) else rows
 
 
+def spread_few_files(rows: DataFrame, *row_id: str) -> DataFrame:
+    """Like ``spread``, for rows cut from whole files: those cannot be split, so only their number matters."""
+    return rows.repartition(_cores(rows), *row_id) if len(input_files(rows)) < _cores(rows) else rows
+
+
 def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Prepare a write into one folder per value of ``columns``, so that it gives few and large files.
 

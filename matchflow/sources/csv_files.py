@@ -7,31 +7,53 @@ columns are found by its own header. A broken file therefore affects no other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from http.client import HTTPException
+from typing import Any
+from urllib.parse import unquote, urlparse
+from urllib.request import urlopen
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchflow.errors import MissingInputError
 from matchflow.files import Location
 from matchflow.functions.dates import in_utc
 from matchflow.functions.rows import computed_once
-from matchflow.operators.partitioning import spread
+from matchflow.functions.text import empty_as_null
+from matchflow.operators.partitioning import spread_few_files
+from matchflow.session import run_folder
+
+DOWNLOAD_TIMEOUT = 60.0
+DOWNLOAD_CHUNK_BYTES = 1 << 20
 
 # A field: quoted runs, where a doubled quote joins two of them, then text up to a comma or line end.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 # A record with its line end. The lookahead passes over blank lines.
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A line in which every quoted field is closed.
+_WHOLE_RECORD = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+(?:,|\z))*+\z'
+_FILE_OR_SNAPSHOT = r"\A(?:([^/]+\.csv)|file_name=([^/]+\.csv)/modified_at=([^/]+)/part-[^/]+)\z"
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files of a folder as rows of ``file_name``, ``modified_at`` in UTC and ``content``."""
-    folder, name = Location(spark, str(path)).qualified(), F.substring_index("path", "/", -1)
+    """The CSV files of a folder as rows of ``file_name``, ``modified_at`` in UTC and ``content``.
+
+    Of its subfolders only those count that ``write_snapshot_files`` makes, which name a file and its time.
+    """
+    folder = Location(spark, str(path)).qualified().removesuffix("/")
     # Spark would take subfolders for partitions, unless it looks into them.
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.filter(F.col("path") == F.concat(F.lit(f"{folder.removesuffix('/')}/"), name)).select(
-        name.alias("file_name"),
-        in_utc(F.col("modificationTime")).alias("modified_at"),
-        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "").alias("content"),
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="{*.csv,part-*}", recursiveFileLookup=True)
+    inside = F.substr("path", F.lit(len(folder) + 2))
+    own_name, name, time = (empty_as_null(F.regexp_extract(inside, _FILE_OR_SNAPSHOT, part)) for part in (1, 2, 3))
+    stated_time = F.translate(time, "_", ":").try_cast("timestamp_ntz")
+    return files.filter(inside.rlike(_FILE_OR_SNAPSHOT)).select(
+        F.coalesce(own_name, name).alias("file_name"),
+        F.coalesce(stated_time, in_utc(F.col("modificationTime"))).alias("modified_at"),
+        _decoded("content").alias("content"),
     )
 
 
@@ -46,17 +68,108 @@ def scan_csv(files: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame
 
     ``src_row`` counts a file's records from 0. Empty fields and absent columns are null.
     """
-    split = spread(files_called(files, prefix), "file_name").select(
-        "file_name", "modified_at", computed_once(lines=F.regexp_extract_all("content", F.lit(_RECORD)))
+    return _in_columns(_records_of_contents(files_called(files, prefix), columns), columns)
+
+
+def scan_paths(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Like ``scan_csv``, but for files on disk, which may have any name and size.
+
+    All are read in parallel splits. A first pass counts each split's lines and sees whether every
+    line is a whole record. Only a file with line breaks inside its fields has to be cut up by one task.
+    """
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
+        F.regexp_replace(_decoded("value"), r"\r\z", "").alias("line"),
+    )
+    lines = lines.filter("line != ''").withColumn("serial", F.monotonically_increasing_id())
+    splits = lines.groupBy("path", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("serial").alias("first_serial"),
+        F.min_by("line", "serial").alias("first_line"),
+        F.bool_and(F.col("line").rlike(_WHOLE_RECORD)).alias("splittable"),
     )
+    so_far = Window.partitionBy("path").orderBy("split")
+    splits = splits.select(
+        "path",
+        "split",
+        (F.sum("lines").over(so_far) - F.expr("lines + first_serial + 1")).alias("shift"),
+        _places(_fields(F.first("first_line").over(so_far)), columns).alias("places"),
+        F.bool_and("splittable").over(Window.partitionBy("path")).alias("splittable"),
+    )
+    records = lines.join(splits.filter("splittable"), ["path", "split"]).select(
+        F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "modified_at",
+        "places",
+        F.expr("serial + shift AS src_row"),
+        "line",
+    )
+    if others := [unquote(row.path) for row in splits.filter("NOT splittable").select("path").distinct().collect()]:
+        files = spark.read.load(others, "binaryFile").select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            in_utc(F.col("modificationTime")).alias("modified_at"),
+            _decoded("content").alias("content"),
+        )
+        records = records.unionByName(_records_of_contents(files, columns))
+    return _in_columns(records.filter("src_row >= 0"), columns)
+
+
+@contextmanager
+def published_files(spark: SparkSession, source: str, open_url: Callable[..., Any] = urlopen) -> Iterator[list[str]]:
+    """The files that a path or pattern names, a folder standing for its ``*.csv``, or the download of a URL.
+
+    A download lasts for the ``with`` block. Raises ``MissingInputError`` if it fails or nothing matches.
+    """
+    if urlparse(source).scheme not in ("http", "https"):
+        pattern = f"{source}/*.csv" if Location(spark, source).is_folder() else source
+        if not (paths := Location(spark, pattern).matches()):
+            raise MissingInputError(f"No file matches {pattern}.")
+        yield paths
+        return
+    folder = run_folder(spark, "download")
+    # Spark passes over names that start with a dot or underscore, and reads some characters as a pattern.
+    name = re.sub(r"^[._]+|[^\w.-]", "", urlparse(source).path.rpartition("/")[2]) or "download.csv"
+    try:
+        _download(source, Location(spark, f"{folder}/{name}"), open_url)
+        yield [f"{folder}/{name}"]
+    finally:
+        Location(spark, folder).remove()
+
+
+def _download(url: str, target: Location, open_url: Callable[..., Any]) -> None:
+    try:
+        with open_url(url, timeout=DOWNLOAD_TIMEOUT) as response:
+            target.write_chunks(iter(partial(response.read, DOWNLOAD_CHUNK_BYTES), b""))
+            if target.size() < int(response.headers.get("Content-Length", 0)):
+                raise OSError("it ended early")
+    except (OSError, HTTPException) as error:
+        raise MissingInputError(f"The download from {urlparse(url).hostname} failed: {error}.") from error
+
+
+def _decoded(column: str) -> Column:
+    return F.regexp_replace(F.make_valid_utf8(F.col(column).cast("string")), r"\A\uFEFF", "")
+
+
+def _records_of_contents(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cutting a file into records is quick. If the files are few, the records are then dealt out for the rest."""
+    lines = computed_once(lines=F.regexp_extract_all("content", F.lit(_RECORD)))
+    split = files.select("file_name", "modified_at", lines)
     headed = split.select("*", computed_once(header=_fields(F.get("lines", 0))))
-    places = F.transform(F.lit(list(columns)), lambda wanted: F.array_position("header", wanted).cast("int") - 1)
-    records = headed.withColumn("places", places).select(
+    records = headed.withColumn("places", _places(F.col("header"), columns)).select(
         "file_name",
         "modified_at",
         "places",
         F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("src_row", "line"),
     )
+    return spread_few_files(records, "file_name", "src_row")
+
+
+def _places(header: Column, columns: Sequence[str]) -> Column:
+    return F.array(*(F.array_position(header, wanted).cast("int") - 1 for wanted in columns))
+
+
+def _in_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.select("*", computed_once(fields=_fields(F.col("line")))).selectExpr(
         "file_name",
         "modified_at",

@@ -7,13 +7,17 @@ import datetime as dt
 import io
 import os
 import random
+from urllib.error import URLError
+from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchflow.errors import MissingInputError, NoSnapshotError
+from matchflow.files import Location
 from matchflow.plans.fixtures.legacy import legacy_rows, newest_file
-from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.schemas import CSV_FILES
-from matchflow.sources.csv_files import read_folder, scan_csv
+from matchflow.sources.csv_files import published_files, read_folder, scan_csv, scan_paths
 from tests.support import NOON, bag, frame, hour
 
 
@@ -84,3 +88,39 @@ def test_the_newest_file_goes_by_time_then_name(spark):
     assert [row.file_name for row in newest_file(files).collect()] == ["fixtures_b.csv"]
     with pytest.raises(NoSnapshotError):
         newest_file(files.filter("file_name LIKE 'odds%'"))
+
+
+def test_the_records_of_one_file_are_spread_over_tasks(spark):
+    rows = scanned(spark, {"t_1.csv": "a,b\n" + "1,2\n" * 500})
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_files_on_disk_are_read_in_splits_with_the_same_records(spark, tmp_path):
+    files = {
+        "t_plain +1.csv": '\r\nb,"a"\r\n' + "".join(f'"x,""{row}",5\'{row}"\r\n\r\n' for row in range(3000)),
+        "t_broken lines.csv": 'a,b\n"two\nlines",1\n"""\n",2\n',
+        "t_empty.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    with published_files(session, f"{tmp_path}/t_*") as paths:
+        records = scan_paths(session, paths, ["a", "b"]).drop("modified_at")
+        rows = records.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in rows) == bag(scanned(spark, files))
+    assert len({row.task for row in rows if "plain" in row.file_name}) > 4
+
+
+def test_a_download_leaves_nothing_behind_and_a_failed_one_raises(spark):
+    def open_url(url: str, timeout: float) -> addinfourl:
+        if "gone" in url:
+            raise URLError("no route")
+        return addinfourl(io.BytesIO(b"a\n1\n"), {"Content-Length": "99" if "cut" in url else "4"}, url)
+
+    with published_files(spark, "https://registry.invalid/players.csv", open_url) as paths:
+        assert bag(scan_paths(spark, paths, ["a"]).select("file_name", "a")) == bag([("players.csv", "1")])
+    assert not Location(spark, paths[0]).exists()
+    for name in ("gone", "cut"):
+        with pytest.raises(MissingInputError), published_files(spark, f"https://registry.invalid/{name}", open_url):
+            pass
