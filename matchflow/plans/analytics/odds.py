@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.dates import month_start, utc_timestamp
+from matchflow.functions.json_values import as_objects, as_text
 from matchflow.functions.numbers import decimal_number
-from matchflow.functions.rows import computed_once
+from matchflow.functions.rows import computed_once, record
 from matchflow.functions.text import repaired_key
 from matchflow.operators.flatten import soft_type
 from matchflow.operators.joins import lookup
 from matchflow.plans.analytics.results import decided
-from matchflow.schemas import ODDS_QUOTES, Tables
+from matchflow.schemas import ODDS_QUOTES, RECORD_KEY, Tables
 from matchflow.sources.csv_files import scan_csv
 from matchflow.sources.tables import read_table, read_warehouse
 
@@ -22,10 +23,21 @@ PRICE_BANDS = [1.0, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0]
 
 
 def legacy_quotes(files: DataFrame) -> DataFrame:
-    """The raw quotes of all ``odds_*.csv`` files, with their keys repaired; a file's time is their ``fetched_at``."""
-    rows = scan_csv(files, "odds_", [name for name in ODDS_QUOTES.names if name != "fetched_at"])
-    repaired = rows.withColumns({key: repaired_key(key) for key in ("match_id", "player_key")})
-    return repaired.withColumnRenamed("modified_at", "fetched_at").select("file_name", "src_row", *ODDS_QUOTES.names)
+    """The raw quotes of all ``odds_*.csv`` files; a file's time is their ``fetched_at``.
+
+    An old file has a quote per record, whose keys are repaired. A raw snapshot has a match per record,
+    with its id in ``record_key`` and its ``quotes`` as JSON.
+    """
+    names = [name for name in ODDS_QUOTES.names if name != "fetched_at"]
+    repaired = {name: repaired_key(name) for name in ("match_id", "player_key")}
+    plain = record(**{name: F.col(name) for name in names} | repaired)
+    nested = F.transform(
+        F.array_compact(as_objects(F.try_parse_json("quotes"))),
+        lambda quote: record(**{name: as_text(quote[name]) for name in names} | {"match_id": F.col(RECORD_KEY)}),
+    )
+    quotes = F.inline(F.when(F.isnull(RECORD_KEY), F.array(plain)).otherwise(nested))
+    rows = scan_csv(files, "odds_", [*names, RECORD_KEY, "quotes"])
+    return rows.select("file_name", "src_row", quotes, F.col("modified_at").alias("fetched_at"))
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
+from matchflow.files import Location
 from matchflow.functions.dates import snapshot_name
 from matchflow.functions.text import feed_name, without_access_key
 from matchflow.operators.dedup import last_per_key
 from matchflow.operators.flatten import NUMBER_COLUMNS, TIME_COLUMNS, flat_record, header
 from matchflow.operators.joins import with_keys_in, without_keys_in
-from matchflow.operators.partitioning import cluster_by, spread
+from matchflow.operators.partitioning import cluster_by
 from matchflow.plans.feeds.unwrap import fixture_rows
-from matchflow.schemas import BIGINT, DATE, FIXTURES_ENDPOINT, PLAYERS_ENDPOINT, TEXT, TIMESTAMP, schema
-from matchflow.session import cached, materialize, run_folder
-from matchflow.sinks.table_store import Append, Replace, TableStore
+from matchflow.schemas import BIGINT, DATE, FIXTURES_ENDPOINT, PLAYERS_ENDPOINT, RECORD_KEY, TEXT, TIMESTAMP, schema
+from matchflow.session import materialize, run_folder, run_together
+from matchflow.sinks.table_store import Replace, Staged, TableStore
 from matchflow.sources.days import DayRange
-from matchflow.sources.envelopes import explode_records, open_envelopes, with_verdict
+from matchflow.sources.envelopes import open_envelopes, with_verdict
 from matchflow.sources.tables import read_table
 
 _CALL = schema(
@@ -78,16 +81,22 @@ class LandingZone(TableStore):
         self.land(responses)
 
     def land(self, responses: DataFrame, progress: Mapping[str, int] | None = None) -> None:
-        """Publish all three tables together.
+        """Publish all three tables together, parsing every body once.
 
-        The records stream from the parser to their files. The list of calls parses the responses
-        again, which costs less than keeping all records for it.
+        Records stream from the parser to their files. The same write puts a note on each call into a
+        folder of its own, which then becomes the two small tables.
         """
-        records = _records(cluster_by(responses, "endpoint", "request_date"))
-        calls = _calls(spread(responses, "response_id"))
-        rejects = calls.filter("reason IS NOT NULL")
-        with cached(calls):
-            self.commit({"calls": Append(calls), "records": Append(records), "rejects": Append(rejects)}, progress)
+        folder, notes = self.new_folder("records"), uuid.uuid4().hex
+        rows = _records_and_notes(cluster_by(responses, "endpoint", "request_date"), notes)
+        rows.write.parquet(folder, partitionBy=RECORD_PARTITIONS)
+        changes = {"records": Staged(folder)}
+        if (noted := Location(self.spark, f"{folder}/feed={notes}")).exists():
+            reader = self.spark.read.schema(rows.select("call", "request_date").schema)
+            calls = reader.parquet(noted.qualified()).select("call.*")
+            tables = {"calls": calls, "rejects": calls.filter("reason IS NOT NULL")}
+            changes.update(zip(tables, run_together(self.spark, [partial(self.stage, *t) for t in tables.items()])))
+            noted.remove()
+        self.commit(changes, progress)
 
     def report(self) -> DataFrame:
         """Every call with its outcome and the number of records read back from its snapshot."""
@@ -97,26 +106,33 @@ class LandingZone(TableStore):
     def snapshot(self, response_id: int) -> DataFrame:
         """One snapshot as a table: its own columns in header order, typed, its records in order.
 
-        Columns without a type of their own are text, lists and deep objects being JSON.
+        Columns without a type of their own are text, lists and deep objects being JSON. If the records
+        were the members of an object, as odds are, their names come first as ``record_key``.
         """
         records = self.read("records").filter(F.col("response_id") == response_id)
         names = records.select(F.explode(F.map_keys("fields")).alias("name"))
         columns = names.agg(F.collect_set("name").alias("names")).select(header(F.col("names"))).first()[0]
         types = dict.fromkeys(TIME_COLUMNS, "timestamp_ntz") | dict.fromkeys(NUMBER_COLUMNS, "double")
+        keys = [] if records.filter("member_name IS NOT NULL").isEmpty() else [F.col("member_name").alias(RECORD_KEY)]
         return records.orderBy("src_row").select(
-            *(F.col("fields")[name].cast(types.get(name, "string")).alias(name) for name in columns)
+            *keys, *(F.col("fields")[name].cast(types.get(name, "string")).alias(name) for name in columns)
         )
 
     def latest_fixtures(self, days: DayRange) -> DataFrame:
         """The fixture rows of the last answer with fixtures to each request of these days."""
-        records = days.select(self.read("records")).filter(
-            f"feed = 'fixtures' AND endpoint = '{FIXTURES_ENDPOINT}' AND member_name IS NULL"
-        )
         request, recency = ["request_date", "tournament_key"], ["fetched_at", "response_id"]
-        last = last_per_key(records.select(*request, *recency), request, recency)
-        rows = fixture_rows(_of_responses(records, last))
+        answers = self._listed_fixtures(days).select(*request, *recency)
+        return self.fixtures_of(last_per_key(answers, request, recency), days)
+
+    def fixtures_of(self, answers: DataFrame, days: DayRange | None = None) -> DataFrame:
+        """The fixture rows of the given ``response_id``s, with their ``fetched_at``."""
+        rows = fixture_rows(_of_responses(self._listed_fixtures(days), answers), "fetched_at")
         return rows.withColumn("statistics", F.col("statistics").cast("string"))
 
+    def _listed_fixtures(self, days: DayRange | None) -> DataFrame:
+        records = days.select(self.read("records")) if days else self.read("records")
+        return records.filter(f"feed = 'fixtures' AND endpoint = '{FIXTURES_ENDPOINT}' AND member_name IS NULL")
+
 
 def rejected(responses: DataFrame) -> DataFrame:
     """The failed calls, with the reason and the start of the body, and without the access key."""
@@ -129,20 +145,27 @@ def _of_responses(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return with_keys_in(rows, materialize(chosen.select("response_id"), "response-ids"), ["response_id"])
 
 
-def _records(responses: DataFrame) -> DataFrame:
+def _records_and_notes(responses: DataFrame, notes: str) -> DataFrame:
+    """A row per record, and for each response one more, of the feed ``notes``, that describes its ``call``."""
+    outcome = F.expr("CASE WHEN size(records) > 0 THEN 'landed' WHEN reason IS NULL THEN 'empty' ELSE 'rejected' END")
+    opened = _without_bodies(open_envelopes(_named(responses))).withColumn("outcome", outcome)
+    call = F.struct(*dict.fromkeys(LANDING["calls"].names + LANDING["rejects"].names))
+    call = call.withField("snapshot_name", F.expr("if(outcome = 'landed', snapshot_name, NULL)"))
+    is_note = F.col("src_row").isNull()
     return (
-        explode_records(open_envelopes(_named(responses)), *_CALL.names)
-        .withColumn("fields", flat_record("fields"))
+        opened.select(*_CALL.names, call.alias("call"), F.inline(F.concat("records", F.array(F.lit(None)))))
+        .withColumns(
+            {
+                "fields": flat_record("fields"),
+                "call": F.when(is_note, F.col("call")),
+                "feed": F.when(is_note, notes).otherwise(F.col("feed")),
+                "request_date": F.when(~is_note, F.col("request_date")),
+            }
+        )
         .sortWithinPartitions(*RECORD_PARTITIONS, "response_id", "src_row")
     )
 
 
-def _calls(responses: DataFrame) -> DataFrame:
-    outcome = F.expr("CASE WHEN size(records) > 0 THEN 'landed' WHEN reason IS NULL THEN 'empty' ELSE 'rejected' END")
-    calls = _without_bodies(open_envelopes(_named(responses))).withColumn("outcome", outcome).drop("records")
-    return calls.withColumn("snapshot_name", F.expr("if(outcome = 'landed', snapshot_name, NULL)"))
-
-
 def _named(responses: DataFrame) -> DataFrame:
     feed = feed_name("endpoint")
     return responses.withColumns({"feed": feed, "snapshot_name": snapshot_name(feed, F.col("fetched_at"))})
@@ -168,8 +191,8 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejects table alone, and return it.
 
-    It shows why calls fail: ``no_response``, ``http_error``, ``bad_json`` or ``not_success``. It is safe to share,
-    as access keys are masked.
+    It shows why calls fail: ``no_response``, ``http_error``, ``bad_json``, ``not_success`` or ``too_large``. It is
+    safe to share, as access keys are masked.
     """
     store = TableStore(spark, run_folder(spark, "rejects"), {"rejects": LANDING["rejects"]})
     store.commit({"rejects": Replace(rejected(read_table(spark, data_dir, "api_responses")))})

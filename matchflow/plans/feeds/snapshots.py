@@ -15,6 +15,7 @@ from matchflow.functions.rows import computed_once
 from matchflow.functions.text import feed_name
 from matchflow.operators.flatten import flat_cells, header, typed_record
 from matchflow.operators.partitioning import spread
+from matchflow.schemas import RECORD_KEY
 from matchflow.sources.envelopes import open_envelopes
 from matchflow.sources.tables import read_table
 
@@ -22,27 +23,37 @@ from matchflow.sources.tables import read_table
 def snapshot_files(responses: DataFrame) -> DataFrame:
     """``file_name, modified_at, content`` of every response with records, as ``scan_csv`` takes files.
 
-    The name ends with the response's id, so that two calls in one second give two files.
+    The name ends with the response's id, so that two calls in one second give two files. Records that
+    are the members of an object, as odds are by match id, have their name in a first column ``record_key``.
     """
+    keys = F.when(F.get("records", 0)["member_name"].isNotNull(), F.array_prepend("records.member_name", RECORD_KEY))
     records = F.transform("records", lambda found: typed_record(flat_cells(found["fields"])))
     snapshots = (
         open_envelopes(spread(responses, "response_id"))
-        .select("response_id", "endpoint", "fetched_at", computed_once(records=records))
+        .select("response_id", "endpoint", "fetched_at", computed_once(keys=keys, records=records))
         .select("*", computed_once(names=header(F.flatten(F.transform("records", F.map_keys)))))
-        .filter(F.size("names") > 0)
+        .filter("size(names) > 0 OR keys IS NOT NULL")
     )
+
+    def keyed_line(cells: Column, at: Column) -> Column:
+        return _line(F.when(F.isnull("keys"), cells).otherwise(F.array_prepend(cells, F.col("keys")[at])))
+
     values = F.transform("records", lambda fields: F.transform("names", lambda name: as_text(fields[name])))
     name = snapshot_name(feed_name("endpoint"), F.col("fetched_at"))
     return snapshots.select(
         F.format_string("%s_%d.csv", name, "response_id").alias("file_name"),
         F.col("fetched_at").alias("modified_at"),
-        F.array_join(F.transform(F.array_prepend(values, F.col("names")), _line), "\n").alias("content"),
+        F.array_join(F.transform(F.array_prepend(values, F.col("names")), keyed_line), "\n").alias("content"),
     )
 
 
 def write_snapshot_files(files: DataFrame, path: str) -> None:
-    """Write each file as the only part of ``<path>/file_name=<name>/``. The path must be new."""
-    files.select("file_name", "content").write.partitionBy("file_name").text(path)
+    """Write each file as the only part of ``<path>/file_name=<name>/modified_at=<time>/``. The path must be new.
+
+    ``read_folder`` takes that layout back, so snapshots keep their order whenever they were written.
+    """
+    stamp = F.translate(F.col("modified_at").cast("string"), " :", "T_").alias("modified_at")
+    files.select("file_name", stamp, "content").write.partitionBy("file_name", "modified_at").text(path)
 
 
 def _line(values: Column) -> Column:

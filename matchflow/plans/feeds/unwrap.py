@@ -22,7 +22,7 @@ def endpoint_records(responses: DataFrame, endpoint: str) -> DataFrame:
     return explode_records(open_envelopes(calls), "response_id", "request_date", "fetched_at")
 
 
-def fixture_rows(records: DataFrame) -> DataFrame:
+def fixture_rows(records: DataFrame, *keep: str) -> DataFrame:
     """Fixture rows from listed records, fresh or landed: the plain fields as text, and ``statistics``."""
     texts = F.transform(F.lit(list(FIXTURE_FIELDS)), lambda name: as_text(F.col("fields")[name]))
     listed = records.filter("member_name IS NULL").select("*", computed_once(texts=texts))
@@ -30,6 +30,7 @@ def fixture_rows(records: DataFrame) -> DataFrame:
         "response_id",
         "src_row",
         "request_date",
+        *keep,
         *(f"nullif(texts[{index}], '') AS {name}" for index, name in enumerate(FIXTURE_FIELDS)),
         "fields['statistics'] AS statistics",
     )

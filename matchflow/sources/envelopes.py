@@ -1,4 +1,8 @@
-"""Opening the feed's responses: ``{"success": 1, "result": ...}``."""
+"""Opening the feed's responses: ``{"success": 1, "result": ...}``.
+
+A body is first read as one variant. That parser limits the size of the whole and of every string,
+so what it refuses is read again record by record, without those limits.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,26 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.json_values import as_object, as_objects, as_whole_number
+from matchflow.functions.json_values import END_MARK, as_object, as_objects, as_whole_number
 from matchflow.functions.rows import computed_once, record, using
+from matchflow.session import JSON_DEFAULTS, apply_defaults
 
-_END_MARK = "end of the body"
+_NO_LIMIT = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+}
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:
-    """Add ``reason``, why a response is rejected or null if it is accepted, and its parsed ``document``."""
-    return responses.select("*", _document()).withColumn("reason", _reason())
+    """Add ``reason``, why a response is rejected or null if it is accepted, and the two readings of its body.
+
+    ``too_large`` is for sound JSON with a single record that Spark cannot hold: over 128 MB or 1,000 levels deep.
+    """
+    apply_defaults(responses.sparkSession, JSON_DEFAULTS)
+    return responses.select("*", _document()).select("*", _second_reading()).withColumn("reason", _reason())
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
@@ -24,7 +39,7 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     A record has its position ``src_row``, which also counts values that are not objects, its
     ``member_name`` if the result is an object, and its ``fields``. A rejected response has none.
     """
-    return with_verdict(responses).select("*", _records()).drop("document")
+    return with_verdict(responses).select("*", _records()).drop("document", "second_reading")
 
 
 def explode_records(envelopes: DataFrame, *keep: str) -> DataFrame:
@@ -32,24 +47,57 @@ def explode_records(envelopes: DataFrame, *keep: str) -> DataFrame:
     return envelopes.select(*keep, F.inline("records"))
 
 
+def _may_be_accepted() -> Column:
+    return (F.col("http_status") < 400) & F.col("body").rlike(r"\A\s*\{")
+
+
 @cache
 def _document() -> Column:
-    """Spark stops reading after the first JSON value. A mark behind the body shows whether that was all of it."""
-    body = F.col("body")
-    wrapped = F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))
-    may_be_accepted = (F.col("http_status") < 400) & body.rlike(r"\A\s*\{")
-    return computed_once(document=F.when(may_be_accepted, F.try_parse_json(wrapped)))
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]'))
+    return computed_once(document=F.when(_may_be_accepted(), F.try_parse_json(wrapped)))
+
+
+@cache
+def _second_reading() -> Column:
+    """The parts of a body that is wholly a JSON object although the first reading refused it."""
+    outline = F.from_json(
+        F.concat(F.lit('{"bodies":['), F.col("body"), F.lit(f'],"mark":"{END_MARK}"}}')),
+        "bodies array<struct<success: variant>>, mark string, error string",
+        _STRICT_JSON | {"maxNestingDepth": _NO_LIMIT, "columnNameOfCorruptRecord": "error"},
+    )
+
+    def parts(read: Column) -> Column:
+        found = record(
+            success=read["bodies"][0]["success"],
+            elements=_result_as("array<variant>"),
+            members=_result_as("map<string,variant>"),
+        )
+        return F.when((read["mark"] == END_MARK) & read["error"].isNull() & (F.size(read["bodies"]) == 1), found)
+
+    return computed_once(second_reading=F.when(F.col("document").isNull() & _may_be_accepted(), using(outline, parts)))
+
+
+def _result_as(data_type: str) -> Column:
+    return F.from_json("body", f"result {data_type}", _STRICT_JSON)["result"]
+
+
+def _result_is_unreadable() -> Column:
+    """Tells a result that cannot be held from one that is absent or a plain value."""
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": END_MARK}
+    return F.from_json("body", f"result variant, `{END_MARK}` string", options)[END_MARK].isNotNull()
 
 
 @cache
 def _reason() -> Column:
-    status, document = F.col("http_status"), F.col("document")
-    success = as_whole_number(F.try_variant_get(document, "$[0].success", "variant"))
+    status, document, again = F.col("http_status"), F.col("document"), F.col("second_reading")
+    success = as_whole_number(F.coalesce(F.try_variant_get(document, "$[0].success", "variant"), again["success"]))
     return (
         F.when(status.isNull(), "no_response")
         .when(status >= 400, "http_error")
-        .when(~F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK), "bad_json")
+        .when(~F.try_variant_get(document, "$[1]", "string").eqNullSafe(END_MARK) & again.isNull(), "bad_json")
         .when(~success.eqNullSafe(1), "not_success")
+        .when(again.isNull() | again["elements"].isNotNull() | again["members"].isNotNull(), None)
+        .when(_result_is_unreadable(), "too_large")
     )
 
 
@@ -60,8 +108,9 @@ def _records() -> Column:
 
 
 def _list_records() -> Column:
+    read_again = F.transform("second_reading.elements", lambda element: as_object(element))
     return F.transform(
-        as_objects(F.col("document"), "$[0].result"),
+        F.coalesce(as_objects(F.col("document"), "$[0].result"), read_again),
         lambda fields, index: _record(index, F.lit(None).cast("string"), fields),
     )
 
@@ -69,16 +118,26 @@ def _list_records() -> Column:
 def _member_records() -> Column:
     """A variant sorts an object's members, so they are read again to keep the feed's order.
 
-    That reading also keeps repeated names. Then the variant counts after all, with each name's last value.
+    That reading also keeps repeated names. Then the members are sorted after all, with each name's last value.
     """
-    as_sent = F.from_json("body", "result map<string,variant>")["result"]
-    unique = as_object(F.col("document"), "$[0].result")
+    as_sent = F.coalesce("second_reading.members", _result_as("map<string,variant>"))
+
+    def last_of_each_name(members: Column) -> Column:
+        places = F.array_sort(F.transform(members, lambda member, at: record(name=member["key"], at=at)))
+        return using(
+            places,
+            lambda order: F.transform(
+                F.filter(order, lambda place, rank: ~F.get(order, rank + 1)["name"].eqNullSafe(place["name"])),
+                lambda place: members[place["at"]],
+            ),
+        )
 
     def without_repeats(members: Column) -> Column:
-        return F.when(F.size(F.array_distinct(F.map_keys(members))) < F.size(members), unique).otherwise(members)
+        repeats = F.size(F.array_distinct(members["key"])) < F.size(members)
+        return F.when(repeats, last_of_each_name(members)).otherwise(members)
 
     return F.transform(
-        F.map_entries(using(as_sent, without_repeats)),
+        using(F.map_entries(as_sent), without_repeats),
         lambda member, index: _record(index, member["key"], as_object(member["value"])),
     )
 

@@ -10,15 +10,17 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from matchflow.plans.analytics.odds import legacy_quotes
 from matchflow.plans.feeds import sql
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.feeds.monitoring import record_cells
-from matchflow.plans.feeds.snapshots import snapshot_csv_files, snapshot_files
+from matchflow.plans.feeds.snapshots import snapshot_csv_files, snapshot_files, write_snapshot_files
+from matchflow.plans.fixtures.legacy import legacy_rows
 from matchflow.schemas import FIXTURE_FIELDS, RESPONSES
-from matchflow.sources.csv_files import scan_csv
+from matchflow.sources.csv_files import read_folder, scan_csv
 from matchflow.sources.days import DayRange
 from matchflow.sources.envelopes import with_verdict
-from tests.support import DAY, bag, day, duckdb_over, frame, response
+from tests.support import DAY, NOON, bag, day, duckdb_over, frame, response
 
 RECORD = {
     "z": 1,
@@ -48,6 +50,8 @@ def test_reasons_for_rejection(spark):
         (200, '{"success": 1'): "bad_json",
         (200, '{"success": 1}]'): "bad_json",
         (200, '{"success": 1}, {}'): "bad_json",
+        (200, '{"success": 1},"end of the body"] junk'): "bad_json",
+        (200, '{"success": 1}],"mark":"end"} junk'): "bad_json",
         (200, '[{"success": 1}]'): "bad_json",
         (200, '{"success": "1"}'): "not_success",
         (200, '{"success": true}'): "not_success",
@@ -137,4 +141,50 @@ def test_csv_snapshots_of_the_sample_read_back_as_the_feed(spark, sample):
     for number, _, name in columns:
         headers[number].append(name)
     contents = files.select(response_id, "content").collect()
-    assert {number: next(csv.reader(io.StringIO(content))) for number, content in contents} == headers
+    found = {number: next(csv.reader(io.StringIO(text.removeprefix("record_key,")))) for number, text in contents}
+    assert found == headers
+
+
+def test_fixtures_and_odds_survive_a_round_trip_through_files(spark, zone, tmp_path):
+    quotes = [{"player_key": "007", "bookmaker": 'a, "b"', "price": 1.85}, None, {"player_key": 8, "price": "SUSP"}]
+    odds = response(2, {"100": {"quotes": quotes}, "101": {}}, endpoint="get_odds")
+    responses = frame(spark, RESPONSES, [response(1, [{"event_key": 100, "tournament_name": "Two\nlines"}]), odds])
+    write_snapshot_files(snapshot_files(responses), f"{tmp_path}/raw files")
+    files = read_folder(spark, f"{tmp_path}/raw files")
+    fixtures = legacy_rows(files).select("event_key", "tournament_name", "modified_at")
+    assert bag(fixtures) == bag([("100", "Two\nlines", NOON)])
+    read = legacy_quotes(files).select("match_id", "player_key", "bookmaker", "price", "fetched_at")
+    assert bag(read) == bag([("100", "007", 'a, "b"', "1.85", NOON), ("100", "8", None, "SUSP", NOON)])
+    zone.ingest(responses)
+    assert [row.record_key for row in zone.snapshot(2).collect()] == ["100", "101"]
+
+
+def test_bodies_beyond_the_limits_of_the_first_reading_land_their_records(spark, zone):
+    deep = "[" * 1500 + "]" * 1500
+    calls = [
+        response(1, [{"event_key": 1, "note": "LONG"}, 5, {"event_key": 2}]),
+        response(2, {"9": {"note": "LONG"}, "8": {}}, endpoint="get_odds"),
+        response(3, body='{"success": 1, "result": [{"note": "LONG"}]} junk'),
+        response(4, body=f'{{"success": 1, "result": [{{"a": {deep}}}]}}'),
+    ]
+    lengthened = F.replace("body", F.lit("LONG"), F.repeat(F.substring("endpoint", 1, 1), 20_000_001))
+    zone.ingest(frame(spark, RESPONSES, calls).repartition(1).withColumn("body", lengthened))
+    note = F.length(F.col("fields")["note"].cast("string"))
+    assert bag(zone.read("records").select("response_id", "src_row", "member_name", note)) == bag(
+        [(1, 0, None, 20_000_001), (1, 2, None, None), (2, 0, "9", 20_000_001), (2, 1, "8", None)]
+    )
+    assert bag(zone.read("rejects").select("response_id", "reason")) == bag([(3, "bad_json"), (4, "too_large")])
+
+
+def test_landing_reads_every_body_once(spark, zone):
+    readings = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(body: str) -> str:
+        readings.add(1)
+        return body
+
+    calls = [response(1, [RECORD]), response(2, []), response(3, http_status=500)]
+    zone.land(frame(spark, RESPONSES, calls).withColumn("body", counted("body")))
+    assert readings.value == 3
+    assert bag(zone.report().select("outcome", "records")) == bag([("landed", 1), ("empty", 0), ("rejected", 0)])
