@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.functions.json_values import END_MARK, object_size
 from matchflow.functions.numbers import percent_number
 from matchflow.functions.rows import computed_once, record, using
 from matchflow.functions.text import measure_name
 from matchflow.schemas import MEASURES, MEASURE_CATALOGUE, TEXT
 
 _FIELDS = ("player_key", "stat_period", "stat_name", "stat_value")
-_ELEMENTS = "array<struct<" + ",".join(f"{name}:string" for name in _FIELDS) + ">>"
+_ELEMENT = "struct<" + ",".join(f"{name}:string" for name in _FIELDS) + ">"
+_ELEMENTS = f"array<{_ELEMENT}>"
 _JSON_KEYWORDS = {"None": "null", "True": "true", "False": "false"}
 
 
@@ -59,6 +61,19 @@ def catalogue_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def with_catalogue_list(rows: DataFrame) -> DataFrame:
+    """Replace ``statistics`` by ``measures``, its ``catalogue_values`` as a short list that is cheap to keep."""
+
+    def numbers(element: Column, at: Column) -> Column:
+        index = F.array_position(F.lit(list(MEASURE_CATALOGUE)), measure_name(element.stat_name)).cast("int") - 1
+        counts = (element.stat_period == "match") & element.player_key.isNotNull() & element.stat_value.isNotNull()
+        value = percent_number(element.stat_value)
+        return F.when(counts, record(player_id=element.player_key, element_index=at, measure_index=index, value=value))
+
+    measures = F.filter(F.transform("elements", numbers), lambda found: found.measure_index >= 0)
+    return with_elements(rows).withColumn("measures", measures).drop("statistics", "elements")
+
+
 def pivot_measures(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One column per measure, holding its first value in the list; ``keys`` must identify the list.
 
@@ -121,24 +136,35 @@ def _with_json_keywords(literal: Column) -> Column:
 
 
 def _parse_natively(cell: Column) -> Column:
-    """Parse JSON, and those Python literals that differ from it only in quotes and keywords.
-
-    The list is wrapped in a larger document, because Spark would overlook text that follows it.
-    """
+    """Parse JSON, and those Python literals that differ from it only in quotes and keywords."""
     text = F.when(~cell.contains("'"), cell).when(
         ~_contains_any(cell, ["\\", *_JSON_KEYWORDS.values()]), _with_json_keywords(cell)
     )
+    return using(text, lambda known: F.coalesce(_whole_list(known, _ELEMENTS), _mixed_list(known)))
+
+
+def _whole_list(text: Column, list_type: str) -> Column:
+    """The list is wrapped in a larger document, because Spark would overlook text that follows it."""
     document = F.from_json(
-        F.concat(F.lit('{"lists":['), text, F.lit('],"complete":true}')),
-        f"lists array<{_ELEMENTS}>, complete boolean, error string",
+        F.concat(F.lit('{"lists":['), text, F.lit(f'],"mark":"{END_MARK}"}}')),
+        f"lists array<{list_type}>, mark string, error string",
         {"columnNameOfCorruptRecord": "error", "allowNonNumericNumbers": "false"},
     )
     return using(
         document,
-        lambda read: F.when(read.complete & read.error.isNull() & (F.size(read.lists) == 1), read.lists[0]),
+        lambda read: F.when((read.mark == END_MARK) & read.error.isNull() & (F.size(read.lists) == 1), read.lists[0]),
     )
 
 
+def _mixed_list(text: Column) -> Column:
+    """A list with elements that are not objects. Variants tell which are, and their text keeps numbers as written."""
+
+    def element(value: Column, written: Column) -> Column:
+        return F.when(object_size(value).isNotNull(), F.from_json(written, _ELEMENT))
+
+    return F.zip_with(_whole_list(text, "array<variant>"), _whole_list(text, "array<string>"), element)
+
+
 def _read_literal(cell: str) -> object:
     try:
         return json.loads(cell, parse_constant=ast.literal_eval)

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from matchflow.operators.statistics import with_elements
+from matchflow.operators.statistics import _parse_natively, with_elements
 from matchflow.schemas import TEXT, schema
 from tests.support import frame, stat
 
@@ -53,9 +53,17 @@ def test_only_a_whole_list_counts(spark):
     good = repr([stat(1, "Aces", "5")])
     cells = [None, "", " ", "42", "None", good[1:-1], good[:-1], f"{good} junk", f"{good}]", f"{good}, {good}"]
     cells += ["[{'stat_value': null}]", "[NaN]", "[__import__('os')]", f'{good}], "complete": true}} ']
+    cells += ['[{"stat_value": 1}]], "complete": true} junk', '[1]], "mark": "end"} junk']
     assert decoded(spark, cells) == dict.fromkeys(cells)
 
 
+def test_elements_that_are_not_objects_need_no_python(spark):
+    elements = [stat(7, "Aces", 7.0), 42, None, "{}", [1]]
+    cells = frame(spark, schema(statistics=TEXT), [(repr(elements),), (json.dumps(elements),)])
+    for (parsed,) in cells.select(_parse_natively(cells.statistics)).collect():
+        assert parsed == [("7", "match", "Aces", "7.0"), None, None, None, None]
+
+
 def test_a_large_cell_is_read_to_its_end(spark):
     elements = [stat(number, "Aces", None if number % 3 else number) for number in range(20_000)]
     assert decoded(spark, [repr(elements)])[repr(elements)] == [texts(element) for element in elements]
