@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from matchflow.operators.dedup import first_per_key, reverse
 from matchflow.operators.joins import lookup, without_keys_in
+from matchflow.operators.statistics import with_catalogue_list
 from matchflow.plans.fixtures.normalize import FixtureBatch
 from matchflow.plans.fixtures.overview import with_participant_totals, with_statistic_totals
 from matchflow.plans.fixtures.rows import SNAPSHOT, empty_cells_as_null, named_slots
@@ -18,6 +20,8 @@ from matchflow.schemas import (
     BIGINT,
     BOOLEAN,
     DATE,
+    DOUBLE,
+    FACTS,
     FIRST_PLAYER,
     FIXTURES,
     INT,
@@ -28,31 +32,46 @@ from matchflow.schemas import (
     WAREHOUSE,
     schema,
 )
-from matchflow.session import cached, materialize
+from matchflow.session import cached, materialize, scratch_table
 from matchflow.sinks.table_store import ReplaceKeys, TableStore
 from matchflow.sinks.warehouse import LoadMode, load_changes
 from matchflow.sources.tables import read_table
 from matchflow.streaming.job import Progress, RunningAggregate, StreamingJob
 from matchflow.streaming.replay import replay
 
+_MEASURE = schema(player_id=TEXT, element_index=INT, measure_index=INT, value=DOUBLE)
+_LISTINGS = schema(FIXTURES[:-1], measures=ArrayType(_MEASURE))
+
+
+class _LoggedBatch(FixtureBatch):
+    """Fixture rows whose statistics are already reduced to numbers."""
+
+    def measure_values(self) -> DataFrame:
+        return self.rows.select("match_id", *SNAPSHOT, "src_row", F.inline("measures"))
+
 
 class WarehouseUpdater(StreamingJob):
     """Keeps the five tables current. A match's facts come from the newest snapshot that lists it.
 
     Every match remembers that snapshot, which tells a late old one from a new one. A sixth table,
-    ``source_rows``, logs the raw rows that were loaded, to complete a snapshot whose rows arrive in
-    different batches. A batch reads only the part of that log that lies within its own dates.
+    ``listings``, logs the rows that were loaded, to complete a snapshot whose rows arrive in different
+    batches. It has a folder per request date, and a batch reads only the dates of snapshots that it
+    continues. Statistics are reduced to numbers where they are read, so their text is neither shuffled nor kept.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         matches = schema(NORMALIZED["matches"], request_date=DATE, fetched_at=TIMESTAMP)
-        super().__init__(TableStore(spark, root, NORMALIZED | {"matches": matches, "source_rows": FIXTURES}))
+        tables = NORMALIZED | {"matches": matches, "listings": _LISTINGS}
+        layout = {"partition_by": {"listings": ["request_date"]}, "ranged_by": dict.fromkeys(FACTS, "match_id")}
+        super().__init__(TableStore(spark, root, tables, **layout))
 
     def publish(self, batch: DataFrame, progress: Progress) -> None:
-        sources = self.store.stage("source_rows", self._changed_sources(batch.filter("event_key != ''")))
-        tables = FixtureBatch(batch, SNAPSHOT).dimensions() | FixtureBatch(sources.rows, SNAPSHOT).facts()
-        changes = load_changes(self.store, tables, LoadMode.REPLACE_MATCHES)
-        self.store.commit(changes | {"source_rows": sources}, progress)
+        arrived = batch.filter("event_key != ''")
+        with scratch_table(self._snapshots_to_load(arrived), "newest-listings") as newest:
+            logged = self.store.stage("listings", self._listings(arrived, newest))
+        facts = _LoggedBatch(self.store.read("listings", logged), SNAPSHOT).facts()
+        changes = load_changes(self.store, FixtureBatch(batch, SNAPSHOT).dimensions() | facts, LoadMode.REPLACE_MATCHES)
+        self.store.commit(changes | {"listings": logged}, progress)
 
     def result(self) -> DataFrame:
         """Every match with the snapshot that its facts came from, and totals of those facts."""
@@ -61,27 +80,27 @@ class WarehouseUpdater(StreamingJob):
             "match_id", *SNAPSHOT, "tournament_id", "score", "participants", "winners", "stat_rows", "aces"
         )
 
-    def _changed_sources(self, arrived: DataFrame) -> DataFrame:
-        """All rows so far of each match's newest snapshot, for the matches where the batch adds to it."""
-        stored = self.store.read("source_rows")
-        # As text, because a Python datetime would come back to Spark with the machine's time zone.
-        spans = arrived.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in SNAPSHOT)).first()
-        for name, span in zip(SNAPSHOT, spans):
-            stored = stored.filter(F.col(name).between(*span))
+    def _snapshots_to_load(self, arrived: DataFrame) -> DataFrame:
+        """Each match's newest snapshot in the batch, unless it is outdated, and whether it ``continues`` the stored."""
         snapshot = F.struct(*SNAPSHOT)
-        newest = (
+        stored = self.store.read("matches").select(F.col("match_id").alias("event_key"), snapshot.alias("stored"))
+        return (
             arrived.groupBy("event_key")
             .agg(F.max(snapshot).alias("arrived"))
-            .join(
-                self.store.read("matches").select(F.col("match_id").alias("event_key"), snapshot.alias("stored")),
-                "event_key",
-                "left",
-            )
+            .join(stored, "event_key", "left")
             .filter("stored IS NULL OR arrived >= stored")
-            .select("event_key", "arrived.*")
+            .selectExpr("event_key", "arrived.*", "arrived <=> stored AS continues")
         )
+
+    def _listings(self, arrived: DataFrame, newest: DataFrame) -> DataFrame:
+        """All rows so far of those matches in those snapshots."""
+        dates = [row.request_date for row in newest.filter("continues").select("request_date").distinct().collect()]
+        rows = with_catalogue_list(arrived)
+        if dates:
+            rows = rows.unionByName(self.store.read("listings").filter(F.col("request_date").isin(dates)))
         listing = ["event_key", *SNAPSHOT]
-        return arrived.unionByName(stored).join(newest, listing, "left_semi").dropDuplicates([*listing, "src_row"])
+        current = rows.join(newest, listing, "left_semi").dropDuplicates([*listing, "src_row"])
+        return current.hint("rebalance", "request_date")
 
 
 class MatchState(RunningAggregate):

@@ -13,7 +13,7 @@ from matchflow.operators.dedup import first_per_key, last_per_key, without_nearb
 from matchflow.operators.joins import lookup, with_keys_in
 from matchflow.plans.analytics.odds import OFFER, usable_quotes
 from matchflow.plans.fixtures.rows import winner_key
-from matchflow.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, schema
+from matchflow.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, schema
 from matchflow.session import cached, run_together
 from matchflow.sinks.table_store import Append, TableStore
 from matchflow.streaming.job import Progress, RunningAggregate, StreamingJob
@@ -61,12 +61,13 @@ class QuoteSettlement(StreamingJob):
     Spark's own stream-to-stream join would pair every quote of a match with every report of its
     result in one task, and could not take a settlement back when an earlier result arrives late.
     So both sides are kept as tables, and each batch joins only what is new: its quotes to the
-    standing results, and its first results to the earlier quotes. All writes are appends, and a
-    small batch only scans the earlier rows, without shuffling them.
+    standing results, and its first results to the earlier quotes. All writes are appends. Quotes have
+    a folder per day, and a batch reads only the days within the horizon of its results.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(TableStore(spark, root, {"quotes": _QUOTES, "results": _RESULTS, "settlements": _SETTLEMENTS}))
+        tables = {"quotes": schema(_QUOTES, fetch_date=DATE), "results": _RESULTS, "settlements": _SETTLEMENTS}
+        super().__init__(TableStore(spark, root, tables, partition_by={"quotes": ["fetch_date"]}))
 
     def transform(self, quotes: DataFrame, fixtures: DataFrame) -> DataFrame:
         priced = quotes.select(*OFFER, "fetched_at", decimal_number(F.col("price")).alias("price"))
@@ -79,13 +80,22 @@ class QuoteSettlement(StreamingJob):
 
     def publish(self, batch: DataFrame, progress: Progress) -> None:
         store = self.store
+        priced = batch.filter("winner_id IS NULL").withColumn("fetch_date", F.col("fetched_at").cast(DATE))
         with cached(batch):
-            arrived = {"quotes": batch.filter("winner_id IS NULL"), "results": self._new_first_results(batch)}
-            quotes, results = run_together(store.spark, [partial(store.stage, *table) for table in arrived.items()])
-        quoted = quotes.rows.select("match_id").distinct()
-        standing = _first_results(with_keys_in(store.read("results").unionAll(results.rows), quoted, ["match_id"]))
-        settled = _settle(quotes.rows, standing).unionAll(_settle(store.read("quotes"), results.rows))
-        store.commit({"quotes": quotes, "results": results, "settlements": Append(_last_quotes(settled))}, progress)
+            arrived = {"quotes": priced.hint("rebalance", "fetch_date"), "results": self._new_first_results(batch)}
+            written = run_together(store.spark, [partial(store.stage, *table) for table in arrived.items()])
+        staged = dict(zip(arrived, written))
+        quotes, results = (store.read(*table) for table in staged.items())
+        quoted = quotes.select("match_id").distinct()
+        standing = _first_results(with_keys_in(store.read("results").unionAll(results), quoted, ["match_id"]))
+        settled = _settle(quotes, standing).unionAll(_settle(self.quotes_in_reach(results), results))
+        store.commit(staged | {"settlements": Append(_last_quotes(settled))}, progress)
+
+    def quotes_in_reach(self, results: DataFrame) -> DataFrame:
+        """The stored quotes of the calendar days that these results can settle."""
+        last = F.col("settled_at")
+        days = results.select(F.explode(F.sequence((last - SETTLEMENT_HORIZON).cast(DATE), last.cast(DATE)))).distinct()
+        return self.store.read("quotes").filter(F.col("fetch_date").isin([day for (day,) in days.collect()]))
 
     def result(self) -> DataFrame:
         """Each bookmaker's last settled price per player; settlements by a superseded result are void."""

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from matchflow.catalog import ready_made_runs
 from matchflow.operators import partitioning
 from matchflow.operators.joins import lookup, without_keys_in
-from matchflow.schemas import MEASURES
+from matchflow.schemas import FIXTURES, MEASURES, ODDS_QUOTES
 from matchflow.session import apply_defaults
-from tests.support import physical_plan
+from matchflow.sources.tables import read_table, table_path
+from matchflow.streaming.fixtures import WarehouseUpdater
+from matchflow.streaming.odds import QuoteSettlement
+from tests.support import DAY, day, fixture, frame, hour, physical_plan, write_data_dir
 
 
 @pytest.fixture
@@ -41,11 +44,9 @@ def shuffled_columns(plan: str) -> set[str]:
     "job",
     [
         "decode_statistics",
-        "fixtures_csv_scan",
         "fixtures_feed",
         "flatten_records",
         "odds_feed",
-        "registry_csv_scan",
         "snapshot_csv_files",
         "snapshot_headers",
         "soft_type_odds",
@@ -55,6 +56,33 @@ def test_parsing_needs_no_shuffle(plan_of, job):
     assert "Exchange" not in plan_of(job)
 
 
+@pytest.mark.parametrize("job", ["fixtures_csv_scan", "registry_csv_scan"])
+def test_parsing_many_csv_files_needs_no_shuffle(as_if_large, sample, tmp_path, job):
+    files = read_table(as_if_large, sample, "csv_files").repartition(as_if_large.sparkContext.defaultParallelism)
+    files.unionAll(files).write.parquet(table_path(tmp_path, "csv_files"))
+    assert "Exchange" not in physical_plan(ready_made_runs()[job](as_if_large, str(tmp_path)))
+
+
+def test_a_streaming_load_shuffles_no_statistics_and_reads_only_the_dates_it_continues(as_if_large, tmp_path):
+    job, plans = WarehouseUpdater(as_if_large, str(tmp_path)), []
+    stage = job.store.stage
+    job.store.stage = lambda name, rows: plans.append(physical_plan(rows)) or stage(name, rows)
+    for number, offsets in enumerate([(-9, -5, 0), (-9, 0)]):
+        rows = [fixture(number, str(offset), request_date=day(offset), statistics="[]") for offset in offsets]
+        job.deliver(read_table(as_if_large, write_data_dir(tmp_path / str(number), fixtures=rows), "fixtures"), number)
+    assert not shuffled_columns(plans[1]) & {"statistics", "elements"} and "PartitionFilters" not in plans[0]
+    (dates,) = re.findall("PartitionFilters: .*", plans[1])
+    assert sorted(re.findall(r"\d{4}-\d\d-\d\d", dates)) == [str(day(-9)), str(DAY)]
+
+
+def test_settling_reads_only_the_days_in_reach(spark, tmp_path):
+    job = QuoteSettlement(spark, str(tmp_path))
+    quotes = frame(spark, ODDS_QUOTES, [("1", "7", "b", "2", None, None, None, hour(-24 * back)) for back in range(9)])
+    job.deliver(job.transform(quotes, frame(spark, FIXTURES, [])), 0)
+    in_reach = job.quotes_in_reach(quotes.selectExpr("max(fetched_at) AS settled_at"))
+    assert in_reach.count() == 4 and "PartitionFilters: [fetch_date" in physical_plan(in_reach)
+
+
 @pytest.mark.parametrize("job", ["player_dimension", "match_facts", "snapshot_changes", "warehouse_reconciliation"])
 def test_statistics_are_read_only_where_they_are_needed(plan_of, job):
     assert "statistics" not in plan_of(job)
