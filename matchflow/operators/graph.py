@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchflow.operators.joins import lookup
 from matchflow.session import materialize
 
-STEPS_PER_CHECKPOINT = 5
-
 
 def connected_components(ties: DataFrame) -> DataFrame:
     """From a frame of two node columns to ``node, root``, the root being its component's least node.
@@ -47,41 +45,24 @@ def _forms_stars(edges: DataFrame) -> bool:
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """From ``source, target`` rows, where repeats add weight, to ``node, score``; the scores sum to 1.
 
-    What everyone receives alike, the undamped part and the scores of nodes without links, is the
-    score of one extra node with a null id. That amount is linear in the previous scores, so a step
-    is a single join and sum, and no total has to be fetched between steps.
+    A score is what arrives over links plus an even share of the rest: the undamped part and the scores
+    of nodes without links. That share is one number per step, measured while the step is written.
     """
     ends = links.selectExpr("stack(2, source, 1, target, 0) AS (node, outgoing)")
     nodes = materialize(ends.groupBy("node").agg(F.sum("outgoing").alias("degree")), "pagerank-nodes")
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
+    size = nodes.count()
+    arrived = nodes.select("node", F.lit(0.0).alias("score"))
     if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    transitions = materialize(_transitions(links, nodes, size, dead_ends, damping), "pagerank-transitions")
-    first_share = (1 - damping + damping * dead_ends / size) / size
-    scores = nodes.select("node", F.lit(1 / size).alias("score")).unionAll(
-        links.sparkSession.range(1).select(F.lit(None), F.lit(first_share))
-    )
-    for step in range(iterations):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "pagerank-scores")
-        scores = (
-            transitions.join(scores, F.expr("source <=> node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(weight * score) AS score"))
-        )
-    return scores.filter("node IS NOT NULL")
-
-
-def _transitions(links: DataFrame, nodes: DataFrame, size: int, dead_ends: int, damping: float) -> DataFrame:
-    """``source, target, weight``: the part of the source's score that the target has after a step."""
-    everyone, even = F.lit(None), damping / size
+        return arrived
+
     pairs = lookup(links.groupBy("source", "target").count(), nodes.toDF("source", "degree"), ["source"])
-    direct = pairs.select("source", "target", (damping * F.col("count") / F.col("degree")).alias("weight"))
-    into_dead_ends = lookup(direct, nodes.filter("degree = 0").toDF("target", "degree"), ["target"], "inner")
-    return (
-        direct.unionAll(nodes.select(everyone, "node", F.lit(1.0)))
-        .unionAll(nodes.select("node", everyone, F.lit((1 - damping) / size)))
-        .unionAll(into_dead_ends.select("source", everyone, even * F.col("weight")))
-        .unionAll(links.sparkSession.range(1).select(everyone, everyone, F.lit(even * dead_ends)))
-    )
+    weight = (damping * F.col("count") / F.col("degree")).alias("weight")
+    transitions = materialize(pairs.select(F.col("source").alias("node"), "target", weight), "pagerank-transitions")
+    share = 1 / size
+    for _ in range(iterations):
+        passed_on, total = F.col("weight") * (F.zeroifnull("score") + share), Observation()
+        step = lookup(transitions, arrived, ["node"]).groupBy(F.col("target").alias("node"))
+        step = step.agg(F.sum(passed_on).alias("score")).observe(total, F.sum("score").alias("score"))
+        arrived = materialize(step, "pagerank-scores")
+        share = (1 - total.get["score"]) / size
+    return nodes.join(arrived, "node", "left").select("node", (F.zeroifnull("score") + share).alias("score"))
