@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.errors import MissingInputError
 from matchflow.functions.text import comparable_name
 from matchflow.operators.dedup import first_per_key
 from matchflow.operators.joins import flag_keys, lookup
 from matchflow.plans.fixtures.normalize import read_latest_batch
-from matchflow.plans.registry.records import read_registry
+from matchflow.plans.registry.records import newest_entries, read_registry, typed_rows
 from matchflow.plans.warehouse.loads import warehouse_copy
-from matchflow.schemas import PLAYER_ATTRIBUTES
-from matchflow.session import cached
+from matchflow.schemas import PLAYER_ATTRIBUTES, PLAYER_REGISTRY
+from matchflow.session import cached, materialize, scratch_table
 from matchflow.sinks.database import Database
 from matchflow.sinks.warehouse import Warehouse
+from matchflow.sources.csv_files import files_called, published_files, scan_csv, scan_paths
+from matchflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def name_index(registry: DataFrame) -> DataFrame:
+def name_index(registry: DataFrame, *keep: str) -> DataFrame:
     """One row per ``name_key``: the namesake with the lowest id, and how many there are."""
-    entries = registry.select("name_key", "registry_id", *PLAYER_ATTRIBUTES)
+    entries = registry.select("name_key", "registry_id", *PLAYER_ATTRIBUTES, *keep)
     return first_per_key(entries, ["name_key"], ["registry_id"], F.count("*").alias("candidate_count"))
 
 
@@ -33,17 +38,18 @@ def find_by_name(people: DataFrame, index: DataFrame) -> DataFrame:
     return lookup(named, index, ["name_key"]).drop("name_key").fillna(0, ["candidate_count"])
 
 
-def proposed_links(players: DataFrame, registry: DataFrame) -> DataFrame:
+def proposed_links(players: DataFrame, registry: DataFrame, *keep: str) -> DataFrame:
     """Every unlinked player as linking would leave them. Values that they already have win."""
     unlinked = players.filter("registry_id IS NULL").select(
         "player_id", "full_name", F.struct(*PLAYER_ATTRIBUTES).alias("own")
     )
-    return find_by_name(unlinked, name_index(registry)).select(
+    return find_by_name(unlinked, name_index(registry, *keep)).select(
         "player_id",
         "full_name",
         "registry_id",
         *(F.coalesce(f"own.{name}", name).alias(name) for name in PLAYER_ATTRIBUTES),
         "candidate_count",
+        *keep,
     )
 
 
@@ -58,6 +64,42 @@ def enrich(warehouse: Warehouse | Database, registry: DataFrame) -> int:
     return count
 
 
+@contextmanager
+def published_registry(spark: SparkSession, source: str | DataFrame) -> Iterator[DataFrame]:
+    """The entries of the registry files at a path, pattern or URL, or in a table of files, whatever their names.
+
+    Raises ``MissingInputError`` if there is no file or no entry. Nothing outlasts the ``with`` block.
+    """
+    with ExitStack() as staging:
+        if isinstance(source, DataFrame):
+            records = scan_csv(source, "", PLAYER_REGISTRY.names)
+        else:
+            records = scan_paths(spark, staging.enter_context(published_files(spark, source)), PLAYER_REGISTRY.names)
+        entries = staging.enter_context(scratch_table(newest_entries(typed_rows(records)), "published-registry"))
+        if (source if isinstance(source, DataFrame) else entries).isEmpty():
+            raise MissingInputError("There are no registry entries to link with.")
+        yield entries
+
+
+def sync_registry(warehouse: Warehouse | Database, source: str | DataFrame) -> int:
+    """``enrich`` the players straight from the ``published_registry``, and give the number linked."""
+    with published_registry(warehouse.spark, source) as registry:
+        return enrich(warehouse, registry)
+
+
+def sync_published_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the stored players straight from the downloaded registry files, and return them.
+
+    No local registry is needed. ``source_file`` names the file that linked a player in this run.
+    """
+    warehouse = warehouse_copy(spark, data_dir, ["players"])
+    with published_registry(spark, files_called(read_table(spark, data_dir, "csv_files"), "registry_")) as registry:
+        proposed = proposed_links(warehouse.read("players"), registry, "source_file")
+        sources = materialize(proposed.select("player_id", "source_file").dropna(), "link-sources")
+        enrich(warehouse, registry)
+    return warehouse.read("players").join(sources, "player_id", "left")
+
+
 def enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the stored players and return them; those who were unlinked show their number of namesakes.
 

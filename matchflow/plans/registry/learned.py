@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.rows import record
 from matchflow.operators.dedup import last_per_key, reverse
-from matchflow.operators.joins import lookup, never_broadcast, with_keys_in
+from matchflow.operators.joins import lookup, never_broadcast, with_keys_in, without_keys_in
 from matchflow.plans.registry.fuzzy import unlinked_names, with_name_forms
 from matchflow.plans.registry.records import read_registry
 from matchflow.schemas import PLAYER_ATTRIBUTES
@@ -81,9 +81,26 @@ def learn_evidence(players: DataFrame, registry: DataFrame) -> dict[str, Evidenc
     return {name: evidence(name) for name in PLAYER_ATTRIBUTES}
 
 
-def likeliest_entries(players: DataFrame, registry: DataFrame, evidence: Mapping[str, Evidence]) -> DataFrame:
-    """Each unlinked player's likeliest namesake, and its ``probability`` among all ``candidates``.
+def stranger_prior(players: DataFrame, registry: DataFrame) -> float:
+    """The prior, per namesake, that a player is someone whom the registry lacks.
 
+    How many players have no namesake at all tells how many are missing from it. Such people bear a name
+    about as often as the entries do, so the odds grow with the number of namesakes.
+    """
+    people = unlinked_names(players).select(F.col("folded").alias("form"))
+    strangers = without_keys_in(people, with_name_forms(registry).select("form").distinct(), ["form"])
+    links = players.filter("registry_id IS NOT NULL")
+    counts = run_together(players.sparkSession, [rows.count for rows in (strangers, people, links, registry)])
+    missing, unlinked, linked, entries = counts
+    return (missing + 1) / (unlinked - missing + 1) * (linked + 1) / (entries + 2)
+
+
+def likeliest_entries(
+    players: DataFrame, registry: DataFrame, evidence: Mapping[str, Evidence], stranger: float = 0.0
+) -> DataFrame:
+    """Each unlinked player's likeliest namesake, and its ``probability`` against the other ``candidates`` and none.
+
+    That it is none of them has the prior ``stranger`` for each candidate.
     ``registry`` needs its ``prior``. Players are never paired with their namesakes one by one. The
     registry is summed up by profile, which says for each attribute "this value", "unknown" or "any",
     and a player looks up the few profiles that fit them. The best candidate is the favourite of one
@@ -118,7 +135,14 @@ def likeliest_entries(players: DataFrame, registry: DataFrame, evidence: Mapping
         F.max("members").alias("candidates"),
         F.expr("sum(gain * all_priors) AS all_odds"),
     )
-    return best.selectExpr("player_id", "registry_id", "candidates", "least(odds * prior / all_odds, 1) AS probability")
+    probability = F.expr("odds * prior") / (F.col("all_odds") + stranger * F.col("candidates"))
+    return best.select("player_id", "registry_id", "candidates", F.least(probability, F.lit(1.0)).alias("probability"))
+
+
+def learned_links(players: DataFrame, registry: DataFrame) -> DataFrame:
+    """``likeliest_entries`` with everything learned from the players' existing links."""
+    evidence, stranger = learn_evidence(players, registry), stranger_prior(players, registry)
+    return likeliest_entries(players, with_prior(registry, players), evidence, stranger)
 
 
 def _token(name: str) -> Column:
@@ -142,7 +166,6 @@ def _options(name: str, evidence: Evidence) -> Column:
 def learned_registry_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the stored links, and choose a namesake for every unlinked stored player who has one.
 
-    Nothing is written. ``probability`` tells which choices are safe to accept.
+    Nothing is written. ``probability`` ranks the choices, and is low even for a lone namesake who differs.
     """
-    players, registry = read_table(spark, data_dir, "stored_players"), read_registry(spark, data_dir)
-    return likeliest_entries(players, with_prior(registry, players), learn_evidence(players, registry))
+    return learned_links(read_table(spark, data_dir, "stored_players"), read_registry(spark, data_dir))

@@ -10,7 +10,7 @@ from matchflow.functions.numbers import whole_number
 from matchflow.functions.text import abbreviated_name_key, stripped
 from matchflow.operators.dedup import last_per_key, reverse
 from matchflow.schemas import BIGINT, DATE, INT, PLAYER_REGISTRY, TEXT, schema
-from matchflow.session import run_folder
+from matchflow.session import materialize, run_folder
 from matchflow.sinks.table_store import Replace, TableStore
 from matchflow.sources.csv_files import scan_csv
 from matchflow.sources.tables import read_table
@@ -38,20 +38,24 @@ def clean_registry(raw: DataFrame, *keep: str) -> DataFrame:
     return cleaned.withColumn("name_key", abbreviated_name_key("first_name", "last_name"))
 
 
-def downloaded_rows(files: DataFrame) -> DataFrame:
-    """The clean, typed rows of all ``registry_*.csv`` files."""
-    text = scan_csv(files, "registry_", PLAYER_REGISTRY.names).replace(NULL_TOKENS, None, PLAYER_REGISTRY.names)
-    typed = text.withColumns(
+def typed_rows(records: DataFrame) -> DataFrame:
+    """Clean, typed rows from the CSV records of registry files."""
+    typed = records.replace(NULL_TOKENS, None, PLAYER_REGISTRY.names).withColumns(
         {"player_id": whole_number(F.col("player_id"), "bigint"), "height": whole_number(F.col("height"), "int")}
     )
     return clean_registry(typed, "file_name", "modified_at", "src_row")
 
 
-def newest_downloads(files: DataFrame) -> DataFrame:
-    """One row per registry id: its first in the newest file that has it."""
-    rows = downloaded_rows(files).filter("registry_id IS NOT NULL")
-    newest = last_per_key(rows, ["registry_id"], ["modified_at", "file_name", reverse("src_row")])
-    return newest.drop("file_name", "modified_at", "src_row")
+def downloaded_rows(files: DataFrame) -> DataFrame:
+    """The ``typed_rows`` of all ``registry_*.csv`` files."""
+    return typed_rows(scan_csv(files, "registry_", PLAYER_REGISTRY.names))
+
+
+def newest_entries(rows: DataFrame) -> DataFrame:
+    """One of the ``typed_rows`` per registry id: its first in the newest file that has it, its ``source_file``."""
+    order = ["modified_at", "file_name", reverse("src_row")]
+    newest = last_per_key(rows.filter("registry_id IS NOT NULL"), ["registry_id"], order)
+    return newest.drop("modified_at", "src_row").withColumnRenamed("file_name", "source_file")
 
 
 def merge_registry(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -64,6 +68,19 @@ def merge_registry(current: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*REGISTRY.names, action.alias("action"))
 
 
+class RegistryStore(TableStore):
+    """The local copy of the registry."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, {"registry": REGISTRY})
+
+    def merge(self, updates: DataFrame, current: DataFrame | None = None) -> DataFrame:
+        """Merge updates into the stored rows or into ``current``; give the written rows with their ``action``."""
+        merged = materialize(merge_registry(self.read("registry") if current is None else current, updates), "merged")
+        self.commit({"registry": Replace(merged)})
+        return self.read("registry").join(merged.select("registry_id", "action"), "registry_id")
+
+
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_registry(read_table(spark, data_dir, "player_registry"))
 
@@ -81,7 +98,5 @@ def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A download may be partial, so entries that it lacks are kept.
     """
-    updates = newest_downloads(read_table(spark, data_dir, "csv_files"))
-    store = TableStore(spark, run_folder(spark, "registry"), {"registry": schema(REGISTRY, action=TEXT)})
-    store.commit({"registry": Replace(merge_registry(read_registry(spark, data_dir), updates))})
-    return store.read("registry")
+    updates = newest_entries(downloaded_rows(read_table(spark, data_dir, "csv_files")))
+    return RegistryStore(spark, run_folder(spark, "registry")).merge(updates, read_registry(spark, data_dir))

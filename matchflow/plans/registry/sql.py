@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from matchflow.functions import sql as fn
+from matchflow.plans.analytics.sql import DECIDED
 from matchflow.plans.fixtures.sql import ALL_ROWS, PLAYER_DIMENSION, slots
+from matchflow.plans.registry.tournaments import GENERIC_WORDS
 from matchflow.schemas import PLAYER_REGISTRY
 
 
@@ -22,12 +24,12 @@ SELECT *, count(*) OVER (PARTITION BY name_key) AS namesakes FROM ({_REGISTRY})
 QUALIFY registry_id = min(registry_id) OVER (PARTITION BY name_key)"""
 
 
-def _enriched(players: str, extra: str) -> str:
+def _enriched(players: str, extra: str, index: str = NAME_INDEX) -> str:
     return f"""
     SELECT player_id, full_name, coalesce(p.registry_id, r.registry_id) AS registry_id,
         coalesce(p.height, r.height) AS height, coalesce(p.nationality, r.nationality) AS nationality,
         coalesce(p.hand, r.hand) AS hand, coalesce(p.birth_date, r.birth_date) AS birth_date, {extra}
-    FROM {players} p LEFT JOIN ({NAME_INDEX}) r
+    FROM {players} p LEFT JOIN ({index}) r
         ON p.registry_id IS NULL AND name_key = {fn.comparable_name("full_name")}"""
 
 
@@ -61,6 +63,14 @@ SELECT *, CASE WHEN registry_id IN (SELECT player_id FROM player_registry) THEN
 FROM updates
 UNION ALL SELECT * EXCLUDE (name_key), 'kept' FROM ({_REGISTRY}) ANTI JOIN updates USING (registry_id)"""
 
+_PUBLISHED_INDEX = f"""
+FROM (
+    FROM ({_DOWNLOADS}) WHERE registry_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY registry_id ORDER BY modified_at DESC, file_name DESC, src_row) = 1
+)
+QUALIFY registry_id = min(registry_id) OVER (PARTITION BY name_key)"""
+SYNC_PUBLISHED_REGISTRY = _enriched("stored_players", "file_name AS source_file", _PUBLISHED_INDEX)
+
 AMBIGUOUS_REGISTRY_NAMES = f"""
 WITH shared AS (
     SELECT name_key, count(*) AS candidates, min(registry_id) AS chosen_id, count(DISTINCT nationality) AS countries
@@ -139,3 +149,53 @@ twins AS (
     SELECT player_id, player_id AS other FROM people UNION SELECT player_id, b FROM reach JOIN ties ON other = a
 )
 SELECT player_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY ALL"""
+
+
+def _place(name: str) -> str:
+    words = rf"regexp_extract_all(lower(strip_accents({name})), '[\pL\p{{Nd}}]+')"
+    distinctive = f"list_filter(list_distinct({words}), lambda word: word NOT IN {tuple(GENERIC_WORDS)})"
+    return f"nullif(array_to_string(list_sort({distinctive}), ' '), '')"
+
+
+LINK_TOURNAMENTS_TO_HISTORY = f"""
+WITH editions AS (
+    SELECT DISTINCT tourney_id, tourney_name, {fn.compact_date("tourney_date")} AS first_day,
+        {_place("tourney_name")} AS place
+    FROM match_history WHERE tourney_id IS NOT NULL
+),
+nearest AS (
+    SELECT tournament_id, tourney_id, tourney_name, first_day AS tourney_date,
+        greatest(first_day - first_seen_date, 0, first_seen_date - first_day - 6)::INT AS days_apart
+    FROM stored_tournaments JOIN editions ON place = {_place("name")}
+    WHERE first_seen_date - first_day BETWEEN -14 AND 20
+    QUALIFY row_number() OVER (PARTITION BY tournament_id ORDER BY days_apart, tourney_id, first_day, tourney_name) = 1
+)
+SELECT tournament_id, name, nearest.* EXCLUDE (tournament_id)
+FROM stored_tournaments LEFT JOIN nearest USING (tournament_id)"""
+
+UNIFY_MATCH_HISTORY = f"""
+WITH ids AS (SELECT player_id, registry_id FROM ({ENRICH_PLAYERS})),
+pairs AS (
+    SELECT match_id, list_sort(list(registry_id)) AS pair
+    FROM (SELECT DISTINCT match_id, player_id FROM stored_match_players) LEFT JOIN ids USING (player_id)
+    GROUP BY ALL HAVING count(*) = 2 AND count(registry_id) = 2
+),
+feed AS (
+    SELECT match_id, tourney_id, start_time, score, pair, w.registry_id AS winner_id, l.registry_id AS loser_id,
+        row_number() OVER (PARTITION BY tourney_id, pair ORDER BY start_time NULLS LAST, match_id) AS nth
+    FROM stored_matches LEFT JOIN ({LINK_TOURNAMENTS_TO_HISTORY}) USING (tournament_id)
+    LEFT JOIN pairs USING (match_id) LEFT JOIN ({DECIDED}) d USING (match_id)
+    LEFT JOIN ids w ON w.player_id = d.winner_id LEFT JOIN ids l ON l.player_id = d.loser_id
+),
+history AS (
+    SELECT *, list_sort([winner_id, loser_id]) AS pair,
+        row_number() OVER (PARTITION BY tourney_id, list_sort([winner_id, loser_id]) ORDER BY history_id) AS nth
+    FROM (SELECT min(history_id) AS history_id, * EXCLUDE (history_id) FROM match_history GROUP BY ALL)
+)
+SELECT match_id, history_id,
+    CASE WHEN match_id IS NULL THEN 'history' WHEN history_id IS NULL THEN 'feed' ELSE 'both' END AS source,
+    if(history_id IS NULL, f.tourney_id, h.tourney_id) AS tourney_id, start_time, surface,
+    if(history_id IS NULL, f.winner_id, h.winner_id) AS winner_id,
+    if(history_id IS NULL, f.loser_id, h.loser_id) AS loser_id,
+    if(history_id IS NULL, f.score, h.score) AS score, f.winner_id != h.winner_id AS winner_differs
+FROM feed f FULL JOIN history h ON f.tourney_id = h.tourney_id AND f.pair = h.pair AND f.nth = h.nth"""

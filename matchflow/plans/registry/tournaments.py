@@ -16,7 +16,7 @@ from matchflow.sources.tables import read_table
 # Words for the tour or the kind of event, which one source writes and another leaves out.
 GENERIC_WORDS = ["atp", "wta", "itf", "challenger", "championships", "classic", "cup", "masters", "open", "trophy"]
 EDITION_DAYS = 7
-MAX_DAYS_APART = 7
+MAX_DAYS_APART = 14
 HISTORY_COLUMNS = ("tourney_id", "tourney_name", "tourney_date")
 
 
@@ -48,14 +48,14 @@ def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart:
         history.select(*HISTORY_COLUMNS)
         .distinct()
         .select(
-            F.col("tourney_id").alias("history_id"),
-            F.col("tourney_name").alias("history_name"),
-            compact_date(F.col("tourney_date")).alias("history_date"),
+            "tourney_id",
+            "tourney_name",
+            compact_date(F.col("tourney_date")).alias("tourney_date"),
             computed_once(place=_distinctive_words("tourney_name")),
         )
     )
-    slot = ["place", "history_date"]
-    by_slot = first_per_key(editions.dropna(), slot, ["history_id", "history_name"])
+    slot = ["place", "tourney_date"]
+    by_slot = first_per_key(editions.dropna(), slot, ["tourney_id", "tourney_name"])
     last_day = EDITION_DAYS - 1
     probes = (
         tournaments.select("tournament_id", "first_seen_date", computed_once(place=_distinctive_words("name")))
@@ -63,14 +63,14 @@ def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart:
         .selectExpr(
             "tournament_id",
             "place",
-            "date_sub(first_seen_date, day_of_edition) AS history_date",
+            "date_sub(first_seen_date, day_of_edition) AS tourney_date",
             f"greatest(-day_of_edition, 0, day_of_edition - {last_day}) AS days_apart",
         )
     )
     found = lookup(never_broadcast(probes), by_slot, slot, "inner").drop("place")
-    nearest = first_per_key(found, ["tournament_id"], ["days_apart", "history_id", "history_date"])
+    nearest = first_per_key(found, ["tournament_id"], ["days_apart", "tourney_id", "tourney_date"])
     return tournaments.join(nearest, "tournament_id", "left").select(
-        "tournament_id", "name", "history_id", "history_name", "history_date", "days_apart"
+        "tournament_id", "name", "tourney_id", "tourney_name", "tourney_date", "days_apart"
     )
 
 
@@ -87,3 +87,12 @@ def standardize_tournament_names(spark: SparkSession, data_dir: str) -> DataFram
     stored = read_table(spark, data_dir, "stored_tournaments").select("tournament_id", "name")
     listed = read_table(spark, data_dir, "fixtures").select("tournament_key", "tournament_name")
     return standard_names(stored.unionAll(listed))
+
+
+def link_tournaments_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored tournament with its edition in the public match history, if that has one.
+
+    The history knows nothing of the feed's ids. This link is what lets their matches be compared.
+    """
+    tournaments = read_table(spark, data_dir, "stored_tournaments")
+    return link_to_history(tournaments, read_table(spark, data_dir, "match_history"))

@@ -10,8 +10,14 @@ from statistics import mean
 from pyspark.sql import functions as F
 
 from matchflow.plans.registry.enrich import proposed_links
-from matchflow.plans.registry.learned import Evidence, learn_evidence, likeliest_entries, with_prior
-from matchflow.plans.registry.records import clean_registry, merge_registry, newest_downloads, read_registry
+from matchflow.plans.registry.learned import Evidence, learn_evidence, learned_links, likeliest_entries, with_prior
+from matchflow.plans.registry.records import (
+    RegistryStore,
+    clean_registry,
+    downloaded_rows,
+    newest_entries,
+    read_registry,
+)
 from matchflow.plans.registry.tournaments import link_to_history
 from matchflow.schemas import PLAYER_ATTRIBUTES, PLAYER_REGISTRY, TEXT, WAREHOUSE, schema
 from matchflow.sources.tables import read_table
@@ -93,10 +99,25 @@ def test_without_attributes_the_prior_beats_taking_the_lowest_id(spark, large_sa
     assert accuracy(learned.filter("candidates > 1")) >= 1.5 * accuracy(lowest.filter("candidate_count > 1"))
 
 
-def test_merging_the_same_downloads_again_changes_no_row(spark, awkward):
-    updates = newest_downloads(read_table(spark, awkward, "csv_files"))
-    once = merge_registry(read_registry(spark, awkward), updates)
-    assert bag(merge_registry(once, updates).drop("action")) == bag(once.drop("action"))
+def test_a_lone_namesake_with_another_birth_date_is_unlikely(spark):
+    people = invent_people(random.Random(19), 100)
+    born = dt.date(1990, 1, 31)
+    registry = as_registry(spark, people | {500: ("Unique", None, None, None, born)})
+    rows = [(str(key), f"A. {last}", key if key % 2 else None, *own) for key, (last, *own) in people.items()]
+    rows += [(f"stranger {number}", f"Z. Absent{number}") for number in range(10)]
+    rows += [{"player_id": str(date), "full_name": "A. Unique", "birth_date": date} for date in (born, DAY)]
+    links = learned_links(frame(spark, WAREHOUSE["players"], rows), registry).filter("registry_id = 500")
+    probability = dict(links.select("player_id", "probability").collect())
+    assert probability[str(born)] > 0.99 and probability[str(DAY)] < 0.5
+
+
+def test_merging_the_same_downloads_again_changes_no_row(spark, awkward, tmp_path):
+    updates = newest_entries(downloaded_rows(read_table(spark, awkward, "csv_files")))
+    store = RegistryStore(spark, tmp_path)
+    store.merge(updates, read_registry(spark, awkward))
+    once = bag(spark.read.parquet(*store.folders["registry"]))
+    assert store.merge(updates).filter("action = 'inserted'").isEmpty()
+    assert bag(spark.read.parquet(*store.folders["registry"])) == once
 
 
 def test_tournaments_link_to_the_nearest_edition_of_their_name(spark):
@@ -114,7 +135,7 @@ def test_tournaments_link_to_the_nearest_edition_of_their_name(spark):
         ("undated", "Faro", "2025"),
         ("generic", "Cup", "20251027"),
     ]
-    links = link_to_history(tournaments, frame(spark, HISTORY, history))
-    assert bag(links.select("tournament_id", "history_id", "days_apart")) == bag(
+    links = link_to_history(tournaments, frame(spark, HISTORY, history), max_days_apart=7)
+    assert bag(links.select("tournament_id", "tourney_id", "days_apart")) == bag(
         [("a", "this week", 0), ("b", "tie 1", 7), *((key, None, None) for key in "cdef")]
     )

@@ -19,6 +19,7 @@ TESTED_ELSEWHERE = {
     "elo_ratings",
     "impute_aces",
     "learned_registry_link",
+    "link_players_by_opponents",
     "match_winner_model",
     "player_pagerank",
     "player_style_clusters",
