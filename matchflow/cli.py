@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.catalog import ready_made_runs
+from matchflow.errors import MissingInputError
 from matchflow.plans.analytics import form, measures, ratings, summaries
 from matchflow.plans.feeds.monitoring import collection_states
 from matchflow.plans.feeds.snapshots import snapshot_files, write_snapshot_files
-from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.plans.warehouse.audit import integrity_problems
 from matchflow.session import build_session
-from matchflow.sinks.database import Database
-from matchflow.sinks.table_store import TableStore
+from matchflow.sinks.csv_export import CsvExport
+from matchflow.sinks.database import DEFAULT_SCHEMA, Database
 from matchflow.sinks.warehouse import LoadMode
 from matchflow.sources.api import FeedClient, HttpTransport
 from matchflow.sources.days import BACKFILL_DAYS, DayRange
@@ -59,11 +59,12 @@ STREAMS = {
 OPTIONS = {
     "--root": {"required": True, "help": "the workspace folder"},
     "--database": {"action": "store_true", "help": f"keep the five tables in the database at ${JDBC_URL_VARIABLE}"},
+    "--schema": {"default": DEFAULT_SCHEMA, "help": "the database schema of the tables (default: %(default)s)"},
     "--date": {"required": True, "type": dt.date.fromisoformat, "help": "the request date, or the last of a range"},
     "--days": {"type": int, "default": 1, "help": "the length of the range (default: %(default)s)"},
     "--tournament-key": {"help": "only this tournament's fixtures and odds"},
     "--player-key": {"help": "this player's profile"},
-    "--feed-url": {"required": True, "help": "the feed's address, without parameters"},
+    "--feed-url": {"help": "the feed's address, without parameters"},
     "--callers": {"type": int, "default": FeedClient.callers, "help": "parallel callers (default: %(default)s)"},
     "--timeout": {"type": float, "default": FeedClient.timeout, "help": "seconds per call (default: %(default)s)"},
     "--pause": {"type": float, "default": FeedClient.pause, "help": "seconds after a call (default: %(default)s)"},
@@ -75,6 +76,7 @@ OPTIONS = {
     "--load": {"action": "store_true", "help": "load the warehouse after the export; --database implies it"},
     "--load-mode": {"type": LoadMode, "choices": list(LoadMode), "default": LoadMode.REPLACE_MATCHES},
     "--folder": {"required": True, "help": "the folder of the CSV files"},
+    "--registry": {"required": True, "help": "the registry's CSV: a file, a folder, a pattern or a URL"},
     "--newest-only": {"action": "store_true", "help": "only the file that was written last"},
     "--data-dir": {"required": True, "help": "a folder of input tables, each called <name>.parquet"},
     "--inputs": {"required": True, "nargs": "+", "help": "the folder to watch; for settlement, quotes and fixtures"},
@@ -87,8 +89,7 @@ def fetch(args: argparse.Namespace) -> None:
     """Call the feed, record its answers, and show how complete the days then are."""
     if args.scope != "days" and (args.tournament_key or args.player_key):
         raise SystemExit("--tournament-key and --player-key only go with --scope days.")
-    client = FeedClient(HttpTransport(args.feed_url), args.callers, args.timeout, args.pause)
-    workspace, days = _workspace(args), _days(args)
+    client, workspace, days = _client(args), _workspace(args), _days(args)
     match args.scope:
         case "days":
             workspace.fetch(client, days, args.tournament_key, args.player_key)
@@ -114,20 +115,32 @@ def snapshots(args: argparse.Namespace) -> None:
 
 
 def daily(args: argparse.Namespace) -> None:
-    """Land and normalise one date, export it as CSV, and optionally load it."""
+    """Fetch one date if given --feed-url, land and normalise it, export it as CSV, and optionally load it."""
     workspace, load = _workspace(args), args.load or args.database
-    _print_folders(workspace.daily(args.date, load, args.load_mode))
+    if args.feed_url:
+        _print_folders(workspace.run(_client(args), DayRange(args.date), load, args.load_mode))
+    else:
+        _print_folders(workspace.daily(args.date, load, args.load_mode))
     if load:
         _print_sizes(workspace)
 
 
 def backfill(args: argparse.Namespace) -> None:
-    """Land and load a range of dates as one batch."""
+    """Land and load a range of dates as one batch. Given --feed-url, also fetch it first and export it."""
     workspace = _workspace(args)
-    workspace.backfill(_days(args), args.load_mode)
+    if args.feed_url:
+        _print_folders(workspace.run(_client(args), _days(args), mode=args.load_mode))
+    else:
+        workspace.backfill(_days(args), args.load_mode)
     _print_sizes(workspace)
 
 
+def refresh(args: argparse.Namespace) -> None:
+    """Fetch and load the results of matches that were stored without a winner."""
+    outcomes = _workspace(args).refresh(_client(args), _days(args))
+    outcomes.groupBy("outcome").agg(F.count("*").alias("matches")).orderBy("outcome").show()
+
+
 def load_csv(args: argparse.Namespace) -> None:
     """Load old fixtures_*.csv snapshots."""
     workspace = _workspace(args)
@@ -136,8 +149,8 @@ def load_csv(args: argparse.Namespace) -> None:
 
 
 def enrich(args: argparse.Namespace) -> None:
-    """Link players to registry_*.csv downloads and fill their missing attributes."""
-    print(f"Linked {_workspace(args).enrich(args.folder)} players.")
+    """Link players to the published registry and fill their missing attributes."""
+    print(f"Linked {_workspace(args).enrich(args.registry)} players.")
 
 
 def apply_profiles(args: argparse.Namespace) -> None:
@@ -187,18 +200,20 @@ def build_parser() -> argparse.ArgumentParser:
     def command(action: Callable[[argparse.Namespace], None], options: str = "") -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        for option in options.split():
+        for option in options.replace("--database", "--database --schema").split():
             added.add_argument(option, **OPTIONS[option])
         return added
 
     request_options = "--root --date --days --tournament-key --player-key"
-    command(fetch, f"{request_options} --scope --database --feed-url --callers --timeout --pause")
+    feed_options = "--feed-url --callers --timeout --pause"
+    command(fetch, f"{request_options} --scope --database {feed_options}")
     command(ingest, request_options)
     command(snapshots, "--root --date --days --folder")
-    command(daily, "--root --database --date --load --load-mode")
-    command(backfill, "--root --database --date --days --load-mode").set_defaults(days=BACKFILL_DAYS)
+    command(daily, f"--root --database --date --load --load-mode {feed_options}")
+    command(backfill, f"--root --database --date --days --load-mode {feed_options}").set_defaults(days=BACKFILL_DAYS)
+    command(refresh, f"--root --database --date --days {feed_options}").set_defaults(days=BACKFILL_DAYS)
     command(load_csv, "--root --database --folder --newest-only --load-mode")
-    command(enrich, "--root --database --folder")
+    command(enrich, "--root --database --registry")
     command(apply_profiles, "--root --database")
     command(link_history, "--root --database --folder --output")
     command(export, "--root --database")
@@ -213,7 +228,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         args.action(args)
-    except NoSnapshotError as error:
+    except MissingInputError as error:
         raise SystemExit(f"{error} Nothing was loaded.") from error
 
 
@@ -221,20 +236,27 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(master=args.master)
 
 
+def _client(args: argparse.Namespace) -> FeedClient:
+    if not args.feed_url:
+        raise SystemExit("This command needs --feed-url.")
+    return FeedClient(HttpTransport(args.feed_url), args.callers, args.timeout, args.pause)
+
+
 def _days(args: argparse.Namespace) -> DayRange:
     return DayRange(args.date, args.days)
 
 
 def _workspace(args: argparse.Namespace) -> Workspace:
     spark = _session(args)
-    return Workspace(spark, args.root, _database(spark) if getattr(args, "database", False) else None)
+    return Workspace(spark, args.root, _database(spark, args.schema) if getattr(args, "database", False) else None)
 
 
-def _database(spark: SparkSession) -> Database:
+def _database(spark: SparkSession, schema: str) -> Database:
     if JDBC_URL_VARIABLE not in os.environ:
         raise SystemExit(f"Set {JDBC_URL_VARIABLE} to use --database.")
     properties = {name: os.getenv(variable) for name, variable in JDBC_PROPERTY_VARIABLES.items()}
-    return Database(spark, os.environ[JDBC_URL_VARIABLE], {name: text for name, text in properties.items() if text})
+    given = {name: text for name, text in properties.items() if text}
+    return Database(spark, os.environ[JDBC_URL_VARIABLE], given, schema=schema)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -244,9 +266,9 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
-def _print_folders(store: TableStore) -> None:
-    for name, folders in store.folders.items():
-        print(name, *folders)
+def _print_folders(export: CsvExport) -> None:
+    for name in export.schemas:
+        print(name, export.path(name))
 
 
 def _print_sizes(workspace: Workspace) -> None:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.text import without_access_key
 from matchflow.operators.dedup import last_per_key
+from matchflow.operators.joins import lookup, without_keys_in
 from matchflow.schemas import FIXTURES_ENDPOINT, ODDS_ENDPOINT, PLAYERS_ENDPOINT, REQUESTS, RESPONSES, TEXT, schema
 from matchflow.session import cached, run_folder
 from matchflow.sinks.table_store import Append, TableStore
-from matchflow.sources.api import FeedClient, recorded_answer
+from matchflow.sources.api import Answer, FeedClient, recorded_answer
 from matchflow.sources.days import DayRange
 from matchflow.sources.tables import read_table
 
@@ -20,6 +22,30 @@ DAILY_ENDPOINTS = [FIXTURES_ENDPOINT, ODDS_ENDPOINT]
 CALLS_PER_TASK = 10_000
 
 
+@dataclass(frozen=True)
+class Recordings:
+    """Recorded responses that stand in for the feed. A request is answered by its last recording, failed or not."""
+
+    responses: DataFrame
+
+    def requests(self) -> DataFrame:
+        """All that can be answered."""
+        return self.responses.select(*REQUESTS.names).distinct()
+
+    def attached_to(self, requests: DataFrame) -> DataFrame:
+        """Add each request's ``recording``, if it has one. The last is chosen first, so that only its body moves."""
+        recency = ["fetched_at", "response_id"]
+        last = last_per_key(self.responses.select(*REQUESTS.names, *recency), REQUESTS.names, recency)
+        same = [F.expr(f"{name} <=> recorded.{name}") for name in REQUESTS.names]
+        chosen = requests.join(last.select(F.struct(*REQUESTS.names).alias("recorded"), "response_id"), same, "left")
+        recording = F.struct(*recency, *Answer._fields).alias("recording")
+        answered = lookup(chosen, self.responses.select("response_id", recording), ["response_id"])
+        return answered.drop("recorded", "response_id")
+
+
+Feed = FeedClient | Recordings
+
+
 class ResponseLog(TableStore):
     """Every answer that the feed gave, good or bad, beside the query that asked for it."""
 
@@ -29,36 +55,44 @@ class ResponseLog(TableStore):
     def responses(self) -> DataFrame:
         return self.read("responses")
 
-    def fetch(self, requests: DataFrame, client: FeedClient, calls_per_task: int = CALLS_PER_TASK) -> None:
-        """Call the feed and record each answer under a new id.
+    def fetch(self, requests: DataFrame, feed: Feed, calls_per_task: int = CALLS_PER_TASK) -> DataFrame:
+        """Call the feed, record each answer under a new id, and give those answers as they were written.
 
         The calls happen in the tasks that write, so a task that is lost repeats its calls but only
         one attempt's answers are ever recorded. A long list goes out in waves, each published on
         its own, which bounds both what a lost task repeats and what a failed job forgets.
         """
+        if isinstance(feed, Recordings):
+            return self._replay(requests, feed)
+        first_id = self._next_id()
         with cached(requests):
-            waves = math.ceil(requests.count() / (client.callers * calls_per_task))
+            waves = math.ceil(requests.count() / (feed.callers * calls_per_task))
             for wave in range(waves):
-                answers = client.call(requests.filter(F.pmod(F.xxhash64(*REQUESTS.names), waves) == wave))
-                self._record(answers.withColumn("response_id", F.monotonically_increasing_id() + self._next_id()))
-
-    def replay(self, recordings: DataFrame, callers: int) -> None:
-        """Issue every recorded request again without network; its last recording is its answer."""
-        last = last_per_key(recordings.select(*RESPONSES.names), REQUESTS.names, ["fetched_at", "response_id"])
-        requests = last.select(
-            *REQUESTS.names, "response_id", F.struct("http_status", "body", "error_text").alias("recording")
-        )
-        self._record(FeedClient(recorded_answer, callers, pause=0).call(requests))
+                answers = feed.call(requests.filter(F.pmod(F.xxhash64(*REQUESTS.names), waves) == wave))
+                numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + self._next_id())
+                self.commit({"responses": Append(_as_logged(numbered))})
+        return self.responses().filter(F.col("response_id") >= first_id)
+
+    def _replay(self, requests: DataFrame, recordings: Recordings) -> DataFrame:
+        """An answer keeps the id and time of its recording, and is not logged twice."""
+        recorded = recordings.attached_to(requests).dropna(subset=["recording"])
+        client = FeedClient(recorded_answer, self.spark.sparkContext.defaultParallelism, pause=0)
+        answered = client.call(recorded.select("*", "recording.response_id", "recording.fetched_at"))
+        answered = answered.withColumn("answer", F.col("answer").withField("fetched_at", F.col("fetched_at")))
+        staged = self.stage("responses", _as_logged(answered))
+        answers = self.read("responses", staged)
+        unseen = Append(without_keys_in(answers, self.responses(), ["response_id"])) if self.folders else staged
+        self.commit({"responses": unseen})
+        return answers
 
     def _next_id(self) -> int:
         return (self.responses().agg(F.max("response_id") + 1).first()[0] or 0) if self.folders else 0
 
-    def _record(self, answered: DataFrame) -> None:
-        pairs = F.transform("parameters", lambda pair: F.concat_ws("=", pair["name"], pair["value"]))
-        rows = answered.select(
-            "response_id", *REQUESTS.names, "answer.*", F.array_join(pairs, "&").alias("query_text")
-        )
-        self.commit({"responses": Append(rows.withColumn("error_text", without_access_key("error_text")))})
+
+def _as_logged(answered: DataFrame) -> DataFrame:
+    pairs = F.transform("parameters", lambda pair: F.concat_ws("=", pair["name"], pair["value"]))
+    rows = answered.select("response_id", *REQUESTS.names, "answer.*", F.array_join(pairs, "&").alias("query_text"))
+    return rows.withColumn("error_text", without_access_key("error_text"))
 
 
 def daily_calls(responses: DataFrame) -> DataFrame:
@@ -68,17 +102,19 @@ def daily_calls(responses: DataFrame) -> DataFrame:
 
 def day_requests(spark: SparkSession, days: DayRange, tournament_key: str | None = None) -> DataFrame:
     """One fixtures and one odds request per day, for all tournaments or for one."""
-    return tournament_requests(spark.range(1).select(F.lit(tournament_key).cast(TEXT).alias("tournament_id")), days)
+    each_day = spark.range(1).select(days.each_day(), F.lit(tournament_key).cast(TEXT).alias("tournament_key"))
+    return _to_daily_endpoints(each_day)
 
 
 def tournament_requests(tournaments: DataFrame, days: DayRange) -> DataFrame:
-    """One fixtures and one odds request per tournament and day."""
-    return tournaments.select("tournament_id", days.each_day()).select(
-        F.explode(F.lit(DAILY_ENDPOINTS)).alias("endpoint"),
-        "request_date",
-        F.col("tournament_id").alias("tournament_key"),
-        F.lit(None).cast(TEXT).alias("player_key"),
-    )
+    """One fixtures and one odds request per tournament for the whole range, filed under its last day."""
+    keys = tournaments.select(F.lit(days.last).alias("request_date"), F.col("tournament_id").alias("tournament_key"))
+    return _to_daily_endpoints(keys).withColumn("first_date", F.lit(days.first))
+
+
+def _to_daily_endpoints(subjects: DataFrame) -> DataFrame:
+    endpoint = F.explode(F.lit(DAILY_ENDPOINTS)).alias("endpoint")
+    return subjects.select(endpoint, "request_date", "tournament_key", F.lit(None).cast(TEXT).alias("player_key"))
 
 
 def player_requests(players: DataFrame, days: DayRange) -> DataFrame:
@@ -92,9 +128,12 @@ def player_requests(players: DataFrame, days: DayRange) -> DataFrame:
 
 
 def warehouse_requests(tournaments: DataFrame, players: DataFrame, days: DayRange) -> DataFrame:
-    """The requests that refresh a warehouse: each tournament on each day, and each player."""
+    """The requests that refresh a warehouse: each whole day, which finds new tournaments, and each stored key."""
+    by_day_or_player = day_requests(players.sparkSession, days).unionByName(
+        player_requests(players.filter("player_id != ''"), days)
+    )
     by_tournament = tournament_requests(tournaments.filter("tournament_id != ''"), days)
-    return by_tournament.unionByName(player_requests(players.filter("player_id != ''"), days))
+    return by_tournament.unionByName(by_day_or_player, allowMissingColumns=True)
 
 
 def call_report(responses: DataFrame) -> DataFrame:
@@ -114,6 +153,5 @@ def api_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This tries out request building and landing without network or quota. One row per distinct request.
     """
-    log = ResponseLog(spark, run_folder(spark, "responses"))
-    log.replay(read_table(spark, data_dir, "api_responses"), callers=spark.sparkContext.defaultParallelism)
-    return call_report(log.responses())
+    feed = Recordings(read_table(spark, data_dir, "api_responses"))
+    return call_report(ResponseLog(spark, run_folder(spark, "responses")).fetch(feed.requests(), feed))

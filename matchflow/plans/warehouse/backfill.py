@@ -35,9 +35,10 @@ def run_backfill(
     zone: LandingZone,
     warehouse: Warehouse | Database,
     mode: LoadMode = LoadMode.REPLACE_MATCHES,
+    freshest_wins: bool = False,
 ) -> None:
     """Land and load a range of days as one batch. Where days disagree, the newest one counts."""
-    with landed_batch(responses, days, zone) as batch:
+    with landed_batch(responses, days, zone, freshest_wins) as batch:
         warehouse.load(batch.tables(), mode)
 
 

@@ -9,18 +9,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.errors import NoSnapshotError
 from matchflow.plans.feeds.fetch import daily_calls
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.feeds.unwrap import endpoint_records
 from matchflow.plans.fixtures.normalize import FixtureBatch
 from matchflow.plans.fixtures.overview import match_overview
-from matchflow.plans.fixtures.rows import NoSnapshotError
 from matchflow.plans.warehouse.loads import warehouse_copy
 from matchflow.schemas import FIXTURES_ENDPOINT, NORMALIZED
 from matchflow.session import cached, run_folder, scratch_table
-from matchflow.sinks.csv_export import export_csv
+from matchflow.sinks.csv_export import CsvExport, export_csv
 from matchflow.sinks.database import Database
-from matchflow.sinks.table_store import TableStore
 from matchflow.sinks.warehouse import LoadMode, Warehouse
 from matchflow.sources.days import DayRange
 from matchflow.sources.tables import read_table
@@ -28,16 +27,42 @@ from matchflow.sources.tables import read_table
 RECENT_DAYS = 3
 
 
+def answered_batch(rows: DataFrame, freshest_wins: bool = False) -> FixtureBatch:
+    """The fixture rows of some answers as a batch in which the newest day counts.
+
+    A day's answers are joined into one snapshot, so a match that several list is there several times,
+    the oldest first. With ``freshest_wins`` it comes from the freshest of them alone.
+    """
+    if freshest_wins:
+        return FixtureBatch(rows, ["request_date", "fetched_at", "response_id"], newest_first=True)
+    return FixtureBatch(rows, position=["response_id", "src_row"], newest_first=True)
+
+
 @contextmanager
-def landed_batch(responses: DataFrame, days: DayRange, zone: LandingZone) -> Iterator[FixtureBatch]:
-    """Land the fixtures and odds responses of some days, and give each day's snapshot, newest first.
+def landed_batch(
+    responses: DataFrame, days: DayRange, zone: LandingZone, freshest_wins: bool = False
+) -> Iterator[FixtureBatch]:
+    """Land the fixtures and odds responses of some days, and give the last good answer to each request.
 
-    A day's snapshot joins the last good answer to each of its requests. A rejected response only
-    adds a row to the rejects, and a day without fixtures contributes nothing.
+    A rejected response only adds a row to the rejects, and a day without fixtures contributes nothing.
     """
     zone.ingest(daily_calls(responses), days)
     with scratch_table(zone.latest_fixtures(days), "fixture-rows") as rows:
-        yield FixtureBatch(rows, position=["response_id", "src_row"], newest_first=True)
+        yield answered_batch(rows, freshest_wins)
+
+
+def export_and_load(
+    batch: FixtureBatch, days: DayRange, export_root: str, warehouse: Warehouse | Database | None, mode: LoadMode
+) -> CsvExport:
+    """Normalise the batch of these days once for both. Raises ``NoSnapshotError`` if it is empty."""
+    if batch.rows.isEmpty():
+        raise NoSnapshotError(f"The feed gave no fixtures for {days}.")
+    tables = {name: rows.select(*NORMALIZED[name].names) for name, rows in batch.tables().items()}
+    with cached(*tables.values()):
+        export = export_csv(tables, export_root)
+        if warehouse:
+            warehouse.load(tables, mode)
+    return export
 
 
 def run_day(
@@ -47,20 +72,14 @@ def run_day(
     export_root: str,
     warehouse: Warehouse | Database | None = None,
     mode: LoadMode = LoadMode.REPLACE_MATCHES,
-) -> TableStore:
+    freshest_wins: bool = False,
+) -> CsvExport:
     """Process one date and give its export. Without a ``warehouse`` the run ends with the CSV export.
 
     Raises ``NoSnapshotError`` if the date has no fixtures; it never falls back on another date.
     """
-    with landed_batch(responses, DayRange(day), zone) as batch:
-        if batch.rows.isEmpty():
-            raise NoSnapshotError(f"The feed gave no fixtures for {day}.")
-        tables = {name: rows.select(*NORMALIZED[name].names) for name, rows in batch.tables().items()}
-        with cached(*tables.values()):
-            export = export_csv(tables, export_root)
-            if warehouse:
-                warehouse.load(tables, mode)
-    return export
+    with landed_batch(responses, DayRange(day), zone, freshest_wins) as batch:
+        return export_and_load(batch, DayRange(day), export_root, warehouse, mode)
 
 
 def last_day_with_fixtures(responses: DataFrame) -> dt.date:

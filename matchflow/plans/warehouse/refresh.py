@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.operators.joins import flag_keys, lookup
+from matchflow.operators.joins import flag_keys, with_keys_in
 from matchflow.plans.feeds.unwrap import players_feed
 from matchflow.plans.warehouse.loads import warehouse_copy
 from matchflow.schemas import FIXTURES_ENDPOINT, TEXT, Tables
@@ -15,30 +15,40 @@ from matchflow.sources.tables import read_table, read_warehouse
 PROFILE_ATTRIBUTES = ("nationality", "hand", "birth_date")
 
 
-def result_requests(warehouse: Tables, responses: DataFrame) -> DataFrame:
-    """The fixtures requests of each day that has ``undecided_matches``: stored with a start time, but no winner.
+def open_matches(warehouse: Tables) -> DataFrame:
+    """``match_id, tournament_id, request_date`` of the stored matches without a winner; the date is their start's."""
+    won = warehouse["match_players"].filter("is_winner").select("match_id").distinct()
+    undecided = warehouse["matches"].join(won, "match_id", "left_anti")
+    return undecided.select("match_id", "tournament_id", F.col("start_time").cast("date").alias("request_date"))
+
 
-    An answer only supersedes earlier ones to the same request. So a day is asked for in the way
-    that it was before, or as a whole if it never was.
+def result_requests(undecided: DataFrame, responses: DataFrame) -> DataFrame:
+    """The fixtures requests that cover ``open_matches``, each with the number of ``undecided_matches`` it is for.
+
+    A match is asked for by its day and its own tournament. A day is asked for whole if it was before, as
+    only the same request supersedes an answer, or if one of its matches has no tournament. Matches
+    without a start time cannot be asked for; they are counted in one row whose ``request_date`` is null.
     """
-    won = warehouse["match_players"].filter("is_winner").select("match_id").distinct()
-    days = (
-        warehouse["matches"]
-        .filter("start_time IS NOT NULL")
-        .join(won, "match_id", "left_anti")
-        .groupBy(F.col("start_time").cast("date").alias("request_date"))
-        .agg(F.count("*").alias("undecided_matches"))
-    )
-    calls = responses.filter(F.col("endpoint") == FIXTURES_ENDPOINT)
-    as_before = lookup(calls.select("request_date", "tournament_key").distinct(), days, ["request_date"], "inner")
-    never_asked = days.join(calls.select("request_date").distinct(), "request_date", "left_anti")
-    return as_before.unionByName(never_asked, allowMissingColumns=True).select(
+    no_tournament = "coalesce({}, '') = ''".format
+    asked_whole = responses.filter(F.col("endpoint") == FIXTURES_ENDPOINT).filter(no_tournament("tournament_key"))
+    unplaced = undecided.filter(no_tournament("tournament_id"))
+    whole_days = asked_whole.select("request_date").unionAll(unplaced.select("request_date")).distinct()
+    groups = flag_keys(undecided.groupBy("request_date", "tournament_id").count(), whole_days, "request_date", "whole")
+    return groups.groupBy(
         F.lit(FIXTURES_ENDPOINT).alias("endpoint"),
         "request_date",
-        "tournament_key",
+        F.expr("if(whole OR request_date IS NULL, NULL, tournament_id) AS tournament_key"),
         F.lit(None).cast(TEXT).alias("player_key"),
-        "undecided_matches",
-    )
+    ).agg(F.sum("count").alias("undecided_matches"))
+
+
+def requests_that_may_list(undecided: DataFrame, requests: DataFrame) -> DataFrame:
+    """Those of the given fixtures requests that are for the day of an open match and do not rule out its tournament."""
+    # Both sides spell out what they fit, so that the join is on equal keys. Null stands for the whole day.
+    wanted = undecided.selectExpr("request_date", "explode(array(tournament_id, NULL)) AS scope").distinct()
+    offered = requests.filter(F.col("endpoint") == FIXTURES_ENDPOINT)
+    offered = offered.selectExpr("*", "explode(array(nullif(tournament_key, ''), '')) AS scope")
+    return with_keys_in(offered, wanted, ["request_date", "scope"]).drop("scope").distinct()
 
 
 def completed_players(players: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -56,10 +66,10 @@ def completed_players(players: DataFrame, profiles: DataFrame) -> DataFrame:
 def undecided_match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that would bring the results of matches that were stored before they were played.
 
-    The rows can go straight to ``ResponseLog.fetch``.
+    The rows with a date can go straight to ``ResponseLog.fetch``. Every such match is counted in one row.
     """
     warehouse = read_warehouse(spark, data_dir, "matches", "match_players")
-    return result_requests(warehouse, read_table(spark, data_dir, "api_responses"))
+    return result_requests(open_matches(warehouse), read_table(spark, data_dir, "api_responses"))
 
 
 def enrich_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from matchflow.functions import sql as fn
-from matchflow.plans.feeds.sql import FIXTURE_RECORDS, PLAYERS_FEED
+from matchflow.plans.feeds.sql import API_SOURCE_REPLAY, FIXTURE_RECORDS, PLAYERS_FEED
 from matchflow.plans.fixtures.sql import LATEST_BATCH, LATEST_ROWS, catalogue_values, overview, slots, with_batch
 from matchflow.schemas import FACTS, MEASURES, TEXT, WAREHOUSE
 from matchflow.sources.tables import STORED_NAMES
@@ -182,12 +182,53 @@ GROUP BY ALL HAVING count(DISTINCT is_winner) = 2
 UNION SELECT 'stats_without_participant', match_id, player_id
 FROM stored_match_stats ANTI JOIN stored_match_players USING (match_id, player_id)"""
 
-UNDECIDED_MATCH_REQUESTS = """
-SELECT 'get_fixtures' AS endpoint, start_time::DATE AS request_date, tournament_key, NULL::TEXT AS player_key,
-    count(DISTINCT match_id) AS undecided_matches
-FROM stored_matches LEFT JOIN api_responses r ON r.endpoint = 'get_fixtures' AND r.request_date = start_time::DATE
-WHERE start_time IS NOT NULL AND match_id NOT IN (SELECT match_id FROM stored_match_players WHERE is_winner)
-GROUP BY start_time::DATE, tournament_key"""
+_OPEN_MATCHES = """
+SELECT *, start_time::DATE AS day FROM stored_matches
+WHERE match_id NOT IN (SELECT match_id FROM stored_match_players WHERE is_winner)"""
+
+UNDECIDED_MATCH_REQUESTS = f"""
+WITH open AS ({_OPEN_MATCHES}),
+whole_days AS (
+    SELECT request_date AS day FROM api_responses WHERE endpoint = 'get_fixtures' AND coalesce(tournament_key, '') = ''
+    UNION SELECT day FROM open WHERE tournament_id = '' AND day IS NOT NULL
+)
+SELECT 'get_fixtures' AS endpoint, day AS request_date, tournament_key, NULL::TEXT AS player_key,
+    count(*) AS undecided_matches
+FROM (
+    SELECT day, CASE WHEN day IS NOT NULL AND day NOT IN (FROM whole_days) THEN tournament_id END AS tournament_key
+    FROM open
+)
+GROUP BY day, tournament_key"""
+
+_REPLAYED_ROWS = f"""
+SELECT * EXCLUDE (record), record ->> 'statistics' AS statistics, request_date AS snapshot,
+    row_number() OVER (ORDER BY response_id, src_row) AS place
+FROM ({FIXTURE_RECORDS}) WHERE response_id IN (SELECT response_id FROM ({API_SOURCE_REPLAY}))"""
+
+FETCH_AND_LOAD = f"""{with_batch(_REPLAYED_ROWS, "DESC")}, {_REPLACED}
+SELECT *, participants AS exported_participants FROM ({_LOADED_OVERVIEW})"""
+
+_FRESHEST_ROWS = f"""
+SELECT * FROM ({_REPLAYED_ROWS})
+WHERE event_key IN (SELECT match_id FROM ({_OPEN_MATCHES})) AND EXISTS (
+    FROM ({_OPEN_MATCHES})
+    WHERE day = request_date AND (coalesce(requested_tournament, '') IN ('', tournament_id) OR tournament_id = '')
+)
+QUALIFY rank() OVER (PARTITION BY event_key ORDER BY fetched_at DESC, response_id DESC) = 1"""
+_LATE_RESULTS = f"""
+FROM ({_FRESHEST_ROWS})
+QUALIFY bool_or(event_winner IN ('First Player', 'Second Player')) OVER (PARTITION BY event_key)"""
+
+REFRESH_OPEN_MATCHES = f"""{with_batch(_LATE_RESULTS)}, {_MERGED}
+SELECT match_id, CASE
+        WHEN from_batch THEN 'refreshed' WHEN match_id IN (SELECT event_key FROM ({_FRESHEST_ROWS})) THEN 'pending'
+        WHEN start_time IS NULL THEN 'undated' ELSE 'unanswered' END AS outcome,
+    score, start_time,
+    (SELECT count(*) FROM loaded_match_players p WHERE p.match_id = m.match_id) AS participants,
+    (SELECT count(*) FROM loaded_match_players p WHERE p.match_id = m.match_id AND is_winner) AS winners,
+    (SELECT count(*) FROM loaded_match_stats s WHERE s.match_id = m.match_id) AS stat_rows,
+    (SELECT sum(ace)::BIGINT FROM loaded_match_stats s WHERE s.match_id = m.match_id) AS aces
+FROM loaded_matches m WHERE match_id IN (SELECT match_id FROM ({_OPEN_MATCHES}))"""
 
 ENRICH_FROM_PROFILES = f"""
 WITH filled AS (

@@ -76,18 +76,18 @@ class HttpTransport:
 
 def recorded_answer(request: Mapping[str, Any], timeout: float) -> Answer:
     """A transport without network: each request row brings its answer along as ``recording``."""
-    return Answer(**request["recording"])
+    recording = request["recording"]
+    return Answer(*map(recording.get, Answer._fields)) if recording else Answer(error_text="It was never recorded.")
 
 
-def request_parameters() -> Column:
+def request_parameters(first_date: Column) -> Column:
     """A request's ``(name, value)`` pairs in the order they are sent; empty ones are left out."""
     for_player = F.col("endpoint") == PLAYERS_ENDPOINT
-    day = F.when(~for_player, F.col("request_date").cast("string"))
     values = {
         "method": F.col("endpoint"),
         "player_key": F.when(for_player, F.col("player_key")),
-        "date_start": day,
-        "date_stop": day,
+        "date_start": F.when(~for_player, first_date.cast("string")),
+        "date_stop": F.when(~for_player, F.col("request_date").cast("string")),
         "tournament_key": F.when(~for_player, F.col("tournament_key")),
     }
     pairs = F.array(*(record(name=F.lit(name), value=value) for name, value in values.items()))
@@ -108,8 +108,12 @@ class FeedClient:
     pause: float = 0.6
 
     def call(self, requests: DataFrame) -> DataFrame:
-        """Add ``parameters`` and ``answer`` (fetched_at, http_status, body, error_text) to each request."""
-        prepared = requests.withColumn("parameters", request_parameters())
+        """Add ``parameters`` and ``answer`` (fetched_at, http_status, body, error_text) to each request.
+
+        A request with a ``first_date`` asks for all days from that one to its ``request_date``.
+        """
+        first_date = F.coalesce(*(name for name in ("first_date", "request_date") if name in requests.columns))
+        prepared = requests.withColumn("parameters", request_parameters(first_date))
         kept = prepared.drop("recording").schema
         answer = schema(fetched_at=TIMESTAMP, http_status=INT, body=TEXT, error_text=TEXT)
         arrow_answer = pa.struct(

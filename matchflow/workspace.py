@@ -8,21 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.plans.feeds.fetch import ResponseLog, day_requests, player_requests, warehouse_requests
+from matchflow.plans.feeds.fetch import Feed, ResponseLog, day_requests, player_requests, warehouse_requests
 from matchflow.plans.feeds.landing import LandingZone
 from matchflow.plans.feeds.monitoring import open_requests
 from matchflow.plans.feeds.unwrap import endpoint_records, latest_profiles
 from matchflow.plans.fixtures.legacy import legacy_batch, newest_file
-from matchflow.plans.registry.enrich import enrich
-from matchflow.plans.registry.records import newest_downloads
+from matchflow.plans.registry.enrich import sync_registry
 from matchflow.plans.registry.tournaments import HISTORY_COLUMNS, link_to_history
 from matchflow.plans.warehouse.backfill import run_backfill
 from matchflow.plans.warehouse.daily import run_day
-from matchflow.plans.warehouse.refresh import completed_players, result_requests
+from matchflow.plans.warehouse.end_to_end import refresh_results, run_from_feed
+from matchflow.plans.warehouse.refresh import completed_players, open_matches, result_requests
 from matchflow.schemas import PLAYERS_ENDPOINT, REQUESTS, WAREHOUSE
-from matchflow.sinks.csv_export import export_csv
+from matchflow.sinks.csv_export import CsvExport, export_csv
 from matchflow.sinks.database import Database
-from matchflow.sinks.table_store import TableStore
 from matchflow.sinks.warehouse import LoadMode, Warehouse
 from matchflow.sources.api import FeedClient
 from matchflow.sources.csv_files import read_folder, scan_csv
@@ -33,12 +32,14 @@ from matchflow.sources.days import DayRange
 class Workspace:
     """The folders ``responses``, ``landing``, ``warehouse``, ``daily_export`` and ``export`` under ``root``.
 
-    With a ``database``, the five tables live there instead of in the ``warehouse`` folder.
+    With a ``database``, the five tables live there instead of in the ``warehouse`` folder. Where several
+    answers of a day list a match, the freshest counts; without ``freshest_wins`` they are joined, oldest first.
     """
 
     spark: SparkSession
     root: str
     database: Database | None = None
+    freshest_wins: bool = True
 
     def response_log(self) -> ResponseLog:
         return ResponseLog(self.spark, f"{self.root}/responses")
@@ -65,7 +66,7 @@ class Workspace:
         self.response_log().fetch(requests, client)
 
     def fetch_stored(self, client: FeedClient, days: DayRange) -> None:
-        """Ask for each day by stored tournament, and for every stored player's profile."""
+        """Ask for each day, for each stored tournament over the whole range, and for every stored player."""
         warehouse = self.warehouse()
         requests = warehouse_requests(warehouse.read("tournaments"), warehouse.read("players"), days)
         self.response_log().fetch(requests, client)
@@ -78,20 +79,32 @@ class Workspace:
     def fetch_results(self, client: FeedClient, days: DayRange) -> None:
         """Ask only for the days of stored matches that have no winner yet."""
         log = self.response_log()
-        log.fetch(days.select(result_requests(self.tables(), log.responses())).select(*REQUESTS.names), client)
+        requests = result_requests(open_matches(self.tables()), log.responses())
+        log.fetch(days.select(requests).select(*REQUESTS.names), client)
+
+    def run(
+        self, feed: Feed, days: DayRange, load: bool = True, mode: LoadMode = LoadMode.REPLACE_MATCHES
+    ) -> CsvExport:
+        """Fetch, land, normalise, export and load some days in one go, and give the export."""
+        return run_from_feed(self.spark, self.root, feed, days, self.warehouse() if load else None, mode)
+
+    def refresh(self, feed: Feed, days: DayRange | None = None) -> DataFrame:
+        """Fetch and load the results of the matches that have no winner yet; give each one's outcome."""
+        return refresh_results(self.root, feed, self.warehouse(), days)
 
     def ingest(self, days: DayRange | None, tournament_key: str | None = None, player_key: str | None = None) -> None:
         """Land the recorded responses that were not landed before."""
         self.landing().ingest(self.response_log().responses(), days, tournament_key, player_key)
 
-    def daily(self, day: dt.date, load: bool, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> TableStore:
+    def daily(self, day: dt.date, load: bool, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> CsvExport:
         """Land, normalise and export one date's recorded responses, load them if asked to, and give the export."""
         target = self.warehouse() if load else None
-        return run_day(self.response_log().responses(), day, self.landing(), f"{self.root}/daily_export", target, mode)
+        responses, export_root = self.response_log().responses(), f"{self.root}/daily_export"
+        return run_day(responses, day, self.landing(), export_root, target, mode, self.freshest_wins)
 
     def backfill(self, days: DayRange, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> None:
         """Land and load the recorded responses of a range of days as one batch."""
-        run_backfill(self.response_log().responses(), days, self.landing(), self.warehouse(), mode)
+        run_backfill(self.response_log().responses(), days, self.landing(), self.warehouse(), mode, self.freshest_wins)
 
     def load_csv(self, folder: str, newest_only: bool = False, mode: LoadMode = LoadMode.REPLACE_MATCHES) -> None:
         """Load a folder of ``fixtures_*.csv`` snapshots, or only the one that was written last."""
@@ -99,9 +112,9 @@ class Workspace:
         with legacy_batch(newest_file(files) if newest_only else files) as batch:
             self.warehouse().load(batch.tables(), mode)
 
-    def enrich(self, folder: str) -> int:
-        """Link the unlinked players to a folder of ``registry_*.csv`` downloads; give the number linked."""
-        return enrich(self.warehouse(), newest_downloads(read_folder(self.spark, folder)))
+    def enrich(self, source: str) -> int:
+        """Link the unlinked players to the registry at a file, folder, pattern or URL; give the number linked."""
+        return sync_registry(self.warehouse(), source)
 
     def apply_profiles(self) -> None:
         """Fill the players' missing attributes from the recorded player profiles."""
@@ -114,6 +127,6 @@ class Workspace:
         history = scan_csv(read_folder(self.spark, folder), "matches_", HISTORY_COLUMNS)
         return link_to_history(self.warehouse().read("tournaments"), history)
 
-    def export(self) -> TableStore:
+    def export(self) -> CsvExport:
         """Export the whole warehouse as CSV."""
         return export_csv(self.tables(), f"{self.root}/export")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from matchflow import cli
@@ -49,11 +51,11 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys, command
     assert "|get_odds|failed|3|" in capsys.readouterr().out.replace(" ", "")
 
     command(f"snapshots --date 2025-10-27 --folder {tmp_path}/raw")
-    (snapshot,) = tmp_path.glob("raw/file_name=fixtures_*.csv/part-*")
+    (snapshot,) = tmp_path.glob("raw/file_name=fixtures_*.csv/*/part-*")
     assert snapshot.read_text().splitlines()[1].startswith("50,2025-10-27,A. Silva,100,9:00,First Player,7,8,")
 
     command("daily --date 2025-10-27")
-    assert list(tmp_path.glob("daily_export/matches/*/*.csv")) and stored_matches() == set()
+    assert list(tmp_path.glob("daily_export/matches/*.csv")) and stored_matches() == set()
     command("daily --date 2025-10-27 --load")
     with pytest.raises(SystemExit, match="no fixtures for 2025-10-26"):
         command("daily --date 2025-10-26 --load --load-mode replace")
@@ -61,9 +63,15 @@ def test_from_the_feed_to_a_report(spark, tmp_path, monkeypatch, capsys, command
     command("backfill --date 2025-10-27")
     assert stored_matches() == {"99", "100"}
 
+    with pytest.raises(SystemExit, match="no matches"):
+        command("backfill --date 2024-01-01 --load-mode replace")
+    assert stored_matches() == {"99", "100"}
+
     (tmp_path / "downloads").mkdir()
-    (tmp_path / "downloads/registry_1.csv").write_text("player_id,name_first,name_last\n1,Ana,Silva\n")
-    command(f"enrich --folder {tmp_path}/downloads")
+    with pytest.raises(SystemExit, match="No file matches"):
+        command(f"enrich --registry {tmp_path}/downloads")
+    (tmp_path / "downloads/atp_players.csv").write_text("player_id,name_first,name_last\n1,Ana,Silva\n")
+    command(f"enrich --registry {tmp_path}/downloads")
     assert "Linked 1 players." in capsys.readouterr().out
 
     command(f"report seasons --output {tmp_path}/seasons")
@@ -82,6 +90,29 @@ def test_a_late_result_replaces_the_match_that_was_stored_without_one(spark, tmp
     assert bag(participants) == bag([("100", "7", False), ("100", "8", True)])
 
 
+def test_one_command_goes_from_the_feed_to_a_database_schema(spark, tmp_path, monkeypatch, capsys, command):
+    with embedded_database(spark) as database:
+        monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)
+        for name, winner in (("daily", ""), ("refresh", "First Player")):
+            feed = FakeFeed(tmp_path / name, {"get_fixtures": [match(100, winner)]})
+            monkeypatch.setattr(cli, "HttpTransport", lambda url, feed=feed: feed)
+            command(f"{name} --date 2025-10-27 --feed-url {FEED_URL} --pause 0 --database --schema tennis")
+        participants = replace(database, schema="tennis").read("match_players")
+        assert bag(participants) == bag([("100", "7", True), ("100", "8", False)])
+        assert database.read("matches").isEmpty() and list(tmp_path.glob("daily_export/matches/*.csv"))
+    assert "|refreshed|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_freshest_of_overlapping_answers_counts(spark, tmp_path, monkeypatch, command):
+    for scope, winner in (("", ""), ("--tournament-key 50", "Second Player")):
+        feed = FakeFeed(tmp_path / "calls", {"get_fixtures": [match(100, winner)]})
+        monkeypatch.setattr(cli, "HttpTransport", lambda url, feed=feed: feed)
+        command(f"fetch {scope} --date 2025-10-27 --feed-url {FEED_URL} --pause 0")
+    command("backfill --date 2025-10-27")
+    participants = Workspace(spark, str(tmp_path)).warehouse().read("match_players")
+    assert bag(participants) == bag([("100", "7", False), ("100", "8", True)])
+
+
 def test_a_filter_that_would_be_ignored_is_refused(command):
     with pytest.raises(SystemExit, match="--scope days"):
         command(f"fetch --scope gaps --tournament-key 50 --date 2025-10-27 --feed-url {FEED_URL}")
@@ -95,7 +126,7 @@ def test_the_newest_csv_snapshot_goes_to_a_database_and_back_to_csv(spark, tmp_p
         monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)
         cli.main(["load-csv", *target, "--folder", str(tmp_path), "--newest-only"])
         cli.main(["export", *target])
-    parts = tmp_path.glob("workspace/export/match_players/*/*.csv")
+    parts = tmp_path.glob("workspace/export/match_players/*.csv")
     lines = {line for part in parts for line in part.read_text().split()}
     assert lines == {"match_id,player_id,is_winner", "2,8,false"}
 
@@ -116,7 +147,7 @@ def test_a_warehouse_is_completed_from_the_feed_and_from_a_history(spark, tmp_pa
     command("ingest --date 2025-10-30")
     command("apply-profiles")
     workspace = Workspace(spark, str(tmp_path))
-    assert bag(workspace.landing().report().select("feed")) == bag([("fixtures",), ("odds",), ("players",)])
+    assert bag(workspace.landing().report().select("feed")) == {("fixtures",): 2, ("odds",): 2, ("players",): 1}
     assert workspace.warehouse().read("players").first().hand == "L"
 
 

@@ -21,7 +21,7 @@ def test_every_request_is_issued_once_and_failures_are_rows(spark, tmp_path):
     stored = tables(spark, tournaments=[("a&b",), ("",)], players=[("7",), ("007",), ("",)])
     log = ResponseLog(spark, tmp_path / "log")
     requests = warehouse_requests(stored["tournaments"], stored["players"], DayRange(DAY))
-    log.fetch(requests.unionByName(day_requests(spark, DayRange(DAY))), FeedClient(feed, pause=0))
+    log.fetch(requests, FeedClient(feed, pause=0))
 
     recorded = log.responses().collect()
     assert bag((row.query_text, row.http_status) for row in recorded) == bag(
@@ -39,6 +39,14 @@ def test_every_request_is_issued_once_and_failures_are_rows(spark, tmp_path):
     assert "made" not in repr(recorded) and "APIkey=***" in repr(recorded)
 
 
+def test_a_stored_tournament_is_asked_for_once_and_every_day_as_a_whole(spark, tmp_path):
+    feed, stored = FakeFeed(tmp_path / "calls", {}), tables(spark, tournaments=[("50",)])
+    requests = warehouse_requests(stored["tournaments"], stored["players"], DayRange(DAY, 2))
+    ResponseLog(spark, tmp_path / "log").fetch(requests, FeedClient(feed, pause=0))
+    asked = bag((call["date_start"][-2:], call["date_stop"][-2:], call.get("tournament_key")) for call in feed.calls())
+    assert asked == {("26", "27", "50"): 2, ("26", "26", None): 2, ("27", "27", None): 2}
+
+
 def test_a_caller_pauses_after_each_call(spark, tmp_path):
     feed = FakeFeed(tmp_path / "calls", {"get_odds": 500})
     client = FeedClient(feed, callers=1, pause=0.2)
