@@ -17,7 +17,7 @@ EXPECTED_RELIABILITY = np.array([[0.25, 0.72, 0.03], [0.01, 0.39, 0.60]])
 EXPECTED_PREVALENCE = 0.3
 # The expectation weighs this many spans plus a share of the corpus. That fixes which class is the
 # true one, and keeps a kind that is never or always true from being split in two.
-PRIOR_SPANS = 20.0
+PRIOR_SPANS = 200.0
 PRIOR_SHARE = 0.5
 MAX_ITERATIONS = 200
 
@@ -61,7 +61,9 @@ class SpanClassifier:
     weights: list[list[float]]
 
 
-def fit_span_classifier(features: np.ndarray, levels: list[int], truth: np.ndarray, counts: np.ndarray) -> SpanClassifier:
+def fit_span_classifier(
+    features: np.ndarray, levels: list[int], truth: np.ndarray, counts: np.ndarray
+) -> SpanClassifier:
     """Fit to the label model's soft labels. Column ``i`` of ``features`` holds values below ``levels[i]``."""
     indicators = (np.eye(size)[column] for size, column in zip(levels, features.T))
     design = np.column_stack([np.full(len(features), INTERCEPT), *indicators])

@@ -59,12 +59,13 @@ def learn_profiles(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguagePro
     def bundle(batches: Batches) -> Batches:
         for batch in batches:
             languages = batch["lang"].dictionary_encode()
-            rows, counts, shape = np.asarray(languages.indices), np.asarray(batch["n"]), (len(languages.dictionary), dimensions)
-            vectors = _bundle(rows, *numbered(np.asarray(batch["gram"])), counts, shape, np.float64)
+            rows, shape = np.asarray(languages.indices), (len(languages.dictionary), dimensions)
+            vectors = _bundle(rows, *numbered(np.asarray(batch["gram"])), np.asarray(batch["n"]), shape, np.float64)
             yield pa.record_batch({"lang": languages.dictionary, "vector": matrix_to_lists(vectors)})
 
     texts = docs.select(F.col("lang").cast("string"), whole_text()).dropna()
-    counts = texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "lang string, gram long, n long")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     parts = counts.mapInArrow(bundle, "lang string, vector array<double>").select("lang", F.posexplode("vector"))
     sums = parts.groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     profiles = sums.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(pos, value))).value AS vector"))
@@ -128,7 +129,7 @@ def _bind(grams: np.ndarray, dimensions: int) -> np.ndarray:
 def _bundle(
     rows: np.ndarray, grams: np.ndarray, places: np.ndarray, counts: np.ndarray, shape: tuple[int, int], precision: type
 ) -> np.ndarray:
-    """Add to each of ``rows`` the trigram ``grams[place]``. Weights are whole, so their sums are the same in any order."""
+    """Add to each of ``rows`` its ``grams[place]``. Weights are whole, so their sums are the same in any order."""
     order = np.argsort(places, kind="stable")
     rows, places, weights = rows[order], places[order], np.round(8 * np.sqrt(counts[order]))
     ones = np.zeros(shape)

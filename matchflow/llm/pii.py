@@ -69,7 +69,8 @@ def _candidates(text: Column, kind: Kind, rank: int) -> Column:
     """The matches of one kind. Their positions follow from the lengths of the matches and of the gaps between."""
 
     def candidate(span: Column, gap: Column, end: Column) -> Column:
-        features = F.lit(None).cast("array<int>") if kind.rule else _features(kind, span, F.right(gap, F.lit(CONTEXT_CHARS)))
+        before = F.right(gap, F.lit(CONTEXT_CHARS))
+        features = F.lit(None).cast("array<int>") if kind.rule else _features(kind, span, before)
         found = record(start=end - F.length(span), rank=F.lit(rank), end=end, kind=F.lit(kind.name), features=features)
         return F.when(kind.rule(span), found) if kind.rule else found
 
@@ -98,9 +99,14 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def doubled(partial: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(partial, lambda value, at: F.when(at >= reach, combine(partial[at - reach], value)).otherwise(value))
+        return F.transform(
+            partial, lambda value, at: F.when(at >= reach, combine(partial[at - reach], value)).otherwise(value)
+        )
+
+    def scanned(some: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(some) + 1).cast("int")), some, doubled)
 
-    return using(values, lambda some: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(some) + 1).cast("int")), some, doubled))
+    return using(values, scanned)
 
 
 def _train(scanned: DataFrame) -> dict[str, SpanClassifier]:
@@ -149,7 +155,8 @@ def _masked(text: Column, spans: Column) -> Column:
 
     def between(pages: Column, start: Column, end: Column) -> Column:
         first, last = F.floor(start / PAGE_CHARS).cast("int"), F.floor(end / PAGE_CHARS).cast("int")
-        return F.substring(F.array_join(F.slice(pages, first + 1, last - first + 1), ""), start % PAGE_CHARS + 1, end - start)
+        spanned = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return F.substring(spanned, start % PAGE_CHARS + 1, end - start)
 
     def pieces(pages: Column, reach: Column) -> Column:
         def tagged(span: Column, at: Column) -> Column:

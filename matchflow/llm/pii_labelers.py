@@ -31,7 +31,8 @@ def _digits(span: Column) -> Column:
 
 
 def _is_card(span: Column) -> Column:
-    digits = F.transform(F.split(F.reverse(_digits(span)), ""), lambda digit, place: digit.cast("int") * (1 + place % 2))
+    backwards = F.split(F.reverse(_digits(span)), "")
+    digits = F.transform(backwards, lambda digit, place: digit.cast("int") * (1 + place % 2))
     luhn = F.aggregate(digits, F.lit(0), lambda total, value: total + F.when(value > 9, value - 9).otherwise(value))
     return F.when(F.length(_digits(span)).between(12, 19), luhn % 10 == 0).otherwise(False)
 
@@ -86,10 +87,11 @@ FAMILY_NAMES = """
     Sánchez Schmidt Schneider Smith Taylor Wagner Weber Williams Wilson
 """
 # Words that make a pair of capitalised words the name of a thing.
-THING_WORDS = "Avenue Bank City College Commons Company Foundation Group Hotel Inc License Ltd Public Road Street University"
+THING_WORDS = "Avenue Bank City Commons Company Foundation Group Hotel Inc License Ltd Public Road Street University"
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way"
 # Words before a number that make it the number of a thing.
 CATALOGUE_CUES = _any_word("build invoice isbn item model order part ref serial sku ticket tracking version")
+DIGEST_CUES = _any_word("checksum commit digest hash sha")
 
 CERTAIN_KINDS = (
     Kind(
@@ -153,7 +155,7 @@ VOTED_KINDS = (
         r"[\w-](?<![\w-].)[\w-]{19,}+(?<=[0-9][\w-]{0,19})",
         regex=Vote(r"^(?:[^0-9]*+[0-9]++){4}", r"^[0-9_-]*+$"),
         gazetteer=Vote("^(?:AIza|AKIA|ghp_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-)"),
-        context=Vote(_any_word("apikey bearer key password secret token"), _any_word("checksum commit digest hash sha")),
+        context=Vote(_any_word("apikey bearer key password secret token"), DIGEST_CUES),
     ),
     Kind(
         "spelled_email",

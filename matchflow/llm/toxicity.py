@@ -160,13 +160,15 @@ def _design(counted: Mapping[str, pa.Array] | pa.Table, n_features: int) -> Spar
     n_words = np.asarray(counted["n_words"])
     rows = np.repeat(np.arange(len(n_words)), np.asarray(pc.list_value_length(counted["columns"])))
     words = SparseRows(rows, columns, 1 + np.log(counts), (len(n_words), n_features))
-    return words.beside(np.column_stack([np.full(len(n_words), INTERCEPT), np.log1p(n_words), np.log1p(n_words / 1000)]))
+    constants = [np.full(len(n_words), INTERCEPT), np.log1p(n_words), np.log1p(n_words / 1000)]
+    return words.beside(np.column_stack(constants))
 
 
 def _evidence(hits, rows_with, positives, n_rows):
     """By how many standard deviations ``hits`` exceeds chance; for Spark columns and numpy arrays alike."""
     rate = (positives + 0.5) / (n_rows + 1)
-    return (hits - rows_with * rate - 1) / (rows_with * rate * (1 - rate) * (1 - rows_with / (n_rows + 1)) + 0.25) ** 0.5
+    variance = rows_with * rate * (1 - rate) * (1 - rows_with / (n_rows + 1))
+    return (hits - rows_with * rate - 1) / (variance + 0.25) ** 0.5
 
 
 def _telling_features(texts: DataFrame, n_categories: int) -> np.ndarray:
@@ -192,7 +194,8 @@ def _fit(design: SparseRows, target: np.ndarray, weights: np.ndarray, n_features
     if not weights @ target:
         return None
     presence = SparseRows(design.rows, design.columns, np.ones(len(design.rows)), design.shape)
-    wanted = _evidence((weights * target) @ presence, weights @ presence, weights @ target, weights.sum()) >= MIN_EVIDENCE
+    evidence = _evidence((weights * target) @ presence, weights @ presence, weights @ target, weights.sum())
+    wanted = evidence >= MIN_EVIDENCE
     wanted[n_features:] = True
     return fit_logistic(design.only_columns(wanted), target, weights, PENALTY)
 
