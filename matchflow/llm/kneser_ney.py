@@ -75,7 +75,7 @@ def with_surprisal(
     """
     others = docs.drop("text", "n_predicted", "surprisal").columns
     rows = docs.select(F.struct(*(f"`{name}`" for name in others)).alias("row"), _language(), whole_text())
-    schema = f"{rows.select('row').schema.toDDL()}, n_predicted long, surprisal double"
+    schema = f"{rows.select('row').schema.toNullable().toDDL()}, n_predicted long, surprisal double"
     if model.entries > max_broadcast_entries:
         scored = _score_by_join(rows, model, schema)
     else:
@@ -183,7 +183,9 @@ class _HashArrays:
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(keys), default)
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        # Searching in ascending order reads the array from front to back, which the cache makes several times faster.
+        ascending, places = np.argsort(keys), np.empty(len(keys), np.intp)
+        places[ascending] = np.minimum(np.searchsorted(self.keys, keys[ascending]), len(self.keys) - 1)
         return np.where(self.keys[places] == keys, self.values[places].astype(float), default)
 
 
