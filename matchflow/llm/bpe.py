@@ -8,7 +8,7 @@
 4. The ids return to their block, where the documents are reassembled by position. The documents
    wait in a table that is bucketed by block, and are never shuffled.
 
-Decoding explodes the ids, joins the table of each token's bytes and concatenates them.
+Decoding flattens the ids, joins the table of each token's bytes and concatenates them.
 """
 
 from __future__ import annotations
@@ -27,21 +27,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import Batches, instead_of_text, lists, offsets, run_bounds, text_slices
 from matchflow.llm.corpus import whole_text
 from matchflow.operators.joins import never_broadcast
-from matchflow.session import materialize, run_folder
+from matchflow.session import materialize, run_folder, scratch_table, settings
 
 # The pre-tokenisation pattern that belongs to the public 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 32 << 20
-WORDS_AT_ONCE = 1 << 18
+ITEMS_AT_ONCE = 1 << 19
 MAX_TOKENS = 1 << 20
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, which has one base64 token and its rank per line."""
@@ -77,6 +79,7 @@ def encode(
     There are no special tokens; their spellings are ordinary text. An empty or null text has no ids.
     """
     _check(ranks)
+    spark = docs.sparkSession
     split = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
         partial(_split, pattern=pattern, block_bytes=block_bytes),
         "doc_id long, block long, slots array<int>, first_new_slot int, new_words array<string>",
@@ -85,35 +88,41 @@ def encode(
     words = blocks.select("block", "first_new_slot", F.posexplode("new_words").alias("position", "word"))
     words = words.selectExpr("block", "first_new_slot + position AS slot", "word")
 
-    shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    vocabulary = words.select("word").distinct()
-    vocabulary = vocabulary.mapInArrow(partial(_encode_words, ranks=shared_ranks), "word string, ids array<int>")
-    encoded = never_broadcast(words).join(materialize(vocabulary, "encoded-words"), "word").drop("word")
+    encode_words = partial(_encode_words, ranks=spark.sparkContext.broadcast(dict(ranks)))
+    vocabulary = words.select("word").distinct().mapInArrow(encode_words, "word string, ids array<int>")
+    # Each step is written down, so that the files of its shuffle can go before the next one starts.
+    with settings(spark, _SHUFFLE_CLEANUP), scratch_table(vocabulary, "encoded-words", "zstd") as known:
+        encoded = materialize(never_broadcast(words).join(known, "word").drop("word"), "slot-ids", compression="zstd")
 
     documents = blocks.select("block", "doc_id", "slots").toDF("home", "doc_id", "slots")
     together = documents.groupBy("home").cogroup(encoded.groupBy("block"))
     return together.applyInArrow(_reassemble, "doc_id long, token_ids array<int>")
 
 
-def token_bytes(spark: SparkSession, ranks: Mapping[bytes, int]) -> DataFrame:
+def token_bytes(ranks: Mapping[bytes, int]) -> pa.Table:
     """``token_id, bytes`` for every token."""
     _check(ranks)
-    return spark.createDataFrame(pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)}))
+    return pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
 
 
-def decode(encoded: DataFrame, ranks: Mapping[bytes, int], keep_ids: bool = False) -> DataFrame:
-    """Turn ``token_ids`` into the bytes ``decoded``, replacing any column of that name and keeping the others.
+def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes of ``token_ids``, in place of any column of that name.
 
-    No ids give no bytes. A row with a null or unknown id gets null. The broadcast join leaves each
-    document's tokens in their task and in order, so that putting them together needs no shuffle.
+    The token table has at most ``MAX_TOKENS`` rows, so it is broadcast and joined in each task, a batch
+    of tokens at a time. An empty list gives no bytes; a null list, or one with a null or unknown id, gives null.
     """
-    others = encoded.drop("decoded", *([] if keep_ids else ["token_ids"]))
-    rows = encoded.select(F.struct(*(others[f"`{name}`"] for name in others.columns)).alias("row"), "token_ids")
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    pieces = tokens.join(F.broadcast(token_bytes(encoded.sparkSession, ranks)), "token_id", "left").selectExpr(
-        "if(position > 0, NULL, row) AS row", "if(position IS NULL, X'', bytes) AS decoded"
-    )
-    return pieces.mapInArrow(_concatenate, pieces.schema).select("row.*", "decoded")
+    table = encoded.sparkSession.sparkContext.broadcast(token_bytes(ranks))
+
+    @F.arrow_udf("binary")
+    def joined(token_ids: pa.Array) -> pa.Array:
+        known, pieces = (column.combine_chunks() for column in table.value.columns)
+        sizes, texts = np.asarray(pc.list_value_length(token_ids).fill_null(0)), []
+        for some in _portions(sizes):
+            found = pieces.take(pc.index_in(token_ids[some].flatten(), known))
+            texts.append(pc.binary_join(lists(found, sizes[some]), b""))
+        return pc.if_else(token_ids.is_valid(), pa.concat_arrays(texts), None)
+
+    return encoded.withColumn("decoded", joined("token_ids"))
 
 
 def _check(ranks: Mapping[bytes, int]) -> None:
@@ -161,30 +170,16 @@ def _encode_words(batches: Batches, ranks: Broadcast) -> Batches:
         yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
 
+def _portions(sizes: np.ndarray) -> list[slice]:
+    """Runs of whole lists that are small enough to work on at once."""
+    return [slice(*ends) for ends in pairwise(run_bounds(offsets(sizes)[:-1] // ITEMS_AT_ONCE))]
+
+
 def _reassemble(documents: pa.Table, words: pa.Table) -> pa.Table:
     ids_of_slot = words["ids"].combine_chunks().take(pc.sort_indices(words["slot"]))
     sizes = np.asarray(pc.list_value_length(documents["slots"]))
     parts = []
-    for start, end in pairwise(run_bounds(offsets(sizes)[:-1] // WORDS_AT_ONCE)):
-        ids = ids_of_slot.take(np.asarray(pc.list_flatten(documents["slots"][start:end])))
-        parts.append(pa.ListArray.from_arrays(ids.offsets.take(offsets(sizes[start:end])), ids.values))
+    for some in _portions(sizes):
+        ids = ids_of_slot.take(np.asarray(pc.list_flatten(documents["slots"][some])))
+        parts.append(pa.ListArray.from_arrays(ids.offsets.take(offsets(sizes[some])), ids.values))
     return pa.table({"doc_id": documents["doc_id"], "token_ids": pa.chunked_array(parts)})
-
-
-def _concatenate(batches: Batches) -> Batches:
-    """Join the bytes of consecutive tokens. Only a document's first token has a ``row``."""
-    unfinished = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid())
-        if len(starts):
-            yield _whole_documents(pa.concat_batches([*unfinished, batch.slice(0, starts[-1])]))
-            unfinished, batch = [], batch.slice(starts[-1])
-        unfinished.append(batch)
-    if unfinished:
-        yield _whole_documents(pa.concat_batches(unfinished))
-
-
-def _whole_documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts, pieces = np.flatnonzero(tokens["row"].is_valid()), tokens["decoded"]
-    decoded = pc.binary_join(lists(pieces, np.diff(starts, append=len(tokens))), pa.scalar(b"", pieces.type))
-    return pa.record_batch({"row": tokens["row"].take(starts), "decoded": decoded})
