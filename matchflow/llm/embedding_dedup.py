@@ -128,11 +128,12 @@ def _with_buckets(batches: Batches, shape: tuple[int, int], width: float, seed:
             random = np.random.default_rng([seed, length])
             directions = random.standard_normal((length, math.prod(shape))) / width
             shifts = random.random(math.prod(shape))
-            factors, table_keys = random.integers(1 << 63, size=shape), random.integers(1 << 63, size=shape[0])
+            factors, table_bits = random.integers(1 << 63, size=shape), shape[0].bit_length()
             for rows in pa.table(batch.filter(lengths == length)).to_batches(VECTORS_AT_ONCE):
                 cells = np.floor(_unit_vectors(rows["embedding"]) @ directions + shifts).astype(np.int64)
-                keys = (cells.reshape(-1, *shape) * factors).sum(axis=2) + table_keys
-                buckets = hash_longs(keys) ^ np.asarray(rows["scope"])[:, None]
+                keys = (cells.reshape(-1, *shape) * factors).sum(axis=2) + np.asarray(rows["scope"])[:, None]
+                # The low bits name the table, so that even buckets whose hashes collide are of one table.
+                buckets = hash_longs(keys) << table_bits | np.arange(shape[0])
                 yield rows.append_column("buckets", matrix_to_lists(buckets))
 
 
