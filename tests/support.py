@@ -122,8 +122,8 @@ def decided_matches(data_dir: str) -> dict[str, tuple]:
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
