@@ -5,8 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from matchflow import session
 from matchflow.plans.fixtures.normalize import FixtureBatch, write_normalized
@@ -15,7 +14,7 @@ from matchflow.session import SHARED_FOLDER_SETTING, materialize, scratch_table,
 from matchflow.sinks.database import embedded_database
 from matchflow.sinks.table_store import TableStore
 from matchflow.sources.tables import read_table
-from tests.support import FAILURE, bag, contents, tables
+from tests.support import FAILURE, bag, contents, lost_at_first, tables
 
 
 @pytest.fixture
@@ -53,17 +52,6 @@ def test_a_sessions_own_settings_are_respected(spark):
     assert [chosen.conf.get(key) for key in (name, *others)] == ["false", *map(session.SQL_DEFAULTS.get, others)]
 
 
-def lost_at_first(rows: DataFrame) -> DataFrame:
-    """The same rows, but the first attempt of every task fails after handing them on."""
-
-    def hand_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError(FAILURE)
-
-    return rows.mapInArrow(hand_on, rows.schema)
-
-
 def test_retried_tasks_write_the_same_tables(spark, awkward, tmp_path):
     fixtures = read_table(spark, awkward, "fixtures")
     smooth, troubled = (TableStore(spark, tmp_path / name, NORMALIZED) for name in ("smooth", "troubled"))

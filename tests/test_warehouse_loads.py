@@ -121,7 +121,7 @@ def test_an_empty_batch_does_not_replace_the_facts(spark, warehouse):
 
 
 def test_a_database_table_is_scanned_once_or_in_ranges_of_its_key(spark, database):
-    keys = [*map(str, range(90)), "it's", "", "5 ", "é"]
+    keys = [*map(str, range(90)), "it's", "", "7 ", "é"]
     database.restore({"players": frame(spark, WAREHOUSE["players"], zip(keys))})
     for reader, slices in ((database, 1), (replace(database, rows_per_slice=25), 4)):
         rows = reader.read("players").select("player_id", F.spark_partition_id()).collect()
