@@ -14,7 +14,8 @@ from matchflow.llm.arrays import run_bounds
 from matchflow.llm.corpus import side_table
 
 SLICE_MEMBERS = 512
-TILE = ["bucket", "low_slice", "high_slice"]
+GRID_ASPECT = 4
+TILE = ["bucket", "tile_row", "tile_column"]
 
 
 def shared_buckets(members: DataFrame, slice_members: int = SLICE_MEMBERS) -> DataFrame:
@@ -32,27 +33,53 @@ def deal_tiles(members: DataFrame, member_id: str) -> DataFrame:
     """
     sliced = members.withColumn("slice", F.pmod(F.xxhash64(member_id), F.col("slices")).cast("int"))
     paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tiles = paired.withColumns({"low_slice": F.least("slice", "other"), "high_slice": F.greatest("slice", "other")})
-    return tiles.drop("slices", "other").repartition(*TILE).sortWithinPartitions(*TILE)
+    tiles = paired.withColumns({"tile_row": F.least("slice", "other"), "tile_column": F.greatest("slice", "other")})
+    return _by_tile(tiles.drop("slices", "other"))
 
 
-def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each tile's rows and the row numbers of its two sides, which are one object if it has a single slice."""
+def deal_grid(members: DataFrame, member_id: str, slice_members: int = SLICE_MEMBERS) -> DataFrame:
+    """Like ``deal_tiles``, for buckets in which only the members that are ``at_home`` must meet all others.
+
+    A tile holds a slice of those residents, which alone stay ``at_home`` in it, and a larger slice of all
+    members. While residents are few, nobody else is copied, however many visit. Lone members are left out.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if("at_home").alias("residents"))
+    shapes = sizes.filter("members > 1").selectExpr(
+        "bucket",
+        f"int(ceil(greatest(residents, 1) / {slice_members})) AS height",
+        f"int(ceil(members / {GRID_ASPECT * slice_members})) AS width",
+    )
+    placed = members.join(side_table(shapes, "bucket-sizes"), "bucket").selectExpr(
+        "*", f"int(pmod(xxhash64({member_id}), height)) AS own_row", f"pmod(hash({member_id}), width) AS own_column"
+    )
+    tiles = placed.withColumn("tile_row", F.expr("explode(sequence(0, height - 1))"))
+    tiles = tiles.withColumn("at_home", F.expr("at_home AND tile_row = own_row"))
+    tiles = tiles.withColumn("tile_column", F.expr("explode(if(at_home, sequence(0, width - 1), array(own_column)))"))
+    return _by_tile(tiles.drop("height", "width", "own_row", "own_column"))
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*TILE).sortWithinPartitions(*TILE)
+
+
+def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one tile at a time, wherever the batches end."""
     pending = None
     for batch in batches:
         rows = batch if pending is None else pa.concat_batches([pending, batch])
         bounds = run_bounds(*(np.asarray(rows[name]) for name in TILE))
         for start, end in pairwise(bounds[:-1]):
-            yield _with_sides(rows.slice(start, end - start))
+            yield rows.slice(start, end - start)
         pending = rows.slice(bounds[-2]) if len(rows) else None
     if pending is not None:
-        yield _with_sides(pending)
+        yield pending
 
 
-def _with_sides(tile: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    slices, low, high = tile["slice"].to_numpy(), tile["low_slice"][0].as_py(), tile["high_slice"][0].as_py()
+def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the two slices in a tile of ``deal_tiles``, which are one object if it has just one."""
+    slices, low, high = tile["slice"].to_numpy(), tile["tile_row"][0].as_py(), tile["tile_column"][0].as_py()
     left = np.flatnonzero(slices == low)
-    return tile, left, left if low == high else np.flatnonzero(slices == high)
+    return left, left if low == high else np.flatnonzero(slices == high)
 
 
 def least_linked(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

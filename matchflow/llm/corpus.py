@@ -12,10 +12,6 @@ from matchflow.operators.partitioning import spread
 from matchflow.session import materialize
 from matchflow.sources.tables import table_path
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-LABELS = "doc_id bigint, quality int, toxic int"
-EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
-
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 

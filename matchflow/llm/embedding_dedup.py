@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import Batches, hash_longs, lists_to_matrix, matrix_to_lists
-from matchflow.llm.buckets import SLICE_MEMBERS, deal_tiles, each_tile, least_linked, shared_buckets
+from matchflow.llm.buckets import SLICE_MEMBERS, deal_tiles, each_tile, least_linked, shared_buckets, sides
 from matchflow.llm.corpus import side_table
 from matchflow.operators.graph import connected_components
 from matchflow.operators.joins import lookup
@@ -28,6 +28,9 @@ from matchflow.session import materialize
 MIN_COSINE = 0.98
 # A cell is this many times as wide as the greatest distance that links.
 CELL_WIDTH = 5.0
+# How often one hash puts two unrelated vectors into the same cell, at the default threshold.
+CHANCE_MEETING = 0.27
+MIN_HASHES = 10
 VECTORS_AT_ONCE = 2048
 TILES_AT_ONCE = 256
 
@@ -43,7 +46,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
     recall: float = 0.999,
-    hashes_per_table: int = 10,
+    hashes_per_table: int | None = None,
     seed: int = 0,
     slice_members: int = SLICE_MEMBERS,
 ) -> DataFrame:
@@ -54,8 +57,8 @@ def near_duplicate_vectors(
     that is null, empty, zero, or has a null label or a null or non-finite component links with
     nothing. Repeated rows link with each other, and a row without an id is never ``kept``.
 
-    Copies are compared once and counted by weight. Each further hash per table makes chance meetings
-    about four times rarer, so add one for every fourfold growth beyond a million vectors per label.
+    Copies are compared once and counted by weight. By default a table has enough hashes to keep
+    chance meetings rare at the input's size; the recall is the same at any size.
     """
     usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
@@ -72,6 +75,7 @@ def near_duplicate_vectors(
     ).withColumn("node", F.monotonically_increasing_id())
 
     width = CELL_WIDTH * math.sqrt(max(2 - 2 * min_cosine, 1e-12))
+    hashes_per_table = hashes_per_table or max(MIN_HASHES, math.ceil(-math.log(rows.count() + 1, CHANCE_MEETING)))
     shape = (tables_needed(hashes_per_table, recall), hashes_per_table)
     hashed = distinct.mapInArrow(
         partial(_with_buckets, shape=shape, width=width, seed=seed), f"{distinct.schema.toDDL()}, buckets array<long>"
@@ -96,7 +100,7 @@ def _links(nodes: DataFrame, min_cosine: float, slice_members: int) -> DataFrame
     visits = visits.withColumn("earlier", F.slice("buckets", 1, F.col("table"))).drop("buckets", "table")
 
     def compare(batches: Batches) -> Batches:
-        for some in batched((_tile_links(*tile, min_cosine) for tile in each_tile(batches)), TILES_AT_ONCE):
+        for some in batched((_tile_links(tile, min_cosine) for tile in each_tile(batches)), TILES_AT_ONCE):
             yield pa.record_batch(list(np.hstack(some)), names=["node", "root", "links"])
 
     return deal_tiles(visits, "node").mapInArrow(compare, "node long, root long, links long")
@@ -137,8 +141,8 @@ def _with_buckets(batches: Batches, shape: tuple[int, int], width: float, seed:
                 yield rows.append_column("buckets", matrix_to_lists(buckets))
 
 
-def _tile_links(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, min_cosine: float) -> np.ndarray:
-    vectors = _unit_vectors(tile["embedding"])
+def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
+    vectors, (left, right) = _unit_vectors(tile["embedding"]), sides(tile)
     near = vectors[left] @ vectors[right].T >= min_cosine
     first, second = np.nonzero(np.triu(near, 1) if left is right else near)
     first, second = left[first], right[second]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import Batches, as_bytes, instead_of_text, text_slices
-from matchflow.llm.buckets import SLICE_MEMBERS, deal_tiles, each_tile, least_linked, shared_buckets
+from matchflow.llm.buckets import SLICE_MEMBERS, deal_grid, each_tile, least_linked
 from matchflow.llm.corpus import IDENTITY, identity, packed, side_table, whole_text, without_documents
 from matchflow.operators.graph import connected_components
 from matchflow.operators.joins import lookup, with_keys_in
@@ -37,6 +37,7 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
 TILES_AT_ONCE = 256
+FINGERPRINTS_PER_TASK = 500_000
 
 CODE_BITS = 31
 COVERING_RADIUS = 1
@@ -123,8 +124,10 @@ def fingerprint_ties(
     thresholds = [threshold for threshold in (max_distance // 2, (max_distance - 1) // 2) if threshold >= 0]
     distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
     replicate = partial(_visits, thresholds=thresholds, inhabited=_inhabited_anchors(distinct))
-    visits = distinct.mapInArrow(replicate, "bucket long, fingerprint long, at_home boolean")
-    tiles = deal_tiles(shared_buckets(visits, slice_members), "fingerprint")
+    # A split of the table would hold millions of fingerprints, too many for one task to make all copies of.
+    tasks = distinct.count() // FINGERPRINTS_PER_TASK + prints.sparkSession.sparkContext.defaultParallelism
+    visits = distinct.repartition(tasks).mapInArrow(replicate, "bucket long, fingerprint long, at_home boolean")
+    tiles = deal_grid(visits, "fingerprint", slice_members)
     return tiles.mapInArrow(partial(_ties, max_distance=max_distance), "fingerprint long, other long")
 
 
@@ -178,20 +181,16 @@ def _visits(batches: Batches, thresholds: list[int], inhabited: Broadcast) -> Ba
 
 
 def _ties(batches: Batches, max_distance: int) -> Batches:
-    stars = (_tile_stars(*tile, max_distance) for tile in each_tile(batches))
+    stars = (_tile_stars(tile, max_distance) for tile in each_tile(batches))
     for some in batched(stars, TILES_AT_ONCE):
         yield pa.record_batch(list(np.hstack(some)), names=["fingerprint", "other"])
 
 
-def _tile_stars(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
-    values, at_home = tile["fingerprint"].to_numpy(), np.asarray(tile["at_home"])
-    links = []
-    for own, others in [(left, right)] if left is right else [(left, right), (right, left)]:
-        residents = own[at_home[own]]
-        distances = np.bitwise_count((values[residents, None] ^ values[others]).view(np.uint64))
-        resident, other = np.nonzero(distances <= max_distance)
-        links.append((residents[resident], others[other]))
-    first, second = np.hstack(links)
+def _tile_stars(tile: pa.RecordBatch, max_distance: int) -> np.ndarray:
+    values, residents = tile["fingerprint"].to_numpy(), np.flatnonzero(tile["at_home"])
+    distances = np.bitwise_count((values[residents, None] ^ values).view(np.uint64))
+    resident, second = np.nonzero(distances <= max_distance)
+    first = residents[resident]
     if np.array_equal(first, second):
         return np.empty((2, 0), np.int64)
     roots = least_linked(values, first, second)

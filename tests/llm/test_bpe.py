@@ -16,7 +16,7 @@ from matchflow.llm.corpus import tokenizer_file
 from matchflow.llm.queries import BYTE_RANKS, bpe_round_trip
 from matchflow.schemas import INT, TEXT, schema
 from tests.llm.support import ODD_ROWS, documents, prose, write_corpus
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, lost_at_first, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -48,9 +48,10 @@ def test_digests_of_odd_rows(spark, tmp_path, library):
     assert bag(result) == bag(expected(row[0], row[1] or "") for row in ODD_ROWS)
 
 
-def test_many_blocks_are_reassembled_without_shuffling_documents(spark, ranks, library):
+def test_many_blocks_are_reassembled_despite_lost_tasks_and_without_shuffling_documents(spark, ranks, library):
     rows = [(number, prose(number % 7, number) if number % 5 else "") for number in range(40)]
-    encoded = bpe.encode(documents(spark, [*[(99, None)] * 300, *rows]), ranks, block_bytes=200)
+    docs = documents(spark, [*[(99, None)] * 300, *rows]).drop("a.b")
+    encoded = bpe.encode(lost_at_first(docs), ranks, block_bytes=200)
     assert bag((doc_id, *ids) for doc_id, ids in encoded.collect()) == bag(
         [*[(99,)] * 300, *((doc_id, *library.encode_ordinary(text)) for doc_id, text in rows)]
     )

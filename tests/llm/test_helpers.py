@@ -8,11 +8,12 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from matchflow.llm import corpus
 from matchflow.llm.arrays import hash_longs, letter_stream, text_slices
-from matchflow.llm.buckets import deal_tiles, each_tile, least_linked, shared_buckets
+from matchflow.llm.buckets import deal_grid, deal_tiles, each_tile, least_linked, shared_buckets, sides
 from matchflow.llm.logistic import SparseRows, fit_logistic, sigmoid
 from matchflow.llm.prefix_sums import sums_before
 from matchflow.schemas import BIGINT, TEXT, schema
@@ -62,14 +63,25 @@ def test_every_pair_of_a_hot_bucket_meets_once_in_a_small_tile(spark):
     members = spark.range(130).selectExpr("id", "if(id < 100, -1, id DIV 2) AS bucket").filter("id != 129")
     dealt = deal_tiles(shared_buckets(members, slice_members=10), "id").toArrow()
     met = Counter()
-    for tile, left, right in each_tile(dealt.to_batches(7)):
+    for tile in each_tile(dealt.to_batches(7)):
         assert len(tile) <= 40
-        ids = tile["id"].to_numpy()
+        ids, (left, right) = tile["id"].to_numpy(), sides(tile)
         met.update(map(frozenset, combinations(ids[left], 2) if left is right else product(ids[left], ids[right])))
     pairs = [*combinations(range(100), 2), *((even, even + 1) for even in range(100, 128, 2))]
     assert met == Counter(map(frozenset, pairs))
 
 
+@pytest.mark.parametrize(("residents", "most_rows"), [(5, 450), (30, 1500)])
+def test_residents_meet_all_members_and_only_their_number_multiplies_the_rest(spark, residents, most_rows):
+    members = spark.range(400).selectExpr("id", "0 AS bucket", f"id < {residents} AS at_home")
+    dealt = deal_grid(members, "id", slice_members=10).toArrow()
+    met = set()
+    for tile in each_tile(dealt.to_batches()):
+        assert len(tile) <= 80
+        met.update(product(tile["id"].filter(tile["at_home"]).to_pylist(), tile["id"].to_pylist()))
+    assert met == set(product(range(residents), range(400))) and len(dealt) <= most_rows
+
+
 def test_stars_connect_what_the_links_connect():
     draw = np.random.default_rng(2)
     ids, (first, second) = draw.permutation(300) - 100, draw.integers(300, size=(2, 200))
