@@ -156,6 +156,8 @@ class TableStore:
         current = self.folders.get(name, {})
         match change:
             case Adopt(paths):
+                if len({path.rstrip("/").rpartition("/")[2] for path in paths}) < len(paths):
+                    raise ValueError("Adopted paths must end in different names, by which their files are told apart.")
                 return {Location(self.spark, path).qualified(): [] for path in paths}
             case Replace(rows):
                 return self._write(name, rows)
@@ -176,7 +178,9 @@ class TableStore:
         hits = with_keys_in(self._read(name, folders, with_file=True), keys, keys.columns)
         files = sorted(row[_FILE] for row in hits.select(_FILE).distinct().collect())
         touched = {folder: inside for folder in folders if (inside := _files_below(folder, files))}
-        held = self._read(name, dict.fromkeys(touched, []), only=[file for some in touched.values() for file in some])
+        if sum(map(len, touched.values())) != len(files):
+            raise RuntimeError(f"Some files of {name} do not lie in exactly one of its folders.")
+        held = self._read(name, dict.fromkeys(touched, []), only=[short_name for _, short_name in files])
         added = self._write(name, without_keys_in(held, keys, keys.columns).unionAll(rows.to(self.schemas[name])))
         remaining = {folder: retired + touched.get(folder, []) for folder, retired in folders.items()}
         for folder in touched:
