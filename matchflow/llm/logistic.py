@@ -12,6 +12,8 @@ INTERCEPT = 10.0
 MAX_NEWTON_STEPS = 50
 MAX_SOLVER_STEPS = 100
 TOLERANCE = 1e-7
+# A Newton step need not be exact, since the next one corrects it.
+SOLVER_TOLERANCE = 1e-4
 
 
 class SparseRows:
@@ -76,7 +78,7 @@ def _solve(multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np
     solution, residual, direction = np.zeros_like(goal), goal, goal
     for _ in range(MAX_SOLVER_STEPS):
         error = residual @ residual
-        if error <= TOLERANCE * (goal @ goal):
+        if error <= SOLVER_TOLERANCE * (goal @ goal):
             break
         image = multiply(direction)
         length = error / (direction @ image)

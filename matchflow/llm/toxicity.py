@@ -26,8 +26,10 @@ MAX_TRAINING_ROWS = 40_000
 MAX_FEATURES = 2048
 FOLDS = 4
 STEM_LENGTHS = range(3, 9)
-# A feature is used if it is this many standard deviations more common in a category than outside it.
-MIN_EVIDENCE = 4.0
+# A feature is used if it multiplies a category's odds by more than MIN_LIFT, by MIN_EVIDENCE standard deviations.
+# Without the first bound, a large sample finds every word of the language that a category is most common in.
+MIN_LIFT = 3.0
+MIN_EVIDENCE = 2.0
 PENALTY = 0.5
 
 # Common English terms of abuse, by category. They only sort texts that are already labelled toxic.
@@ -160,15 +162,15 @@ def _design(counted: Mapping[str, pa.Array] | pa.Table, n_features: int) -> Spar
     n_words = np.asarray(counted["n_words"])
     rows = np.repeat(np.arange(len(n_words)), np.asarray(pc.list_value_length(counted["columns"])))
     words = SparseRows(rows, columns, 1 + np.log(counts), (len(n_words), n_features))
-    constants = [np.full(len(n_words), INTERCEPT), np.log1p(n_words), np.log1p(n_words / 1000)]
+    constants = [np.full(len(n_words), INTERCEPT), np.log((n_words + 1) / 300), np.log1p(n_words / 1000)]
     return words.beside(np.column_stack(constants))
 
 
 def _evidence(hits, rows_with, positives, n_rows):
-    """By how many standard deviations ``hits`` exceeds chance; for Spark columns and numpy arrays alike."""
-    rate = (positives + 0.5) / (n_rows + 1)
-    variance = rows_with * rate * (1 - rate) * (1 - rows_with / (n_rows + 1))
-    return (hits - rows_with * rate - 1) / (variance + 0.25) ** 0.5
+    """By how many standard deviations ``hits`` exceeds what ``MIN_LIFT`` would give; for columns and arrays alike."""
+    odds = MIN_LIFT * (positives + 0.5) / (n_rows - positives + 0.5)
+    rate = odds / (1 + odds)
+    return (hits - rows_with * rate - 1) / (rows_with * rate * (1 - rate) + 0.25) ** 0.5
 
 
 def _telling_features(texts: DataFrame, n_categories: int) -> np.ndarray:
