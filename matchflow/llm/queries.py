@@ -16,7 +16,7 @@ from matchflow.llm.quality_classifier import score_quality
 from matchflow.llm.quality_rules import apply_quality_rules
 from matchflow.llm.simhash import near_duplicate_groups
 from matchflow.llm.token_files import read_token_files, write_token_files
-from matchflow.llm.tokenizing import tokenize
+from matchflow.llm.tokenizing import tokenizer_step
 from matchflow.llm.toxicity import labelled_texts, score_toxicity, split_into_categories, train_chain
 from matchflow.session import run_folder
 
@@ -47,7 +47,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files, and give each one's place and checksum as read back."""
     folder = run_folder(spark, "token-files")
-    write_token_files(tokenize(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), END_ID), folder)
+    tokenizer = tokenizer_step(spark, tokenizer_file(WORD_TOKENIZER), END_ID)
+    write_token_files(read_documents(spark, data_dir), folder, tokenizer)
     return read_token_files(spark, folder).drop("token_ids")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from matchflow.llm import rans
 from matchflow.llm.arrays import Batches, lists, offsets
-from matchflow.llm.corpus import side_table
+from matchflow.llm.corpus import side_table, whole_text
 from matchflow.llm.prefix_sums import sums_before
 from matchflow.session import scratch_table
 
@@ -44,16 +44,22 @@ SHARDS = "shard int, n_tokens long, shard_start long"
 
 
 def write_token_files(
-    encoded: DataFrame, folder: str, block_tokens: int = BLOCK_TOKENS, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    folder: str,
+    tokenizer: Callable[[Batches], Batches] | None = None,
+    block_tokens: int = BLOCK_TOKENS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Write ``doc_id, token_ids`` to a new folder in ascending order of ``doc_id``.
 
+    Given a ``tokenizer_step``, the ids come from the ``text`` instead, without a detour through the JVM.
     Null ids come last. Rows of one id are all written, in the order of their tokens' hash, and null
     tokens count as none. Documents are never split: one longer than ``block_tokens`` is a block alone.
     """
-    spark = encoded.sparkSession
-    rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("token_ids", F.array()).alias("token_ids"))
-    rows = rows.mapInArrow(_narrow, "doc_id long, width byte, tokens binary")
+    spark, with_ids = docs.sparkSession, tokenizer or iter
+    content = whole_text() if tokenizer else F.coalesce("token_ids", F.array()).alias("token_ids")
+    rows = docs.select(F.col("doc_id").cast("long"), content)
+    rows = rows.mapInArrow(lambda batches: _narrow(with_ids(batches)), "doc_id long, width byte, tokens binary")
     # The serial number lets even a run of identical rows spread over several shards.
     rows = rows.withColumns({"tie": F.xxhash64("tokens"), "serial": F.monotonically_increasing_id()})
     with scratch_table(rows, "token-ids", compression="zstd") as documents:

@@ -2,76 +2,108 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchflow.llm.arrays import Batches, instead_of_text, lists, offsets, split_words, text_slices
 from matchflow.llm.corpus import whole_text
 
-MAX_REMEMBERED_BYTES = 128 << 20
-BYTES_PER_REMEMBERED_WORD = 140
-WORDS_AT_ONCE = 4096
-SPACING_PROBE = " It's a\ttest,  of 12\n\nwords \r\n. And  their 's spacing "
+SLICE_BYTES = 4 << 20
+MAX_REMEMBERED_BYTES = 192 << 20
+BYTES_PER_REMEMBERED_PIECE = 140
+PIECES_AT_ONCE = 512
+
+PUNCTUATION = ".,;:!?#$%&*"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]*[{PUNCTUATION}]*$"
+PROBE = " It's a\tTEST,  of 12\n\nWords! \r\n. And;  Their: 's café?! spacing#$%&* Ends..."
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, token_ids``, without special tokens but closed by ``end_id``.
+    """One row per row of ``docs``: ``doc_id, token_ids``, without special tokens but closed by ``end_id``."""
+    step = tokenizer_step(docs.sparkSession, tokenizer_path, end_id)
+    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(step, "doc_id long, token_ids array<int>")
 
-    If the tokenizer drops white space, a task encodes each distinct word once instead of every text.
-    """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
-    def compute(batches: Batches) -> Batches:
-        encoder = None
-        for batch in text_slices(batches):
-            encoder = encoder or _Encoder(definition.value)
-            ids, lengths = encoder.encode(batch["text"])
+def tokenizer_step(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[Batches], Batches]:
+    """What ``tokenize`` does within a task: it turns the ``text`` of Arrow batches into ``token_ids``."""
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+
+    def step(batches: Batches) -> Batches:
+        # A worker keeps a broadcast value from task to task, and with it what its encoder remembers.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        for batch in text_slices(batches, SLICE_BYTES):
+            ids, lengths = shared.value["encoder"].encode(batch["text"])
             yield instead_of_text(batch, token_ids=lists(np.insert(ids, np.cumsum(lengths), end_id), lengths + 1))
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return texts.mapInArrow(compute, "doc_id long, token_ids array<int>")
+    return step
 
 
 class _Encoder:
+    """The library's tokenizer, with a short cut for those that drop white space and case and split off punctuation.
+
+    A probe tells whether this is such a one. The library then sees each distinct word or mark only once.
+    """
+
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of_word: dict[str, bytes] = {}
+        self._ids_of_piece: dict[str, bytes] = {}
         self._remembered_bytes = 0
-        separately = [token for word in SPACING_PROBE.split() for token in self._ids(word)]
-        self._drops_white_space = self._ids(SPACING_PROBE) == separately
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        could_cut_a_token = any(re.search(rf"\s|{PLAIN_WORD}", token) for token in added)
+        self._by_piece = not could_cut_a_token and self._from_pieces(pa.array([PROBE]))[0].tolist() == self._ids(PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
-        if not self._drops_white_space:
-            rows = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
-            return np.concatenate(rows), np.array([len(row) for row in rows])
-        distinct, words, rows = split_words(texts)
-        ids = self._word_ids(distinct.to_numpy(zero_copy_only=False).tolist()).take(words)
-        ends = np.asarray(ids.offsets)[offsets(np.bincount(rows, minlength=len(texts)))]
-        return np.asarray(ids.values), np.diff(ends)
+        if self._by_piece:
+            return self._from_pieces(texts)
+        rows = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
+        return np.concatenate(rows), np.array([len(row) for row in rows])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, words: list[str]) -> pa.ListArray:
+    def _from_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        distinct, words, rows = split_words(texts)
+        pieces = _stems_and_marks(distinct.cast(pa.string())).dictionary_encode()
+        ids = self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+        ids = lists(ids.values, np.diff(np.asarray(ids.offsets)[::2])).take(words)
+        ends = np.asarray(ids.offsets)[offsets(np.bincount(rows, minlength=len(texts)))]
+        return np.asarray(ids.values), np.diff(ends)
+
+    def _piece_ids(self, pieces: list[str]) -> pa.ListArray:
         if self._remembered_bytes > MAX_REMEMBERED_BYTES:
-            self._ids_of_word, self._remembered_bytes = {}, 0
-        unknown = [word for word in words if word not in self._ids_of_word]
-        for start in range(0, len(unknown), WORDS_AT_ONCE):
-            self._remember(unknown[start : start + WORDS_AT_ONCE])
-        packed = list(map(self._ids_of_word.__getitem__, words))
+            self._ids_of_piece, self._remembered_bytes = {}, 0
+        unknown = [piece for piece in pieces if piece not in self._ids_of_piece]
+        for start in range(0, len(unknown), PIECES_AT_ONCE):
+            self._remember(unknown[start : start + PIECES_AT_ONCE])
+        packed = list(map(self._ids_of_piece.__getitem__, pieces))
         return lists(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4)
 
-    def _remember(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _remember(self, pieces: list[str]) -> None:
+        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._ids_of_word.update(zip(words, (packed[start:end] for start, end in zip(bounds, bounds[1:]))))
-        self._remembered_bytes += len(packed) + sum(map(len, words)) + BYTES_PER_REMEMBERED_WORD * len(words)
+        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))).tolist()
+        self._ids_of_piece.update(zip(pieces, (packed[start:end] for start, end in pairwise(bounds))))
+        self._remembered_bytes += len(packed) + sum(map(len, pieces)) + BYTES_PER_REMEMBERED_PIECE * len(pieces)
+
+
+def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
+    """Two pieces per word: a plain one's letters, with A to Z in lower case, and its marks; any other and nothing."""
+    plain = pc.match_substring_regex(words, PLAIN_WORD)
+    words = pc.if_else(plain, pc.ascii_lower(words), words)
+    sizes = np.asarray(pc.binary_length(words))
+    stems = np.where(plain, pc.binary_length(pc.ascii_rtrim(words, PUNCTUATION)), sizes)
+    bounds = offsets(np.column_stack([stems, sizes - stems]).ravel()).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2])
