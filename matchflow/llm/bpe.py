@@ -18,7 +18,7 @@ import heapq
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 from itertools import count, islice, pairwise
 from pathlib import Path
 
@@ -26,11 +26,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.arrays import Batches, instead_of_text, lists, offsets, run_bounds, text_slices
+from matchflow.llm.arrays import Batches, as_bytes, instead_of_text, lists, offsets, run_bounds, text_slices
 from matchflow.llm.corpus import whole_text
 from matchflow.operators.joins import never_broadcast
 from matchflow.session import materialize, run_folder, scratch_table, settings
@@ -40,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 32 << 20
 ITEMS_AT_ONCE = 1 << 19
+JOIN_PARTS = 3
 MAX_TOKENS = 1 << 20
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -72,36 +72,45 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    and_decode: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per row of ``docs``, repeated or not: ``doc_id, token_ids``.
 
     There are no special tokens; their spellings are ordinary text. An empty or null text has no ids.
+    What counts as a letter or digit follows the Unicode version of the ``regex`` package.
+    ``and_decode`` adds what ``decode`` would, in the same Python worker instead of a second one.
     """
-    _check(ranks)
-    spark = docs.sparkSession
+    spark, table = docs.sparkSession, token_bytes(ranks)
     split = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
         partial(_split, pattern=pattern, block_bytes=block_bytes),
         "doc_id long, block long, slots array<int>, first_new_slot int, new_words array<string>",
     )
     blocks = _bucketed(split, "block")
     words = blocks.select("block", "first_new_slot", F.posexplode("new_words").alias("position", "word"))
-    words = words.selectExpr("block", "first_new_slot + position AS slot", "word")
+    id_type = np.dtype("<u4" if max(ranks.values()) >> 16 else "<u2")
+    slot_ids = _with_ids(words.selectExpr("block", "first_new_slot + position AS slot", "word"), ranks, id_type)
 
-    encode_words = partial(_encode_words, ranks=spark.sparkContext.broadcast(dict(ranks)))
-    vocabulary = words.select("word").distinct().mapInArrow(encode_words, "word string, ids array<int>")
-    # Each step is written down, so that the files of its shuffle can go before the next one starts.
-    with settings(spark, _SHUFFLE_CLEANUP), scratch_table(vocabulary, "encoded-words", "zstd") as known:
-        encoded = materialize(never_broadcast(words).join(known, "word").drop("word"), "slot-ids", compression="zstd")
+    shared_table = spark.sparkContext.broadcast(table) if and_decode else None
+
+    def finish(documents: pa.Table, ids: pa.Table) -> pa.Table:
+        encoded = _reassemble(documents, ids, id_type)
+        if and_decode:
+            return encoded.append_column("decoded", _join_bytes(encoded["token_ids"], shared_table.value))
+        return encoded
 
-    documents = blocks.select("block", "doc_id", "slots").toDF("home", "doc_id", "slots")
-    together = documents.groupBy("home").cogroup(encoded.groupBy("block"))
-    return together.applyInArrow(_reassemble, "doc_id long, token_ids array<int>")
+    by_block = blocks.select("block", "doc_id", "slots").toDF("home", "doc_id", "slots").groupBy("home")
+    schema = "doc_id long, token_ids array<int>" + ", decoded binary" * and_decode
+    return by_block.cogroup(slot_ids.groupBy("block")).applyInArrow(finish, schema)
 
 
 def token_bytes(ranks: Mapping[bytes, int]) -> pa.Table:
     """``token_id, bytes`` for every token."""
-    _check(ranks)
+    if len(ranks) > MAX_TOKENS or any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError(f"A byte-level vocabulary has all 256 bytes and at most {MAX_TOKENS} tokens.")
     return pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
 
 
@@ -115,19 +124,19 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def joined(token_ids: pa.Array) -> pa.Array:
-        known, pieces = (column.combine_chunks() for column in table.value.columns)
-        sizes, texts = np.asarray(pc.list_value_length(token_ids).fill_null(0)), []
-        for some in _portions(sizes):
-            found = pieces.take(pc.index_in(token_ids[some].flatten(), known))
-            texts.append(pc.binary_join(lists(found, sizes[some]), b""))
-        return pc.if_else(token_ids.is_valid(), pa.concat_arrays(texts), None)
+        return _join_bytes(pa.chunked_array([token_ids]), table.value).combine_chunks()
 
     return encoded.withColumn("decoded", joined("token_ids"))
 
 
-def _check(ranks: Mapping[bytes, int]) -> None:
-    if len(ranks) > MAX_TOKENS or any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError(f"A byte-level vocabulary has all 256 bytes and at most {MAX_TOKENS} tokens.")
+def _join_bytes(token_ids: pa.ChunkedArray, table: pa.Table) -> pa.ChunkedArray:
+    known, pieces = (column.combine_chunks() for column in table.columns)
+    sizes, texts = np.asarray(pc.list_value_length(token_ids).fill_null(0)), []
+    for some in _portions(sizes):
+        rows = pc.index_in(pc.list_flatten(token_ids[some].combine_chunks()), known)
+        joined = pc.binary_join(lists(pieces.take(rows), sizes[some]), b"")
+        texts.append(pc.if_else(np.asarray(token_ids[some].is_valid()), joined, None))
+    return pa.chunked_array(texts, pa.binary())
 
 
 def _split(batches: Batches, pattern: str, block_bytes: int) -> Batches:
@@ -164,10 +173,26 @@ def _bucketed(rows: DataFrame, column: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _encode_words(batches: Batches, ranks: Broadcast) -> Batches:
-    for batch in batches:
-        ids = [merge_word(word.encode(), ranks.value) for word in batch["word"].to_pylist()]
-        yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+def _with_ids(words: DataFrame, ranks: Mapping[bytes, int], id_type: np.dtype) -> DataFrame:
+    """Replace each ``word`` by its packed ``ids``, encoding every distinct word once.
+
+    The join is the largest shuffle, so it is done in parts. Each step is written down, which lets the
+    files of its shuffle go before the next one starts.
+    """
+    spark = words.sparkSession
+    shared_ranks = spark.sparkContext.broadcast(dict(ranks))
+
+    def encode_words(batches: Batches) -> Batches:
+        for batch in batches:
+            merged = (merge_word(word, shared_ranks.value) for word in as_bytes(batch["word"]))
+            packed = [np.array(ids, id_type).tobytes() for ids in merged]
+            yield batch.append_column("ids", pa.array(packed, pa.binary()))
+
+    vocabulary = words.select("word").distinct().mapInArrow(encode_words, "word string, ids binary")
+    with settings(spark, _SHUFFLE_CLEANUP), scratch_table(vocabulary, "encoded-words", "zstd") as known:
+        parts = (F.crc32("word") % JOIN_PARTS == part for part in range(JOIN_PARTS))
+        joins = (never_broadcast(words.filter(part)).join(known.filter(part), "word").drop("word") for part in parts)
+        return reduce(DataFrame.unionAll, (materialize(joined, "slot-ids", compression="zstd") for joined in joins))
 
 
 def _portions(sizes: np.ndarray) -> list[slice]:
@@ -175,8 +200,10 @@ def _portions(sizes: np.ndarray) -> list[slice]:
     return [slice(*ends) for ends in pairwise(run_bounds(offsets(sizes)[:-1] // ITEMS_AT_ONCE))]
 
 
-def _reassemble(documents: pa.Table, words: pa.Table) -> pa.Table:
-    ids_of_slot = words["ids"].combine_chunks().take(pc.sort_indices(words["slot"]))
+def _reassemble(documents: pa.Table, words: pa.Table, id_type: np.dtype) -> pa.Table:
+    packed = words["ids"].combine_chunks().take(pc.sort_indices(words["slot"]))
+    lengths = np.asarray(pc.binary_length(packed)) // id_type.itemsize
+    ids_of_slot = lists(np.frombuffer(packed.buffers()[2] or b"", id_type, lengths.sum()).astype(np.int32), lengths)
     sizes = np.asarray(pc.list_value_length(documents["slots"]))
     parts = []
     for some in _portions(sizes):

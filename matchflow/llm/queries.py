@@ -65,7 +65,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of the ids and decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS))
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
+    return bpe.encode(read_documents(spark, data_dir), ranks, and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
