@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens`` for every row, and the digest of what the ids decode to."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode(docs, ranks, and_decode=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
