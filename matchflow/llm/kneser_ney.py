@@ -10,7 +10,7 @@ that it leaves to the next shorter one.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,10 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchflow.llm.arrays import Batches, as_bytes, hash_longs, numbered, offsets, text_slices
 from matchflow.llm.corpus import side_table, whole_text
 from matchflow.operators.joins import never_broadcast
+from matchflow.schemas import BIGINT, DOUBLE, schema
 from matchflow.session import materialize
 
 ORDER = 5
@@ -48,6 +50,14 @@ class KneserNeyModel:
     order: int
 
 
+@dataclass(frozen=True)
+class TextCounter:
+    """Further counts to take of each text while it is being scored, which saves sending it to a second worker."""
+
+    names: Sequence[str] = ()
+    count: Callable[[pa.Array], Sequence[np.ndarray]] | None = None
+
+
 def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """Count a model for each ``lang`` of the documents; null is a language like any other."""
     if not 1 <= order <= MAX_ORDER:
@@ -65,7 +75,10 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
 
 
 def with_surprisal(
-    docs: DataFrame, model: KneserNeyModel, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
+    docs: DataFrame,
+    model: KneserNeyModel,
+    counter: TextCounter = TextCounter(),
+    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
     """Replace ``text`` by ``n_predicted``, its bytes and its end, and their ``surprisal`` in its ``lang``, in nats.
 
@@ -73,17 +86,18 @@ def with_surprisal(
     (12 bytes each) goes to every task. Beyond that, groups of documents look up just the entries
     that they need by a join, with the same results.
     """
-    others = docs.drop("text", "n_predicted", "surprisal").columns
+    counts = [*counter.names, "n_predicted"]
+    others = docs.drop("text", *counts, "surprisal").columns
     rows = docs.select(F.struct(*(f"`{name}`" for name in others)).alias("row"), _language(), whole_text())
-    schema = f"{rows.select('row').schema.toNullable().toDDL()}, n_predicted long, surprisal double"
+    columns = schema(rows.select("row").schema.toNullable(), **dict.fromkeys(counts, BIGINT), surprisal=DOUBLE)
     if model.entries > max_broadcast_entries:
-        scored = _score_by_join(rows, model, schema)
+        scored = _score_by_join(rows, model, counter, columns)
     else:
         table, order = model.shards.toArrow().sort_by("shard"), model.order
         arrays = [np.asarray(pc.list_flatten(table[name])) for name in ("keys", "values")]
         shared = docs.sparkSession.sparkContext.broadcast(arrays)
-        scored = rows.mapInArrow(lambda batches: _score(batches, _HashArrays(*shared.value), order), schema)
-    return scored.select("row.*", "n_predicted", "surprisal")
+        scored = rows.mapInArrow(lambda batches: _score(batches, _HashArrays(*shared.value), order, counter), columns)
+    return scored.select("row.*", *counts, "surprisal")
 
 
 def _language() -> Column:
@@ -197,17 +211,18 @@ def _lookups(grams: np.ndarray, language: int, order: int) -> Iterator[tuple[np.
         yield hash_longs(own ^ language), hash_longs(context ^ language), places
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: _HashArrays, order: int) -> Batches:
+def _score(batches: Iterable[pa.RecordBatch], model: _HashArrays, order: int, counter: TextCounter) -> Batches:
     for language, rows in _by_language(batches):
         grams, lengths = _grams(rows["text"], order)
         probability = 1 / SYMBOLS
         for own, context, places in reversed(list(_lookups(grams, language, order))):
             probability = (model.get(own, 0.0) + model.get(context, 1.0) * probability)[places]
         surprisal = -np.add.reduceat(np.log(probability), offsets(lengths)[:-1])
-        yield pa.record_batch({"row": rows["row"], "n_predicted": lengths, "surprisal": surprisal})
+        counts = dict(zip(counter.names, counter.count(rows["text"]))) if counter.count else {}
+        yield pa.record_batch({"row": rows["row"], **counts, "n_predicted": lengths, "surprisal": surprisal})
 
 
-def _score_by_join(rows: DataFrame, model: KneserNeyModel, schema: str) -> DataFrame:
+def _score_by_join(rows: DataFrame, model: KneserNeyModel, counter: TextCounter, columns: StructType) -> DataFrame:
     rows, order = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "texts-to-score"), model.order
     groups = (rows.select(F.sum(F.octet_length("text") + order)).first()[0] or 0) // GROUP_BYTES + 1
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("serial"), F.lit(groups))).groupBy("group")
@@ -222,8 +237,8 @@ def _score_by_join(rows: DataFrame, model: KneserNeyModel, schema: str) -> DataF
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("key")
         excerpt = _HashArrays(answers["key"].to_numpy(), answers["value"].to_numpy())
-        return pa.Table.from_batches(_score(group.to_batches(), excerpt, order))
+        return pa.Table.from_batches(_score(group.to_batches(), excerpt, order, counter))
 
     entries = never_broadcast(model.shards.select(F.inline(F.arrays_zip("keys", "values"))).toDF("key", "value"))
     answers = grouped.applyInArrow(request, "asker long, key long").join(entries, "key")
-    return grouped.cogroup(answers.groupBy("asker")).applyInArrow(score, schema)
+    return grouped.cogroup(answers.groupBy("asker")).applyInArrow(score, columns)

@@ -13,15 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.arrays import Batches, as_bytes, numbered, split_words, text_slices
-from matchflow.llm.corpus import side_table, whole_text
-from matchflow.llm.kneser_ney import KneserNeyModel, train_kneser_ney, with_surprisal
+from matchflow.llm.arrays import as_bytes, numbered, split_words
+from matchflow.llm.corpus import side_table
+from matchflow.llm.kneser_ney import KneserNeyModel, TextCounter, train_kneser_ney, with_surprisal
 from matchflow.session import materialize
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOL = r"[#*$%&|<>]"
+# The words, the code points in them, the markup symbols, the lines with a word that equal an earlier
+# line, and the words inside any window that the text holds more than once.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The quartiles of a normal distribution are this many standard deviations apart.
@@ -54,7 +56,8 @@ def apply_quality_rules(
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     units = F.col("n_words") + 1 if per_word else F.col("n_predicted")
     derived = {"base_failed": base_failed, "units": units, "log_perplexity": F.col("surprisal") / units}
-    measured = materialize(with_surprisal(with_text_counts(docs), model).withColumns(derived), "perplexities")
+    scored = with_surprisal(docs.select("doc_id", "lang", "text"), model, TextCounter(COUNTS, _counts))
+    measured = materialize(scored.withColumns(derived), "perplexities")
     usual = side_table(_usual_perplexity(measured.filter("NOT base_failed")), "perplexity-bands")
 
     def bound(side: int, spreads: float) -> Column:
@@ -75,21 +78,6 @@ def apply_quality_rules(
     )
 
 
-def with_text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang, text`` and the ``COUNTS``.
-
-    These are the words, the code points in them, the markup symbols, the lines with a word that equal an
-    earlier line, and the words inside any five-word window that the text holds more than once.
-    """
-
-    def count(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            yield pa.record_batch(batch.columns + _counts(batch["text"]), names=[*batch.schema.names, *COUNTS])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), whole_text())
-    return rows.mapInArrow(count, ", ".join([rows.schema.toDDL(), *(f"{name} long" for name in COUNTS)]))
-
-
 def _usual_perplexity(measured: DataFrame) -> DataFrame:
     """Quantiles of rounded values, which are exact and yet small to gather for a language of any size."""
     quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
