@@ -19,24 +19,22 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial, reduce
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import Batches, as_bytes, instead_of_text, lists, offsets, run_bounds, text_slices
 from matchflow.llm.corpus import whole_text
+from matchflow.llm.pretokens import SPLIT_PATTERN, splitter
 from matchflow.operators.joins import never_broadcast
 from matchflow.session import materialize, run_folder, scratch_table, settings
 
-# The pre-tokenisation pattern that belongs to the public 50k byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 BLOCK_BYTES = 32 << 20
 ITEMS_AT_ONCE = 1 << 19
 JOIN_PARTS = 3
@@ -81,12 +79,11 @@ def encode(
     """One row per row of ``docs``, repeated or not: ``doc_id, token_ids``.
 
     There are no special tokens; their spellings are ordinary text. An empty or null text has no ids.
-    What counts as a letter or digit follows the Unicode version of the ``regex`` package.
     ``and_decode`` adds what ``decode`` would, in the same Python worker instead of a second one.
     """
     spark, table = docs.sparkSession, token_bytes(ranks)
     split = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        partial(_split, pattern=pattern, block_bytes=block_bytes),
+        partial(_split, into_words=spark.sparkContext.broadcast(splitter(pattern)), block_bytes=block_bytes),
         "doc_id long, block long, slots array<int>, first_new_slot int, new_words array<string>",
     )
     blocks = _bucketed(split, "block")
@@ -139,24 +136,24 @@ def _join_bytes(token_ids: pa.ChunkedArray, table: pa.Table) -> pa.ChunkedArray:
     return pa.chunked_array(texts, pa.binary())
 
 
-def _split(batches: Batches, pattern: str, block_bytes: int) -> Batches:
-    splitter, room = regex.compile(pattern), 0
+def _split(batches: Batches, into_words: Broadcast, block_bytes: int) -> Batches:
+    """Turn texts into slots. The first row of each batch also carries the words that are new to the block."""
+    room = 0
     for batch in text_slices(batches, min(block_bytes, 1 << 20)):
         if room <= 0:
             # A block's name is only ever read from the written table, so a retried task may draw another.
             block, slot_of, room = uuid.uuid4().int >> 65, defaultdict(count().__next__), block_bytes
         room -= batch.nbytes
-        known, slots = [len(slot_of)], []
-        for text in batch["text"].to_pylist():
-            slots.append(np.fromiter(map(slot_of.__getitem__, splitter.findall(text)), np.int32))
-            known.append(len(slot_of))
-        new_words = list(islice(reversed(slot_of), known[-1] - known[0]))[::-1]
+        words, known = into_words.value(batch["text"]), len(slot_of)
+        distinct = words.values.dictionary_encode()
+        slots = np.fromiter(map(slot_of.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)), np.int32)
+        new_words = distinct.dictionary.filter(slots >= known)
         yield instead_of_text(
             batch,
             block=np.full(len(batch), block),
-            slots=lists(np.concatenate(slots), [len(row) for row in slots]),
-            first_new_slot=np.array(known[:-1], np.int32),
-            new_words=lists(pa.array(new_words, pa.string()), np.diff(known)),
+            slots=pa.ListArray.from_arrays(words.offsets, slots[np.asarray(distinct.indices)]),
+            first_new_slot=np.full(len(batch), known, np.int32),
+            new_words=lists(new_words, np.pad([len(new_words)], (0, len(batch) - 1))),
         )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from matchflow.llm import bpe
 from matchflow.llm.corpus import tokenizer_file
+from matchflow.llm.pretokens import SPLIT_PATTERN
 from matchflow.llm.queries import BYTE_RANKS, bpe_round_trip
 from matchflow.schemas import INT, TEXT, schema
 from tests.llm.support import ODD_ROWS, documents, prose, write_corpus
@@ -26,14 +27,14 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_merges_equal_the_librarys_on_awkward_text(ranks, library):
     draw = random.Random(1)
     pieces = [*"aaeeinst  \n\t'.-=1²é中😀\x1c\x85  ​", "'ll", "the", "'S"]
     for text in ["a" * 5001, " " * 300, *("".join(draw.choices(pieces, k=40)) for _ in range(2000))]:
-        words = regex.findall(bpe.SPLIT_PATTERN, text)
+        words = regex.findall(SPLIT_PATTERN, text)
         ids = [token for word in words for token in bpe.merge_word(word.encode(), ranks)]
         assert ids == library.encode_ordinary(text)
 
