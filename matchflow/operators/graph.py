@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchflow.operators.joins import lookup
-from matchflow.session import materialize
+from matchflow.session import RollingTable, materialize
 
 
 def connected_components(ties: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(ties: DataFrame) -> DataFrame:
     """
     a, b = ties.columns
     edges = ties.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).filter("node != root")
-    edges = materialize(edges.distinct(), "components")
+    state = RollingTable("components")
+    edges = state.advance(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = state.advance(_small_star(_large_star(edges)))
     return edges
 
 
@@ -58,11 +59,11 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     pairs = lookup(links.groupBy("source", "target").count(), nodes.toDF("source", "degree"), ["source"])
     weight = (damping * F.col("count") / F.col("degree")).alias("weight")
     transitions = materialize(pairs.select(F.col("source").alias("node"), "target", weight), "pagerank-transitions")
-    share = 1 / size
+    scores, share = RollingTable("pagerank-scores"), 1 / size
     for _ in range(iterations):
         passed_on, total = F.col("weight") * (F.zeroifnull("score") + share), Observation()
         step = lookup(transitions, arrived, ["node"]).groupBy(F.col("target").alias("node"))
         step = step.agg(F.sum(passed_on).alias("score")).observe(total, F.sum("score").alias("score"))
-        arrived = materialize(step, "pagerank-scores")
+        arrived = scores.advance(step)
         share = (1 - total.get["score"]) / size
     return nodes.join(arrived, "node", "left").select("node", (F.zeroifnull("score") + share).alias("score"))

@@ -140,6 +140,23 @@ def scratch_table(rows: DataFrame, label: str, compression: str | None = None) -
         Location(rows.sparkSession, path).remove()
 
 
+class RollingTable:
+    """The state of an iteration, of which the shared folder holds the latest version instead of every step's."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next version. Once it is written, the one before is removed and can no longer be read."""
+        path = run_folder(rows.sparkSession, self._label)
+        written = _written(rows, path, [])
+        if self._latest:
+            self._latest.remove()
+        self._latest = Location(rows.sparkSession, path)
+        return written
+
+
 def _written(rows: DataFrame, path: str, partition_by: list[str], compression: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matchflow import session
+from matchflow.operators.graph import connected_components, pagerank
 from matchflow.plans.fixtures.normalize import FixtureBatch, write_normalized
 from matchflow.schemas import NORMALIZED
-from matchflow.session import SHARED_FOLDER_SETTING, materialize, scratch_table, settings, shared_folder
+from matchflow.session import SHARED_FOLDER_SETTING, RollingTable, materialize, scratch_table, settings, shared_folder
 from matchflow.sinks.database import embedded_database
 from matchflow.sinks.table_store import TableStore
 from matchflow.sources.tables import read_table
@@ -39,6 +40,21 @@ def test_a_scratch_table_is_removed_even_after_a_failure_and_nothing_else_is(con
     assert kept.count() == 3 and len(list(tmp_path.glob("*/numbers-*"))) == 1
 
 
+def test_a_failed_step_leaves_the_version_before_it_readable(configured):
+    state = RollingTable("numbers")
+    numbers = state.advance(configured.range(3))
+    with pytest.raises(Exception, match=FAILURE):
+        state.advance(numbers.selectExpr(f"if(id = 2, raise_error('{FAILURE}'), id) AS id"))
+    assert bag(state.advance(numbers.selectExpr("id + 1 AS id"))) == bag([(1,), (2,), (3,)])
+
+
+def test_graph_iterations_keep_only_their_last_step(configured, tmp_path):
+    chain = configured.range(6).selectExpr("id AS source", "id + 1 AS target")
+    roots, scores = connected_components(chain), pagerank(chain, 3, 0.85)
+    assert bag(roots) == bag((node, 0) for node in range(1, 7)) and scores.count() == 7
+    assert [len(list(tmp_path.glob(f"*/{label}-*"))) for label in ("components", "pagerank-scores")] == [1, 1]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
