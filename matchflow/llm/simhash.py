@@ -122,11 +122,12 @@ def fingerprint_ties(
     one pair per member. Anchors that are nobody's home have nothing to compare and get no copies.
     """
     thresholds = [threshold for threshold in (max_distance // 2, (max_distance - 1) // 2) if threshold >= 0]
-    distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    replicate = partial(_visits, thresholds=thresholds, inhabited=_inhabited_anchors(distinct))
-    # A split of the table would hold millions of fingerprints, too many for one task to make all copies of.
-    tasks = distinct.count() // FINGERPRINTS_PER_TASK + prints.sparkSession.sparkContext.defaultParallelism
-    visits = distinct.repartition(tasks).mapInArrow(replicate, "bucket long, fingerprint long, at_home boolean")
+    values = prints.select("fingerprint")
+    replicate = partial(_visits, thresholds=thresholds, inhabited=_inhabited_anchors(values))
+    # A partition would hold millions of fingerprints, too many for one task to make all copies of.
+    tasks = values.count() // FINGERPRINTS_PER_TASK + prints.sparkSession.sparkContext.defaultParallelism
+    distinct = values.distinct().repartition(tasks)
+    visits = distinct.mapInArrow(replicate, "bucket long, fingerprint long, at_home boolean")
     tiles = deal_grid(visits, "fingerprint", slice_members)
     return tiles.mapInArrow(partial(_ties, max_distance=max_distance), "fingerprint long, other long")
 
@@ -153,7 +154,7 @@ def _anchors(values: np.ndarray, half: int, flips: list[np.ndarray]) -> Iterator
         yield values[chosen], (words[chosen, None] ^ flips[syndrome]) >> CHECK_BITS | half << ANCHOR_BITS
 
 
-def _inhabited_anchors(distinct: DataFrame) -> Broadcast:
+def _inhabited_anchors(prints: DataFrame) -> Broadcast:
     """One bit per anchor, set if it is a home. That is 16 MB for a corpus of any size."""
     flips = _flips_by_syndrome(COVERING_RADIUS)
 
@@ -163,11 +164,11 @@ def _inhabited_anchors(distinct: DataFrame) -> Broadcast:
                 for _, anchors in _anchors(np.asarray(batch["fingerprint"]), half, flips):
                     yield pa.record_batch({"anchor": anchors[:, 0]})
 
-    cells = distinct.mapInArrow(homes, "anchor long").groupBy(F.expr("anchor >> 6 AS cell"))
+    cells = prints.mapInArrow(homes, "anchor long").groupBy(F.expr("anchor >> 6 AS cell"))
     filled = cells.agg(F.expr("bit_or(1L << int(anchor & 63)) AS bits")).toArrow()
     bitmap = np.zeros(2 << ANCHOR_BITS >> 6, np.int64)
     bitmap[np.asarray(filled["cell"])] = np.asarray(filled["bits"])
-    return distinct.sparkSession.sparkContext.broadcast(bitmap)
+    return prints.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _visits(batches: Batches, thresholds: list[int], inhabited: Broadcast) -> Batches:
