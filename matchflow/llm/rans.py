@@ -20,6 +20,14 @@ LEAST_STATE = 1 << 31
 
 CHECKPOINT = "struct<first_word: bigint, n_tokens: bigint, crc32: bigint, states: binary>"
 
+# As arrays, since numpy would convert a Python number anew in each of the many short steps.
+_PRECISION = np.array(PRECISION_BITS, np.uint64)
+_SPARE_BITS = np.array(63 - PRECISION_BITS, np.uint64)
+_WORD_BITS = np.array(32, np.uint64)
+_SLOTS = np.array(1 << PRECISION_BITS, np.uint64)
+_SLOT_MASK = np.array((1 << PRECISION_BITS) - 1, np.uint64)
+_LEAST = np.array(LEAST_STATE, np.uint64)
+
 
 class CorruptBlockError(ValueError):
     """What was read is not what was written."""
@@ -50,30 +58,31 @@ class Coder:
 
     def encode(self, tokens: np.ndarray) -> tuple[bytes, list[dict]]:
         """The stream and the checkpoints. Tokens are coded last to first, so that they decode in order."""
-        frequency, first_slot = self._frequency[tokens], self._first_slot[tokens]
+        frequency, first_slot = self._frequency.take(tokens), self._first_slot.take(tokens)
         if not frequency.all():
             raise ValueError("A token has no frequency.")
         states = np.full(min(LANES, len(tokens)), LEAST_STATE, np.uint64)
-        words, written, checkpoints = [np.empty(0, "<u4")], 0, []
+        words, written, checkpoints = [np.empty(0, np.uint64)], 0, []
         for start in reversed(range(0, len(tokens), LANES)):
-            size = frequency[start : start + LANES]
+            step = slice(start, start + LANES)
+            size = frequency[step]
             state = states[: len(size)]
-            full = np.flatnonzero(state >> (63 - PRECISION_BITS) >= size)
-            words.append(state[full].astype("<u4"))
+            (full,) = (state >> _SPARE_BITS >= size).nonzero()
+            spilled = state[full]
+            words.append(spilled)
             written += len(full)
-            state[full] >>= 32
-            quotient, remainder = np.divmod(state, size)
-            state[:] = (quotient << PRECISION_BITS) + remainder + first_slot[start : start + LANES]
+            state[full] = spilled >> _WORD_BITS
+            state += state // size * (_SLOTS - size) + first_slot[step]
             if start % SEGMENT_TOKENS == 0:
                 checkpoints.append((written, tokens[start : start + SEGMENT_TOKENS], state.astype("<u8").tobytes()))
-        return np.concatenate(words[::-1]).tobytes(), [
+        return np.concatenate(words[::-1]).astype("<u4").tobytes(), [
             {"first_word": written - later, "n_tokens": len(segment), "crc32": crc32(segment), "states": state}
             for later, segment, state in reversed(checkpoints)
         ]
 
     def decode(self, stream: bytes, checkpoints: Sequence[Mapping]) -> np.ndarray:
         """The tokens of the segments that start at the given checkpoints."""
-        words = np.frombuffer(stream, "<u4", len(stream) // 4)
+        words = np.frombuffer(stream, "<u4", len(stream) // 4).astype(np.uint64)
         return np.concatenate([np.empty(0, np.int32), *(self._segment(words, point) for point in checkpoints)])
 
     def _segment(self, words: np.ndarray, checkpoint: Mapping) -> np.ndarray:
@@ -81,13 +90,13 @@ class Coder:
         tokens = np.empty(checkpoint["n_tokens"], np.int32)
         for start in range(0, len(tokens), LANES):
             states = states[: len(tokens) - start]
-            slot = states & (1 << PRECISION_BITS) - 1
+            slot = states & _SLOT_MASK
             tokens[start : start + LANES] = found = self._token_of_slot.take(slot.view(np.int64))
-            states = self._frequency.take(found) * (states >> PRECISION_BITS) + slot - self._first_slot.take(found)
-            low = np.flatnonzero(states < LEAST_STATE)
+            states = self._frequency.take(found) * (states >> _PRECISION) + slot - self._first_slot.take(found)
+            (low,) = (states < _LEAST).nonzero()
             if cursor + len(low) > len(words):
                 raise CorruptBlockError("The stream ends too early.")
-            states[low] = states[low] << 32 | words[cursor : cursor + len(low)]
+            states[low] = states[low] << _WORD_BITS | words[cursor : cursor + len(low)]
             cursor += len(low)
         if crc32(tokens) != checkpoint["crc32"]:
             raise CorruptBlockError("A segment does not match its checksum.")

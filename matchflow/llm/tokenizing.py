@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +15,15 @@ from tokenizers import Tokenizer
 
 from matchflow.llm.arrays import Batches, instead_of_text, lists, offsets, split_words, text_slices
 from matchflow.llm.corpus import whole_text
+from matchflow.llm.token_cache import TokenCache
 
 SLICE_BYTES = 4 << 20
 MAX_REMEMBERED_BYTES = 192 << 20
-BYTES_PER_REMEMBERED_PIECE = 140
 PIECES_AT_ONCE = 512
 
 PUNCTUATION = ".,;:!?#$%&*"
-PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]*[{PUNCTUATION}]*$"
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+PLAIN_WORD = f"^{LETTER}*[{PUNCTUATION}]*$"
 PROBE = " It's a\tTEST,  of 12\n\nWords! \r\n. And;  Their: 's café?! spacing#$%&* Ends..."
 
 
@@ -51,15 +51,17 @@ def tokenizer_step(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
 class _Encoder:
     """The library's tokenizer, with a short cut for those that drop white space and case and split off punctuation.
 
-    A probe tells whether this is such a one. The library then sees each distinct word or mark only once.
+    A probe tells whether this is such a one. The library then sees only the words and marks that are not cached yet.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of_piece: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._cache = TokenCache(MAX_REMEMBERED_BYTES)
+        self._ends_word = _word_endings(self._tokenizer)
+        letters = re.findall(LETTER, bytes(range(256)).decode("latin-1"))
+        self._marks_every_end = all(self._ends_word[self._ids(letter)[-1:]].any() for letter in letters)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         could_cut_a_token = any(re.search(rf"\s|{PLAIN_WORD}", token) for token in added)
         self._by_piece = not could_cut_a_token and self._from_pieces(pa.array([PROBE]))[0].tolist() == self._ids(PROBE)
@@ -77,26 +79,57 @@ class _Encoder:
     def _from_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         distinct, words, rows = split_words(texts)
         pieces = _stems_and_marks(distinct.cast(pa.string())).dictionary_encode()
-        ids = self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+        ids = self._piece_ids(pieces.dictionary).take(pieces.indices)
         ids = lists(ids.values, np.diff(np.asarray(ids.offsets)[::2])).take(words)
         ends = np.asarray(ids.offsets)[offsets(np.bincount(rows, minlength=len(texts)))]
         return np.asarray(ids.values), np.diff(ends)
 
-    def _piece_ids(self, pieces: list[str]) -> pa.ListArray:
-        if self._remembered_bytes > MAX_REMEMBERED_BYTES:
-            self._ids_of_piece, self._remembered_bytes = {}, 0
-        unknown = [piece for piece in pieces if piece not in self._ids_of_piece]
-        for start in range(0, len(unknown), PIECES_AT_ONCE):
-            self._remember(unknown[start : start + PIECES_AT_ONCE])
-        packed = list(map(self._ids_of_piece.__getitem__, pieces))
-        return lists(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4)
-
-    def _remember(self, pieces: list[str]) -> None:
+    def _piece_ids(self, pieces: pa.StringArray) -> pa.ListArray:
+        known, known_ids = self._cache.get(pieces)
+        new = pieces.filter(~known)
+        is_stem = np.asarray(pc.match_substring_regex(new, f"^{LETTER}+$"))
+        stem_ids = _in_groups(self._encode_stems, new.filter(is_stem))
+        new_ids = _merged(is_stem, stem_ids, _in_groups(self._encode_apart, new.filter(~is_stem)))
+        self._cache.put(new, new_ids)
+        return _merged(known, known_ids, new_ids)
+
+    def _encode_stems(self, stems: list[str]) -> pa.ListArray:
+        """Encode runs of letters as one text, which is much faster, if the ids show where each of them ends.
+
+        Each stem then has at least one marked end, so that as many ends as stems means that none was split.
+        """
+        if self._marks_every_end:
+            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.int32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(stems):
+                return lists(ids, np.diff(ends, prepend=0))
+        return self._encode_apart(stems)
+
+    def _encode_apart(self, pieces: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))).tolist()
-        self._ids_of_piece.update(zip(pieces, (packed[start:end] for start, end in pairwise(bounds))))
-        self._remembered_bytes += len(packed) + sum(map(len, pieces)) + BYTES_PER_REMEMBERED_PIECE * len(pieces)
+        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(pieces))
+        return lists(np.array(encoding.ids, np.int32), lengths)
+
+
+def _word_endings(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, whether the model marks that token as the last of a word."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    ends_word[[token_id for token, token_id in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return ends_word
+
+
+def _in_groups(encode: Callable[[list[str]], pa.ListArray], pieces: pa.StringArray) -> pa.ListArray:
+    texts = pieces.to_numpy(zero_copy_only=False).tolist()
+    groups = [encode(texts[start : start + PIECES_AT_ONCE]) for start in range(0, len(texts), PIECES_AT_ONCE)]
+    return pa.chunked_array(groups, pa.list_(pa.int32())).combine_chunks()
+
+
+def _merged(chosen: np.ndarray, of_chosen: pa.ListArray, of_others: pa.ListArray) -> pa.ListArray:
+    """Put back in order the results for rows that were parted by a mask."""
+    places = np.where(chosen, np.cumsum(chosen), len(of_chosen) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([of_chosen, of_others]).take(places)
 
 
 def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
