unify_match_history: remove copies and pair matches only once

Symptom: Unifying 14 MB of tables wrote 141 MB of shuffle and read 147 MB.
Evidence: The history without copies and the paired matches each fed two branches, so whole history rows were shuffled twice (40 and 29 MB) and the pairing join ran twice.
Fix: Write both steps to the shared folder once and let the branches read the columns they need.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 488 -> 435 s, shuffle 1.48 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 102 MB; at 6 GB of input CPU 1167 -> 1130 s, shuffle 9.07 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.55 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 516 -> 466 s, shuffle 1.45 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 110 -> 102 MB.

@@ -30,11 +30,14 @@ def unified_matches(warehouse: Tables, registry: DataFrame, history: DataFrame)
     """
     public = history.groupBy(*history.drop("history_id").columns).agg(F.min("history_id").alias("history_id"))
     public = public.select("history_id", "tourney_id", "surface", "winner_id", "loser_id", "score")
+    # Steps that are read twice are written down: Spark would repeat their shuffles for each choice of columns.
+    public = materialize(public, "public-matches")
     stored = materialize(_under_public_ids(warehouse, registry, history), "matches-under-public-ids")
     pairs = _numbered(stored, "player_a", "player_b", F.asc_nulls_last("start_time"), "match_id").join(
         _numbered(public, "winner_id", "loser_id", "history_id"), [*_MEETING, "nth"]
     )
-    feed = stored.join(pairs.select("match_id", "history_id"), "match_id", "left")
+    feed = stored.drop("player_a", "player_b").join(pairs.select("match_id", "history_id"), "match_id", "left")
+    feed = materialize(feed, "paired-matches")
     shared = feed.selectExpr("history_id", "match_id", "start_time", "winner_id AS won", "is_decided")
     in_history = public.join(shared, "history_id", "left").selectExpr(
         "match_id",

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import count
 
+import pytest
+
 from matchflow.plans.registry.history import link_players_by_opponents, unify_match_history
 from matchflow.plans.registry.tournaments import link_tournaments_to_history
 from tests.support import DAY, bag, decided_matches, hour, python_rows, write_data_dir
 
 LISBON = [("50", "Lisbon Open", None, DAY)]
+LINKED = [("a", None, 1), ("b", None, 2), ("c", None, 3)]
 
 
-def public(history_id: int, winner: int | None, loser: int | None, score: str = "6-0") -> tuple:
+def public(history_id: int, winner: int | None, loser: int | None, score: str | None = "6-0") -> tuple:
     return history_id, 1, "LISBON", "20251027", "Clay", "R1", winner, loser, None, None, score
 
 
@@ -46,6 +49,40 @@ def test_the_nth_meetings_of_both_sides_are_merged(spark, tmp_path):
     )
 
 
+def test_meetings_are_counted_by_time_on_one_side_and_by_id_on_the_other(spark, tmp_path):
+    starts = {"m0": None, "m1": hour(2), "m2": hour(2), "m3": hour(1)}
+    stored = played(*["ab"] * 4) | {"stored_matches": [(key, "50", None, None, None, at) for key, at in starts.items()]}
+    history = [public(number, 2, 1, f"6-{number}") for number in (4, 2, 0, 3, 1)]
+    folder = write_data_dir(tmp_path, **stored, stored_players=LINKED, match_history=history)
+    pairs = unify_match_history(spark, folder).select("match_id", "history_id")
+    assert bag(pairs) == bag([("m3", 0), ("m1", 1), ("m2", 2), ("m0", 3), (None, 4)])
+
+
+def test_rows_that_share_an_id_share_its_pair_and_rows_without_one_stay_unpaired(spark, tmp_path):
+    stored = played("ab", "ac")
+    stored["stored_matches"] += [("m0", "unknown"), (None, "50")]
+    history = [public(10, 1, 2), public(10, 7, None), public(None, 1, 3), public(11, 1, 3, None), (12,), (13,)]
+    folder = write_data_dir(tmp_path, **stored, stored_players=LINKED, match_history=history)
+    unified = unify_match_history(spark, folder).select("match_id", "history_id", "source", "winner_id")
+    assert bag(unified) == bag(
+        [
+            *[("m0", 10, "both", 1), ("m0", 10, "both", 7)] * 2,
+            ("m1", None, "feed", 1),
+            (None, None, "feed", None),
+            (None, None, "history", 1),
+            (None, 11, "history", 1),
+            (None, 12, "history", None),
+        ]
+    )
+
+
+@pytest.mark.parametrize(
+    ("rows", "sources"), [({}, []), (played("ab"), [("feed",)]), ({"match_history": [public(1, 1, 2)]}, [("history",)])]
+)
+def test_either_side_may_be_empty(spark, tmp_path, rows, sources):
+    assert bag(unify_match_history(spark, write_data_dir(tmp_path, **rows)).select("source")) == bag(sources)
+
+
 def test_links_spread_and_ties_link_nobody(spark, tmp_path):
     results = [(8, 1), (8, 2), (9, 8), (9, 3), (1, 5), (2, 5), (3, 6), (4, 6)]
     folder = write_data_dir(

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from matchflow.catalog import ready_made_runs
 from matchflow.operators import partitioning
 from matchflow.operators.joins import lookup, without_keys_in
+from matchflow.plans.registry import history
+from matchflow.plans.registry.records import read_registry
 from matchflow.schemas import FIXTURES, MEASURES, ODDS_QUOTES
 from matchflow.session import apply_defaults
-from matchflow.sources.tables import read_table, table_path
+from matchflow.sources.tables import read_table, read_warehouse, table_path
 from matchflow.streaming.fixtures import WarehouseUpdater
 from matchflow.streaming.odds import QuoteSettlement
 from tests.support import DAY, day, fixture, frame, hour, physical_plan, write_data_dir
@@ -105,6 +107,21 @@ def test_pivoted_statistics_are_shuffled_only_twice(plan_of):
     assert sum(int(columns) > len(MEASURES) for columns in shuffles) == 2
 
 
+@pytest.fixture
+def unifying_plans(as_if_large, sample, monkeypatch) -> str:
+    """The plans of all the steps that lead to the unified match table."""
+    plans, write = [], history.materialize
+    monkeypatch.setattr(history, "materialize", lambda rows, to: plans.append(physical_plan(rows)) or write(rows, to))
+    warehouse, registry = read_warehouse(as_if_large, sample), read_registry(as_if_large, sample)
+    unified = history.unified_matches(warehouse, registry, read_table(as_if_large, sample, "match_history"))
+    return "\n".join([*plans, physical_plan(unified)])
+
+
+def test_unifying_removes_copies_once_and_numbers_each_side_once(unifying_plans):
+    assert len(re.findall(r"\) Exchange\nInput .*winner_name", unifying_plans)) == 1
+    assert "partial_min(history_id" in unifying_plans and unifying_plans.count(") Window\n") == 2
+
+
 def test_choices_among_rows_shrink_before_their_shuffle(plan_of):
     assert "partial_min_by" in plan_of("tournament_dimension")
     assert "row_number(), 10, Partial" in plan_of("measure_leaderboards")
