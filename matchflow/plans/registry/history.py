unify_match_history: number only the meetings that both sides hold

Symptom: Every public match with two known players was shuffled twice to be paired, even if the warehouse has no such meeting.
Evidence: 272,710 history rows went through the window and then the join (5 MB each), to find 31,590 pairs.
Fix: Keep only the meetings that are stored too, with a semi join, before numbering them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 488 -> 435 s, shuffle 1.48 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 102 MB; at 6 GB of input CPU 1167 -> 1130 s, shuffle 9.07 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.55 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 516 -> 466 s, shuffle 1.45 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 110 -> 102 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.operators.dedup import last_per_key
-from matchflow.operators.joins import lookup, without_keys_in
+from matchflow.operators.joins import lookup, with_keys_in, without_keys_in
 from matchflow.plans.analytics.results import appearances, decided
 from matchflow.plans.registry.enrich import proposed_links
 from matchflow.plans.registry.records import read_registry
@@ -33,8 +33,11 @@ def unified_matches(warehouse: Tables, registry: DataFrame, history: DataFrame)
     # Steps that are read twice are written down: Spark would repeat their shuffles for each choice of columns.
     public = materialize(public, "public-matches")
     stored = materialize(_under_public_ids(warehouse, registry, history), "matches-under-public-ids")
-    pairs = _numbered(stored, "player_a", "player_b", F.asc_nulls_last("start_time"), "match_id").join(
-        _numbered(public, "winner_id", "loser_id", "history_id"), [*_MEETING, "nth"]
+    in_feed = _meetings(stored, "player_a", "player_b")
+    # The history reaches further than the feed, and only the meetings that both know need a number.
+    in_both = with_keys_in(_meetings(public, "winner_id", "loser_id"), in_feed, _MEETING)
+    pairs = _numbered(in_feed, F.asc_nulls_last("start_time"), "match_id").join(
+        _numbered(in_both, "history_id"), [*_MEETING, "nth"]
     )
     feed = stored.drop("player_a", "player_b").join(pairs.select("match_id", "history_id"), "match_id", "left")
     feed = materialize(feed, "paired-matches")
@@ -118,12 +121,16 @@ def _under_public_ids(warehouse: Tables, registry: DataFrame, history: DataFrame
     )
 
 
-def _numbered(matches: DataFrame, first: str, second: str, *order: Column | str) -> DataFrame:
-    """Number the meetings of each two players in an edition, which are few. The order ends with the row's id."""
+def _meetings(matches: DataFrame, first: str, second: str) -> DataFrame:
+    """The matches whose edition and players are known, with the players' ids in order."""
     known = matches.dropna(subset=["tourney_id", first, second])
-    keyed = known.withColumns({"lower_id": F.least(first, second), "higher_id": F.greatest(first, second)})
+    return known.withColumns({"lower_id": F.least(first, second), "higher_id": F.greatest(first, second)})
+
+
+def _numbered(meetings: DataFrame, *order: Column | str) -> DataFrame:
+    """Number the meetings of each two players in an edition, which are few. The order ends with the row's id."""
     nth = F.row_number().over(Window.partitionBy(*_MEETING).orderBy(*order))
-    return keyed.select(order[-1], *_MEETING, nth.alias("nth"))
+    return meetings.select(order[-1], *_MEETING, nth.alias("nth"))
 
 
 def unify_match_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,10 @@ def test_unifying_removes_copies_once_and_numbers_each_side_once(unifying_plans)
     assert "partial_min(history_id" in unifying_plans and unifying_plans.count(") Window\n") == 2
 
 
+def test_unifying_numbers_only_the_public_meetings_that_are_stored_too(unifying_plans):
+    assert re.search(r"Window .*\n.*Sort .*\n.*Exchange .*\n.*SortMergeJoin LeftSemi", unifying_plans)
+
+
 def test_choices_among_rows_shrink_before_their_shuffle(plan_of):
     assert "partial_min_by" in plan_of("tournament_dimension")
     assert "row_number(), 10, Partial" in plan_of("measure_leaderboards")
