unify_match_history: gather a match's players without their feed ids

Symptom: Grouping the participants by match wrote twice as much shuffle as it read (8.6 MB from 4.2 MB).
Evidence: Each partial result carried two text ids that served only to tell the two players apart.
Fix: Take the greatest and the least pair of result and registry id, which give both players and the winner.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 488 -> 435 s, shuffle 1.48 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 102 MB; at 6 GB of input CPU 1167 -> 1130 s, shuffle 9.07 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.55 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 516 -> 466 s, shuffle 1.45 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 110 -> 102 MB.

@@ -109,14 +109,17 @@ def _under_public_ids(warehouse: Tables, registry: DataFrame, history: DataFrame
     players, link = warehouse["players"], ["player_id", "registry_id"]
     links = players.select(*link).unionAll(proposed_links(players, registry).select(*link)).dropna()
     sides = lookup(appearances(warehouse["match_players"]), links, ["player_id"]).groupBy("match_id")
-    pairs = sides.agg(
-        F.expr("count(*) AS players"),
-        F.expr("count_if(won) = 1 AS is_decided"),
-        F.expr("max_by(registry_id, (won, player_id)) AS player_a"),
-        F.expr("min_by(registry_id, (won, player_id)) AS player_b"),
+    # In a match of two, the greatest and the least side are its players, and a sole winner is the greatest.
+    side = F.struct("won", "registry_id")
+    pairs = sides.agg(F.count("*").alias("players"), F.max(side).alias("a"), F.min(side).alias("b"))
+    pairs = pairs.filter("players = 2").selectExpr(
+        "match_id",
+        "a.won IS TRUE AND b.won IS NOT TRUE AS is_decided",
+        "a.registry_id AS player_a",
+        "b.registry_id AS player_b",
     )
     matches = _editions(warehouse, history, "start_time", "score")
-    return matches.join(pairs.filter("players = 2").drop("players"), "match_id", "left").selectExpr(
+    return matches.join(pairs, "match_id", "left").selectExpr(
         "*", "if(is_decided, player_a, NULL) AS winner_id", "if(is_decided, player_b, NULL) AS loser_id"
     )
 

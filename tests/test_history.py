@@ -76,6 +76,33 @@ def test_rows_that_share_an_id_share_its_pair_and_rows_without_one_stay_unpaired
     )
 
 
+def test_only_a_match_of_two_is_paired_and_only_a_sole_winner_decides_it(spark, tmp_path):
+    sides = {
+        "m0": [("a", True), ("b", True)],
+        "m1": [("a", None), ("b", False)],
+        "m2": [("a", True), ("a", False), ("b", None), ("b", None)],
+        "m3": [("x", True), ("b", False)],
+        "m4": [("a", True), ("b", False), ("c", False)],
+        "m5": [("a", True)],
+        "m6": [(None, False), ("b", True)],
+    }
+    stored = played(*["ab"] * 7) | {"stored_match_players": [(key, *row) for key in sides for row in sides[key]]}
+    history = [public(number, 2, 1, f"6-{number}") for number in range(3)]
+    folder = write_data_dir(tmp_path, **stored, stored_players=LINKED, match_history=history)
+    unified = unify_match_history(spark, folder)
+    assert bag(unified.select("match_id", "history_id", "winner_id", "loser_id", "winner_differs")) == bag(
+        [
+            ("m0", 0, 2, 1, None),
+            ("m1", 1, 2, 1, None),
+            ("m2", 2, 2, 1, True),
+            ("m3", None, None, 2, None),
+            ("m4", None, None, None, None),
+            ("m5", None, None, None, None),
+            ("m6", None, 2, None, None),
+        ]
+    )
+
+
 @pytest.mark.parametrize(
     ("rows", "sources"), [({}, []), (played("ab"), [("feed",)]), ({"match_history": [public(1, 1, 2)]}, [("history",)])]
 )

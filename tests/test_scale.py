@@ -126,6 +126,11 @@ def test_unifying_numbers_only_the_public_meetings_that_are_stored_too(unifying_
     assert re.search(r"Window .*\n.*Sort .*\n.*Exchange .*\n.*SortMergeJoin LeftSemi", unifying_plans)
 
 
+def test_unifying_gathers_the_sides_of_a_match_without_their_feed_ids(unifying_plans):
+    by_match = re.findall(r"Keys \[1\]: \[match_id#\d+\]\nFunctions (.*)", unifying_plans)
+    assert by_match and not any("player_id" in functions for functions in by_match)
+
+
 def test_choices_among_rows_shrink_before_their_shuffle(plan_of):
     assert "partial_min_by" in plan_of("tournament_dimension")
     assert "row_number(), 10, Partial" in plan_of("measure_leaderboards")
