fuzzy_registry_link: join names on short pieces instead of single letters

Symptom: Linking 2 MB of tables wrote and read 57 MB of shuffle.
Evidence: Each registry spelling was shuffled once per character, with a hash: 1.7 million rows and 39 MB. Its counts then had to be joined back from a second scan.
Fix: Leave out a piece of at most three characters per variant, keep the hash out of the shuffle, and let the counts travel with the spelling. Each pair is kept once, so it needs no distinct.
Effect: at 1 GB of input CPU 399 -> 193 s, shuffle 0.65 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 303 -> 126 MB; at 6 GB of input CPU 897 -> 416 s, shuffle 4.25 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 247 -> 218 MB; with hot keys, at 1 GB of input CPU 273 -> 259 s, shuffle 0.64 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 303 -> 122 MB.

@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.operators.joins import never_broadcast
 
+# Each piece costs a shuffled row. Longer or fewer pieces would let too many texts share a variant, such as
+# all with one given name and a short surname.
+MAX_PIECE_LENGTH = 3
+MIN_PIECES = 3
+
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct pairs of texts that start alike and are at most one edit apart, with their ``distance``.
 
-    Each frame is a single column of non-empty text. Two such texts become equal when each loses at
-    most one character (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007), so they
-    meet in an equi-join on those variants. Repeats are removed first, so the texts that share a
-    variant are limited by its length and the alphabet, however many rows there are.
+    Each frame starts with a column of non-empty text; the left frame should be the smaller. Further columns
+    are carried along, and should have only a few distinct values per text.
+
+    After its first character, a right text is cut into short pieces. One edit spoils one piece and leaves the
+    rest, so the texts meet in an equi-join on variants that lack a piece. A left text is cut for each of the
+    three lengths that its partner can have. Repeats are removed first, so the texts that share a variant are
+    limited by the piece's length and the alphabet, however many rows there are.
     """
-    (a,), (b,) = left.columns, right.columns
+    a, b = left.columns[0], right.columns[0]
+    length, piece = F.col("_length"), F.col("_piece")
+    lengths = F.explode(F.sequence(F.length(a) - 1, F.length(a) + 1))
+    probes, probe_variant = _variants(left.distinct().withColumn("_length", lengths), a, length, "_piece")
+    targets, target_variant = _variants(right.distinct(), b, F.length(b), "_target_piece")
+    same_variant = [probe_variant == target_variant, length == F.length(b), piece == F.col("_target_piece")]
+
+    # A pair may share several variants. It counts at the piece where the texts first differ, or else at the last.
+    start, end, is_last = _start(length, piece), _start(length, piece + 1), piece == _piece_count(length) - 1
+    counts_here = (F.left(a, start) == F.left(b, start)) & ((F.left(a, end) != F.left(b, end)) | is_last)
     return (
-        never_broadcast(_variants(left, a))
-        .join(_variants(right, b), "variant")
-        .select(a, b, F.levenshtein(a, b, threshold=1).alias("distance"))
-        .filter(f"distance >= 0 AND left({a}, 1) = left({b}, 1)")
-        .distinct()
+        never_broadcast(probes)
+        .join(targets, same_variant)
+        .withColumn("distance", F.levenshtein(a, b, threshold=1))
+        .filter((F.col("distance") >= 0) & counts_here)
+        .select(*left.columns, *right.columns, "distance")
     )
 
 
-def _variants(texts: DataFrame, text: str) -> DataFrame:
-    """Hashes of the text without one of its later characters; the last cut leaves it whole."""
-    shortened = f"xxhash64(concat(left({text}, cut), substring({text}, cut + 2)))"
-    variants = f"array_distinct(transform(sequence(1, length({text})), cut -> {shortened}))"
-    return texts.distinct().selectExpr(text, f"explode_outer({variants}) AS variant")
+def _variants(texts: DataFrame, text: str, length: Column, piece: str) -> tuple[DataFrame, Column]:
+    """A row for each ``piece`` of a text that is cut as if it had ``length``, and the hash of the text without it.
+
+    The hash stays an expression, so that it takes no room in a shuffle.
+    """
+    pieces = texts.withColumn(piece, F.explode(F.sequence(F.lit(0), _piece_count(length) - 1)))
+    before, after = _start(length, F.col(piece)), length - _start(length, F.col(piece) + 1)
+    return pieces, F.xxhash64(F.left(text, before), F.right(text, after))
+
+
+def _piece_count(length: Column) -> Column:
+    return F.greatest(F.lit(MIN_PIECES), F.ceil((length - 1) / MAX_PIECE_LENGTH))
+
+
+def _start(length: Column, piece: Column) -> Column:
+    """The number of characters before a piece."""
+    return 1 + ((length - 1) * piece / _piece_count(length)).cast("int")

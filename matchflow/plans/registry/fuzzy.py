@@ -36,20 +36,19 @@ def nearest_entries(players: DataFrame, registry: DataFrame) -> DataFrame:
     Both sides are reduced to distinct spellings first, so a common name is compared only once.
     """
     people = unlinked_names(players).select("player_id", "folded")
-    # Entries that share a spelling are one row. A full name remembers its short form, which may match too.
+    # Entries that share a spelling are one row. A full name keeps the length of its short form, which may match too.
     spellings = (
         with_name_forms(registry)
-        .groupBy("form", "short_form")
+        .groupBy("form", F.length("short_form").alias("short_length"))
         .agg(F.count("*").alias("entries"), F.min("registry_id").alias("registry_id"))
     )
-    matches = within_one_edit(people.select("folded"), spellings.select("form")).join(spellings, "form")
-    counted_already = "form != short_form AND levenshtein(folded, short_form, 1) >= 0"
-    nearest = first_per_key(
-        matches.selectExpr("folded", "registry_id", "distance", f"if({counted_already}, 0, entries) AS entries"),
-        ["folded"],
-        ["distance", "registry_id"],
-        F.sum("entries").alias("candidates"),
-    )
+    matches = within_one_edit(people.select("folded"), spellings)
+    short_form = "concat(left(form, 1), right(form, short_length - 1))"
+    counted_already = f"length(form) > short_length AND levenshtein(folded, {short_form}, 1) >= 0"
+    counted = matches.selectExpr("folded", "registry_id", "distance", f"if({counted_already}, 0, entries) AS entries")
+    # A name has few near spellings, so sorting them before the shuffle would only take memory from the join.
+    by_name = counted.repartition("folded")
+    nearest = first_per_key(by_name, ["folded"], ["distance", "registry_id"], F.sum("entries").alias("candidates"))
     return lookup(people, nearest, ["folded"], "inner").select("player_id", "registry_id", "distance", "candidates")
 
 

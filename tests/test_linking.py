@@ -10,6 +10,7 @@ from statistics import mean
 from pyspark.sql import functions as F
 
 from matchflow.plans.registry.enrich import proposed_links
+from matchflow.plans.registry.fuzzy import nearest_entries
 from matchflow.plans.registry.learned import Evidence, learn_evidence, learned_links, likeliest_entries, with_prior
 from matchflow.plans.registry.records import (
     RegistryStore,
@@ -111,6 +112,19 @@ def test_a_lone_namesake_with_another_birth_date_is_unlikely(spark):
     assert probability[str(born)] > 0.99 and probability[str(DAY)] < 0.5
 
 
+def test_near_names_count_each_registry_row_once_and_keep_repeated_players(spark):
+    # The names are made up for the test.
+    entries = [(5, "Al", "Lima"), (5, "Al", "Lima"), (None, "Ana", "Lima"), (2, "A", "Llima"), (3, "Ali", "Ma")]
+    entries += [(1, None, "Lima"), (1, "A", ""), (1, "-", "Alima"), (None, "Bo", "X")]
+    names = [("twice", "A. Lima")] * 2 + [(None, "Ána Lina"), ("short", "B"), ("none", None), ("empty", "")]
+    players = frame(spark, WAREHOUSE["players"], [*names, ("linked", "A. Lima", 5)])
+    registry = clean_registry(frame(spark, PLAYER_REGISTRY, entries))
+    expected = [("twice", 3, 0, 5)] * 2 + [(None, None, 1, 1), ("short", None, 1, 1)]
+    assert bag(nearest_entries(players, registry)) == bag(expected)
+    assert nearest_entries(players, registry.limit(0)).isEmpty()
+    assert nearest_entries(players.limit(0), registry).isEmpty()
+
+
 def test_merging_the_same_downloads_again_changes_no_row(spark, awkward, tmp_path):
     updates = newest_entries(downloaded_rows(read_table(spark, awkward, "csv_files")))
     store = RegistryStore(spark, tmp_path)

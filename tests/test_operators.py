@@ -87,6 +87,19 @@ def test_one_edit_join_misses_no_pair_and_invents_none(spark):
     assert bag(within_one_edit(left, right)) == bag(expected)
 
 
+def test_one_edit_join_finds_an_edit_anywhere_in_a_text_of_any_length(spark):
+    def edits(word: str) -> set[str]:
+        places = itertools.product(range(len(word) + 1), (0, 1), ("", *"ab𝒳"))
+        return {word[:at] + letter + word[at + dropped :] for at, dropped, letter in places}
+
+    draw = random.Random(3)
+    stems = ["".join(draw.choices(letters, k=size)) for size in range(1, 21) for letters in ("a", "ab𝒳")]
+    words = set().union(*map(edits, stems))
+    left, right = (frame(spark, schema(**{name: TEXT}), [(word,) for word in (*words, None)]) for name in "ab")
+    expected = [(a, b, int(a != b)) for a in words for b in edits(a) & words if a[:1] == b[:1]]
+    assert bag(within_one_edit(left, right)) == bag(expected)
+
+
 def test_components_follow_long_chains_and_stars(spark):
     draw = random.Random(5)
     nodes = [str(number) for number in draw.sample(range(1000), 160)]

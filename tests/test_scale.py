@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.catalog import ready_made_runs
 from matchflow.operators import partitioning
+from matchflow.operators.fuzzy import within_one_edit
 from matchflow.operators.joins import lookup, without_keys_in
 from matchflow.plans.registry import history
 from matchflow.plans.registry.records import read_registry
@@ -42,6 +44,19 @@ def shuffled_columns(plan: str) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute a table, and count the rows that the exchanges of its plan write."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -131,6 +146,17 @@ def test_unifying_gathers_the_sides_of_a_match_without_their_feed_ids(unifying_p
     assert by_match and not any("player_id" in functions for functions in by_match)
 
 
+def test_the_one_edit_join_shuffles_a_text_once_for_every_few_characters(as_if_large):
+    texts = as_if_large.range(100).selectExpr("md5(string(id)) AS b")
+    shuffled = rows_shuffled(within_one_edit(as_if_large.range(1).selectExpr("md5(string(id)) AS a"), texts))
+    assert 100 * 32 / 4 < shuffled < 100 * 32 / 2
+
+
+def test_fuzzy_linking_reads_the_registry_once_and_shuffles_no_second_spelling(plan_of):
+    plan = plan_of("fuzzy_registry_link")
+    assert len(re.findall("ReadSchema: .*name_last", plan)) == 1 and "short_form" not in shuffled_columns(plan)
+
+
 def test_choices_among_rows_shrink_before_their_shuffle(plan_of):
     assert "partial_min_by" in plan_of("tournament_dimension")
     assert "row_number(), 10, Partial" in plan_of("measure_leaderboards")
