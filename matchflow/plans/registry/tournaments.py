unify_match_history: look up tournament editions by period, not by day

Symptom: Linking 0.2 MB of tournaments to their editions shuffled 5 MB of lookups.
Evidence: Each tournament asked for all 35 days in reach, so 8,642 rows became 302,470.
Fix: Let each distinct name and day ask for two periods at most, and check the dates after the join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 488 -> 435 s, shuffle 1.48 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 102 MB; at 6 GB of input CPU 1167 -> 1130 s, shuffle 9.07 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.55 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 516 -> 466 s, shuffle 1.45 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 110 -> 102 MB.

@@ -41,8 +41,8 @@ def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart:
     ``history`` has a row per match with ``tourney_id``, ``tourney_name`` and ``tourney_date``, the
     first day of the edition's week as ``yyyyMMdd``. ``days_apart`` tells how far outside that week
     the tournament was first seen. Names are compared without case, accents, punctuation, word order
-    and generic words. Each tournament looks up the days around its own, so the editions of a daily
-    event are never paired with one another. Among equally near editions the least id counts.
+    and generic words. Each name and day looks up only the weeks around it, so the editions of a daily
+    event are never all paired with one another. Among equally near editions the least id counts.
     """
     editions = (
         history.select(*HISTORY_COLUMNS)
@@ -56,24 +56,37 @@ def link_to_history(tournaments: DataFrame, history: DataFrame, max_days_apart:
     )
     slot = ["place", "tourney_date"]
     by_slot = first_per_key(editions.dropna(), slot, ["tourney_id", "tourney_name"])
-    last_day = EDITION_DAYS - 1
-    probes = (
-        tournaments.select("tournament_id", "first_seen_date", computed_once(place=_distinctive_words("name")))
-        .withColumn("day_of_edition", F.explode(F.sequence(F.lit(-max_days_apart), F.lit(last_day + max_days_apart))))
-        .selectExpr(
-            "tournament_id",
-            "place",
-            "date_sub(first_seen_date, day_of_edition) AS tourney_date",
-            f"greatest(-day_of_edition, 0, day_of_edition - {last_day}) AS days_apart",
-        )
-    )
-    found = lookup(never_broadcast(probes), by_slot, slot, "inner").drop("place")
-    nearest = first_per_key(found, ["tournament_id"], ["days_apart", "tourney_id", "tourney_date"])
+    seen = tournaments.select("tournament_id", "first_seen_date", computed_once(place=_distinctive_words("name")))
+    sighting, nearest_first = ["place", "first_seen_date"], ["days_apart", "tourney_id", "tourney_date"]
+    near = _near_editions(seen.select(*sighting).distinct(), by_slot, max_days_apart)
+    found = lookup(never_broadcast(seen), first_per_key(near, sighting, nearest_first), sighting, "inner")
+    nearest = first_per_key(found.drop(*sighting), ["tournament_id"], nearest_first)
     return tournaments.join(nearest, "tournament_id", "left").select(
         "tournament_id", "name", "tourney_id", "tourney_name", "tourney_date", "days_apart"
     )
 
 
+def _near_editions(sightings: DataFrame, editions: DataFrame, max_days_apart: int) -> DataFrame:
+    """The editions within reach of each ``place`` and ``first_seen_date``, with ``days_apart``.
+
+    The sides meet in periods as long as that reach, so a sighting asks for two at most. Each side has at most
+    one row per place and day, which bounds the pairs of a period.
+    """
+    last_day = EDITION_DAYS - 1
+
+    def period(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (EDITION_DAYS + 2 * max_days_apart))
+
+    seen = F.col("first_seen_date")
+    periods = F.sequence(period(F.date_sub(seen, last_day + max_days_apart)), period(F.date_add(seen, max_days_apart)))
+    probes = never_broadcast(sightings.withColumn("period", F.explode(periods)))
+    around = lookup(probes, editions.withColumn("period", period("tourney_date")), ["place", "period"], "inner")
+    day_of_edition = F.datediff(seen, "tourney_date")
+    days_apart = F.greatest(-day_of_edition, F.lit(0), day_of_edition - last_day)
+    near = around.filter(day_of_edition.between(-max_days_apart, last_day + max_days_apart))
+    return near.select(*sightings.columns, *HISTORY_COLUMNS, days_apart.alias("days_apart"))
+
+
 def _distinctive_words(name: str) -> Column:
     words = F.array_except(F.split(folded_words(name), " "), F.lit(GENERIC_WORDS))
     return empty_as_null(F.array_join(F.sort_array(words), " "))

@@ -7,6 +7,7 @@ import math
 import random
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchflow.plans.registry.enrich import proposed_links
@@ -153,3 +154,19 @@ def test_tournaments_link_to_the_nearest_edition_of_their_name(spark):
     assert bag(links.select("tournament_id", "tourney_id", "days_apart")) == bag(
         [("a", "this week", 0), ("b", "tie 1", 7), *((key, None, None) for key in "cdef")]
     )
+
+
+@pytest.mark.parametrize("limit", [0, 3, 14])
+def test_the_nearest_edition_is_found_from_any_day_and_shared_by_a_repeated_id(spark, limit):
+    days = [dt.date(1969, 10, 1) + dt.timedelta(days=offset) for offset in range(200)]
+    starts = {f"edition {at}": days[at] for at in (20, 21, 22, 56, 57, 91, 92, 150)}
+    seen = [(str(date), date) for date in days] + [("twice", days[0]), ("twice", days[150]), (None, days[20])]
+    expected = []
+    for key, _ in seen:
+        gaps = [(edition, (date - start).days) for edition, start in starts.items() for k, date in seen if k == key]
+        apart, edition = min((max(-gap, 0, gap - 6), edition) for edition, gap in gaps)
+        expected.append((key, edition, apart) if key and apart <= limit else (key, None, None))
+    tournaments = frame(spark, WAREHOUSE["tournaments"], [(key, "Faro", None, date) for key, date in seen])
+    history = frame(spark, HISTORY, [(edition, "Faro", f"{start:%Y%m%d}") for edition, start in starts.items()])
+    links = link_to_history(tournaments, history, limit)
+    assert bag(links.select("tournament_id", "tourney_id", "days_apart")) == bag(expected)

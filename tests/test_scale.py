@@ -14,6 +14,7 @@ from matchflow.operators.fuzzy import within_one_edit
 from matchflow.operators.joins import lookup, without_keys_in
 from matchflow.plans.registry import history
 from matchflow.plans.registry.records import read_registry
+from matchflow.plans.registry.tournaments import link_tournaments_to_history
 from matchflow.schemas import FIXTURES, MEASURES, ODDS_QUOTES
 from matchflow.session import apply_defaults
 from matchflow.sources.tables import read_table, read_warehouse, table_path
@@ -146,6 +147,13 @@ def test_unifying_gathers_the_sides_of_a_match_without_their_feed_ids(unifying_p
     assert by_match and not any("player_id" in functions for functions in by_match)
 
 
+def test_a_tournament_is_not_shuffled_once_for_every_day_in_reach(as_if_large, tmp_path):
+    tournaments = [(str(number), f"Town {number}", None, DAY) for number in range(100)]
+    editions = [(number, number, f"Town {number}", f"{DAY:%Y%m%d}") for number in range(100)]
+    folder = write_data_dir(tmp_path, stored_tournaments=tournaments, match_history=editions)
+    assert 100 < rows_shuffled(link_tournaments_to_history(as_if_large, folder)) < 100 * 15
+
+
 def test_the_one_edit_join_shuffles_a_text_once_for_every_few_characters(as_if_large):
     texts = as_if_large.range(100).selectExpr("md5(string(id)) AS b")
     shuffled = rows_shuffled(within_one_edit(as_if_large.range(1).selectExpr("md5(string(id)) AS a"), texts))
